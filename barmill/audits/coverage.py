@@ -78,7 +78,7 @@ def delivery_delay_profile(bars: DataFrame) -> DataFrame:
     day = Window.partitionBy("trade_date")
     return (
         timed_bars(bars)
-        .groupBy("trade_date", F.expr("timestampdiff(MINUTE, bar_ts, arrived_at) AS delay"))
+        .groupBy("trade_date", F.expr("(arrived_at - bar_ts) DIV INTERVAL 1 MINUTE AS delay"))
         .agg(F.count("*").alias("bars"), F.count_if(is_late()).alias("late_bars"))
         .withColumn("arrived", F.sum("bars").over(day.orderBy("delay")))
         .withColumn("total", F.sum("bars").over(day))

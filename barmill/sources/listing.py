@@ -31,9 +31,11 @@ class FileSet:
     @classmethod
     def with_prefixes(cls, spark: SparkSession, source: str, prefixes: Sequence[str]) -> "FileSet":
         """The files whose key starts with one of some texts, at any depth."""
-        if not prefixes:
-            return cls(spark, source, ())
-        return cls._matching(spark, source, f"{storage.any_of(prefixes)}*")
+        # Prefixes within the top folder share one listing of it.
+        shallow = [prefix for prefix in prefixes if "/" not in prefix]
+        starts = [storage.any_of(shallow)] if shallow else []
+        starts += [storage.literal(prefix) for prefix in prefixes if "/" in prefix]
+        return cls._matching(spark, source, [f"{start}*" for start in starts])
 
     @classmethod
     def of_days(cls, spark: SparkSession, source: str, days: Iterable[date]) -> "FileSet":
@@ -43,7 +45,7 @@ class FileSet:
     @classmethod
     def of_all_days(cls, spark: SparkSession, source: str) -> "FileSet":
         """The files whose key starts with digits in the shape of a day."""
-        return cls._matching(spark, source, DAY_GLOB)
+        return cls._matching(spark, source, [DAY_GLOB])
 
     @classmethod
     def of_paths(cls, spark: SparkSession, source: str, paths: Iterable[str]) -> "FileSet":
@@ -56,13 +58,15 @@ class FileSet:
         return cls.of_paths(spark, source, [source])
 
     @classmethod
-    def _matching(cls, spark: SparkSession, source: str, key_glob: str) -> "FileSet":
+    def _matching(cls, spark: SparkSession, source: str, key_globs: Sequence[str]) -> "FileSet":
+        if not key_globs:
+            return cls(spark, source, ())
         # A mistyped source must not pass for a stretch of days without deliveries.
         if not storage.exists(spark, source):
             raise SettingsError(f"The source location {source} does not exist")
         root = storage.qualified(spark, source)
-        glob = storage.join(storage.literal(root), key_glob)
-        return cls(spark, root, (glob,) if storage.has_match(spark, glob) else ())
+        globs = (storage.join(storage.literal(root), key_glob) for key_glob in key_globs)
+        return cls(spark, root, tuple(glob for glob in globs if storage.has_match(spark, glob)))
 
     def __bool__(self) -> bool:
         return bool(self.globs)

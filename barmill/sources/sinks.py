@@ -12,9 +12,10 @@ FORMATS = ("csv", "parquet")
 
 # Plain RFC 4180 text. By default Spark trims cells, escapes quotes with a backslash and marks
 # empty text with quotes, which other tools read back differently.
-_CSV_TEXT = {"header": True, "escape": '"', "lineSep": "\n"}
+_CSV_TEXT = {"header": True, "escape": '"'}
 _CSV_WRITING = {
     **_CSV_TEXT,
+    "lineSep": "\n",
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -18,7 +18,7 @@ def literal(text: str) -> str:
 
 
 def any_of(texts: Iterable[str]) -> str:
-    """A glob that matches each of some literal texts, and is resolved in a single listing."""
+    """A glob that matches each of some names without a slash, and takes a single listing."""
     return "{" + ",".join(literal(text).replace(",", r"\,") for text in texts) + "}"
 
 
