@@ -62,7 +62,9 @@ def without_byte_order_mark(text: str) -> Column:
 
 
 def _unquoted(cell: str) -> str:
-    return f"""IF(startswith({cell}, '"'), regexp_replace({cell}, '^"|"("?)', '$1'), {cell})"""
+    # A quoted cell is a run of adjacent quoted pieces; where two meet, one quote is content.
+    piece = r'\G"([^"]*+)(?:("(?="))|"?)'
+    return f"""IF(startswith({cell}, '"'), regexp_replace({cell}, r'{piece}', '$1$2'), {cell})"""
 
 
 def unquote(cell: str) -> Column:
@@ -75,6 +77,11 @@ def unquote_all(cells: str) -> Column:
     return F.expr(f"transform({cells}, cell -> {_unquoted('cell')})")
 
 
+def texts_at(cells: str, positions: str) -> Column:
+    """The texts of the cells at some positions, counted from 0; null where there is no cell."""
+    return F.expr(f"transform({positions}, i -> {_unquoted(f'get({cells}, i)')})")
+
+
 def is_missing(text: str) -> Column:
     """Whether a cell is absent or its text stands for a missing value."""
     return F.expr(f"{text} IS NULL OR {text} IN ({MISSING_LIST})")
@@ -100,15 +107,15 @@ def is_integer(text: str) -> Column:
 
 def parse_whole(text: str) -> Column:
     """The 64-bit value of a numeral that is whole, such as 640, 640.0 or 6.4e2, or null."""
-    exact = f"try_cast({text} AS decimal(38, 19))"
+    # No such value has more than 19 significant digits, and a decimal holds those exactly.
+    is_short = "[+-]?[0.]*+(?:[0-9][.]?){1,19}+[0.]*(?:[eE][+-]?0*[0-9]{1,4})?"
+    plain = f"string(try_cast({text} AS decimal(38, 19)))"
     return F.expr(
-        rf"""CASE
-            WHEN {text} RLIKE r'^{INTEGER_PATTERN}(?:[.]0*)?\z'
-            THEN try_cast(substring_index({text}, '.', 1) AS bigint)
-            WHEN {text} RLIKE r'^[+-]?(?:[0-9.]+[eE][+-]?0*[0-9]?[0-9]|[.]0+)\z'
-                AND {exact} % 1 = 0 AND try_cast({text} AS double) % 1 = 0
-            THEN try_cast({exact} AS bigint)
-        END"""
+        rf"""try_cast(CASE
+            WHEN {text} RLIKE r'^{INTEGER_PATTERN}(?:[.]0*)?\z' THEN substring_index({text}, '.', 1)
+            WHEN {text} RLIKE r'^(?![^eE]*[1-9]){NUMERAL_PATTERN}\z' THEN '0'
+            WHEN {text} RLIKE r'^{is_short}\z' THEN regexp_extract({plain}, '^(-?[1-9].*)[.]0+$')
+        END AS bigint)"""
     )
 
 

@@ -54,11 +54,8 @@ def daily_report(
     daily = with_change(with_previous_close(daily_prices(bars, roles)))
     if cutoff is not None:
         daily = daily.where(f"trade_date >= DATE '{as_day(cutoff)}'")
-    return daily.select(
-        F.col("isin").alias(names.instrument or roles.instrument),
-        F.col("trade_date").alias(names.date or roles.date),
-        *report_measures(names),
-    )
+    keys = [F.col(key).alias(name) for key, name in zip(DAY_KEY, names.keys(roles))]
+    return daily.select(*keys, *report_measures(names))
 
 
 def bars_with_open_close(bars: DataFrame) -> DataFrame:

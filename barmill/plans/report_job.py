@@ -121,7 +121,7 @@ def publish_report(
 
 def read_report(spark: SparkSession, settings: JobSettings, run_time: datetime) -> DataFrame:
     """The report that the run at some time published; no rows if it published none."""
-    schema = build_report(spark, settings, RunPlan(NO_CUTOFF, date.min, 0)).schema
+    schema = settings.names.schema(settings.roles)
     return read_written(spark, settings.report_location(run_time), settings.file_format, schema)
 
 

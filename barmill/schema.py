@@ -145,6 +145,16 @@ class ReportNames:
         """The six measure names in report order."""
         return (self.open, self.close, self.low, self.high, self.volume, self.change)
 
+    def keys(self, roles: BarRoles) -> tuple[str, str]:
+        """The names of the instrument and date column in a report on a feed with these roles."""
+        return (self.instrument or roles.instrument, self.date or roles.date)
+
+    def schema(self, roles: BarRoles) -> StructType:
+        """The columns of a report on deliveries with these roles."""
+        instrument, price = roles.file_schema()[roles.instrument].dataType, DoubleType()
+        types = (instrument, DateType(), price, price, price, price, LongType(), price)
+        return StructType(list(map(StructField, (*self.keys(roles), *self.measures), types)))
+
 
 REPORT_NAMES = ReportNames()
 

@@ -103,15 +103,9 @@ def scan_imports(
 
 
 def read_headers(files: FileSet, options: CsvOptions = STANDARD_CSV) -> DataFrame:
-    """One row per file that has a header: ``object_key`` and the array ``header``."""
-    if not files:
-        return empty_frame(files.spark, "object_key string, header array<string>")
-    whole, split = _open(files, options)
-    columns = ("object_key", "header_line")
-    headers = whole.where("header_line IS NOT NULL").select(*columns)
-    if split is not None:
-        headers = headers.union(_find_headers(files, split, options).select(*columns))
-    return split_header(headers, options.separator).drop("header_line")
+    """The ``object_key`` and ``header`` names of each file that has any. Files are read whole."""
+    whole = _whole_files(files, files.load("binaryFile"), options).where("header_line IS NOT NULL")
+    return split_header(whole, options.separator).select("object_key", "header")
 
 
 def _read_lines(
@@ -125,32 +119,24 @@ def _read_lines(
     if not files:
         return empty_frame(files.spark, _LINE_SCHEMA)
     separator = options.separator
-    whole, split = _open(files, options)
+    scan = files.load("binaryFile")
+    is_large = f"_metadata.file_size > {options.whole_file_bytes}"
+    must_split = options.codec == "utf-8" and not scan.where(is_large).isEmpty()
+
+    whole = _whole_files(files, scan.where(f"NOT ({is_large})") if must_split else scan, options)
     lines = _lines_of_whole_files(locate_fields(whole, schema, separator), separator, blank_files)
-    if split is None:
+    if not must_split:
         return lines
+
+    split = _split_files(files.load("text", lineSep="\n").where(is_large))
     layouts = locate_fields(_find_headers(files, split, options), schema, separator)
     split_lines = _lines_of_split_files(split, layouts, recurring_headers)
     return lines.union(split_lines if blank_files else _without_blank_files(split_lines, separator))
 
 
-def _open(files: FileSet, options: CsvOptions) -> tuple[DataFrame, DataFrame | None]:
-    """One row per file that is read whole, and one row per line of the others, if any."""
-    scan = files.load("binaryFile")
-    is_large = f"_metadata.file_size > {options.whole_file_bytes}"
-    split = None
-    if options.codec == "utf-8" and not scan.where(is_large).isEmpty():
-        scan = scan.where(f"NOT ({is_large})")
-        split = (
-            files.load("text", lineSep="\n")
-            .where(rf"{is_large} AND value NOT IN ('', '\r')")
-            .select(
-                F.expr("_metadata.file_path AS uri"),
-                F.expr("_metadata.file_block_start AS split_start"),
-                cells.without_carriage_return("value").alias("line"),
-            )
-        )
-    whole = (
+def _whole_files(files: FileSet, scan: DataFrame, options: CsvOptions) -> DataFrame:
+    """One row per file with its non-empty ``lines``, of which the first is the ``header_line``."""
+    return computed_once(
         scan.select(files.object_key(), _decode("content", options.codec).alias("text"))
         .withColumn("text", F.coalesce("text", _undecodable(options)))
         .withColumn("text", cells.without_byte_order_mark("text"))
@@ -160,7 +146,15 @@ def _open(files: FileSet, options: CsvOptions) -> tuple[DataFrame, DataFrame | N
         )
         .selectExpr("object_key", "get(lines, 0) AS header_line", "lines")
     )
-    return computed_once(whole), split
+
+
+def _split_files(scan: DataFrame) -> DataFrame:
+    """One row per non-empty line. Spark's text reader has already dropped any byte order mark."""
+    return scan.where(r"value NOT IN ('', '\r')").select(
+        F.expr("_metadata.file_path AS uri"),
+        F.expr("_metadata.file_block_start AS split_start"),
+        cells.without_carriage_return("value").alias("line"),
+    )
 
 
 def _decode(content: str, codec: str) -> Column:

@@ -69,11 +69,12 @@ def landed_files(archive: DataFrame) -> DataFrame:
 def _typed_sql(text: str, type_name: str) -> str:
     is_numeral = f"regexp_full_match({text}, '{cells.NUMERAL_PATTERN}')"
     exact = f"TRY_CAST({text} AS DECIMAL(38, 18))"
+    is_whole = f"{is_numeral} AND {exact} % 1 = 0 AND TRY_CAST({text} AS DOUBLE) % 1 = 0"
     return {
         "string": text,
         "date": parse_day_sql(text),
         "double": f"CASE WHEN {is_numeral} THEN TRY_CAST({text} AS DOUBLE) END",
-        "long": f"CASE WHEN {is_numeral} AND {exact} % 1 = 0 THEN TRY_CAST({exact} AS BIGINT) END",
+        "long": f"CASE WHEN {is_whole} THEN TRY_CAST({exact} AS BIGINT) END",
     }[type_name]
 
 

@@ -5,7 +5,8 @@ so a merge may read the partitions it replaces and survives the loss of executor
 only one writer at a time.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -19,6 +20,8 @@ from barmill.sources import storage
 Partition = date | int | str
 Combine = Callable[[DataFrame], DataFrame]
 
+_LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+
 
 def bucket_of(key: str, buckets: int) -> Column:
     """A stable partition number, for tables that have no day to be partitioned by."""
@@ -69,11 +72,11 @@ class PartitionedTable:
         rows = rows.select(*self.columns)
         if gather:
             rows = rows.hint("rebalance", *self.partition_by)
-        (
-            rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.location, mode="overwrite", partitionBy=list(self.partition_by))
-        )
+        writer = rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write
+        with _small_tasks_allowed(rows.sparkSession):
+            writer.option("partitionOverwriteMode", "dynamic").parquet(
+                self.location, mode="overwrite", partitionBy=list(self.partition_by)
+            )
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows, each in place of the stored row with its key. Doing so twice is harmless."""
@@ -100,3 +103,19 @@ class PartitionedTable:
 
     def _folders(self, value_glob: str) -> str:
         return storage.join(storage.literal(self.location), f"{self.partition_by[0]}={value_glob}")
+
+
+@contextmanager
+def _small_tasks_allowed(spark: SparkSession) -> Iterator[None]:
+    """Keep Spark from leaving a small write to one task, which would create its files one by one.
+
+    A value that the user has set is respected.
+    """
+    if spark.conf.get(_LEAST_TASK_SIZE, None) is not None:
+        yield
+        return
+    spark.conf.set(_LEAST_TASK_SIZE, "1k")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_LEAST_TASK_SIZE)

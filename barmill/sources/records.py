@@ -41,20 +41,17 @@ def parse_records(
     Missing and malformed cells become null. ``extras`` are further columns to return, such as
     ``is_blank()`` or ``malformed_fields(schema)``.
     """
-    texts = {f"text_{i}": f"get(cells, positions[{i}])" for i in range(len(schema))}
-    picked = (
-        lines.withColumn("cells", cells.split_cells("line", separator))
-        .withColumns({name: F.expr(cell) for name, cell in texts.items()})
-        .withColumns({name: cells.unquote(name) for name in texts})
-        .withColumns(
-            {
-                f"value_{i}": cells.parse_cell(f"text_{i}", field.dataType)
-                for i, field in enumerate(schema)
-            }
-        )
+    # Picking the cells in a loop keeps the generated code small enough for the JVM to compile,
+    # however many fields are declared.
+    picked = lines.withColumn("cells", cells.split_cells("line", separator)).withColumn(
+        "texts", cells.texts_at("cells", "positions")
     )
-    values = [F.expr(f"value_{i} AS {quoted(name)}") for i, name in enumerate(schema.names)]
-    return computed_once(picked.select("object_key", *values, *extras))
+    values = [
+        cells.parse_cell(f"texts[{i}]", field.dataType).alias(f"value_{i}")
+        for i, field in enumerate(schema)
+    ]
+    named = [F.expr(f"value_{i} AS {quoted(name)}") for i, name in enumerate(schema.names)]
+    return computed_once(picked.select("*", *values).select("object_key", *named, *extras))
 
 
 def is_blank() -> Column:
@@ -65,7 +62,7 @@ def is_blank() -> Column:
 def malformed_fields(schema: StructType) -> Column:
     """Extra for ``parse_records``: the fields whose text is not of their type, comma-separated."""
     names = [
-        F.when(F.expr(f"value_{i} IS NULL AND text_{i} NOT IN ({cells.MISSING_LIST})"), name)
+        F.when(F.expr(f"value_{i} IS NULL AND texts[{i}] NOT IN ({cells.MISSING_LIST})"), name)
         for i, name in enumerate(schema.names)
     ]
     return F.concat_ws(",", *names).alias("malformed_fields")
