@@ -9,38 +9,35 @@ from pyspark.sql import functions as F
 from barmill.functions.dates import at_minute
 from barmill.functions.prices import to_cents, to_cents_sql
 from barmill.operators.bars import COMPLETE_BARS_SQL, TIMED_BARS_SQL, timed_bars
-from barmill.operators.candles import combine_candles, daily_prices, summarise
+from barmill.operators.candles import daily_prices, summarise, with_open_close
 from barmill.operators.report import CHANGE_SQL, with_change
 from barmill.schema import DAY_KEY
 from barmill.sources.tables import read_table
 
 
-def candle_prices(candles: DataFrame, *keys: str) -> DataFrame:
-    """Show candles under their published column names, unrounded."""
-    return candles.selectExpr(
-        *keys,
-        "first_bar.start_price AS opening_price",
-        "last_bar.start_price AS closing_price",
-        "low AS minimum_price",
-        "high AS maximum_price",
-        "volume",
-        "bar_count",
-    )
-
-
 def intraday_candles(bars: DataFrame, widths: Sequence[int] = (5, 15, 60)) -> DataFrame:
-    """Candles of several widths in minutes, counted from midnight.
+    """Unrounded candles of several widths in minutes, counted from midnight.
 
-    The bars are summarised once, at the greatest width that divides all the others.
+    The bars are summarised once, at the greatest width that divides all the others. Those pieces
+    are brought together by day before they are copied for each width.
     """
     finest = timed_bars(bars).withColumn("slot", F.expr(f"minute - minute % {math.gcd(*widths)}"))
-    pieces = (
-        summarise(finest, *DAY_KEY, "slot")
+    return (
+        with_open_close(summarise(finest, *DAY_KEY, "slot"))
+        .repartition(*DAY_KEY)
         .withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
         .withColumn("candle_start", at_minute("trade_date", "slot - slot % width_minutes"))
+        .groupBy("width_minutes", *DAY_KEY, "candle_start")
+        .agg(
+            F.expr("min_by(open, slot) AS opening_price"),
+            F.expr("max_by(close, slot) AS closing_price"),
+            F.expr("min(low) AS minimum_price"),
+            F.expr("max(high) AS maximum_price"),
+            F.expr("sum(volume) AS volume"),
+            F.expr("sum(bar_count) AS bar_count"),
+        )
+        .drop("trade_date")
     )
-    keys = ("width_minutes", "isin", "candle_start")
-    return candle_prices(combine_candles(pieces, *reversed(keys)), *keys)
 
 
 def period_report(bars: DataFrame, periods: Sequence[str] = ("week", "month")) -> DataFrame:

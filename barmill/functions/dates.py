@@ -45,7 +45,7 @@ def minute_of_day(text: str) -> Column:
 
 def at_minute(day: str, minute: str) -> Column:
     """The local time that lies a number of minutes into a day, whatever the session's zone."""
-    return F.expr(f"timestampadd(MINUTE, {minute}, CAST({day} AS timestamp_ntz))")
+    return F.expr(f"CAST({day} AS timestamp_ntz) + ({minute}) * INTERVAL 1 MINUTE")
 
 
 def calendar_days(first: str, last: str) -> Column:

@@ -5,15 +5,12 @@ summarise its own bars before the shuffle, however many one instrument has, and
 combined into longer ones or with late bars. Bars of equal time are ordered by price.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from barmill.operators.bars import COMPLETE_BARS_SQL, standard_bars
 from barmill.schema import DAY_KEY, TABLE_ROLES, BarRoles
 
-CANDLE_COLUMNS = ("first_bar", "last_bar", "low", "high", "volume", "bar_count")
 CANDLE_SCHEMA = """
     first_bar struct<trade_time string, start_price double>,
     last_bar struct<trade_time string, start_price double>,
@@ -21,28 +18,41 @@ CANDLE_SCHEMA = """
 """
 
 
-def as_candles(
-    bars: DataFrame, *keys: Column | str, order: Sequence[str] = ("trade_time",)
-) -> DataFrame:
-    """Turn each bar into a candle of its own. ``order`` places a bar in time within its group."""
-    position = f"struct({', '.join(order)}, start_price)"
-    values = (position, position, "min_price", "max_price", "traded_volume", "1L")
-    return bars.select(
-        *keys, *(F.expr(f"{value} AS {name}") for name, value in zip(CANDLE_COLUMNS, values))
+def as_candles(bars: DataFrame, *keys: str) -> DataFrame:
+    """Turn each bar into a candle of its own."""
+    return bars.selectExpr(
+        *keys,
+        "struct(trade_time, start_price) AS first_bar",
+        "struct(trade_time, start_price) AS last_bar",
+        "min_price AS low",
+        "max_price AS high",
+        "traded_volume AS volume",
+        "1L AS bar_count",
     )
 
 
-def combine_candles(candles: DataFrame, *keys: Column | str) -> DataFrame:
+def combine_candles(candles: DataFrame, *keys: str) -> DataFrame:
     """Merge the candles of each group into one."""
-    merges = ("min", "max", "min", "max", "sum", "sum")
     return candles.groupBy(*keys).agg(
-        *(F.expr(f"{merge}({name}) AS {name}") for name, merge in zip(CANDLE_COLUMNS, merges))
+        F.expr("min(first_bar) AS first_bar"),
+        F.expr("max(last_bar) AS last_bar"),
+        F.expr("min(low) AS low"),
+        F.expr("max(high) AS high"),
+        F.expr("sum(volume) AS volume"),
+        F.expr("sum(bar_count) AS bar_count"),
     )
 
 
-def summarise(bars: DataFrame, *keys: str, order: Sequence[str] = ("trade_time",)) -> DataFrame:
+def summarise(bars: DataFrame, *keys: str) -> DataFrame:
     """One candle per group of bars. Works on streams too."""
-    return combine_candles(as_candles(bars, *keys, order=order), *keys)
+    return bars.groupBy(*keys).agg(
+        F.expr("min(struct(trade_time, start_price)) AS first_bar"),
+        F.expr("max(struct(trade_time, start_price)) AS last_bar"),
+        F.expr("min(min_price) AS low"),
+        F.expr("max(max_price) AS high"),
+        F.expr("sum(traded_volume) AS volume"),
+        F.expr("count(*) AS bar_count"),
+    )
 
 
 def with_open_close(candles: DataFrame) -> DataFrame:

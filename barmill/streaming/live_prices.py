@@ -4,10 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from barmill.analytics.periods import candle_prices
 from barmill.functions.dates import at_minute
 from barmill.operators.bars import timed_bars
-from barmill.operators.candles import CANDLE_SCHEMA, as_candles, combine_candles, daily_prices
+from barmill.operators.candles import (
+    CANDLE_SCHEMA,
+    as_candles,
+    combine_candles,
+    daily_prices,
+    with_open_close,
+)
 from barmill.plans.report_revision import revise_report
 from barmill.schema import DAY_KEY
 from barmill.sources.partitioned_table import PartitionedTable, bucket_of
@@ -48,7 +53,16 @@ def start_candles(
 
 def read_candles(table: PartitionedTable) -> DataFrame:
     """The current candles, the newest and unfinished ones too."""
-    return candle_prices(table.read(), "isin", "candle_start")
+    return with_open_close(table.read()).selectExpr(
+        "isin",
+        "candle_start",
+        "open AS opening_price",
+        "close AS closing_price",
+        "low AS minimum_price",
+        "high AS maximum_price",
+        "volume",
+        "bar_count",
+    )
 
 
 def board_table(spark: SparkSession, location: str) -> PartitionedTable:
