@@ -102,6 +102,31 @@ def total_return_series(bars: DataFrame, actions: DataFrame) -> DataFrame:
     )
 
 
+def unexplained_price_jumps(bars: DataFrame, actions: DataFrame, factor: float = 1.4) -> DataFrame:
+    """Closes that move by ``factor`` or more, either way, once notified actions are allowed for.
+
+    A jump that the next close takes back is a ``spike``, usually a bad price, and that next close
+    is its ``rebound``. Any other is a ``level_shift``, which hints at a missing or wrong notice.
+    """
+
+    def is_jump(growth: str) -> str:
+        return f"({growth} >= {factor} OR {growth} * {factor} <= 1)"
+
+    return (
+        total_return_series(bars, actions)
+        .withColumn("before", F.lag("growth").over(history()))
+        .withColumn("after", F.lead("growth").over(history()))
+        .where(is_jump("growth"))
+        .selectExpr(
+            *DAY_KEY,
+            "growth",
+            f"""CASE WHEN {is_jump("before")} AND NOT {is_jump("growth * before")} THEN 'rebound'
+                WHEN {is_jump("after")} AND NOT {is_jump("growth * after")} THEN 'spike'
+                ELSE 'level_shift' END AS jump_kind""",
+        )
+    )
+
+
 def split_adjusted_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """A data folder's closes and volumes, adjusted for the splits up to its as-of day."""
     actions = read_table(spark, data_dir, "corporate_actions")
@@ -114,6 +139,12 @@ def total_return_series_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return total_return_series(read_table(spark, data_dir, "bars"), actions)
 
 
+def unexplained_price_jumps_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The large moves in a data folder that its splits and dividends do not account for."""
+    actions = read_table(spark, data_dir, "corporate_actions")
+    return unexplained_price_jumps(read_table(spark, data_dir, "bars"), actions)
+
+
 _SPLITS_SQL = """
     SELECT DISTINCT action_id, isin, ex_date, split_ratio FROM corporate_actions
     WHERE action_type = 'split' AND split_ratio > 0 AND NOT isnan(split_ratio)
@@ -165,3 +196,19 @@ TOTAL_RETURN_SERIES_SQL = f"""
             AS return_index
     FROM ({CLOSES_WITH_ACTIONS_SQL})
 """
+
+UNEXPLAINED_PRICE_JUMPS_SQL = f"""
+    SELECT isin, trade_date, growth,
+        CASE WHEN takes_back THEN 'rebound' WHEN lead(takes_back) OVER history THEN 'spike'
+            ELSE 'level_shift' END AS jump_kind
+    FROM (
+        SELECT *, is_jump AND lag(is_jump) OVER history
+            AND abs(ln(growth * lag(growth) OVER history)) < ln(1.4) AS takes_back
+        FROM (
+            SELECT *, growth >= 1.4 OR growth * 1.4 <= 1 AS is_jump FROM ({TOTAL_RETURN_SERIES_SQL})
+        )
+        WINDOW history AS (PARTITION BY isin ORDER BY trade_date)
+    )
+    WINDOW history AS (PARTITION BY isin ORDER BY trade_date)
+    QUALIFY is_jump
+"""

@@ -97,7 +97,8 @@ TOP_MOVERS_SQL = f"""
 """
 
 MARKET_BREADTH_SQL = f"""
-    SELECT *, (sum(advancing - declining) OVER (ORDER BY trade_date))::BIGINT AS advance_decline_line
+    SELECT *,
+        (sum(advancing - declining) OVER (ORDER BY trade_date))::BIGINT AS advance_decline_line
     FROM (
         SELECT trade_date, count(*) FILTER (close > previous_close) AS advancing,
             count(*) FILTER (close < previous_close) AS declining,

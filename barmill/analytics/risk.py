@@ -84,9 +84,9 @@ def volume_spikes(bars: DataFrame, span: int = 20, factor: float = 3.0) -> DataF
     return (
         daily_prices(bars)
         .withColumn("earlier", F.sort_array(F.collect_list("volume").over(days_before(span))))
-        .selectExpr(*DAY_KEY, "volume", f"IF(size(earlier) = {span}, {middle}, NULL) AS usual_volume")
+        .withColumn("usual_volume", F.expr(f"IF(size(earlier) = {span}, {middle}, NULL)"))
         .where(f"usual_volume > 0 AND volume > {factor} * usual_volume")
-        .withColumn("volume_ratio", F.expr("volume / usual_volume"))
+        .selectExpr(*DAY_KEY, "volume", "usual_volume", "volume / usual_volume AS volume_ratio")
     )
 
 

@@ -55,38 +55,29 @@ def macd(bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> Da
         .withColumn("macd", F.zip_with(fast_name, slow_name, lambda quick, calm: quick - calm))
         .withColumn("macd_signal", _exponential_average("macd", signal))
         .select(
-            "isin", F.inline(F.arrays_zip("trade_date", fast_name, slow_name, "macd", "macd_signal"))
+            "isin",
+            F.inline(F.arrays_zip("trade_date", fast_name, slow_name, "macd", "macd_signal")),
         )
     )
 
 
 def relative_strength_index(bars: DataFrame, span: int = 14) -> DataFrame:
     """Wilder's index: the smoothed gain as a percentage of the smoothed gain and loss together."""
-    return (
-        with_previous_close(daily_prices(bars))
-        .where("previous_close IS NOT NULL")
-        .groupBy("isin")
-        .agg(
-            in_date_order(
-                "greatest(close - previous_close, 0) AS gain",
-                "greatest(previous_close - close, 0) AS loss",
-            ).alias("days")
-        )
-        .where(f"size(days) >= {span}")
-        .select(
-            "isin",
-            F.expr(f"slice(days.trade_date, {span}, size(days)) AS trade_date"),
-            _wilder_average("days.gain", span).alias("average_gain"),
-            _wilder_average("days.loss", span).alias("average_loss"),
-        )
-        .select("isin", F.inline(F.arrays_zip("trade_date", "average_gain", "average_loss")))
-        .withColumn("rsi", F.expr("try_divide(100 * average_gain, average_gain + average_loss)"))
+    gain, loss = "greatest(close - previous_close, 0)", "greatest(previous_close - close, 0)"
+    return _wilder_averages(bars, span, average_gain=gain, average_loss=loss).withColumn(
+        "rsi", F.expr("try_divide(100 * average_gain, average_gain + average_loss)")
     )
 
 
+def average_true_range(bars: DataFrame, span: int = 14) -> DataFrame:
+    """Wilder's average of the daily range, where the range also takes in the previous close."""
+    true_range = "greatest(high, previous_close) - least(low, previous_close)"
+    return _wilder_averages(bars, span, average_true_range=true_range)
+
+
 def price_streaks(bars: DataFrame, min_days: int = 3) -> DataFrame:
     """Unbroken runs of rising or of falling closes. An unchanged close ends a run."""
-    direction = "CASE WHEN close > previous_close THEN 'up' WHEN close < previous_close THEN 'down' END"
+    direction = "CASE signum(close - previous_close) WHEN 1 THEN 'up' WHEN -1 THEN 'down' END"
     return (
         with_previous_close(daily_prices(bars))
         .withColumn("direction", F.expr(direction))
@@ -116,6 +107,23 @@ def _exponential_average(values: str, span: int) -> Column:
     )
 
 
+def _wilder_averages(bars: DataFrame, span: int, **values: str) -> DataFrame:
+    """Smooth some named values of each day that has a previous close, from the ``span``-th on."""
+    return (
+        with_previous_close(daily_prices(bars))
+        .where("previous_close IS NOT NULL")
+        .groupBy("isin")
+        .agg(in_date_order(*(f"{value} AS {name}" for name, value in values.items())).alias("days"))
+        .where(f"size(days) >= {span}")
+        .select(
+            "isin",
+            F.expr(f"slice(days.trade_date, {span}, size(days)) AS trade_date"),
+            *(_wilder_average(f"days.{name}", span).alias(name) for name in values),
+        )
+        .select("isin", F.inline(F.arrays_zip("trade_date", *values)))
+    )
+
+
 def _wilder_average(values: str, span: int) -> Column:
     return running_states(
         F.expr(f"aggregate(slice({values}, 1, {span}), 0D, (sum, value) -> sum + value) / {span}"),
@@ -139,6 +147,11 @@ def relative_strength_index_query(spark: SparkSession, data_dir: str) -> DataFra
     return relative_strength_index(read_table(spark, data_dir, "bars"))
 
 
+def average_true_range_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 14-day average true range of a data folder's instruments."""
+    return average_true_range(read_table(spark, data_dir, "bars"))
+
+
 def price_streaks_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of three or more rising or falling closes in a data folder."""
     return price_streaks(read_table(spark, data_dir, "bars"))
@@ -191,6 +204,17 @@ RELATIVE_STRENGTH_INDEX_SQL = f"""
     WHERE len(gains) >= 14
 """
 
+AVERAGE_TRUE_RANGE_SQL = f"""
+    SELECT isin, trade_date, {_wilder_average_sql("ranges")} AS average_true_range
+    FROM (
+        SELECT isin, trade_date, list(greatest(high, previous_close) - least(low, previous_close))
+            OVER (PARTITION BY isin ORDER BY trade_date) AS ranges
+        FROM ({DAILY_PRICES_SQL})
+        WHERE previous_close IS NOT NULL
+    )
+    WHERE len(ranges) >= 14
+"""
+
 PRICE_STREAKS_SQL = f"""
     SELECT isin, min(trade_date) AS first_date, max(trade_date) AS last_date,
         CASE WHEN heading > 0 THEN 'up' ELSE 'down' END AS direction, count(*)::INT AS streak_days,

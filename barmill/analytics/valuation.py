@@ -92,7 +92,7 @@ HOURLY_PRICE_SNAPSHOTS_SQL = f"""
 CALENDAR_FILLED_CLOSES_SQL = f"""
     WITH daily AS ({DAILY_PRICES_SQL}), wanted AS (
         SELECT isin, calendar_date
-        FROM (SELECT isin, min(trade_date) AS since, max(trade_date) AS till FROM daily GROUP BY isin)
+        FROM (SELECT isin, min(trade_date) AS since, max(trade_date) AS till FROM daily GROUP BY 1)
         JOIN trading_calendar ON is_trading_day AND calendar_date BETWEEN since AND till
     )
     SELECT wanted.isin, calendar_date, close AS closing_price, trade_date AS close_date,

@@ -14,6 +14,7 @@ from barmill.workspace import materialize
 ISIN_PATTERN = "[A-Z]{2}[A-Z0-9]{9}[0-9]"
 MIN_BARS_FOR_MEDIAN = 3
 
+_PORTION_ROWS = 500_000
 _VALUES = ("start_price", "end_price", "min_price", "max_price", "traded_volume")
 
 
@@ -40,7 +41,7 @@ def bar_quality_profile(bars: DataFrame) -> DataFrame:
             F.expr("count(*) AS bar_count"),
             F.expr("count_if(NOT complete) AS incomplete_bars"),
             F.expr("coalesce(sum(IF(complete, 0, traded_volume)), 0) AS dropped_volume"),
-            *(F.expr(f"count_if(complete AND ({test})) AS {name}") for name, test in faults.items()),
+            *(F.expr(f"count_if(complete AND ({bad})) AS {name}") for name, bad in faults.items()),
         )
     )
 
@@ -76,7 +77,7 @@ def repeated_bar_audit(bars: DataFrame) -> DataFrame:
 def price_outlier_bars(bars: DataFrame, factor: float = 2.0) -> DataFrame:
     """Bars priced above ``factor`` times their day's exact median, or below that part of it.
 
-    Days with fewer than three bars, or a median that is not positive, are not judged. A day whose
+    Days with fewer than three bars, or a median that is not positive, are skipped. A day whose
     highest price is within ``factor`` of its lowest cannot hold such a bar, so medians are only
     worked out for the few others.
     """
@@ -90,13 +91,28 @@ def price_outlier_bars(bars: DataFrame, factor: float = 2.0) -> DataFrame:
         .where(f"is_wide AND day_bars >= {MIN_BARS_FOR_MEDIAN}")
         .drop("is_wide")
     )
-    suspects = materialize(attach(prices, wide_days, DAY_KEY, "day_bars").drop("day_bars"))
-    medians = exact_medians(suspects, DAY_KEY, "start_price").where("median > 0")
-    return (
+    suspects = materialize(
+        attach(prices, wide_days, DAY_KEY, "day_bars")
+        .groupBy(*prices.columns)
+        .agg(F.expr("count(*) AS copies"))
+    )
+    medians = exact_medians(suspects, DAY_KEY, "start_price", "copies").where("median > 0")
+    outliers = (
         attach(suspects, medians, DAY_KEY, "row_count")
         .where(f"start_price > {factor} * median OR start_price < median / {factor}")
         .withColumnsRenamed({"median": "day_median", "row_count": "day_bars"})
     )
+    return _one_row_per_copy(outliers)
+
+
+def _one_row_per_copy(rows: DataFrame) -> DataFrame:
+    """Repeat each row ``copies`` times, in portions so that many tasks share a large count."""
+    return (
+        rows.withColumn("done", F.expr(f"explode(sequence(0, copies - 1, {_PORTION_ROWS}))"))
+        .repartition(*DAY_KEY, "trade_time", "done")
+        .withColumn("copy", F.expr(f"explode(sequence(1, least(copies - done, {_PORTION_ROWS})))"))
+        .drop("copies", "done", "copy")
+    )
 
 
 def bar_quality_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:

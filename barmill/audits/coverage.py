@@ -18,7 +18,7 @@ from barmill.workspace import materialize
 
 
 def hourly_delivery_coverage(bars: DataFrame, calendar: DataFrame) -> DataFrame:
-    """One row per session hour from the first through the last day with bars, also if it has none."""
+    """One row per session hour, empty or not, from the first through the last day with bars."""
     delivered = materialize(
         timed_bars(bars)
         .groupBy("trade_date", F.expr("CAST(minute DIV 60 AS int) AS trade_hour"))
@@ -31,13 +31,11 @@ def hourly_delivery_coverage(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     )
     first_day, last_day = delivered.agg(F.min("trade_date"), F.max("trade_date")).first()
     expected = (
-        calendar.where("is_trading_day")
-        .where(F.col("calendar_date").between(F.lit(first_day), F.lit(last_day)))
-        .where(is_clock_minute("open_time") & is_clock_minute("close_time"))
-        .withColumns({"opens": minute_of_day("open_time"), "closes": minute_of_day("close_time")})
+        _sessions(calendar)
+        .where(F.col("trade_date").between(F.lit(first_day), F.lit(last_day)))
         .withColumn("trade_hour", F.expr("explode(sequence(0, 23))"))
-        .where("trade_hour BETWEEN opens DIV 60 AND closes DIV 60")
-        .selectExpr("calendar_date AS trade_date", "trade_hour")
+        .where("is_trading_day AND trade_hour BETWEEN opens DIV 60 AND closes DIV 60")
+        .select("trade_date", "trade_hour")
     )
     hours = expected.join(delivered, ["trade_date", "trade_hour"], "left")
     return hours.fillna(0, ["bar_count", "instrument_count"])
@@ -69,6 +67,24 @@ def instrument_trading_gaps(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     )
 
 
+def off_session_bars(bars: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Count, per day and reason, the timed bars outside any session. The report does count them."""
+    reason = """
+        CASE WHEN is_trading_day IS NULL THEN 'unknown_day'
+            WHEN NOT is_trading_day THEN 'closed_day'
+            WHEN minute < opens THEN 'before_open' WHEN minute > closes THEN 'after_close' END
+    """
+    return (
+        timed_bars(bars)
+        .groupBy("trade_date", "minute")
+        .agg(F.expr("count(*) AS bars"), F.expr("sum(traded_volume) AS volume"))
+        .join(_sessions(calendar), "trade_date", "left")
+        .groupBy("trade_date", F.expr(f"{reason} AS reason"))
+        .agg(F.expr("sum(bars) AS bar_count"), F.expr("sum(volume) AS volume"))
+        .where("reason IS NOT NULL")
+    )
+
+
 def delivery_delay_profile(bars: DataFrame) -> DataFrame:
     """Per day, how many whole minutes after their own time half, 99% and all of its bars were in.
 
@@ -93,6 +109,16 @@ def delivery_delay_profile(bars: DataFrame) -> DataFrame:
     )
 
 
+def _sessions(calendar: DataFrame) -> DataFrame:
+    """Each day with the minutes at which it ``opens`` and ``closes``, null where unreadable."""
+    return calendar.select(
+        F.col("calendar_date").alias("trade_date"),
+        "is_trading_day",
+        F.when(is_clock_minute("open_time"), minute_of_day("open_time")).alias("opens"),
+        F.when(is_clock_minute("close_time"), minute_of_day("close_time")).alias("closes"),
+    )
+
+
 def hourly_delivery_coverage_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of a data folder per hour of its trading calendar."""
     calendar = read_table(spark, data_dir, "trading_calendar")
@@ -105,6 +131,12 @@ def instrument_trading_gaps_query(spark: SparkSession, data_dir: str) -> DataFra
     return instrument_trading_gaps(read_table(spark, data_dir, "bars"), calendar)
 
 
+def off_session_bars_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of a data folder that lie outside the sessions of its trading calendar."""
+    calendar = read_table(spark, data_dir, "trading_calendar")
+    return off_session_bars(read_table(spark, data_dir, "bars"), calendar)
+
+
 def delivery_delay_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long the bars of each day in a data folder took to arrive."""
     return delivery_delay_profile(read_table(spark, data_dir, "bars"))
@@ -130,7 +162,8 @@ HOURLY_DELIVERY_COVERAGE_SQL = f"""
 
 INSTRUMENT_TRADING_GAPS_SQL = f"""
     WITH days AS (SELECT calendar_date FROM trading_calendar WHERE is_trading_day), steps AS (
-        SELECT isin, trade_date, lead(trade_date) OVER (PARTITION BY isin ORDER BY trade_date) AS next
+        SELECT isin, trade_date,
+            lead(trade_date) OVER (PARTITION BY isin ORDER BY trade_date) AS next
         FROM (SELECT DISTINCT isin, trade_date FROM ({COMPLETE_BARS_SQL}))
         WHERE trade_date IN (SELECT calendar_date FROM days)
     )
@@ -140,6 +173,20 @@ INSTRUMENT_TRADING_GAPS_SQL = f"""
     GROUP BY isin, trade_date
 """
 
+OFF_SESSION_BARS_SQL = f"""
+    SELECT trade_date,
+        CASE WHEN calendar_date IS NULL THEN 'unknown_day' WHEN NOT is_trading_day THEN 'closed_day'
+            WHEN regexp_full_match(open_time, '{MINUTE_PATTERN}') AND trade_time < open_time
+                THEN 'before_open'
+            WHEN regexp_full_match(close_time, '{MINUTE_PATTERN}') AND trade_time > close_time
+                THEN 'after_close'
+        END AS reason,
+        count(*) AS bar_count, sum(traded_volume)::BIGINT AS volume
+    FROM ({TIMED_BARS_SQL}) LEFT JOIN trading_calendar ON calendar_date = trade_date
+    WHERE reason IS NOT NULL
+    GROUP BY trade_date, reason
+"""
+
 DELIVERY_DELAY_PROFILE_SQL = f"""
     SELECT trade_date, len(delays) AS bar_count, late_bars,
         delays[(len(delays) + 1) // 2] AS p50_minutes,

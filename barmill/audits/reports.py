@@ -17,7 +17,7 @@ from barmill.sources.tables import read_table
 
 
 def lookback_loss_audit(bars: DataFrame, lookback_days: int = 1) -> DataFrame:
-    """The percent changes that nightly runs leave null, and the look-back each would have needed."""
+    """The percent changes that nightly runs leave null, and the look-back that each needs."""
     return (
         with_change(with_previous_close(daily_prices(bars)))
         .withColumn("lookback_days", F.datediff("trade_date", "previous_date"))
@@ -47,7 +47,9 @@ def report_restatements(archive: DataFrame) -> DataFrame:
     )
 
 
-def feed_reconciliation(bars: DataFrame, file_bars: DataFrame, tolerance: float = 0.01) -> DataFrame:
+def feed_reconciliation(
+    bars: DataFrame, file_bars: DataFrame, tolerance: float = 0.01
+) -> DataFrame:
     """Set the daily closes and volumes of the main feed and the deliveries side by side.
 
     Two closes agree if they differ by at most ``tolerance`` times the main feed's.

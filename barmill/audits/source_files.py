@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barmill.functions import cells
-from barmill.functions.dates import leading_day
+from barmill.functions.dates import leading_day, parse_day_sql
+from barmill.operators.joins import attach
 from barmill.schema import BAR_FIELDS
 from barmill.sources.line_archive import (
     ARCHIVED_BARS_SQL,
@@ -90,8 +91,51 @@ def misfiled_bar_audit(file_bars: DataFrame) -> DataFrame:
     )
 
 
+def resent_file_audit(archive: DataFrame) -> DataFrame:
+    """Files with records that repeat an earlier file under a new key, and so double its volume.
+
+    Files are compared by a fingerprint of their numbered lines, which tasks add up independently.
+    The original is the first to have landed.
+    """
+    hashes = [f"bit_xor(xxhash64({seed}, line_no, line_text))" for seed in (1, 2)]
+    files = materialize(
+        archive.groupBy("object_key")
+        .agg(
+            F.expr(f"struct({', '.join(hashes)}) AS fingerprint"),
+            F.expr("max(last_modified) AS landed"),
+            F.expr(r"count_if(line_text NOT IN ('', '\r')) - 1 AS record_count"),
+        )
+        .where("record_count > 0")
+    )
+    originals = files.groupBy("fingerprint").agg(
+        F.expr("min(struct(landed, object_key)).object_key AS original_key"),
+        F.expr("count(*) AS copies"),
+    )
+    return (
+        attach(files, originals.where("copies > 1"), ["fingerprint"], "copies")
+        .where("object_key != original_key")
+        .select("object_key", "original_key", "landed", "record_count")
+    )
+
+
+def header_layouts(archive: DataFrame) -> DataFrame:
+    """Each header ever delivered, with its files and records and the days it was in use."""
+    return (
+        archived_files(archive)
+        .where("header_line IS NOT NULL")
+        .withColumn("file_day", leading_day("object_key"))
+        .groupBy("header_line")
+        .agg(
+            F.expr("count(*) AS file_count"),
+            F.expr("sum(line_count - 1) AS record_count"),
+            F.expr("min(file_day) AS first_day"),
+            F.expr("max(file_day) AS last_day"),
+        )
+    )
+
+
 def _files_and_cells(archive: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The files with their ``header``, and the records with their ``cells`` and header ``width``."""
+    """The files with their ``header``, and the records with ``cells`` and header ``width``."""
     files = materialize(split_header(archived_files(archive)))
     widths = files.selectExpr("object_key", "header_no", "line_count", "size(header) AS width")
     return files, record_lines(archive, widths).withColumn("cells", cells.split_cells("line"))
@@ -112,6 +156,16 @@ def misfiled_bar_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return misfiled_bar_audit(archived_bars(read_table(spark, data_dir, "source_lines")))
 
 
+def resent_file_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files in a data folder's line archive that came again under another key."""
+    return resent_file_audit(read_table(spark, data_dir, "source_lines"))
+
+
+def header_layouts_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header layouts in a data folder's line archive."""
+    return header_layouts(read_table(spark, data_dir, "source_lines"))
+
+
 BLANK_FILE_AUDIT_SQL = f"""
     WITH headers AS (SELECT object_key, cell_texts FROM ({ARCHIVED_CELLS_SQL}) WHERE place = 1),
     counts AS (
@@ -158,3 +212,30 @@ MISFILED_BAR_AUDIT_SQL = f"""
     WHERE file_day <> "Date"
     GROUP BY file_day, "Date"
 """
+
+RESENT_FILE_AUDIT_SQL = """
+    SELECT object_key,
+        first(object_key) OVER (PARTITION BY text ORDER BY landed, object_key) AS original_key,
+        landed, record_count
+    FROM (
+        SELECT object_key, string_agg(line_text, chr(10) ORDER BY line_no) AS text,
+            max(last_modified) AS landed,
+            count(*) FILTER (line_text NOT IN ('', chr(13))) - 1 AS record_count
+        FROM source_lines
+        GROUP BY object_key
+    )
+    WHERE record_count > 0
+    QUALIFY object_key <> original_key
+"""
+
+HEADER_LAYOUTS_SQL = f"""
+    SELECT header_line, count(*) AS file_count, sum(records)::BIGINT AS record_count,
+        min(file_day) AS first_day, max(file_day) AS last_day
+    FROM (
+        SELECT first(line ORDER BY place) AS header_line, count(*) - 1 AS records,
+            {parse_day_sql("left(object_key, 10)")} AS file_day
+        FROM ({ARCHIVED_CELLS_SQL})
+        GROUP BY object_key
+    )
+    GROUP BY header_line
+"""

@@ -1,52 +1,71 @@
-"""The command line of the report job: ``python -m barmill <command> <settings file>``."""
+"""The command line: ``python -m barmill <command>``."""
 
 import argparse
 import logging
 from collections.abc import Sequence
 from datetime import date, timedelta
 
-from pyspark.sql import SparkSession
-
-from barmill.errors import BarmillError
+from barmill.catalog import ready_made_queries
+from barmill.errors import BarmillError, SettingsError
 from barmill.functions.dates import as_day
-from barmill.plans.late_files import reopen_late_days
 from barmill.plans.report_job import RunPlan, RunResult, plan_run, run_backfill, run_report_job
-from barmill.plans.settings import JobSettings, load_settings
+from barmill.plans.settings import load_settings
 from barmill.session import build_session
+from barmill.sources.sinks import FORMATS, write_in_format
+
+log = logging.getLogger("barmill")
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return the exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    log = logging.getLogger("barmill")
-    log.setLevel(logging.INFO)
+    log.setLevel(options.log_level)
     try:
-        settings = load_settings(options.settings)
-        spark = SparkSession.getActiveSession() or build_session(settings.spark_settings)
-        options.command(spark, settings, options)
+        options.command(options)
     except BarmillError as error:
         log.error("%s", error)
         return 2
     return 0
 
 
-def _plan(spark: SparkSession, settings: JobSettings, options: argparse.Namespace) -> None:
-    print(_describe_plan(plan_run(spark, settings, options.as_of)))
+def _plan(options: argparse.Namespace) -> None:
+    """Show which days a run would report."""
+    settings = load_settings(options.settings)
+    print(_describe_plan(plan_run(build_session(settings.spark_settings), settings, options.as_of)))
 
 
-def _run(spark: SparkSession, settings: JobSettings, options: argparse.Namespace) -> None:
+def _run(options: argparse.Namespace) -> None:
+    """Publish the report from the ledger's earliest gap on, and record its days."""
+    settings = load_settings(options.settings)
+    spark = build_session(settings.spark_settings)
     print(_describe_run(run_report_job(spark, settings, options.as_of)))
 
 
-def _backfill(spark: SparkSession, settings: JobSettings, options: argparse.Namespace) -> None:
+def _backfill(options: argparse.Namespace) -> None:
+    """Work off a backlog in several runs, so that a stop costs only one of them."""
+    settings = load_settings(options.settings)
+    spark = build_session(settings.spark_settings)
     for result in run_backfill(spark, settings, options.as_of, options.chunk_days):
         print(_describe_run(result))
 
 
-def _reopen(spark: SparkSession, settings: JobSettings, _: argparse.Namespace) -> None:
-    for day in sorted(reopen_late_days(spark, settings.source, settings.ledger).collect()):
-        print(f"{day.source_date}: reopened for {day.late_files} of {day.all_files} files")
+def _list(_: argparse.Namespace) -> None:
+    """List the ready-made queries."""
+    for name, query in sorted(ready_made_queries().items()):
+        print(f"{name}: {query.__doc__}")
+
+
+def _query(options: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of Parquet tables."""
+    query = ready_made_queries().get(options.name)
+    if query is None:
+        raise SettingsError(f"There is no query {options.name!r}; see the command 'list'")
+    result = query(build_session(), options.data_dir)
+    if options.output:
+        write_in_format(result, options.output, options.format)
+    else:
+        result.show(truncate=False)
 
 
 def _describe_plan(plan: RunPlan) -> str:
@@ -58,24 +77,30 @@ def _describe_run(result: RunResult) -> str:
 
 
 def _parser() -> argparse.ArgumentParser:
-    job = argparse.ArgumentParser(add_help=False)
-    job.add_argument("settings", help="a .toml, .json or .yaml settings file")
-    dated = argparse.ArgumentParser(add_help=False, parents=[job])
-    dated.add_argument(
-        "--as-of",
-        type=as_day,
-        default=date.today() - timedelta(days=1),
-        help="the last day whose deliveries are complete, as yyyy-MM-dd (default: yesterday)",
+    parser = argparse.ArgumentParser(prog="barmill", description="Reports from intraday bars.")
+    parser.add_argument("--log-level", choices=["INFO", "WARNING", "ERROR"], default="INFO")
+    subparsers = parser.add_subparsers(required=True, metavar="command")
+    commands = {"plan": _plan, "run": _run, "backfill": _backfill, "list": _list, "query": _query}
+    for name, command in commands.items():
+        summary = command.__doc__
+        subparsers.add_parser(name, help=summary, description=summary).set_defaults(command=command)
+
+    for name in ("plan", "run", "backfill"):
+        job = subparsers.choices[name]
+        job.add_argument("settings", help="a .toml, .json or .yaml settings file")
+        job.add_argument(
+            "--as-of",
+            type=as_day,
+            default=date.today() - timedelta(days=1),
+            help="the last day whose deliveries are complete, as yyyy-MM-dd (default: yesterday)",
+        )
+    subparsers.choices["backfill"].add_argument(
+        "--chunk-days", type=int, default=28, help="the most days in one run (default: 28)"
     )
 
-    parser = argparse.ArgumentParser(prog="barmill", description="Publish daily market reports.")
-    commands = parser.add_subparsers(required=True, metavar="command")
-    for name, command, parent, summary in (
-        ("plan", _plan, dated, "show which days a run would report"),
-        ("run", _run, dated, "report all days from the ledger's earliest gap"),
-        ("backfill", _backfill, dated, "do the same in chunks, recording each"),
-        ("reopen", _reopen, job, "take days with late files out of the ledger"),
-    ):
-        commands.add_parser(name, parents=[parent], help=summary).set_defaults(command=command)
-    commands.choices["backfill"].add_argument("--chunk-days", type=int, default=28)
+    query = subparsers.choices["query"]
+    query.add_argument("name", help="a name shown by the command 'list'")
+    query.add_argument("data_dir", help="the folder that holds bars.parquet and the other tables")
+    query.add_argument("--output", help="a new location for the result (default: show its start)")
+    query.add_argument("--format", choices=FORMATS, default="parquet")
     return parser

@@ -17,7 +17,8 @@ def return_matrix(series: Rows, days: np.ndarray, absent: float = 0.0) -> np.nda
     lengths = np.asarray(pc.list_value_length(series["days"]))
     rows = np.repeat(np.arange(series.num_rows), lengths)
     matrix = np.full((series.num_rows, len(days)), absent)
-    matrix[rows, np.searchsorted(days, flat_values(series, "days"))] = flat_values(series, "returns")
+    columns = np.searchsorted(days, flat_values(series, "days"))
+    matrix[rows, columns] = flat_values(series, "returns")
     return matrix
 
 

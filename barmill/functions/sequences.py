@@ -11,7 +11,9 @@ def in_date_order(*values: str) -> Column:
     return F.expr(f"sort_array(collect_list(struct(trade_date, {', '.join(values)})))")
 
 
-def running_states(first: Column, items: Column, step: Callable[[Column, Column], Column]) -> Column:
+def running_states(
+    first: Column, items: Column, step: Callable[[Column, Column], Column]
+) -> Column:
     """An array of ``first`` and of the state that ``step(state, item)`` leaves after each item."""
     return F.aggregate(
         items,

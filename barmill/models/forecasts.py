@@ -64,7 +64,8 @@ def volume_forecast(bars: DataFrame, test_from: date | str) -> DataFrame:
     }
     training, wanted = _split(days, f"{actual} - level", features, test_from)
     if _can_learn(training):
-        wanted = LinearRegression(regParam=_PENALTY, solver="normal").fit(training).transform(wanted)
+        model = LinearRegression(regParam=_PENALTY, solver="normal").fit(training)
+        wanted = model.transform(wanted)
     else:
         wanted = wanted.withColumn("prediction", F.lit(0.0))
     return wanted.selectExpr(

@@ -1,4 +1,4 @@
-"""Counts and quantiles from fixed-size sketches, which tasks build first and shuffle instead of bars."""
+"""Counts and quantiles from small sketches, which tasks build and shuffle in place of bars."""
 
 import math
 from collections.abc import Sequence
@@ -31,7 +31,7 @@ def daily_activity_sketches(bars: DataFrame) -> DataFrame:
 
 
 def active_instruments(sketches: DataFrame) -> DataFrame:
-    """Estimate distinct instruments and instrument-minutes per day, week and month, without bars."""
+    """Estimate the distinct instruments and instrument-minutes per day, week and month."""
     periods = """
         stack(3, 'day', trade_date, 'week', trunc(trade_date, 'week'),
             'month', trunc(trade_date, 'month')) AS (period_type, period_start)
@@ -50,7 +50,7 @@ def active_instruments(sketches: DataFrame) -> DataFrame:
 def volume_quantiles(
     bars: DataFrame, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
 ) -> DataFrame:
-    """Estimate quantiles of each instrument's bar volume, within ``rank_error`` of its bar count."""
+    """Estimate quantiles of each instrument's bar volume, to a relative ``rank_error``."""
     shares = [percent / 100 for percent in percents]
     estimates = F.percentile_approx("traded_volume", shares, math.ceil(1 / rank_error))
     return (

@@ -56,7 +56,7 @@ def unusual_day_scores(bars: DataFrame, unusual_from: float = 6.0) -> DataFrame:
 
 
 def _deviations(bars: DataFrame) -> DataFrame:
-    """Each day's traits in robust standard deviations from the instrument's median; 0 if unknown."""
+    """Each trait in robust standard deviations from the instrument's median; 0 if unknown."""
     minute = F.when(is_clock_minute("trade_time"), minute_of_day("trade_time"))
     days = (
         complete_bars(bars)

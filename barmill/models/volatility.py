@@ -19,7 +19,8 @@ from barmill.sources.tables import read_table
 MAX_PERSISTENCE = 0.995
 
 # The search tries a grid over persistence and alpha's share of it, then finer ones around the best.
-_GRID = np.linspace(-1, 1, 7)
+_PERSISTENCE_STEPS = np.repeat(np.linspace(-1, 1, 7), 7)
+_SHARE_STEPS = np.tile(np.linspace(-1, 1, 7), 7)
 _GRID_WIDTHS = (0.5, 0.15, 0.05, 0.015)
 _FIT_ROWS = 500
 
@@ -82,8 +83,8 @@ def _fit(returns: np.ndarray) -> dict[str, np.ndarray]:
     shocks = returns**2 / np.where(long_run > 0, long_run, 1)
     persistence = share = np.full_like(long_run, 0.5)
     for width in _GRID_WIDTHS:
-        persistence = np.clip(persistence + width * np.repeat(_GRID, len(_GRID)), 0, MAX_PERSISTENCE)
-        share = np.clip(share + width * np.tile(_GRID, len(_GRID)), 0, 1)
+        persistence = np.clip(persistence + width * _PERSISTENCE_STEPS, 0, MAX_PERSISTENCE)
+        share = np.clip(share + width * _SHARE_STEPS, 0, 1)
         # Squaring the share makes the grid dense where alpha is small, as it usually is.
         alpha = persistence * share**2
         loss, variance = _filter(shocks, alpha, persistence - alpha)

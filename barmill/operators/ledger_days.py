@@ -55,7 +55,7 @@ def processed_days(entries: DataFrame) -> DataFrame:
 def missing_days(entries: DataFrame, wanted: DataFrame) -> DataFrame:
     """One row per period and ``missing_date`` in it that no entry names, weekends included."""
     days = wanted.withColumn("missing_date", F.explode(calendar_days("first_date", "as_of")))
-    named = entries.select(leading_day("source_date").alias("missing_date"))
+    named = entries.select(leading_day("source_date").alias("missing_date")).distinct()
     return days.join(named, "missing_date", "left_anti")
 
 

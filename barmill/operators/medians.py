@@ -12,16 +12,16 @@ _BANDS_PER_UNIT = 1000
 _HOLDS_MIDDLE = "through >= (row_count + 1) DIV 2 AND through - copies <= row_count DIV 2"
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, weight: str = "1") -> DataFrame:
     """The ``median`` and ``row_count`` of each group; for an even count, the mean of the middle.
 
     Spark's own ``median`` holds all of a group's values in one buffer. Here a histogram over
     narrow bands finds the bands that hold the middle, and only their distinct values are ranked.
-    The rows are read twice and must have no null keys or values.
+    Each row counts ``weight`` times. The rows are read twice and must have no null keys or values.
     """
-    band = F.expr(f"floor(signum({value}) * log1p(abs({value})) * {_BANDS_PER_UNIT}) AS band")
-    banded = rows.select(*keys, value, band)
-    copies = F.expr("count(*) AS copies")
+    band = f"floor(signum({value}) * log1p(abs({value})) * {_BANDS_PER_UNIT})"
+    banded = rows.withColumn("band", F.expr(band))
+    copies = F.expr(f"sum({weight}) AS copies")
 
     group = Window.partitionBy(*keys)
     middle_bands = (

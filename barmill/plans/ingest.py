@@ -47,18 +47,18 @@ def ingest_deliveries(
     reason = F.when(F.expr("malformed_fields != ''"), "malformed").when(
         ~is_complete(records, BAR_FIELDS.names), "incomplete"
     )
-    judged = (
+    checked = (
         records.withColumns({"file_day": leading_day("object_key"), "reason": reason})
         .withColumn("cells", F.expr("IF(reason IS NULL, NULL, cells)"))
         .where("file_day IS NOT NULL")
         .persist()
     )
     try:
-        loaded.replace(judged.where("reason IS NULL"))
-        failed = judged.where("reason IS NOT NULL")
+        loaded.replace(checked.where("reason IS NULL"))
+        failed = checked.where("reason IS NOT NULL")
         quarantine.replace(failed.withColumn("raw_cells", cells.unquote_all("cells")))
     finally:
-        judged.unpersist()
+        checked.unpersist()
 
 
 def ingest_counts(loaded: PartitionedTable, quarantine: PartitionedTable) -> DataFrame:

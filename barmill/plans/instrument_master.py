@@ -22,7 +22,7 @@ def master_table(spark: SparkSession, location: str) -> PartitionedTable:
 
 def store_master(table: PartitionedTable, instruments: DataFrame) -> None:
     """Fill a new master table from a list of instruments."""
-    rows = instruments.selectExpr("*", "CAST(NULL AS date) AS last_traded", "'kept' AS merge_action")
+    rows = instruments.selectExpr("*", "date(NULL) AS last_traded", "'kept' AS merge_action")
     table.replace(rows.withColumn("bucket", bucket_of("isin", MASTER_BUCKETS)))
 
 

@@ -1,7 +1,7 @@
 """Reopening recorded days whose files landed after their last run.
 
-The report job never reads a recorded day again. Taking such a day out of the ledger makes the next
-run resume there.
+A late file does not by itself make the report job read a recorded day again. Planning from a
+ledger without that day's entries does.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.dates import leading_day, parse_day_sql
 from barmill.operators.ledger_days import PROCESSED_LEDGER_DATES_SQL, processed_days
-from barmill.sources.ledger import check_extendable, read_ledger, write_ledger
+from barmill.sources.ledger import write_ledger
 from barmill.sources.line_archive import landed_files
 from barmill.sources.listing import FileSet, list_files
 from barmill.sources.tables import read_table
@@ -43,18 +43,13 @@ def without_days(entries: DataFrame, days: DataFrame) -> DataFrame:
     return named.join(days.selectExpr("source_date AS day"), "day", "left_anti").drop("day")
 
 
-def reopen_late_days(spark: SparkSession, source: str, ledger: str) -> DataFrame:
-    """Take the days with late files out of a stored ledger, and return those days.
+def reopened_entries(entries: DataFrame, source: str) -> DataFrame:
+    """A ledger's entries without the days that have late files in a source folder.
 
     Landing times are read in the session's time zone, which must be that of the run times.
     """
-    check_extendable(spark, ledger)
-    entries = materialize(read_ledger(spark, ledger))
-    files = list_files(FileSet.of_all_days(spark, source))
-    late_days = materialize(days_with_late_files(entries, files))
-    if not late_days.isEmpty():
-        write_ledger(without_days(entries, late_days), ledger)
-    return late_days
+    files = list_files(FileSet.of_all_days(entries.sparkSession, source))
+    return without_days(entries, days_with_late_files(entries, files))
 
 
 def late_file_reopen_query(spark: SparkSession, data_dir: str) -> DataFrame:

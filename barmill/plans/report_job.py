@@ -16,6 +16,7 @@ from barmill.functions.columns import quoted
 from barmill.functions.dates import as_day, day_range
 from barmill.operators.ledger_days import cutoffs, periods
 from barmill.operators.report import daily_report
+from barmill.plans.late_files import reopened_entries
 from barmill.plans.settings import JobSettings
 from barmill.sources import storage
 from barmill.sources.deliveries import read_bars
@@ -85,17 +86,18 @@ def run_backfill(
     if chunk_days < 1:
         raise SettingsError("A chunk must have at least one day")
     while (plan := plan_run(spark, settings, as_of)).days_to_record:
-        run_time = clock()
-        if storage.exists(spark, output := settings.report_location(run_time)):
-            raise SettingsError(f"A chunk would replace {output}; use a finer key time format")
         chunk = replace(plan, as_of=plan.days_to_record[:chunk_days][-1])
-        yield _carry_out(spark, settings, chunk, run_time)
+        yield _carry_out(spark, settings, chunk, clock())
+        # Files that keep landing must not hold the backfill at a chunk that it has just done.
+        settings = replace(settings, first_date=chunk.as_of + timedelta(days=1))
 
 
 def plan_run(spark: SparkSession, settings: JobSettings, as_of: date | str) -> RunPlan:
     """Find where to resume. An unusable ledger fails here, before anything is written."""
     entries = read_ledger(spark, settings.ledger)
     check_extendable(spark, settings.ledger)
+    if settings.reopen_late_days:
+        entries = reopened_entries(entries, settings.source)
     found = cutoffs(entries, periods(spark, [(settings.first_date, as_of)])).first()
     return RunPlan(found.cutoff if found else NO_CUTOFF, as_day(as_of), settings.lookback_days)
 
@@ -110,12 +112,18 @@ def build_report(spark: SparkSession, settings: JobSettings, plan: RunPlan) -> D
 def publish_report(
     spark: SparkSession, settings: JobSettings, plan: RunPlan, run_time: datetime
 ) -> str | None:
-    """Write the planned report, sorted by its keys, and return where; None if it is empty."""
+    """Write the planned report, sorted by its keys, and return where; None if it is empty.
+
+    An earlier output is never replaced, since it may hold days that this run does not report.
+    """
+    output = settings.report_location(run_time)
+    if storage.exists(spark, output):
+        raise SettingsError(f"{output} exists; use another run time or a finer key time format")
     report = materialize(build_report(spark, settings, plan))
     if report.isEmpty():
         return None
-    output = settings.report_location(run_time)
-    write_in_format(report.orderBy(*map(quoted, report.columns[:2])), output, settings.file_format)
+    keys = map(quoted, settings.names.keys(settings.roles))
+    write_in_format(report.orderBy(*keys), output, settings.file_format)
     return output
 
 

@@ -37,6 +37,7 @@ OPTIONAL_SETTINGS = {
     "source.encoding": "UTF-8",
     "target.names.instrument": None,
     "target.names.date": None,
+    "ledger.reopen_late_days": False,
 }
 
 
@@ -44,8 +45,9 @@ OPTIONAL_SETTINGS = {
 class JobSettings:
     """Everything that stays the same from one run of the report job to the next.
 
-    Locations are paths or Hadoop URIs. ``spark_settings`` are applied when the command line
-    starts a session, for example to give each bucket its endpoint.
+    Locations are paths or Hadoop URIs. With ``reopen_late_days``, a recorded day counts as missing
+    again once a file of it has landed after its last run. ``spark_settings`` are applied when the
+    command line starts a session, for example to give each bucket its endpoint.
     """
 
     source: str
@@ -53,6 +55,7 @@ class JobSettings:
     ledger: str
     first_date: date | str
     lookback_days: int = 1
+    reopen_late_days: bool = False
     roles: BarRoles = FILE_ROLES
     csv: CsvOptions = STANDARD_CSV
     names: ReportNames = REPORT_NAMES
@@ -76,15 +79,14 @@ class JobSettings:
 def load_settings(path: str | Path) -> JobSettings:
     """Read a local settings file. Its extension tells the syntax."""
     path = Path(path)
-    text = path.read_text(encoding="utf-8")
-    match path.suffix:
-        case ".toml":
-            return parse_settings(tomllib.loads(text))
-        case ".json":
-            return parse_settings(json.loads(text))
-        case ".yaml" | ".yml":
-            return parse_settings(_parse_yaml(text))
-    raise SettingsError(f"{path} is not a .toml, .json, .yaml or .yml file")
+    parsers = {".toml": tomllib.loads, ".json": json.loads, ".yaml": _yaml, ".yml": _yaml}
+    if path.suffix not in parsers:
+        raise SettingsError(f"{path} does not end in one of {', '.join(parsers)}")
+    try:
+        document = parsers[path.suffix](path.read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise SettingsError(f"Cannot read the settings in {path}: {error}") from error
+    return parse_settings(document)
 
 
 def parse_settings(document: Mapping[str, Any]) -> JobSettings:
@@ -103,6 +105,7 @@ def parse_settings(document: Mapping[str, Any]) -> JobSettings:
         ledger=values["ledger.location"],
         first_date=as_day(values["source.first_date"]),
         lookback_days=values["source.lookback_days"],
+        reopen_late_days=values["ledger.reopen_late_days"],
         roles=BarRoles(tuple(values["source.columns"]), **_section(values, "source.roles.")),
         csv=CsvOptions(values["source.separator"], values["source.encoding"]),
         names=ReportNames(**_section(values, "target.names.")),
@@ -113,12 +116,15 @@ def parse_settings(document: Mapping[str, Any]) -> JobSettings:
     )
 
 
-def _parse_yaml(text: str) -> Mapping[str, Any]:
+def _yaml(text: str) -> Mapping[str, Any]:
     try:
         import yaml
     except ImportError as error:
-        raise SettingsError("Install PyYAML to read YAML settings, or use TOML or JSON") from error
-    return yaml.safe_load(text) or {}
+        raise ValueError("PyYAML is not installed") from error
+    try:
+        return yaml.safe_load(text) or {}
+    except yaml.YAMLError as error:
+        raise ValueError(error) from error
 
 
 def _flatten(document: Mapping[str, Any], prefix: str = "") -> dict[str, Any]:

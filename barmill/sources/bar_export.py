@@ -16,7 +16,7 @@ def export_bars(bars: DataFrame, location: str) -> DataFrame:
     """Export all bars, complete or not, in place of an earlier export; return them read back."""
     require_columns(bars, EXPORT_COLUMNS)
     exported = bars.select(*EXPORT_COLUMNS)
-    write_csv(exported, location)
+    write_csv(exported, location, mode="overwrite")
     return read_written(bars.sparkSession, location, "csv", exported.schema)
 
 

@@ -12,7 +12,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -99,7 +99,8 @@ def scan_imports(
         scan_deliveries(FileSet.of_folder(spark, folder), schema, options)
         for folder, options in folders.items()
     ]
-    return reduce(DataFrame.union, scans, empty_frame(spark, f"object_key string, {schema.toDDL()}"))
+    no_rows = empty_frame(spark, f"object_key string, {schema.toDDL()}")
+    return reduce(DataFrame.union, scans, no_rows)
 
 
 def read_headers(files: FileSet, options: CsvOptions = STANDARD_CSV) -> DataFrame:
@@ -170,9 +171,9 @@ def _decode(content: str, codec: str) -> Column:
         except UnicodeError:
             return None
 
-    @F.pandas_udf("string")
-    def decode(contents: pd.Series) -> pd.Series:
-        return contents.map(text_of)
+    @F.arrow_udf("string")
+    def decode(contents: pa.Array) -> pa.Array:
+        return pa.array(map(text_of, contents.to_pylist()), pa.string())
 
     return decode(content)
 

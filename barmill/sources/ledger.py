@@ -47,7 +47,7 @@ def read_ledger(spark: SparkSession, location: str) -> DataFrame:
 
 
 def write_ledger(entries: DataFrame, location: str) -> None:
-    """Store some entries as the whole ledger, in place of an earlier one."""
+    """Store some entries as a new ledger."""
     write_csv(entries.select(*LEDGER_COLUMNS), location)
 
 

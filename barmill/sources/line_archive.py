@@ -83,7 +83,7 @@ def _field_text_sql(name: str) -> str:
 
 
 ARCHIVED_CELLS_SQL = r"""
-    SELECT object_key, row_number() OVER (PARTITION BY object_key ORDER BY line_no) AS place,
+    SELECT object_key, line, row_number() OVER (PARTITION BY object_key ORDER BY line_no) AS place,
         list_transform(
             regexp_extract_all(',' || line, ',("(?:[^"]|"")*"?[^,]*|[^,]*)', 1),
             lambda cell: CASE

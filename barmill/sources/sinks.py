@@ -31,31 +31,31 @@ def require_format(file_format: str) -> None:
         raise FormatError(f"The format {file_format!r} is not one of {FORMATS}")
 
 
-def write_csv(table: DataFrame, location: str, mode: str = "overwrite") -> None:
+def write_csv(table: DataFrame, location: str, mode: str = "error") -> None:
     """Write comma-separated UTF-8 with a header. Null, NaN and empty text become empty cells."""
     floats = [name for name, kind in table.dtypes if kind in ("double", "float")]
     without_nan = {name: F.expr(f"nanvl({quoted(name)}, NULL)") for name in floats}
     table.withColumns(without_nan).write.options(**_CSV_WRITING).csv(location, mode=mode)
 
 
-def write_in_format(table: DataFrame, location: str, file_format: str) -> None:
-    """Write a table, empty or not, in place of whatever the location held."""
+def write_in_format(table: DataFrame, location: str, file_format: str, mode: str = "error") -> None:
+    """Write a table, empty or not. Unless ``mode`` says otherwise, the location must be new."""
     require_format(file_format)
     if file_format == "csv":
-        write_csv(table, location)
+        write_csv(table, location, mode)
     else:
-        table.write.parquet(location, mode="overwrite")
+        table.write.parquet(location, mode=mode)
 
 
 def write_table(table: DataFrame, location: str, file_format: str) -> bool:
-    """Write a table unless it is empty, and tell whether it was written.
+    """Write a table in place of an earlier one unless it is empty; tell whether it was written.
 
     An empty table creates nothing, whatever the format. The test for rows runs the table's plan,
     so materialize a costly table first.
     """
     if table.isEmpty():
         return False
-    write_in_format(table, location, file_format)
+    write_in_format(table, location, file_format, mode="overwrite")
     return True
 
 

@@ -80,7 +80,8 @@ def start_price_board(
     """Keep the board current. An older bar never replaces a newer, but may add to its volume."""
     quotes = (
         timed_bars(bars)
-        .selectExpr(*DAY_KEY, "trade_time", "start_price AS last_price", "traded_volume AS day_volume")
+        .withColumnsRenamed({"start_price": "last_price", "traded_volume": "day_volume"})
+        .select(*DAY_KEY, "trade_time", "last_price", "day_volume")
         .withColumn("bucket", bucket_of("isin", BOARD_BUCKETS))
     )
     return schedule.fold(quotes, table, _latest_quotes)

@@ -257,7 +257,7 @@ def _actions(rng: random.Random) -> Iterator[tuple]:
     dates = [*DAYS[::6], None, date(2022, 1, 3), date(2022, 7, 31), date(2022, 8, 1)]
     for number in range(150):
         kind = rng.choice(["split", "split", "dividend", "dividend", "meeting", "Split"])
-        action = (rng.choice(ISINS), rng.choice(dates), kind, rng.choice(values), rng.choice(values))
+        action = (rng.choice(ISINS), rng.choice(dates), kind, *rng.choices(values, k=2))
         yield from [(number, *action)] * rng.choice([1, 1, 2])
 
 

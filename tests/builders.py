@@ -38,7 +38,7 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) ->
     return spark.createDataFrame(arrow_table(schema, rows), schema)
 
 
-def bar(isin: str, on: date | str, at: str, price: float, volume: int = 10, **other: object) -> dict:
+def bar(isin: str, on: date | str, at: str, price: float, volume: int = 10, **other) -> dict:
     """A complete bar at one price that arrives the same evening, but for ``other`` columns."""
     on = day(on) if isinstance(on, str) else on
     prices = dict.fromkeys(("start_price", "end_price", "min_price", "max_price"), price)

@@ -69,7 +69,8 @@ def test_busiest_instruments_stand_out_among_more_than_the_sketch_can_hold(spark
 
 
 def test_busiest_instruments_of_a_data_folder(spark, data_dir):
-    counts = dict(sql_rows(data_dir, f"SELECT isin, count(*) FROM ({COMPLETE_BARS_SQL}) GROUP BY 1"))
+    sql = f"SELECT isin, count(*) FROM ({COMPLETE_BARS_SQL}) GROUP BY isin"
+    counts = dict(sql_rows(data_dir, sql))
     total = sum(counts.values())
     found = rows_of(sketches.approx_busiest_instruments_query(spark, data_dir))
     assert {row[0] for row in found} >= {isin for isin in counts if counts[isin] >= 0.002 * total}
@@ -140,7 +141,8 @@ def test_a_forecast_ignores_the_bars_of_its_own_day_and_later(spark, awkward_dir
 
     bars = read_table(spark, awkward_dir, "bars")
     factor = F.expr("IF(trade_date >= '2022-07-08', 3, 1)")
-    altered = bars.withColumns({name: bars[name] * factor for name in ("start_price", "traded_volume")})
+    tripled = {name: bars[name] * factor for name in ("start_price", "traded_volume")}
+    altered = bars.withColumns(tripled)
     assert through_july_8(altered) == pytest.approx(through_july_8(bars))
 
 

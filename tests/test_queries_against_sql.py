@@ -1,23 +1,19 @@
 """Every ready-made query that has SQL beside it gives what DuckDB gives for that SQL."""
 
-import importlib
-import pkgutil
+import inspect
 
 import pytest
 
-import barmill
+from barmill.catalog import ready_made_queries
 from tests.comparison import assert_matches_sql
 
+CASES = [
+    pytest.param(query, sql, id=name)
+    for name, query in ready_made_queries().items()
+    if (sql := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
+]
 
-def _queries_with_sql():
-    for found in pkgutil.walk_packages(barmill.__path__, "barmill."):
-        names = vars(importlib.import_module(found.name))
-        for name, query in names.items():
-            sql = names.get(name.upper().removesuffix("_QUERY") + "_SQL")
-            if name.endswith("_query") and query.__module__ == found.name and sql:
-                yield pytest.param(query, sql, id=name.removesuffix("_query"))
 
-
-@pytest.mark.parametrize(("query", "sql"), list(_queries_with_sql()))
+@pytest.mark.parametrize(("query", "sql"), CASES)
 def test_query_matches_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)

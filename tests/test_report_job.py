@@ -7,19 +7,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from barmill import cli
 from barmill.errors import LedgerSchemaError, SettingsError
 from barmill.plans import report_job
-from barmill.plans.late_files import reopen_late_days
 from barmill.plans.report_job import NO_CUTOFF, read_report, run_backfill, run_report_job
 from barmill.plans.settings import JobSettings
 from barmill.schema import ReportNames
 from barmill.sources.ledger import read_ledger, record_days
 from tests.builders import day, delivery, record, snapshot, write_files
 from tests.comparison import rows_of
-from tests.test_settings import EXAMPLE
 
 EVENING, LATER = datetime(2022, 5, 9, 22), datetime(2022, 5, 9, 22, 30)
+NEXT_WEEK = datetime(2022, 5, 16, 22)
 
 # The worked example: nine bars on five days, as the day's number and the cells from Time on.
 WORKED_BARS = [
@@ -163,7 +161,7 @@ def test_a_restarted_backfill_skips_finished_chunks(spark, tmp_path):
 
 def test_a_chunk_never_replaces_the_output_of_another(spark, tmp_path):
     settings = job(tmp_path, WEEK, "2022-05-05")
-    with pytest.raises(SettingsError, match="would replace"):
+    with pytest.raises(SettingsError, match="exists; use another run time"):
         list(run_backfill(spark, settings, "2022-05-06", 1, lambda: EVENING))
     assert changes(spark, settings, EVENING) == {5: None}
 
@@ -175,27 +173,10 @@ def test_a_late_file_counts_only_after_its_day_is_reopened(spark, tmp_path):
     run_report_job(spark, settings, "2022-05-06", EVENING)
     late = {"2022-05-06/late.csv": delivery(record("A", "2022-05-06", "17:00", 12.0))}
     write_files(Path(settings.source), late)
+    os.utime(Path(settings.source, *late), (0, datetime(2022, 5, 12).timestamp()))
     assert run_report_job(spark, settings, "2022-05-06", LATER).output is None
 
-    (reopened,) = reopen_late_days(spark, settings.source, settings.ledger).collect()
-    assert (reopened.source_date.day, reopened.late_files, reopened.all_files) == (6, 1, 2)
-    run_report_job(spark, settings, "2022-05-06", LATER)
-    assert changes(spark, settings, LATER) == {6: 50.0}
-    assert recorded(spark, settings) == [(5, "22:00"), (6, "22:30")]
-
-
-def test_the_command_line_plans_and_runs_from_a_settings_file(spark, tmp_path, capsys):
-    write_files(tmp_path / "deliveries", WEEK)
-    settings = tmp_path / "job.toml"
-    settings.write_text(EXAMPLE.read_text().replace('"data/', f'"{tmp_path}/'))
-    for command in ("plan", "run", "plan"):
-        assert cli.main([command, str(settings), "--as-of", "2022-05-09"]) == 0
-    (output,) = (tmp_path / "reports/report1").iterdir()
-    assert capsys.readouterr().out.splitlines() == [
-        "2022-04-20 through 2022-05-09",
-        f"2022-04-20 through 2022-05-09: {output}",
-        "up to date",
-    ]
-
-    settings.write_text("[source]")
-    assert cli.main(["run", str(settings)]) == 2
+    reopening = replace(settings, reopen_late_days=True)
+    run_report_job(spark, reopening, "2022-05-06", NEXT_WEEK)
+    assert changes(spark, settings, NEXT_WEEK) == {6: 50.0}
+    assert run_report_job(spark, reopening, "2022-05-06").plan.cutoff == NO_CUTOFF

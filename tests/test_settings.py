@@ -22,7 +22,7 @@ def test_the_example_holds_the_standard_report():
     settings = load_settings(EXAMPLE)
     assert (settings.roles, settings.names) == (FILE_ROLES, REPORT_NAMES)
     assert settings.roles.file_schema() == BAR_FIELDS
-    assert settings.spark_settings == {"spark.sql.session.timeZone": "Europe/Berlin"}
+    assert settings.spark_settings == {"spark.sql.parquet.compression.codec": "snappy"}
     assert (
         settings.report_location(datetime(2022, 7, 31, 22))
         == "data/reports/report1/daily_report1_20220731_220000.parquet"

@@ -36,10 +36,10 @@ def test_an_unknown_format_is_rejected_and_creates_nothing(spark, tmp_path, file
 def test_another_tool_reads_the_csv_back_without_loss(spark, tmp_path):
     prices = [0.1 + 0.2, 1.2e7, 5e-324, math.nan]
     rows = [(text, prices[number % 4], text) for number, text in enumerate(TEXTS)]
-    write_csv(frame(spark, "head string, price double, tail string", rows), str(tmp_path))
+    write_csv(frame(spark, "head string, price double, tail string", rows), str(tmp_path / "out"))
 
     found = []
-    for part in tmp_path.glob("*.csv"):
+    for part in tmp_path.glob("out/*.csv"):
         with part.open(encoding="utf-8", newline="") as file:
             found += csv.DictReader(file)
     assert sorted((row["head"], float(row["price"] or 0), row["tail"]) for row in found) == sorted(

@@ -57,7 +57,8 @@ def test_deliveries_are_loaded_or_quarantined_and_can_be_loaded_again(spark, tmp
     source = write_files(tmp_path / "source", files)
     loaded = loaded_table(spark, str(tmp_path / "bars"))
     quarantine = quarantine_table(spark, str(tmp_path / "quarantine"))
-    for chosen in (FileSet.of_all_days(spark, source), FileSet.of_days(spark, source, [day(MONDAY)])):
+    monday_only = FileSet.of_days(spark, source, [day(MONDAY)])
+    for chosen in (FileSet.of_all_days(spark, source), monday_only):
         ingest_deliveries(chosen, loaded, quarantine)
         assert rows_of(ingest_counts(loaded, quarantine)) == [
             (f"{MONDAY}/a.csv", 1, 1, 1, 5),

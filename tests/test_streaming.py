@@ -164,7 +164,8 @@ def test_each_bar_counts_in_four_windows_of_its_sector(spark, tmp_path):
 
     feed = Feed(spark, tmp_path, activity.sector_activity_table, start)
     feed.deliver(bar("A", MONDAY, "09:14", 1.0), bar("B", MONDAY, "09:00", 1.0))
-    table = feed.deliver(bar("A", MONDAY, "09:45", 1.0), bar("C", MONDAY, "09:00", 1.0), cut_off=True)
+    more = [bar("A", MONDAY, "09:45", 1.0), bar("C", MONDAY, "09:00", 1.0)]
+    table = feed.deliver(*more, cut_off=True)
     rows = rows_of(activity.read_sector_activity(table))
     assert [row[2] for row in rows if row[0] == "mining"] == [1, 1, 1, 2, 1, 1, 1]
     assert rows[0] == ("mining", at("08:15"), 1, 10)
