@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barmill.defaults import AS_OF_DAY
 from barmill.functions.dates import as_day
 from barmill.functions.prices import percent_change
 from barmill.operators.candles import (
@@ -18,7 +19,6 @@ from barmill.operators.candles import (
     so_far,
     with_previous_close,
 )
-from barmill.operators.ledger_days import AS_OF_DAY
 from barmill.schema import DAY_KEY
 from barmill.sources.tables import read_table
 

@@ -1,7 +1,7 @@
 """Next-day forecasts, each from one model that all instruments share.
 
 Features come from windows that end on the day before, and models learn only from days before
-``test_from``. So no forecast depends on a bar of its own day or later.
+``first_day``. So no forecast depends on a bar of its own day or later.
 """
 
 from datetime import date
@@ -14,15 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.analytics.returns import RETURN_LIMIT, daily_returns
+from barmill.defaults import FIRST_FORECAST_DAY
 from barmill.functions.dates import as_day
 from barmill.operators.candles import daily_prices, days_before, history
 from barmill.schema import DAY_KEY
 from barmill.sources.tables import read_table
 from barmill.workspace import materialize
 
-# The first day that the ready-made queries forecast instead of learning from.
-FIRST_TEST_DAY = date(2022, 7, 1)
-
 # With fewer examples, a plain average of the instrument's own past is safer than a fitted model.
 MIN_EXAMPLES = 100
 
@@ -33,8 +31,8 @@ _PRIOR_DAYS = 2
 _TYPICAL_MOVE = 0.015
 
 
-def volume_forecast(bars: DataFrame, test_from: date | str) -> DataFrame:
-    """Forecast each instrument's log volume on its days from ``test_from`` on.
+def volume_forecast(bars: DataFrame, first_day: date | str) -> DataFrame:
+    """Forecast each instrument's log volume on its days from ``first_day`` on.
 
     A linear model predicts the departure from the instrument's long-run level out of its recent
     departures and the day of the week. Days without positive volume are passed over.
@@ -62,7 +60,7 @@ def volume_forecast(bars: DataFrame, test_from: date | str) -> DataFrame:
         "on_weekend": "double(weekday(trade_date) >= 5)",
         "after_weekend_bars": "double(weekday(previous_date) >= 5)",
     }
-    training, wanted = _split(days, f"{actual} - level", features, test_from)
+    training, wanted = _split(days, f"{actual} - level", features, first_day)
     if _can_learn(training):
         model = LinearRegression(regParam=_PENALTY, solver="normal").fit(training)
         wanted = model.transform(wanted)
@@ -73,8 +71,8 @@ def volume_forecast(bars: DataFrame, test_from: date | str) -> DataFrame:
     )
 
 
-def large_move_forecast(bars: DataFrame, test_from: date | str, move: float = 0.02) -> DataFrame:
-    """The chance, for each day from ``test_from`` on, that the close moves by more than ``move``.
+def large_move_forecast(bars: DataFrame, first_day: date | str, move: float = 0.02) -> DataFrame:
+    """The chance, for each day from ``first_day`` on, that the close moves by more than ``move``.
 
     A logistic model weighs the instrument's past moves and the time since its last close.
     """
@@ -105,7 +103,7 @@ def large_move_forecast(bars: DataFrame, test_from: date | str, move: float = 0.
         "days_waited": "ln(datediff(trade_date, previous_date))",
         "over_weekend": "double(weekday(trade_date) < weekday(previous_date))",
     }
-    training, wanted = _split(days, "double(large_move)", features, test_from)
+    training, wanted = _split(days, "double(large_move)", features, first_day)
     if _can_learn(training):
         model = LogisticRegression(regParam=_PENALTY, maxIter=25, tol=1e-4).fit(training)
         wanted, chance = model.transform(wanted), vector_to_array("probability")[1]
@@ -115,13 +113,13 @@ def large_move_forecast(bars: DataFrame, test_from: date | str, move: float = 0.
 
 
 def _split(
-    days: DataFrame, label: str, features: dict[str, str], test_from: date | str
+    days: DataFrame, label: str, features: dict[str, str], first_day: date | str
 ) -> tuple[DataFrame, DataFrame]:
     """The examples to learn from and those to forecast, out of a single pass over the bars."""
     columns = {name: F.expr(value) for name, value in {**features, "label": label}.items()}
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     examples = assembler.transform(materialize(days.withColumns(columns)))
-    is_past = F.expr(f"trade_date < DATE '{as_day(test_from)}'")
+    is_past = F.expr(f"trade_date < DATE '{as_day(first_day)}'")
     return examples.where(is_past), examples.where(~is_past)
 
 
@@ -131,10 +129,10 @@ def _can_learn(training: DataFrame) -> bool:
 
 
 def next_day_volume_forecast_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volume forecasts for a data folder's test days, beside what happened and the day before."""
-    return volume_forecast(read_table(spark, data_dir, "bars"), FIRST_TEST_DAY)
+    """Volume forecasts for a data folder's latest days, beside what happened and the day before."""
+    return volume_forecast(read_table(spark, data_dir, "bars"), FIRST_FORECAST_DAY)
 
 
 def large_move_classifier_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance of a move beyond 2% on a data folder's test days, beside what happened."""
-    return large_move_forecast(read_table(spark, data_dir, "bars"), FIRST_TEST_DAY)
+    """The chance of a move beyond 2% on a data folder's latest days, beside what happened."""
+    return large_move_forecast(read_table(spark, data_dir, "bars"), FIRST_FORECAST_DAY)

@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barmill.defaults import AS_OF_DAY, FIRST_REPORT_DAY
 from barmill.functions.dates import (
     STAMP_PATTERN,
     as_day,
@@ -19,12 +20,8 @@ from barmill.functions.dates import (
     parse_day_sql,
     parse_stamp,
 )
-from barmill.operators.report import FIRST_REPORT_DAY
 from barmill.sources.tables import read_table
 
-# The last day that the ready-made queries take as complete.
-AS_OF_DAY = date(2022, 7, 31)
-
 PERIOD_KEY = ("first_date", "as_of")
 
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barmill.defaults import FIRST_REPORT_DAY
 from barmill.functions.dates import as_day
 from barmill.functions.prices import percent_change, to_cents, to_cents_sql
 from barmill.operators.bars import COMPLETE_BARS_SQL, complete_bars
@@ -18,9 +19,6 @@ from barmill.operators.joins import attach
 from barmill.schema import DAY_KEY, REPORT_NAMES, TABLE_ROLES, BarRoles, ReportNames
 from barmill.sources.tables import read_table
 
-# The day from which reports are published, unless a job is told otherwise.
-FIRST_REPORT_DAY = date(2022, 4, 20)
-
 
 def with_change(daily: DataFrame) -> DataFrame:
     """Add the unrounded percent ``change`` to rows that have a close and a previous close."""

@@ -1,11 +1,11 @@
 """A bar table in which resent and corrected bars replace their earlier versions."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barmill.defaults import SECOND_LOAD_DAY
 from barmill.operators.bars import COMPLETE_BARS_SQL, complete_bars
+from barmill.schema import BAR_SCHEMA
 from barmill.sources.partitioned_table import PartitionedTable
 from barmill.sources.tables import read_table
 from barmill.workspace import new_folder
@@ -15,20 +15,11 @@ SLOT_KEY = ("isin", "mnemonic", "trade_date", "trade_time")
 # The latest arrival wins. The values settle ties, so the outcome never depends on batch cuts.
 _PRECEDENCE = "arrived_at, traded_volume, start_price, end_price, min_price, max_price"
 
-# The ready-made query loads what arrived before this day, and merges the rest in.
-SECOND_LOAD_DAY = date(2022, 7, 1)
-
-CORRECTED_SCHEMA = """
-    isin string, mnemonic string, trade_date date, trade_time string, start_price double,
-    end_price double, min_price double, max_price double, traded_volume bigint,
-    arrived_at timestamp_ntz, version_count bigint, batch_id bigint
-"""
-
 
 def corrected_table(spark: SparkSession, location: str) -> PartitionedTable:
     """One row per listing and minute, partitioned by day."""
-    order = ("isin", "trade_time")
-    return PartitionedTable(spark, location, CORRECTED_SCHEMA, ("trade_date",), order)
+    schema = f"{BAR_SCHEMA}, arrived_at timestamp_ntz, version_count bigint, batch_id bigint"
+    return PartitionedTable(spark, location, schema, ("trade_date",), ("isin", "trade_time"))
 
 
 def merge_bars(table: PartitionedTable, bars: DataFrame, batch_id: int) -> None:
