@@ -36,6 +36,8 @@ MISSING_TEXTS = (
 MISSING_LIST = ", ".join(f"'{text}'" for text in MISSING_TEXTS)
 _MISSING_FORMS = ", ".join(f"""'{text}', '"{text}"', '"{text}'""" for text in MISSING_TEXTS)
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+
 INTEGER_PATTERN = "[+-]?[0-9]+"
 NUMERAL_PATTERN = "[+-]?(?:[0-9]+(?:[.][0-9]*)?|[.][0-9]+)(?:[eE][+-]?[0-9]+)?"
 
@@ -58,7 +60,7 @@ def without_carriage_return(line: str) -> Column:
 
 def without_byte_order_mark(text: str) -> Column:
     """The start of a file without its byte order mark."""
-    return F.expr(f"IF(startswith({text}, '\N{BYTE ORDER MARK}'), substr({text}, 2), {text})")
+    return F.expr(f"IF(startswith({text}, '{BYTE_ORDER_MARK}'), substr({text}, 2), {text})")
 
 
 def _unquoted(cell: str) -> str:

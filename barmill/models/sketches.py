@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.operators.bars import complete_bars
@@ -22,10 +22,8 @@ def daily_activity_sketches(bars: DataFrame) -> DataFrame:
         .groupBy("trade_date")
         .agg(
             F.count("*").alias("bar_count"),
-            F.hll_sketch_agg(F.xxhash64("isin"), REGISTER_BITS).alias("instruments"),
-            F.hll_sketch_agg(F.xxhash64("isin", "trade_date", "trade_time"), REGISTER_BITS).alias(
-                "minutes"
-            ),
+            _distinct_sketch("isin").alias("instruments"),
+            _distinct_sketch("isin", "trade_date", "trade_time").alias("minutes"),
         )
     )
 
@@ -40,9 +38,9 @@ def active_instruments(sketches: DataFrame) -> DataFrame:
         sketches.selectExpr("*", periods)
         .groupBy("period_type", "period_start")
         .agg(
-            F.expr("sum(bar_count) AS bar_count"),
-            F.expr("hll_sketch_estimate(hll_union_agg(instruments)) AS instruments_estimate"),
-            F.expr("hll_sketch_estimate(hll_union_agg(minutes)) AS minutes_estimate"),
+            F.sum("bar_count").alias("bar_count"),
+            _distinct_estimate("instruments").alias("instruments_estimate"),
+            _distinct_estimate("minutes").alias("minutes_estimate"),
         )
     )
 
@@ -80,6 +78,17 @@ def busiest_instruments(bars: DataFrame, share: float = 0.002) -> DataFrame:
     )
 
 
+def _distinct_sketch(*columns: str) -> Column:
+    return F.hll_sketch_agg(F.xxhash64(*columns), REGISTER_BITS)
+
+
+def _distinct_estimate(sketches: str) -> Column:
+    # A sketch that never met another full one estimates from the order in which values came.
+    # Merging it with itself makes the estimate depend on the distinct values alone.
+    merged = F.hll_union_agg(sketches)
+    return F.hll_sketch_estimate(F.hll_union(merged, merged))
+
+
 def approx_active_instruments_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily sketches of a data folder's bars, and answer all periods from the store."""
     sketches = daily_activity_sketches(read_table(spark, data_dir, "bars"))

@@ -17,6 +17,7 @@ from barmill.sources.deliveries import read_headers
 from barmill.sources.listing import FileSet
 from barmill.sources.sinks import read_written, write_csv
 
+# The header that every ledger file must have, and the form of its stamps.
 LEDGER_COLUMNS = ["source_date", "datetime_of_processing"]
 LEDGER_SCHEMA = "source_date string, datetime_of_processing string"
 STAMP_FORMAT = "%Y-%m-%d %H:%M:%S"

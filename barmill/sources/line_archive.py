@@ -17,26 +17,28 @@ from barmill.sources.records import locate_fields, parse_records
 
 
 def content_lines(archive: DataFrame) -> DataFrame:
-    """Each ``line`` without byte order mark and carriage return; null if nothing else is left."""
-    text = F.when(F.expr("line_no = 1"), cells.without_byte_order_mark("line_text"))
-    return (
-        archive.select("object_key", "line_no", F.coalesce(text, "line_text").alias("line"))
-        .withColumn("line", cells.without_carriage_return("line"))
-        .withColumn("line", F.expr("IF(line = '', NULL, line)"))
-    )
+    """Each ``line`` without its carriage return, or null if it is empty."""
+    is_empty = f"line = '' OR (line_no <= 1 AND line = '{cells.BYTE_ORDER_MARK}')"
+    return archive.select(
+        "object_key", "line_no", cells.without_carriage_return("line_text").alias("line")
+    ).withColumn("line", F.expr(f"IF({is_empty}, NULL, line)"))
 
 
 def archived_files(archive: DataFrame) -> DataFrame:
     """One row per file: its ``header_line``, that line's number, and its non-empty lines."""
+    at_start = F.when(F.expr("header_no = first_no"), cells.without_byte_order_mark("header_line"))
     return (
         content_lines(archive)
-        .withColumn("line_no", F.expr("IF(line IS NULL, NULL, line_no)"))
+        .withColumn("filled_no", F.expr("IF(line IS NULL, NULL, line_no)"))
         .groupBy("object_key")
         .agg(
-            F.expr("min_by(line, line_no) AS header_line"),
-            F.expr("min(line_no) AS header_no"),
+            F.expr("min_by(line, filled_no) AS header_line"),
+            F.expr("min(filled_no) AS header_no"),
+            F.expr("min(line_no) AS first_no"),
             F.expr("count(line) AS line_count"),
         )
+        .withColumn("header_line", F.coalesce(at_start, "header_line"))
+        .drop("first_no")
     )
 
 

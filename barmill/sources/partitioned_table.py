@@ -2,7 +2,7 @@
 
 Writes use Spark's dynamic partition overwrite. Old files stay until the whole job has succeeded,
 so a merge may read the partitions it replaces and survives the loss of executors. There must be
-only one writer at a time.
+only one writer at a time, and it must not be killed while it swaps the folders at the job's end.
 """
 
 from collections.abc import Callable, Iterator, Sequence

@@ -70,12 +70,11 @@ def start_deduplication(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         earlier = table.read(table.partitions_of(batch)).where(f"batch_id < {batch_id}")
-        first_seen = (
-            earlier.unionByName(batch.withColumn("batch_id", F.lit(batch_id)))
-            .groupBy(*BAR_COLUMNS)
-            .agg(F.min("batch_id").alias("batch_id"))
-        )
-        table.replace(first_seen.where(f"batch_id = {batch_id}"))
+        fresh = batch.distinct()
+        # With the batch on this side, Spark can broadcast a small one and shuffle no stored bar.
+        copies = earlier.join(fresh, list(BAR_COLUMNS), "left_semi")
+        first_seen = fresh.join(copies, list(BAR_COLUMNS), "left_anti")
+        table.replace(first_seen.withColumn("batch_id", F.lit(batch_id)))
 
     return schedule.start(clean_bars(bars), store)
 

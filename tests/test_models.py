@@ -44,6 +44,15 @@ def test_distinct_counts_are_close_for_every_period(spark, data_dir):
         assert estimate[3:] == pytest.approx(exact[3:], rel=0.03, abs=1)
 
 
+def test_distinct_counts_ignore_repeats_and_order(spark, sample_dir):
+    def estimates(bars):
+        periods = sketches.active_instruments(sketches.daily_activity_sketches(bars))
+        return rows_of(periods.drop("bar_count"))
+
+    bars = read_table(spark, sample_dir, "bars")
+    assert estimates(bars.union(bars).repartition(7)) == estimates(bars)
+
+
 def test_volume_quantiles_are_own_values_of_nearly_the_right_rank(spark, data_dir):
     sql = f"SELECT isin, list_sort(list(traded_volume)) FROM ({COMPLETE_BARS_SQL}) GROUP BY isin"
     volumes = dict(sql_rows(data_dir, sql))
