@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from barmill.functions.dates import MINUTE_PATTERN, is_clock_minute
 from barmill.operators.bars import COMPLETE_BARS_SQL, IS_COMPLETE_SQL, complete_bars, is_complete
+from barmill.operators.copies import repeat_rows
 from barmill.operators.joins import attach
 from barmill.operators.medians import exact_medians
 from barmill.schema import DAY_KEY
@@ -14,7 +15,6 @@ from barmill.workspace import materialize
 ISIN_PATTERN = "[A-Z]{2}[A-Z0-9]{9}[0-9]"
 MIN_BARS_FOR_MEDIAN = 3
 
-_PORTION_ROWS = 500_000
 _VALUES = ("start_price", "end_price", "min_price", "max_price", "traded_volume")
 
 
@@ -102,17 +102,7 @@ def price_outlier_bars(bars: DataFrame, factor: float = 2.0) -> DataFrame:
         .where(f"start_price > {factor} * median OR start_price < median / {factor}")
         .withColumnsRenamed({"median": "day_median", "row_count": "day_bars"})
     )
-    return _one_row_per_copy(outliers)
-
-
-def _one_row_per_copy(rows: DataFrame) -> DataFrame:
-    """Repeat each row ``copies`` times, in portions so that many tasks share a large count."""
-    return (
-        rows.withColumn("done", F.expr(f"explode(sequence(0, copies - 1, {_PORTION_ROWS}))"))
-        .repartition(*DAY_KEY, "trade_time", "done")
-        .withColumn("copy", F.expr(f"explode(sequence(1, least(copies - done, {_PORTION_ROWS})))"))
-        .drop("copies", "done", "copy")
-    )
+    return repeat_rows(outliers, "copies")
 
 
 def bar_quality_profile_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,8 +41,7 @@ def blank_file_audit(archive: DataFrame) -> DataFrame:
 def infer_column_types(archive: DataFrame) -> DataFrame:
     """The type that each column of each file would be read as, going by its values alone.
 
-    As in pandas, whole numbers are ``bigint`` only if none is missing, other numerals ``double``,
-    and the rest ``string``. Files without any value are left out.
+    Files without any value are left out.
     """
     files, records = _files_and_cells(archive)
     counted = (
@@ -58,18 +57,18 @@ def infer_column_types(archive: DataFrame) -> DataFrame:
     columns = files.selectExpr(
         "object_key", "line_count - 1 AS records", "posexplode(header) AS (position, column_name)"
     )
+    counts = ["filled", "integers", "numerals"]
     return (
         columns.join(counted, ["object_key", "position"], "left")
-        .fillna(0, ["filled", "integers", "numerals"])
+        .fillna(0, counts)
         .withColumn("file_values", F.sum("filled").over(Window.partitionBy("object_key")))
         .where("file_values > 0")
-        .selectExpr(
+        .select(
             "object_key",
-            "position + 1 AS column_no",
+            F.expr("position + 1 AS column_no"),
             "column_name",
-            """CASE WHEN integers = records THEN 'bigint' WHEN numerals = filled THEN 'double'
-               ELSE 'string' END AS inferred_type""",
-            "records - filled AS missing_cells",
+            cells.inferred_type(*map(F.col, ("records", *counts))).alias("inferred_type"),
+            F.expr("records - filled AS missing_cells"),
         )
     )
 

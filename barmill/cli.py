@@ -2,16 +2,20 @@
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date, timedelta
 
 from barmill.catalog import ready_made_queries
 from barmill.errors import BarmillError, SettingsError
 from barmill.functions.dates import as_day
+from barmill.plans.ingest import ingest_deliveries, loaded_table, quarantine_table
 from barmill.plans.report_job import RunPlan, RunResult, plan_run, run_backfill, run_report_job
 from barmill.plans.settings import load_settings
 from barmill.session import build_session
+from barmill.sources.listing import FileSet
 from barmill.sources.sinks import FORMATS, write_in_format
+from barmill.streaming.jobs import STREAM_JOBS, start_job
+from barmill.streaming.runner import Schedule
 
 log = logging.getLogger("barmill")
 
@@ -50,6 +54,26 @@ def _backfill(options: argparse.Namespace) -> None:
         print(_describe_run(result))
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    """Load CSV deliveries into a bar table, and their bad records into a quarantine."""
+    spark = build_session()
+    if options.days:
+        files = FileSet.of_days(spark, options.source, options.days)
+    else:
+        files = FileSet.of_all_days(spark, options.source)
+    quarantine = quarantine_table(spark, options.quarantine)
+    ingest_deliveries(files, loaded_table(spark, options.table), quarantine)
+
+
+def _stream(options: argparse.Namespace) -> None:
+    """Keep a table current with the files that land in a folder."""
+    schedule = Schedule(options.checkpoint, options.interval)
+    running = start_job(
+        build_session(), options.job, options.landing, options.table, schedule, options.instruments
+    )
+    running.awaitTermination()
+
+
 def _list(_: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in sorted(ready_made_queries().items()):
@@ -80,13 +104,14 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="barmill", description="Reports from intraday bars.")
     parser.add_argument("--log-level", choices=["INFO", "WARNING", "ERROR"], default="INFO")
     subparsers = parser.add_subparsers(required=True, metavar="command")
-    commands = {"plan": _plan, "run": _run, "backfill": _backfill, "list": _list, "query": _query}
-    for name, command in commands.items():
-        summary = command.__doc__
-        subparsers.add_parser(name, help=summary, description=summary).set_defaults(command=command)
 
-    for name in ("plan", "run", "backfill"):
-        job = subparsers.choices[name]
+    def add(name: str, command: Callable[[argparse.Namespace], None]) -> argparse.ArgumentParser:
+        subparser = subparsers.add_parser(name, help=command.__doc__, description=command.__doc__)
+        subparser.set_defaults(command=command)
+        return subparser
+
+    plan, run, backfill = add("plan", _plan), add("run", _run), add("backfill", _backfill)
+    for job in (plan, run, backfill):
         job.add_argument("settings", help="a .toml, .json or .yaml settings file")
         job.add_argument(
             "--as-of",
@@ -94,11 +119,24 @@ def _parser() -> argparse.ArgumentParser:
             default=date.today() - timedelta(days=1),
             help="the last day whose deliveries are complete, as yyyy-MM-dd (default: yesterday)",
         )
-    subparsers.choices["backfill"].add_argument(
-        "--chunk-days", type=int, default=28, help="the most days in one run (default: 28)"
-    )
-
-    query = subparsers.choices["query"]
+    backfill.add_argument("--chunk-days", type=int, default=28, help="days per run (default: 28)")
+
+    ingest = add("ingest", _ingest)
+    ingest.add_argument("source", help="the folder of the deliveries")
+    ingest.add_argument("table", help="the location of the bar table")
+    ingest.add_argument("quarantine", help="the location of the quarantine")
+    ingest.add_argument("--days", type=as_day, nargs="+", help="the days to load (default: all)")
+
+    stream = add("stream", _stream)
+    stream.add_argument("job", choices=STREAM_JOBS)
+    stream.add_argument("landing", help="the folder of Parquet bars, or of CSV files for ingest")
+    stream.add_argument("table", help="the location of the job's table")
+    stream.add_argument("checkpoint", help="the location of the job's progress")
+    stream.add_argument("--interval", help="such as '1 minute' (default: catch up, then stop)")
+    stream.add_argument("--instruments", help="the Parquet instrument master, for sector-activity")
+
+    add("list", _list)
+    query = add("query", _query)
     query.add_argument("name", help="a name shown by the command 'list'")
     query.add_argument("data_dir", help="the folder that holds bars.parquet and the other tables")
     query.add_argument("--output", help="a new location for the result (default: show its start)")

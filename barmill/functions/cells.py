@@ -107,6 +107,16 @@ def is_integer(text: str) -> Column:
     )
 
 
+def inferred_type(records: Column, filled: Column, integers: Column, numerals: Column) -> Column:
+    """The type of a column from counts of its cells.
+
+    As in pandas, whole numbers are ``bigint`` only if none is missing, other numerals ``double``,
+    and the rest ``string``.
+    """
+    whole = F.when(integers == records, "bigint")
+    return whole.when(numerals == filled, "double").otherwise("string")
+
+
 def parse_whole(text: str) -> Column:
     """The 64-bit value of a numeral that is whole, such as 640, 640.0 or 6.4e2, or null."""
     # No such value has more than 19 significant digits, and a decimal holds those exactly.

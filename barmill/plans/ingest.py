@@ -11,7 +11,8 @@ from barmill.functions import cells
 from barmill.functions.dates import leading_day
 from barmill.operators.bars import is_complete
 from barmill.schema import BAR_FIELDS
-from barmill.sources.deliveries import STANDARD_CSV, CsvOptions, read_records
+from barmill.sources.deliveries import read_records
+from barmill.sources.file_lines import STANDARD_CSV, CsvOptions
 from barmill.sources.listing import FileSet
 from barmill.sources.partitioned_table import PartitionedTable
 from barmill.sources.records import malformed_fields

@@ -12,7 +12,7 @@ from barmill.errors import SettingsError
 from barmill.functions.dates import as_day
 from barmill.schema import FILE_ROLES, REPORT_NAMES, BarRoles, ReportNames
 from barmill.sources import storage
-from barmill.sources.deliveries import STANDARD_CSV, CsvOptions
+from barmill.sources.file_lines import STANDARD_CSV, CsvOptions
 from barmill.sources.sinks import require_format
 
 _ROLES = ("instrument", "date", "time", "price", "low", "high", "volume")

@@ -1,66 +1,19 @@
-"""Reading CSV deliveries whose headers, separators and encodings differ.
+"""Reading CSV deliveries whose headers, separators and encodings differ into one typed table."""
 
-A file's first non-empty line is its header, and each later non-empty line is one record. A byte
-order mark and carriage returns at line ends are not content.
-
-Files of ordinary size are read whole, so one pass without a shuffle has each header at hand. Larger
-UTF-8 files are split over many tasks, and a first pass that parses nothing finds their headers.
-"""
-
-import codecs
 from collections.abc import Mapping
-from dataclasses import dataclass
 from functools import reduce
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from barmill.errors import SettingsError
 from barmill.functions import cells
-from barmill.functions.columns import computed_once, empty_frame
+from barmill.functions.columns import empty_frame, quoted
 from barmill.operators.bars import complete_bars
-from barmill.operators.joins import attach
 from barmill.schema import BAR_FIELDS, DELIVERY_FIELDS, IMPORT_FIELDS
+from barmill.sources.file_lines import STANDARD_CSV, CsvOptions, read_headers, read_lines
 from barmill.sources.listing import FileSet
-from barmill.sources.records import locate_fields, parse_records, split_header
-
-WHOLE_FILE_BYTES = 32 * 1024 * 1024
-
-_LINE_COLUMNS = ("object_key", "positions", "width", "line")
-_LINE_SCHEMA = "object_key string, positions array<int>, width int, line string"
-
-
-@dataclass(frozen=True)
-class CsvOptions:
-    """How to read a set of files.
-
-    ``encoding`` is any text codec that Python knows. A file that is not valid in it fails the
-    job, unless ``skip_undecodable`` is set. ``whole_file_bytes`` is the size above which a UTF-8
-    file is split over several tasks.
-    """
-
-    separator: str = ","
-    encoding: str = "UTF-8"
-    skip_undecodable: bool = False
-    whole_file_bytes: int = WHOLE_FILE_BYTES
-
-    def __post_init__(self) -> None:
-        if len(self.separator) != 1:
-            raise SettingsError(f"The separator {self.separator!r} is not one character")
-        try:
-            codecs.lookup(self.encoding)
-        except LookupError as error:
-            raise SettingsError(f"The encoding {self.encoding!r} is not known") from error
-
-    @property
-    def codec(self) -> str:
-        """Python's standard name for the encoding."""
-        return codecs.lookup(self.encoding).name
-
-
-STANDARD_CSV = CsvOptions()
+from barmill.sources.records import parse_records
 
 
 def read_bars(
@@ -68,8 +21,8 @@ def read_bars(
 ) -> DataFrame:
     """Read the records in which no declared field is missing or malformed, with their keys."""
     # A header that recurs inside a file can only be complete if all fields are text.
-    all_text = all(field.dataType.typeName() == "string" for field in schema)
-    lines = _read_lines(files, schema, options, recurring_headers=all_text)
+    all_text = all(field.dataType == StringType() for field in schema)
+    lines = read_lines(files, schema, options, recurring_headers=all_text)
     return complete_bars(parse_records(lines, schema, options.separator), schema.names)
 
 
@@ -77,7 +30,7 @@ def read_records(
     files: FileSet, schema: StructType, options: CsvOptions, *extras: Column | str
 ) -> DataFrame:
     """Read every record, however bad. See ``parse_records`` for the columns."""
-    return parse_records(_read_lines(files, schema, options), schema, options.separator, *extras)
+    return parse_records(read_lines(files, schema, options), schema, options.separator, *extras)
 
 
 def scan_deliveries(
@@ -87,7 +40,7 @@ def scan_deliveries(
 
     A file in which no cell holds a value adds nothing. A blank record in any other file stays.
     """
-    lines = _read_lines(files, schema, options, blank_files=False)
+    lines = read_lines(files, schema, options, blank_files=False)
     return parse_records(lines, schema, options.separator)
 
 
@@ -103,139 +56,26 @@ def scan_imports(
     return reduce(DataFrame.union, scans, no_rows)
 
 
-def read_headers(files: FileSet, options: CsvOptions = STANDARD_CSV) -> DataFrame:
-    """The ``object_key`` and ``header`` names of each file that has any. Files are read whole."""
-    whole = _whole_files(files, files.load("binaryFile"), options).where("header_line IS NOT NULL")
-    return split_header(whole, options.separator).select("object_key", "header")
-
-
-def _read_lines(
-    files: FileSet,
-    schema: StructType,
-    options: CsvOptions,
-    blank_files: bool = True,
-    recurring_headers: bool = True,
-) -> DataFrame:
-    """The record lines of all files, each beside the layout of its file."""
-    if not files:
-        return empty_frame(files.spark, _LINE_SCHEMA)
-    separator = options.separator
-    scan = files.load("binaryFile")
-    is_large = f"_metadata.file_size > {options.whole_file_bytes}"
-    must_split = options.codec == "utf-8" and not scan.where(is_large).isEmpty()
-
-    whole = _whole_files(files, scan.where(f"NOT ({is_large})") if must_split else scan, options)
-    lines = _lines_of_whole_files(locate_fields(whole, schema, separator), separator, blank_files)
-    if not must_split:
-        return lines
-
-    split = _split_files(files.load("text", lineSep="\n").where(is_large))
-    layouts = locate_fields(_find_headers(files, split, options), schema, separator)
-    split_lines = _lines_of_split_files(split, layouts, recurring_headers)
-    return lines.union(split_lines if blank_files else _without_blank_files(split_lines, separator))
-
-
-def _whole_files(files: FileSet, scan: DataFrame, options: CsvOptions) -> DataFrame:
-    """One row per file with its non-empty ``lines``, of which the first is the ``header_line``."""
-    return computed_once(
-        scan.select(files.object_key(), _decode("content", options.codec).alias("text"))
-        .withColumn("text", F.coalesce("text", _undecodable(options)))
-        .withColumn("text", cells.without_byte_order_mark("text"))
-        .selectExpr(
-            "object_key",
-            r"array_remove(split(replace(text || '\n', '\r\n', '\n'), '\n'), '') AS lines",
-        )
-        .selectExpr("object_key", "get(lines, 0) AS header_line", "lines")
-    )
-
-
-def _split_files(scan: DataFrame) -> DataFrame:
-    """One row per non-empty line. Spark's text reader has already dropped any byte order mark."""
-    return scan.where(r"value NOT IN ('', '\r')").select(
-        F.expr("_metadata.file_path AS uri"),
-        F.expr("_metadata.file_block_start AS split_start"),
-        cells.without_carriage_return("value").alias("line"),
-    )
-
-
-def _decode(content: str, codec: str) -> Column:
-    """The text of some bytes, or null if they are not valid in the codec."""
-    if codec == "utf-8":
-        return F.expr(f"try_validate_utf8(CAST({content} AS string))")
-    if codec == "iso8859-1":
-        return F.decode(content, "ISO-8859-1")
-
-    def text_of(data: bytes) -> str | None:
-        try:
-            return data.decode(codec)
-        except UnicodeError:
-            return None
-
-    @F.arrow_udf("string")
-    def decode(contents: pa.Array) -> pa.Array:
-        return pa.array(map(text_of, contents.to_pylist()), pa.string())
-
-    return decode(content)
-
-
-def _undecodable(options: CsvOptions) -> Column:
-    """What stands in for the text of a file that cannot be decoded: null, or an error."""
-    if options.skip_undecodable:
-        return F.lit(None)
-    return F.raise_error(F.concat("object_key", F.lit(f" is not valid {options.encoding}")))
-
-
-def _is_blank(line: Column | str, separator: str) -> Column:
-    return cells.all_missing(cells.split_cells(line, separator), "width")
-
+def infer_schema(files: FileSet, options: CsvOptions = STANDARD_CSV) -> StructType:
+    """A schema for scanning files of unknown layout: every header name, typed by all its values.
 
-def _lines_of_whole_files(whole: DataFrame, separator: str, blank_files: bool) -> DataFrame:
-    records = F.expr("slice(lines, 2, size(lines))")
-    if not blank_files:
-        records = F.when(F.exists(records, lambda line: ~_is_blank(line, separator)), records)
-    return whole.withColumn("line", F.explode(records)).select(*_LINE_COLUMNS)
-
-
-def _find_headers(files: FileSet, split: DataFrame, options: CsvOptions) -> DataFrame:
-    return (
-        split.withColumn("position", F.expr("struct(split_start, monotonically_increasing_id())"))
-        .groupBy("uri")
-        .agg(
-            F.expr("IF(bool_and(is_valid_utf8(line)), min_by(line, position), NULL) AS first_line"),
-            F.expr("count(*) AS line_count"),
-        )
-        .withColumn("object_key", files.object_key("uri"))
-        .withColumn("header_line", F.coalesce("first_line", _undecodable(options)))
-        .where("header_line IS NOT NULL")
-        .drop("first_line")
-    )
-
-
-def _lines_of_split_files(
-    split: DataFrame, layouts: DataFrame, recurring_headers: bool
-) -> DataFrame:
-    """Headers are told by their text, since a line's position may change from scan to scan.
-
-    A header that recurs further down is a record, and one more pass brings those lines back.
+    This reads the files twice, so declare the schema of a feed that is read regularly.
     """
-    paired = attach(split.select("uri", "line"), layouts, ["uri"], "line_count")
-    lines = paired.where("line != header_line").select(*_LINE_COLUMNS)
-    if not recurring_headers:
-        return lines
-    recurring = (
-        paired.where("line = header_line")
-        .groupBy(*_LINE_COLUMNS)
-        .count()
-        .where("count > 1")
-        .withColumn("copy", F.expr("explode(sequence(2, count))"))
-    )
-    return lines.union(recurring.select(*_LINE_COLUMNS))
-
-
-def _without_blank_files(lines: DataFrame, separator: str) -> DataFrame:
-    per_file = lines.groupBy("object_key").agg(
-        F.bool_and(_is_blank("line", separator)).alias("is_blank"),
-        F.expr("count(*) AS line_count"),
+    named = (
+        read_headers(files, options)
+        .selectExpr("object_key", "posexplode(header) AS (position, name)")
+        .groupBy("name")
+        .agg(F.expr("min(struct(object_key, position)) AS first_seen"))
     )
-    kept = attach(lines, per_file.where("NOT is_blank"), ["object_key"], "line_count")
-    return kept.select(*_LINE_COLUMNS)
+    names = [row.name for row in sorted(named.collect(), key=lambda row: row.first_seen)]
+    if not names:
+        return StructType()
+    as_text = StructType([StructField(name, StringType()) for name in names])
+    records = scan_deliveries(files, as_text, options)
+    types = records.agg(*(_narrowest_type(quoted(name)) for name in names)).first()
+    return StructType.fromDDL(", ".join(f"{quoted(n)} {kind}" for n, kind in zip(names, types)))
+
+
+def _narrowest_type(text: str) -> Column:
+    integers, numerals = F.count_if(cells.is_integer(text)), F.count_if(cells.is_numeral(text))
+    return cells.inferred_type(F.count("*"), F.count(text), integers, numerals)

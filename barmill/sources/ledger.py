@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from barmill.errors import LedgerSchemaError, SettingsError
 from barmill.sources import storage
-from barmill.sources.deliveries import read_headers
+from barmill.sources.file_lines import CsvOptions, read_headers
 from barmill.sources.listing import FileSet
 from barmill.sources.sinks import read_written, write_csv
 
@@ -27,7 +27,7 @@ def check_header(spark: SparkSession, location: str) -> None:
     """Raise ``LedgerSchemaError`` if a stored file's columns differ in name, case or order."""
     if not storage.exists(spark, location):
         return
-    headers = read_headers(FileSet.of_folder(spark, location))
+    headers = read_headers(FileSet.of_folder(spark, location), CsvOptions(whole_file_bytes=None))
     wrong = headers.where(F.col("header") != F.lit(LEDGER_COLUMNS)).first()
     if wrong:
         raise LedgerSchemaError(

@@ -23,9 +23,8 @@ def locate_fields(files: DataFrame, schema: StructType, separator: str = ",") ->
 
     A name that repeats is found at its first position, and an absent one gets -1.
     """
-    positions = F.transform(
-        F.lit(schema.names), lambda name: F.array_position("header", name).cast("int") - 1
-    )
+    names = F.lit(schema.names).cast("array<string>")
+    positions = F.transform(names, lambda name: F.array_position("header", name).cast("int") - 1)
     return (
         split_header(files, separator)
         .withColumns({"positions": positions, "width": F.size("header")})

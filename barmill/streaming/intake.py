@@ -12,7 +12,8 @@ from barmill.functions.dates import leading_day
 from barmill.operators.bars import clean_bars, is_complete, is_late
 from barmill.schema import BAR_COLUMNS, BAR_FIELDS, BAR_SCHEMA, FEED_SCHEMA
 from barmill.sources import storage
-from barmill.sources.deliveries import STANDARD_CSV, CsvOptions, read_bars
+from barmill.sources.deliveries import read_bars
+from barmill.sources.file_lines import STANDARD_CSV, CsvOptions
 from barmill.sources.listing import FileSet
 from barmill.sources.partitioned_table import PartitionedTable
 from barmill.streaming.runner import Schedule, landing_options

@@ -1,9 +1,11 @@
 import pyarrow.parquet as pq
 
 from barmill import cli
-from tests.builders import delivery, record, write_files
+from tests.builders import bar, bars_frame, delivery, record, write_files
 from tests.test_settings import EXAMPLE
 
+DAYS = ("2022-05-05", "2022-05-06")
+
 
 def test_a_settings_file_is_planned_and_run(spark, tmp_path, capsys):
     files = {"2022-05-06/bars.csv": delivery(record("A", "2022-05-06", "09:00", 1.0))}
@@ -21,6 +23,24 @@ def test_a_settings_file_is_planned_and_run(spark, tmp_path, capsys):
     ]
 
 
+def test_deliveries_are_loaded_in_a_batch_or_as_a_stream(spark, tmp_path):
+    files = {f"{on}.csv": delivery(record("A", on, "09:00", 1.0)) for on in DAYS}
+    source = write_files(tmp_path / "source", files)
+    loaded, bad, streamed, progress = (str(tmp_path / name) for name in "abcd")
+    assert cli.main(["ingest", source, loaded, bad, "--days", DAYS[0]]) == 0
+    assert cli.main(["stream", "ingest", source, streamed, progress]) == 0
+    assert (pq.read_table(loaded).num_rows, pq.read_table(streamed).num_rows) == (1, 2)
+
+
+def test_a_stream_of_bars_is_worked_off(spark, tmp_path, awkward_dir):
+    landing, table, progress = (str(tmp_path / name) for name in "abc")
+    bars_frame(spark, [bar("A", DAYS[0], "09:00", 1.0)]).write.parquet(landing)
+    command = ["stream", "sector-activity", landing, table, progress]
+    assert cli.main(command) == 2
+    assert cli.main([*command, "--instruments", f"{awkward_dir}/instruments.parquet"]) == 0
+    assert pq.read_table(table).num_rows == 4
+
+
 def test_a_listed_query_can_be_written_out(spark, tmp_path, awkward_dir, capsys):
     assert cli.main(["list"]) == 0
     assert "\ndaily_report: The daily report" in capsys.readouterr().out

@@ -9,13 +9,8 @@ from pyspark.sql.types import StructType
 
 from barmill.errors import SettingsError
 from barmill.schema import BAR_FIELDS, DELIVERY_FIELDS, IMPORT_FIELDS
-from barmill.sources.deliveries import (
-    CsvOptions,
-    read_bars,
-    read_headers,
-    scan_deliveries,
-    scan_imports,
-)
+from barmill.sources.deliveries import infer_schema, read_bars, scan_deliveries, scan_imports
+from barmill.sources.file_lines import CsvOptions, read_headers
 from barmill.sources.listing import FileSet, source_manifest
 from tests import plain_csv
 from tests.awkward_market import awkward_files
@@ -78,6 +73,19 @@ def test_small_and_large_files_can_be_read_together(spark, tmp_path):
     assert rows_of(read_headers(found, options)) == [(k, BAR_FIELDS.names) for k in sorted(files)]
 
 
+def test_files_of_unknown_layout_are_read_with_inferred_types(spark, tmp_path):
+    files = {"a.csv": "name,n,x.y\nval,1,2", "b.csv": "n,at\n3,12:00", "blank.csv": "n\nNA"}
+    found = FileSet.of_folder(spark, write_files(tmp_path, files))
+    schema = infer_schema(found)
+    assert schema == StructType.fromDDL("name string, n bigint, `x.y` double, at string")
+    assert rows_of(scan_deliveries(found, schema)) == [
+        ("a.csv", "val", 1, 2.0, None),
+        ("b.csv", None, 3, None, "12:00"),
+    ]
+    nothing = FileSet.with_prefixes(spark, str(tmp_path), ["absent"])
+    assert scan_deliveries(nothing, infer_schema(nothing)).isEmpty()
+
+
 def test_each_folder_is_read_in_its_own_dialect(spark, tmp_path):
     dialects = {";": "latin-1", "\t": "utf-16", "|": "cp1252", "\\": "UTF-8"}
     folders, expected = {}, []

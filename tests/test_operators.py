@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from barmill.analytics import peers
 from barmill.functions.matrices import array_column
 from barmill.operators.components import connected_components
+from barmill.operators.copies import repeat_rows
 from barmill.operators.joins import attach, fits_broadcast
 from barmill.operators.medians import exact_medians
 from barmill.operators.neighbours import nearest_neighbours
@@ -47,6 +48,11 @@ def test_the_broadcast_check_weighs_wide_rows(spark):
     assert not fits_broadcast(spark.range(3).selectExpr("repeat('x', 400)"), limit=1000)
 
 
+def test_copies_made_in_portions_add_up_to_their_count(spark):
+    repeated = repeat_rows(frame(spark, "key int, copies bigint", [(1, 1), (2, 95)]), "copies", 10)
+    assert rows_of(repeated) == [(1,)] + [(2,)] * 95
+
+
 def test_medians_are_exact(spark):
     rng = random.Random(4)
     values = [0.0, -2.5, 1e-9, 100.0, 100.0001, 100.0002, 100.2, 1e12]
