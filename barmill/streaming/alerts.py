@@ -14,6 +14,8 @@ from barmill.schema import DAY_KEY
 from barmill.sources.partitioned_table import PartitionedTable
 from barmill.streaming.runner import Schedule
 
+_MINUTE_KEY = (*DAY_KEY, "trade_time")
+
 
 def alert_table(spark: SparkSession, location: str) -> PartitionedTable:
     """The record prices of each instrument and day; ``is_alert`` marks the standing alert."""
@@ -48,18 +50,36 @@ def read_alerts(table: PartitionedTable) -> DataFrame:
 
 
 def _mark_records(prices: DataFrame, move: float) -> DataFrame:
-    day = Window.partitionBy(*DAY_KEY).orderBy("trade_time", "price")
+    """Keep the record prices. Within a minute, prices count in rising order."""
+    minutes = prices.groupBy(*_MINUTE_KEY).agg(F.collect_set("price").alias("levels"))
+    first_far = f"array_min(filter(levels, level -> {_is_far('level', move)}))"
     return (
-        # However many bars a minute has, the window sees each of its prices once.
-        prices.distinct()
+        minutes.join(_record_minutes(minutes, move), list(_MINUTE_KEY))
+        .withColumn("alert_price", F.expr(f"IF(holds_alert, {first_far}, NULL)"))
+        .withColumn("price", F.explode("levels"))
+        .where("price = low OR price > high_before")
+        .withColumn("is_alert", F.expr("price <=> alert_price"))
+    )
+
+
+def _record_minutes(minutes: DataFrame, move: float) -> DataFrame:
+    """The minutes that set a record. The window sees two prices of each, however busy it was."""
+    day = Window.partitionBy(*DAY_KEY).orderBy("trade_time")
+    before = day.rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        minutes.selectExpr(*_MINUTE_KEY, "array_min(levels) AS low", "array_max(levels) AS high")
         .withColumns(
             {
-                "opening_price": F.first("price").over(day),
-                "low": F.min("price").over(day),
-                "high": F.max("price").over(day),
+                "opening_price": F.first("low").over(day),
+                "low_before": F.min("low").over(before),
+                "high_before": F.coalesce(F.max("high").over(before), F.lit(0.0)),
             }
         )
-        .where("price IN (low, high)")
-        .withColumn("is_far", F.expr(f"abs(price - opening_price) >= {move} * opening_price"))
-        .withColumn("is_alert", F.col("is_far") & (F.count_if("is_far").over(day) == 1))
+        .where("low < low_before OR high > high_before")
+        .withColumn("has_far", F.expr(f"{_is_far('low', move)} OR {_is_far('high', move)}"))
+        .withColumn("holds_alert", F.col("has_far") & (F.count_if("has_far").over(day) == 1))
     )
+
+
+def _is_far(price: str, move: float) -> str:
+    return f"abs({price} - opening_price) >= {move} * opening_price"
