@@ -1,7 +1,9 @@
 """Forecasts of risk from a GARCH(1, 1) model per instrument (Bollerslev, 1986).
 
 Tomorrow's variance is ``omega + alpha * return ** 2 + beta * variance``. ``omega`` is set so that
-the long-run variance is the instrument's own, and the other two maximise the Gaussian likelihood.
+the long-run variance is the instrument's own. The other two maximise the Gaussian likelihood under
+a prior of values typical for shares. Without it, a few months of returns give a model that
+forecasts worse than a constant variance; with years of them, the prior matters little.
 """
 
 from collections.abc import Iterator
@@ -17,6 +19,8 @@ from barmill.functions.matrices import flat_values, return_matrix
 from barmill.sources.tables import read_table
 
 MAX_PERSISTENCE = 0.995
+ALPHA_PRIOR = NormalDist(0.08, 0.05)
+PERSISTENCE_PRIOR = NormalDist(0.95, 0.1)
 
 # The search tries a grid over persistence and alpha's share of it, then finer ones around the best.
 _PERSISTENCE_STEPS = np.repeat(np.linspace(-1, 1, 7), 7)
@@ -88,6 +92,7 @@ def _fit(returns: np.ndarray) -> dict[str, np.ndarray]:
         # Squaring the share makes the grid dense where alpha is small, as it usually is.
         alpha = persistence * share**2
         loss, variance = _filter(shocks, alpha, persistence - alpha)
+        loss += ALPHA_PRIOR.zscore(alpha) ** 2 + PERSISTENCE_PRIOR.zscore(persistence) ** 2
         best = loss.argmin(axis=1, keepdims=True)
         persistence, share, alpha, variance = (
             np.take_along_axis(values, best, 1) for values in (persistence, share, alpha, variance)
@@ -101,7 +106,7 @@ def _fit(returns: np.ndarray) -> dict[str, np.ndarray]:
 
 
 def _filter(shocks: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each candidate's negative log-likelihood and final variance, in long-run units."""
+    """Each candidate's doubled negative log-likelihood and final variance, in long-run units."""
     omega, variance, loss = 1 - alpha - beta, np.ones_like(alpha), np.zeros_like(alpha)
     for shock in shocks.T[:, :, None]:
         is_absent = np.isnan(shock)

@@ -102,25 +102,23 @@ def plan_run(spark: SparkSession, settings: JobSettings, as_of: date | str) -> R
     return RunPlan(found.cutoff if found else NO_CUTOFF, as_day(as_of), settings.lookback_days)
 
 
-def build_report(spark: SparkSession, settings: JobSettings, plan: RunPlan) -> DataFrame:
-    """The report on the files of the planned days. A bar's day is its own, not its file's."""
-    files = FileSet.of_days(spark, settings.source, plan.days_to_scan)
-    bars = read_bars(files, settings.roles.file_schema(), settings.csv)
-    return daily_report(bars, plan.cutoff, settings.roles, settings.names)
-
-
 def publish_report(
     spark: SparkSession, settings: JobSettings, plan: RunPlan, run_time: datetime
 ) -> str | None:
     """Write the planned report, sorted by its keys, and return where; None if it is empty.
 
-    An earlier output is never replaced, since it may hold days that this run does not report.
+    A bar's day is its own, not its file's. An earlier output is never replaced, since it may hold
+    days that this run does not report.
     """
     output = settings.report_location(run_time)
     if storage.exists(spark, output):
         raise SettingsError(f"{output} exists; use another run time or a finer key time format")
-    report = materialize(build_report(spark, settings, plan))
+    files = FileSet.of_days(spark, settings.source, plan.days_to_scan)
+    bars = read_bars(files, settings.roles.file_schema(), settings.csv)
+    report = materialize(daily_report(bars, plan.cutoff, settings.roles, settings.names))
     if report.isEmpty():
+        if files and bars.isEmpty():
+            log.warning("No delivered record has all of the columns %s", settings.roles.columns)
         return None
     keys = map(quoted, settings.names.keys(settings.roles))
     write_in_format(report.orderBy(*keys), output, settings.file_format)

@@ -7,6 +7,7 @@ functions pass over names that start with ``_`` or ``.``, which mark unfinished
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from typing import Self
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,10 +27,10 @@ class FileSet:
 
     spark: SparkSession
     root: str
-    globs: tuple[str, ...]
+    paths: tuple[str, ...]
 
     @classmethod
-    def with_prefixes(cls, spark: SparkSession, source: str, prefixes: Sequence[str]) -> "FileSet":
+    def with_prefixes(cls, spark: SparkSession, source: str, prefixes: Sequence[str]) -> Self:
         """The files whose key starts with one of some texts, at any depth."""
         # Prefixes within the top folder share one listing of it.
         shallow = [prefix for prefix in prefixes if "/" not in prefix]
@@ -38,43 +39,40 @@ class FileSet:
         return cls._matching(spark, source, [f"{start}*" for start in starts])
 
     @classmethod
-    def of_days(cls, spark: SparkSession, source: str, days: Iterable[date]) -> "FileSet":
+    def of_days(cls, spark: SparkSession, source: str, days: Iterable[date]) -> Self:
         """The files whose key starts with one of some days. Days without files add nothing."""
         return cls.with_prefixes(spark, source, [day.isoformat() for day in days])
 
     @classmethod
-    def of_all_days(cls, spark: SparkSession, source: str) -> "FileSet":
+    def of_all_days(cls, spark: SparkSession, source: str) -> Self:
         """The files whose key starts with digits in the shape of a day."""
         return cls._matching(spark, source, [DAY_GLOB])
 
     @classmethod
-    def of_paths(cls, spark: SparkSession, source: str, paths: Iterable[str]) -> "FileSet":
+    def of_paths(cls, spark: SparkSession, source: str, paths: Iterable[str]) -> Self:
         """The files or folders at some full paths below the source."""
-        return cls(spark, storage.qualified(spark, source), tuple(map(storage.literal, paths)))
+        return cls(spark, storage.qualified(spark, source), tuple(paths))
 
     @classmethod
-    def of_folder(cls, spark: SparkSession, source: str) -> "FileSet":
+    def of_folder(cls, spark: SparkSession, source: str) -> Self:
         """All files below a location."""
         return cls.of_paths(spark, source, [source])
 
     @classmethod
-    def _matching(cls, spark: SparkSession, source: str, key_globs: Sequence[str]) -> "FileSet":
-        if not key_globs:
-            return cls(spark, source, ())
+    def _matching(cls, spark: SparkSession, source: str, globs: Sequence[str]) -> Self:
         # A mistyped source must not pass for a stretch of days without deliveries.
-        if not storage.exists(spark, source):
+        if globs and not storage.exists(spark, source):
             raise SettingsError(f"The source location {source} does not exist")
-        root = storage.qualified(spark, source)
-        globs = (storage.join(storage.literal(root), key_glob) for key_glob in key_globs)
-        return cls(spark, root, tuple(glob for glob in globs if storage.has_match(spark, glob)))
+        paths = {path for glob in globs for path in storage.matching(spark, source, glob)}
+        return cls.of_paths(spark, source, sorted(paths))
 
     def __bool__(self) -> bool:
-        return bool(self.globs)
+        return bool(self.paths)
 
     def load(self, file_format: str, **options: str) -> DataFrame:
         """Open the files with one of Spark's readers. The set must not be empty."""
         reader = self.spark.read.format(file_format).options(recursiveFileLookup=True, **options)
-        return reader.load(list(self.globs))
+        return reader.load([storage.literal(path) for path in self.paths])
 
     def object_key(self, uri: str = "_metadata.file_path") -> Column:
         """The key of the file at a percent-encoded URI."""

@@ -48,8 +48,7 @@ class PartitionedTable:
 
     def partitions(self) -> list[str]:
         """The stored values of the first partition column, as sorted text."""
-        names = storage.matching_names(self.spark, self._folders("*"))
-        return sorted(name.partition("=")[2] for name in names)
+        return sorted(folder.rpartition("=")[2] for folder in self._folders("*"))
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The values that some rows have in the first partition column."""
@@ -57,11 +56,11 @@ class PartitionedTable:
 
     def read(self, partitions: Sequence[Partition] | None = None) -> DataFrame:
         """Read all rows, or list and read only some partitions. A new table has no rows."""
-        glob = self._folders("*" if partitions is None else storage.any_of(map(str, partitions)))
-        if not storage.has_match(self.spark, glob):
+        folders = self._folders("*" if partitions is None else storage.any_of(map(str, partitions)))
+        if not folders:
             return empty_frame(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).option("basePath", self.location)
-        return reader.parquet(glob).select(*self.columns)
+        return reader.parquet(*map(storage.literal, folders)).select(*self.columns)
 
     def replace(self, rows: DataFrame, gather: bool = True) -> None:
         """Make some rows the whole content of their partitions, and leave the others alone.
@@ -101,8 +100,8 @@ class PartitionedTable:
         pending = both.where(~F.col(self.partition_by[0]).isin(done)) if done else both
         self.replace(combine(pending).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
 
-    def _folders(self, value_glob: str) -> str:
-        return storage.join(storage.literal(self.location), f"{self.partition_by[0]}={value_glob}")
+    def _folders(self, value_glob: str) -> list[str]:
+        return storage.matching(self.spark, self.location, f"{self.partition_by[0]}={value_glob}")
 
 
 @contextmanager

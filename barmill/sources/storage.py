@@ -45,13 +45,7 @@ def is_file(spark: SparkSession, location: str) -> bool:
     return file_system.isFile(path)
 
 
-def has_match(spark: SparkSession, glob: str) -> bool:
-    """Whether any file or folder matches a glob."""
-    file_system, path = _resolve(spark, glob)
-    return bool(file_system.globStatus(path))
-
-
-def matching_names(spark: SparkSession, glob: str) -> list[str]:
-    """The last path segments of everything that matches a glob."""
-    file_system, path = _resolve(spark, glob)
-    return [status.getPath().getName() for status in file_system.globStatus(path) or ()]
+def matching(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """The full locations of the files and folders below a folder that match a glob."""
+    file_system, path = _resolve(spark, join(literal(folder), glob))
+    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]

@@ -14,7 +14,11 @@ from barmill.models.factors import statistical_risk_factors_query
 from barmill.models.segments import trading_pattern_segments_query
 from barmill.models.similarity import approx_similar_instruments_query
 from barmill.models.unusual_days import unusual_day_scores, unusual_day_scores_query
-from barmill.models.volatility import volatility_forecast, volatility_model_forecast_query
+from barmill.models.volatility import (
+    fit_volatility_models,
+    volatility_forecast,
+    volatility_model_forecast_query,
+)
 from barmill.operators.bars import COMPLETE_BARS_SQL, TIMED_BARS_SQL
 from barmill.operators.candles import DAILY_PRICES_SQL
 from barmill.sources.tables import read_table
@@ -197,6 +201,16 @@ def test_volatility_models_recover_a_simulated_process(spark):
     assert list(found["period_volatility"] ** 2) == pytest.approx(list(summed))
 
 
+def test_short_histories_of_steady_risk_give_steady_forecasts(spark):
+    prices = 50 * np.cumprod(1 + np.random.default_rng(9).normal(0, 0.01, (40, 100)), axis=0)
+    bars = [
+        bar(str(n), START + timedelta(offset), "09:00", price)
+        for (offset, n), price in np.ndenumerate(prices)
+    ]
+    models = fit_volatility_models(bars_frame(spark, bars))
+    assert all(0.5 < row.next_variance / row.long_run_variance < 2 for row in models.collect())
+
+
 def test_every_instrument_with_enough_returns_gets_finite_risk_figures(spark, data_dir):
     found = rows_of(volatility_model_forecast_query(spark, data_dir))
     assert [row[0] for row in found] == sorted(list(return_table(data_dir).index) * 5)

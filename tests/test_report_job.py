@@ -123,6 +123,12 @@ def test_days_without_bars_are_recorded_but_publish_nothing(spark, tmp_path):
     assert recorded(spark, settings) == [(7, "22:00"), (8, "22:00")]
 
 
+def test_files_without_any_complete_bar_are_warned_about(spark, tmp_path, caplog):
+    settings = job(tmp_path, {"2022-05-05.csv": "Other,Header\n1,2"}, "2022-05-05")
+    assert run_report_job(spark, settings, "2022-05-05", EVENING).output is None
+    assert "No delivered record has all of the columns" in caplog.text
+
+
 def test_a_run_that_stops_before_recording_is_redone(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
