@@ -4,6 +4,21 @@ import sys
 
 from pyspark import cloudpickle
 
+from barmill.operators.report import daily_report
+from barmill.plans.report_job import run_backfill, run_report_job
+from barmill.plans.settings import JobSettings, load_settings
+from barmill.schema import BarRoles, ReportNames
+
+__all__ = [
+    "BarRoles",
+    "JobSettings",
+    "ReportNames",
+    "daily_report",
+    "load_settings",
+    "run_backfill",
+    "run_report_job",
+]
+
 # The few numpy helpers that run inside tasks travel with the task, so executors do not need this
 # package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -145,6 +145,8 @@ def unexplained_price_jumps_query(spark: SparkSession, data_dir: str) -> DataFra
     return unexplained_price_jumps(read_table(spark, data_dir, "bars"), actions)
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 _SPLITS_SQL = """
     SELECT DISTINCT action_id, isin, ex_date, split_ratio FROM corporate_actions
     WHERE action_type = 'split' AND split_ratio > 0 AND NOT isnan(split_ratio)

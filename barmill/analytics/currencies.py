@@ -60,6 +60,8 @@ def euro_converted_report_query(spark: SparkSession, data_dir: str) -> DataFrame
     return euro_converted_report(read_table(spark, data_dir, "bars"), rates)
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 EURO_CONVERTED_REPORT_SQL = f"""
     WITH rated AS (
         SELECT *, CASE WHEN currency = 'EUR' THEN 1 ELSE (

@@ -103,6 +103,8 @@ def realized_volatility_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return realized_volatility(read_table(spark, data_dir, "bars"))
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 DAILY_VWAP_TURNOVER_SQL = f"""
     SELECT isin, trade_date, coalesce(currency, 'unknown') AS currency,
         sum(traded_volume)::BIGINT AS volume, sum(start_price * traded_volume) AS turnover,

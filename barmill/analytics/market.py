@@ -87,6 +87,8 @@ def market_beta_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return market_beta(read_table(spark, data_dir, "bars"))
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 TOP_MOVERS_SQL = f"""
     SELECT trade_date, CASE WHEN change_pct > 0 THEN 'gainer' ELSE 'loser' END AS side,
         (row_number() OVER ranking)::INT AS place, isin, close AS closing_price, change_pct

@@ -161,6 +161,8 @@ def comovement_clusters_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return comovement_clusters(read_table(spark, data_dir, "bars"), instruments)
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 PEER_RETURN_CORRELATION_SQL = f"""
     WITH peers AS (
         SELECT isin, peer_group_id, trade_date, daily_return

@@ -87,6 +87,8 @@ def weekly_monthly_report_query(spark: SparkSession, data_dir: str) -> DataFrame
     return period_report(read_table(spark, data_dir, "bars"))
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 CANDLE_PRICES_SQL = """
     first(start_price ORDER BY trade_time, start_price) AS opening_price,
     last(start_price ORDER BY trade_time, start_price) AS closing_price,

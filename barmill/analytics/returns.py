@@ -51,6 +51,8 @@ def days_of(series: DataFrame) -> np.ndarray:
     return np.array(sorted(day for (day,) in days), dtype=np.int32)
 
 
+# The same returns in DuckDB's SQL, for the SQL that the tests compare queries with.
+
 DAILY_RETURNS_SQL = f"""
     SELECT isin, trade_date,
         close / lag(close) OVER (PARTITION BY isin ORDER BY trade_date) - 1 AS daily_return

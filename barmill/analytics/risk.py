@@ -110,6 +110,8 @@ def volume_spikes_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return volume_spikes(read_table(spark, data_dir, "bars"))
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 ROLLING_VOLATILITY_SQL = f"""
     SELECT isin, trade_date, stddev_samp(daily_return) OVER twenty * sqrt(252) AS volatility,
         min(daily_return) OVER twenty AS worst_return

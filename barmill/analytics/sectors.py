@@ -68,6 +68,8 @@ def sector_index_levels_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return sector_index_levels(read_table(spark, data_dir, "bars"), instruments)
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 SECTOR_TURNOVER_ROLLUP_SQL = f"""
     SELECT month_start, currency, (2 - grouping(branch) - grouping(kind))::INT AS detail_level,
         coalesce(branch, 'all') AS sector, coalesce(kind, 'all') AS security_type,

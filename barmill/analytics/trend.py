@@ -157,6 +157,8 @@ def price_streaks_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_streaks(read_table(spark, data_dir, "bars"))
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 MOVING_AVERAGE_BANDS_SQL = f"""
     SELECT isin, trade_date, close AS closing_price,
         CASE WHEN count(*) OVER five = 5 THEN avg(close) OVER five END AS average_5,

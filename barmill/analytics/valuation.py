@@ -1,6 +1,7 @@
 """The last known price at fixed times and on every trading day, for valuing holdings."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,7 +50,12 @@ def calendar_filled_closes(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     Days without bars carry the latest close, and have no volume.
     """
     trading_days = calendar.where("is_trading_day").select("calendar_date")
-    valid_days = calendar_days("trade_date", "coalesce(date_sub(next_date, 1), trade_date)")
+    first, last = trading_days.agg(F.min("calendar_date"), F.max("calendar_date")).first()
+    # Stopping at the calendar's ends keeps a bar with a stray year from unfolding into centuries.
+    valid_days = calendar_days(
+        f"greatest(trade_date, DATE '{first or date.max}')",
+        f"least(coalesce(date_sub(next_date, 1), trade_date), DATE '{last or date.min}')",
+    )
     return (
         daily_prices(bars)
         .withColumn("next_date", F.lead("trade_date").over(history()))
@@ -78,6 +84,8 @@ def calendar_filled_closes_query(spark: SparkSession, data_dir: str) -> DataFram
     return calendar_filled_closes(read_table(spark, data_dir, "bars"), calendar)
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 HOURLY_PRICE_SNAPSHOTS_SQL = f"""
     WITH ticks AS (
         SELECT isin, bar_ts, max(start_price) AS price FROM ({TIMED_BARS_SQL}) GROUP BY isin, bar_ts

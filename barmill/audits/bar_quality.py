@@ -120,6 +120,8 @@ def price_outlier_bars_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_outlier_bars(read_table(spark, data_dir, "bars"))
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 BAR_QUALITY_PROFILE_SQL = f"""
     SELECT trade_date, count(*) AS bar_count, count(*) FILTER (NOT ok) AS incomplete_bars,
         coalesce(sum(traded_volume) FILTER (NOT ok), 0)::BIGINT AS dropped_volume,

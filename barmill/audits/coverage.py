@@ -142,6 +142,8 @@ def delivery_delay_profile_query(spark: SparkSession, data_dir: str) -> DataFram
     return delivery_delay_profile(read_table(spark, data_dir, "bars"))
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 HOURLY_DELIVERY_COVERAGE_SQL = f"""
     WITH timed AS (SELECT *, hour(bar_ts) AS bar_hour FROM ({TIMED_BARS_SQL})), hours AS (
         SELECT calendar_date, unnest(generate_series(

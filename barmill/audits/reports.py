@@ -86,6 +86,8 @@ def feed_reconciliation_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_reconciliation(read_table(spark, data_dir, "bars"), file_bars)
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 LOOKBACK_LOSS_AUDIT_SQL = f"""
     SELECT isin, trade_date, previous_date, (trade_date - previous_date)::INT AS lookback_days,
         {to_cents_sql(CHANGE_SQL)} AS lost_change_pct

@@ -165,6 +165,8 @@ def header_layouts_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return header_layouts(read_table(spark, data_dir, "source_lines"))
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 BLANK_FILE_AUDIT_SQL = f"""
     WITH headers AS (SELECT object_key, cell_texts FROM ({ARCHIVED_CELLS_SQL}) WHERE place = 1),
     counts AS (

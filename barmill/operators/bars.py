@@ -57,6 +57,8 @@ def clean_bars_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_bars(read_table(spark, data_dir, "bars"))
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 _FILLED_SQL = [without_nan_sql(name) if name.endswith("_price") else name for name in BAR_COLUMNS]
 
 IS_COMPLETE_SQL = "(" + " AND ".join(f"{value} IS NOT NULL" for value in _FILLED_SQL) + ")"

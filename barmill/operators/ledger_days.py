@@ -109,6 +109,8 @@ def missing_ledger_dates_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return ledger_gaps(read_table(spark, data_dir, "run_ledger"), wanted).drop(*PERIOD_KEY)
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 PROCESSED_LEDGER_DATES_SQL = f"""
     SELECT day AS source_date, count(*) AS entry_count, min(stamp) AS first_processed,
         max(stamp) AS last_processed

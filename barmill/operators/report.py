@@ -99,6 +99,8 @@ def bars_with_open_close_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars_with_open_close(read_table(spark, data_dir, "bars"))
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 CHANGE_SQL = "(close - previous_close) / nullif(previous_close, 0) * 100"
 
 REPORT_MEASURES_SQL = f"""

@@ -5,7 +5,7 @@ every instrument's last close for the next one. Snapshots are kept per month, so
 redone starts from the same closes and writes the same rows over its earlier ones.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,8 +34,7 @@ def load_month(
     bars: DataFrame, month_start: date, report: PartitionedTable, closes: PartitionedTable
 ) -> None:
     """Add one month to the report, then store its last closes. Earlier months must be loaded."""
-    next_month = (month_start + timedelta(days=31)).replace(day=1)
-    in_month = f"trade_date >= DATE '{month_start}' AND trade_date < DATE '{next_month}'"
+    in_month = f"trade_date BETWEEN DATE '{month_start}' AND last_day(DATE '{month_start}')"
     earlier = [month for month in closes.partitions() if month < month_start.isoformat()]
     carried = closes.read(earlier[-1:]).drop("month_start")
 
@@ -70,6 +69,8 @@ def carried_close_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.read()
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 CARRIED_CLOSE_REPORT_SQL = f"""
     SELECT isin, trade_date, {REPORT_MEASURES_SQL}, previous_date FROM ({DAILY_PRICES_SQL})
 """

@@ -51,6 +51,8 @@ def corrected_bar_merge_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().drop("batch_id")
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 CORRECTED_BAR_MERGE_SQL = f"""
     SELECT isin, mnemonic, trade_date, trade_time, start_price, end_price, min_price, max_price,
         traded_volume, arrived_at, count(*) OVER slot AS version_count

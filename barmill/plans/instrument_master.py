@@ -93,6 +93,8 @@ def mnemonic_history_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return mnemonic_history(read_table(spark, data_dir, "bars"))
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 INSTRUMENT_MASTER_MERGE_SQL = f"""
     WITH seen AS (
         SELECT isin, last(mnemonic ORDER BY trade_date, trade_time, mnemonic) AS seen_mnemonic,

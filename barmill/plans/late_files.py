@@ -61,6 +61,8 @@ def late_file_reopen_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return late_days
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 LATE_FILE_REOPEN_SQL = f"""
     SELECT source_date, last_processed, count(*) FILTER (landed > last_processed) AS late_files,
         count(*) AS all_files, max(landed) AS last_landed

@@ -101,6 +101,8 @@ def late_bar_repair_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair_report(table, bars, bars.where(is_late()))
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 _PUNCTUAL_REPORT_SQL = report_sql(f"{COMPLETE_BARS_SQL} AND arrived_at::DATE <= trade_date")
 
 LATE_BAR_REPAIR_SQL = f"""

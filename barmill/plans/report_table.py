@@ -77,6 +77,8 @@ def report_table_upsert_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 REPORT_ARCHIVE_COMPACTION_SQL = f"""
     SELECT isin, trade_date, {_MEASURES}, run_ts, min(run_ts) OVER versions AS first_run_ts,
         count(*) OVER versions AS version_count

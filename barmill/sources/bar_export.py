@@ -25,6 +25,8 @@ def bar_csv_export_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return export_bars(read_table(spark, data_dir, "bars"), new_folder(spark, "bar-export"))
 
 
+# The same results in DuckDB's SQL, which the tests compare the queries with.
+
 BAR_CSV_EXPORT_SQL = f"""
     SELECT nullif(isin, '') AS isin, nullif(mnemonic, '') AS mnemonic, trade_date,
         nullif(trade_time, '') AS trade_time, {without_nan_sql("start_price")} AS start_price,

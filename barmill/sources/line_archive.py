@@ -68,6 +68,9 @@ def landed_files(archive: DataFrame) -> DataFrame:
     return archive.groupBy("object_key").agg(F.max("last_modified").alias("last_modified"))
 
 
+# The same records in DuckDB's SQL, for the SQL that the tests compare queries with.
+
+
 def _typed_sql(text: str, type_name: str) -> str:
     is_numeral = f"regexp_full_match({text}, '{cells.NUMERAL_PATTERN}')"
     exact = f"TRY_CAST({text} AS DECIMAL(38, 18))"

@@ -23,7 +23,8 @@ def any_of(texts: Iterable[str]) -> str:
 
 
 def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    # Hadoop drops a final slash, except after a bare bucket name, which is no path without it.
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(join(location, ""))
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 

@@ -115,6 +115,7 @@ def awkward_files(rng: random.Random) -> dict[str, str]:
         "2022-07-05/open_quote.csv": f'{HEADER}\n{good[:-2]}"10\n"{good}\n{good}\r\r',
         "2022-07-05/other_column.csv": f"{HEADER},Remark\n,,,,,,,,,only this",
         "2022-07-05/deep/a+b %41 [x]{y},ü.txt": f"{HEADER}\nlone\rreturn{good}",
+        "2022-07-05/long_cell.csv": f'{HEADER}\n"' + 'a"",' * 20_000 + f'"{good[12:]}',
         "2022-07-05_flat": f'"ISIN"{HEADER[4:]}\n{good}',
         "2022-06-31/no_such_day.csv": f"{HEADER}\n{good}",
         "staging/2022-07-05/parked.csv": f"{HEADER}\n{good}",
@@ -160,6 +161,8 @@ def _bars(rng: random.Random) -> Iterator[dict]:
         # This minute does not exist in zones with European summer time.
         bar(ISINS[0], "2022-03-27", "02:30", 2.675),
         bar(ISINS[1], "2023-01-02", "10:00", 0.545, arrived_at=datetime(2022, 5, 2, 12)),
+        bar(ISINS[2], "9999-12-30", "10:00", 3.0, arrived_at=datetime(2022, 5, 2, 12)),
+        bar(ISINS[3], "1899-12-30", "10:00", 3.0, arrived_at=datetime(2022, 5, 2, 12)),
         bar("NEVER COMPLETE", "2022-05-02", "10:00", 1.0, mnemonic=None),
     ]
     rng.shuffle(bars)

@@ -12,7 +12,7 @@ from barmill.analytics.returns import DAILY_RETURNS_SQL, LIMITED_RETURNS_SQL
 from barmill.models import forecasts, sketches
 from barmill.models.factors import statistical_risk_factors_query
 from barmill.models.segments import trading_pattern_segments_query
-from barmill.models.similarity import approx_similar_instruments_query
+from barmill.models.similarity import approx_similar_instruments_query, similar_instruments
 from barmill.models.unusual_days import unusual_day_scores, unusual_day_scores_query
 from barmill.models.volatility import (
     fit_volatility_models,
@@ -92,11 +92,23 @@ def test_busiest_instruments_of_a_data_folder(spark, data_dir):
         assert abs(estimate - counts[isin]) <= 0.001 * total
 
 
-def test_similar_instruments_match_an_exhaustive_search(spark, data_dir):
+def true_similarities(data_dir):
     returns = return_table(data_dir)
     returns = returns[returns.any(axis=1)]
     units = returns.div(np.linalg.norm(returns, axis=1), axis=0)
-    truth = pd.DataFrame(np.inner(units, units), returns.index, returns.index)
+    return pd.DataFrame(np.inner(units, units), returns.index, returns.index)
+
+
+def test_a_search_by_cells_finds_most_of_the_truly_similar_instruments(spark, sample_dir):
+    truth = true_similarities(sample_dir)
+    found = rows_of(similar_instruments(read_table(spark, sample_dir, "bars"), block_rows=12))
+    hits = [row[3] >= truth[row[0]].drop(row[0]).nlargest(5).iloc[-1] - 1e-6 for row in found]
+    assert len(hits) == 5 * len(truth)
+    assert np.mean(hits) >= 0.9
+
+
+def test_similar_instruments_match_an_exhaustive_search(spark, data_dir):
+    truth = true_similarities(data_dir)
     found = rows_of(approx_similar_instruments_query(spark, data_dir))
     assert len({(row[0], row[2]) for row in found}) == len(found) == 5 * len(truth)
     for isin, place, other, similarity in found:
