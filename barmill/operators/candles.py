@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barmill.operators.bars import COMPLETE_BARS_SQL, standard_bars
 from barmill.schema import DAY_KEY, TABLE_ROLES, BarRoles
 
+CANDLE_COLUMNS = ("first_bar", "last_bar", "low", "high", "volume", "bar_count")
 CANDLE_SCHEMA = """
     first_bar struct<trade_time string, start_price double>,
     last_bar struct<trade_time string, start_price double>,
@@ -43,8 +44,22 @@ def combine_candles(candles: DataFrame, *keys: str) -> DataFrame:
     )
 
 
+def add_candle(candles: DataFrame, other: str) -> DataFrame:
+    """Merge the candle in a struct column into each row's own. Either may be null."""
+    return candles.withColumns(
+        {
+            "first_bar": F.least("first_bar", f"{other}.first_bar"),
+            "last_bar": F.greatest("last_bar", f"{other}.last_bar"),
+            "low": F.least("low", f"{other}.low"),
+            "high": F.greatest("high", f"{other}.high"),
+            "volume": F.expr(f"coalesce(volume, 0) + coalesce({other}.volume, 0)"),
+            "bar_count": F.expr(f"coalesce(bar_count, 0) + coalesce({other}.bar_count, 0)"),
+        }
+    )
+
+
 def summarise(bars: DataFrame, *keys: str) -> DataFrame:
-    """One candle per group of bars. Works on streams too."""
+    """One candle per group of bars."""
     return bars.groupBy(*keys).agg(
         F.expr("min(struct(trade_time, start_price)) AS first_bar"),
         F.expr("max(struct(trade_time, start_price)) AS last_bar"),

@@ -1,96 +1,99 @@
 """A stored report that can be revised when more bars of a day turn up.
 
 Such bars alter their own day and the percent change of the instrument's next day. The table keeps
-each unrounded close beside the published values, so that change is redone without its bars.
+each day's unrounded candle beside the published values, so a revision reads only the new bars.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.columns import empty_frame
-from barmill.operators.bars import COMPLETE_BARS_SQL, complete_bars, is_late
-from barmill.operators.candles import daily_prices, with_previous_close
+from barmill.operators.bars import COMPLETE_BARS_SQL, is_late
+from barmill.operators.candles import (
+    CANDLE_COLUMNS,
+    CANDLE_SCHEMA,
+    add_candle,
+    daily_prices,
+    with_open_close,
+    with_previous_close,
+)
 from barmill.operators.report import FULL_REPORT_SQL, report_measures, report_sql, with_change
 from barmill.schema import DAY_KEY, REPORT_NAMES, REPORT_SCHEMA
 from barmill.sources.partitioned_table import PartitionedTable
 from barmill.sources.tables import read_table
 from barmill.workspace import materialize, new_folder
 
-_PRICES = ("open", "close", "low", "high", "volume")
-_FROM_OWN_BARS = (REPORT_NAMES.open, REPORT_NAMES.low, REPORT_NAMES.high, REPORT_NAMES.volume)
 _MEASURES = f"struct({', '.join(REPORT_NAMES.measures)})"
 
 
 def revisable_table(spark: SparkSession, location: str) -> PartitionedTable:
-    """The report's columns and the unrounded ``close``, partitioned by day."""
-    schema = f"{REPORT_SCHEMA}, close double"
+    """The report's rows with their candles, and the last batch that each candle took in."""
+    schema = f"{REPORT_SCHEMA}, {CANDLE_SCHEMA}, batch_id bigint"
     return PartitionedTable(spark, location, schema, ("trade_date",), ("isin",))
 
 
 def read_current_report(table: PartitionedTable) -> DataFrame:
     """The published columns of a revisable table."""
-    return table.read().drop("close")
+    return table.read().select(*DAY_KEY, *REPORT_NAMES.measures)
 
 
 def store_report(table: PartitionedTable, bars: DataFrame) -> None:
-    """Fill a new table with the report on some bars."""
-    daily = with_change(with_previous_close(daily_prices(bars)))
-    table.replace(daily.select(*DAY_KEY, *report_measures(), "close"))
+    """Fill a new table with the report on some bars. They count as coming before any batch."""
+    table.replace(_with_measures(daily_prices(bars)).selectExpr("*", "-1L AS batch_id"))
 
 
-def revise_report(table: PartitionedTable, daily: DataFrame) -> DataFrame:
-    """Store new daily prices for some instruments and days, and redo the changes they affect.
+def revise_report(table: PartitionedTable, bars: DataFrame, batch_id: int) -> DataFrame:
+    """Take a numbered batch of further bars into the report. Redoing a batch adds nothing twice.
 
-    ``daily`` must sum up *all* bars of its days, so that applying it twice is harmless. Returns
-    the rows whose published values are new, with ``repair_action`` inserted or updated.
+    Returns the rows whose published values are new, with ``repair_action`` inserted or updated.
     """
-    fresh = materialize(daily.select(*DAY_KEY, *_PRICES))
+    fresh = materialize(daily_prices(bars).select(*DAY_KEY, F.struct(*CANDLE_COLUMNS).alias("new")))
     first_day = fresh.agg(F.min("trade_date")).first()[0]
     if first_day is None:
         return empty_frame(table.spark, f"{REPORT_SCHEMA}, repair_action string")
 
-    known = _prices_from(table.read(), fresh, first_day.isoformat())
+    action = f"""
+        CASE WHEN published IS NULL THEN 'inserted'
+            WHEN NOT published <=> {_MEASURES} THEN 'updated' END
+    """
     revised = materialize(
-        with_change(with_previous_close(known))
-        .where(f"trade_date >= DATE '{first_day}'")
-        .select(*DAY_KEY, *report_measures(), "close", "old_measures", "old_close")
-        .withColumns({name: F.coalesce(name, f"old_measures.{name}") for name in _FROM_OWN_BARS})
-        .selectExpr(
-            "*",
-            f"""CASE WHEN old_measures IS NULL THEN 'inserted'
-                WHEN NOT old_measures <=> {_MEASURES} THEN 'updated' END AS repair_action""",
-        )
-        .where("repair_action IS NOT NULL OR close != old_close")
-        .drop("old_measures", "old_close")
+        _with_measures(_candles_from(table.read(), fresh, first_day, batch_id))
+        .where(F.col("trade_date") >= first_day)
+        .withColumn("repair_action", F.expr(action))
+        .where("new IS NOT NULL OR repair_action IS NOT NULL")
+        .select(*table.columns, "repair_action")
     )
     table.upsert(revised, DAY_KEY)
-    return revised.where("repair_action IS NOT NULL").drop("close")
+    changed = revised.where("repair_action IS NOT NULL")
+    return changed.select(*DAY_KEY, *REPORT_NAMES.measures, "repair_action")
 
 
-def _prices_from(stored: DataFrame, fresh: DataFrame, first_day: str) -> DataFrame:
-    """Current prices from ``first_day`` on beside the stored values, and each last close before."""
-    is_recent = f"trade_date >= DATE '{first_day}'"
-    recent = stored.where(is_recent).selectExpr(
-        *DAY_KEY, f"{_MEASURES} AS old_measures", "close AS old_close"
-    )
-    current = recent.join(fresh, list(DAY_KEY), "full").withColumn(
-        "close", F.coalesce("close", "old_close")
+def _with_measures(daily: DataFrame) -> DataFrame:
+    return with_change(with_previous_close(daily)).select("*", *report_measures())
+
+
+def _candles_from(stored: DataFrame, fresh: DataFrame, first_day: date, batch_id: int) -> DataFrame:
+    """The up-to-date candles from ``first_day`` on, and each instrument's last close before it."""
+    is_recent = F.col("trade_date") >= first_day
+    recent = (
+        stored.where(is_recent)
+        .selectExpr(*DAY_KEY, *CANDLE_COLUMNS, "batch_id", f"{_MEASURES} AS published")
+        .join(fresh, list(DAY_KEY), "full")
+        .withColumn("new", F.expr(f"IF(batch_id >= {batch_id}, NULL, new)"))
+        .withColumn("batch_id", F.expr(f"IF(new IS NULL, batch_id, {batch_id})"))
     )
-    bases = (
-        stored.where(f"NOT ({is_recent})")
+    last_closes = (
+        stored.where(~is_recent)
         .groupBy("isin")
-        .agg(F.expr("max(trade_date) AS trade_date"), F.expr("max_by(close, trade_date) AS close"))
+        .agg(
+            F.expr("max(trade_date) AS trade_date"),
+            F.expr("max_by(last_bar.start_price, trade_date) AS close"),
+        )
     )
-    return current.unionByName(bases, allowMissingColumns=True)
-
-
-def repair_report(table: PartitionedTable, bars: DataFrame, late_bars: DataFrame) -> DataFrame:
-    """Bring a stored report in line with ``bars``, of which it lacks ``late_bars``.
-
-    Only the days that have late bars are read again. Returns the rows that changed.
-    """
-    days = table.partitions_of(complete_bars(late_bars))
-    return revise_report(table, daily_prices(bars.where(F.col("trade_date").isin(days))))
+    current = with_open_close(add_candle(recent, "new"))
+    return current.unionByName(last_closes, allowMissingColumns=True)
 
 
 def late_bar_repair_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +101,7 @@ def late_bar_repair_query(spark: SparkSession, data_dir: str) -> DataFrame:
     bars = read_table(spark, data_dir, "bars")
     table = revisable_table(spark, new_folder(spark, "repaired-report"))
     store_report(table, bars.where(~is_late()))
-    return repair_report(table, bars, bars.where(is_late()))
+    return revise_report(table, bars.where(is_late()), batch_id=0)
 
 
 # The same results in DuckDB's SQL, which the tests compare the queries with.

@@ -1,6 +1,8 @@
 """Structured Streaming jobs that keep stored tables current as bars and files arrive.
 
-No bar is ever too late, so no job drops rows at a watermark. Each resumes from its checkpoint,
-and a batch that is redone after a stop doubles nothing. A table and its checkpoint belong together:
-to start afresh, give the job a new location for both.
+No bar is ever too late, so no watermark could ever clear Spark's state store. Each job uses its
+table as its state instead, and rewrites only the partitions that a batch touches.
+
+A job resumes from its checkpoint, and a batch that is redone after a stop doubles nothing. A table
+and its checkpoint belong together: to start afresh, give the job a new location for both.
 """

@@ -55,7 +55,7 @@ def start_sector_activity(
         keys = ("sector", "window_start", "month_start")
         table.fold(materialize(windows), batch_id, lambda rows: _totals(rows, *keys))
 
-    return schedule.start(counted, store)
+    return schedule.start(counted, table, store)
 
 
 def read_sector_activity(table: PartitionedTable) -> DataFrame:

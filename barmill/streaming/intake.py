@@ -51,7 +51,7 @@ def start_file_ingest(
         files = FileSet.of_paths(spark, source, [row.path for row in batch.collect()])
         table.replace(read_bars(files, BAR_FIELDS, options).withColumn("batch_id", F.lit(batch_id)))
 
-    return schedule.start(new_files, store)
+    return schedule.start(new_files, table, store)
 
 
 def unique_bar_table(spark: SparkSession, location: str) -> PartitionedTable:
@@ -77,7 +77,7 @@ def start_deduplication(
         first_seen = fresh.join(copies, list(BAR_COLUMNS), "left_anti")
         table.replace(first_seen.withColumn("batch_id", F.lit(batch_id)))
 
-    return schedule.start(clean_bars(bars), store)
+    return schedule.start(clean_bars(bars), table, store)
 
 
 def route_tables(spark: SparkSession, location: str) -> PartitionedTable:
@@ -94,7 +94,7 @@ def start_routing(bars: DataFrame, tables: PartitionedTable, schedule: Schedule)
     def store(batch: DataFrame, batch_id: int) -> None:
         tables.replace(batch.withColumn("batch_id", F.lit(batch_id)), gather=False)
 
-    return schedule.start(bars.withColumn("route", route), store)
+    return schedule.start(bars.withColumn("route", route), tables, store)
 
 
 def route_counts(tables: PartitionedTable) -> DataFrame:

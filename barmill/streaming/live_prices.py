@@ -1,20 +1,16 @@
 """Prices that stay current: the daily report, intraday candles and a board of latest prices."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barmill.functions.dates import at_minute
 from barmill.operators.bars import timed_bars
-from barmill.operators.candles import (
-    CANDLE_SCHEMA,
-    as_candles,
-    combine_candles,
-    daily_prices,
-    with_open_close,
-)
+from barmill.operators.candles import CANDLE_SCHEMA, as_candles, combine_candles, with_open_close
 from barmill.plans.report_revision import revise_report
-from barmill.schema import DAY_KEY
+from barmill.schema import BAR_COLUMNS, DAY_KEY
 from barmill.sources.partitioned_table import PartitionedTable, bucket_of
 from barmill.streaming.runner import Schedule
 
@@ -26,12 +22,8 @@ _CANDLE_KEY = (*DAY_KEY, "candle_start")
 def start_daily_report(
     bars: DataFrame, table: PartitionedTable, schedule: Schedule
 ) -> StreamingQuery:
-    """Keep a ``revisable_table`` equal to the report on all bars so far.
-
-    Spark's state store holds one candle per instrument and day, and each batch stores those that
-    changed. Use the RocksDB state store when they outgrow the executors' memory.
-    """
-    return schedule.start(daily_prices(bars), lambda days, _: revise_report(table, days), "update")
+    """Keep a ``revisable_table`` equal to the report on all bars so far."""
+    return schedule.start(bars.select(*BAR_COLUMNS), table, partial(revise_report, table))
 
 
 def candle_table(spark: SparkSession, location: str) -> PartitionedTable:
@@ -45,7 +37,7 @@ def candle_table(spark: SparkSession, location: str) -> PartitionedTable:
 def start_candles(
     bars: DataFrame, table: PartitionedTable, schedule: Schedule, minutes: int = 30
 ) -> StreamingQuery:
-    """Combine arriving bars into the stored candles of their days. The table is the only state."""
+    """Combine arriving bars into the stored candles of their days."""
     start = at_minute("trade_date", f"minute - minute % {minutes}")
     candles = as_candles(timed_bars(bars).withColumn("candle_start", start), *_CANDLE_KEY)
     return schedule.fold(candles, table, lambda rows: combine_candles(rows, *_CANDLE_KEY))

@@ -2,13 +2,18 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from barmill.errors import SettingsError
 from barmill.schema import FEED_SCHEMA
+from barmill.sources import storage
 from barmill.sources.partitioned_table import Combine, PartitionedTable
 
+Store = Callable[[DataFrame, int], object]
+
 
 def bar_stream(spark: SparkSession, landing: str, files_per_batch: int = 10_000) -> DataFrame:
     """The bars in the Parquet files that land in a folder."""
@@ -35,14 +40,16 @@ class Schedule:
     checkpoint: str
     interval: str | None = None
 
-    def start(
-        self, stream: DataFrame, store: Callable[[DataFrame, int], object], mode: str = "append"
-    ) -> StreamingQuery:
+    def start(self, stream: DataFrame, table: PartitionedTable, store: Store) -> StreamingQuery:
         """Pass each batch and its number to ``store``. After a stop, the last may come again."""
+        # A new checkpoint numbers from zero, and its batches would pass for those already stored.
+        is_new = not storage.exists(table.spark, storage.join(self.checkpoint, "offsets"))
+        if is_new and not table.read().where("batch_id >= 0").isEmpty():
+            raise SettingsError(f"{table.location} holds batches that {self.checkpoint} lacks")
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).option("checkpointLocation", self.checkpoint)
+        writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
         return writer.trigger(**trigger).foreachBatch(store).start()
 
     def fold(self, stream: DataFrame, table: PartitionedTable, combine: Combine) -> StreamingQuery:
         """Combine each batch exactly once with the stored rows of the partitions it touches."""
-        return self.start(stream, lambda batch, batch_id: table.fold(batch, batch_id, combine))
+        return self.start(stream, table, partial(table.fold, combine=combine))

@@ -15,6 +15,7 @@ from barmill.plans.report_table import merge_report, report_table
 from barmill.sources.listing import FileSet
 from barmill.sources.partitioned_table import PartitionedTable
 from barmill.sources.tables import read_table
+from barmill.workspace import materialize
 from tests.builders import bar, bars_frame, day, delivery, frame, record, snapshot, write_files
 from tests.comparison import assert_matches_sql, rows_of
 
@@ -95,14 +96,28 @@ def test_a_repaired_report_equals_one_on_all_bars(spark, tmp_path, awkward_dir):
     bars = read_table(spark, awkward_dir, "bars")
     table = report_revision.revisable_table(spark, str(tmp_path))
     report_revision.store_report(table, bars.where(~is_late()))
-    assert not report_revision.repair_report(table, bars, bars.where(is_late())).isEmpty()
+    assert not report_revision.revise_report(table, bars.where(is_late()), 0).isEmpty()
     assert_matches_sql(report_revision.read_current_report(table), awkward_dir, FULL_REPORT_SQL)
 
     before = snapshot(tmp_path)
-    assert report_revision.repair_report(table, bars, bars.where(is_late())).isEmpty()
+    assert report_revision.revise_report(table, bars.where(is_late()), 0).isEmpty()
     assert snapshot(tmp_path) == before
 
 
+def test_a_revision_that_stored_only_its_first_day_is_completed(spark, tmp_path):
+    table = report_revision.revisable_table(spark, str(tmp_path))
+    punctual = [bar("A", MONDAY, "09:00", 10.0), bar("A", TUESDAY, "09:00", 30.0)]
+    report_revision.store_report(table, bars_frame(spark, punctual))
+    old_tuesday = materialize(table.read([TUESDAY]))
+
+    late = bars_frame(spark, [bar("A", MONDAY, "17:00", 20.0)])
+    report_revision.revise_report(table, late, 0)
+    table.replace(old_tuesday)
+    report_revision.revise_report(table, late, 0)
+    report = report_revision.read_current_report(table)
+    assert [row[-2:] for row in rows_of(report)] == [(20, None), (10, 50.0)]
+
+
 def test_a_close_is_carried_over_silent_months_and_a_redone_month_adds_nothing(spark, tmp_path):
     bars = bars_frame(
         spark,

@@ -9,11 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from barmill.errors import SettingsError
 from barmill.plans.report_revision import read_current_report, revisable_table
 from barmill.schema import FEED_SCHEMA
 from barmill.streaming import activity, alerts, intake, live_prices
 from barmill.streaming.runner import Schedule, bar_stream
-from tests.builders import arrow_table, bar, day, delivery, frame, record, write_files
+from tests.builders import arrow_table, bar, bars_frame, day, delivery, frame, record, write_files
 from tests.comparison import rows_of
 
 MONDAY, TUESDAY, WEDNESDAY = "2022-05-02", "2022-05-03", "2022-05-04"
@@ -22,12 +23,12 @@ MONDAY, TUESDAY, WEDNESDAY = "2022-05-02", "2022-05-03", "2022-05-04"
 class CutOffSchedule(Schedule):
     """Stops the job when a batch is stored but Spark has not yet noted it as done."""
 
-    def start(self, stream, store, mode="append"):
+    def start(self, stream, table, store):
         def store_and_stop(batch, batch_id):
             store(batch, batch_id)
             raise InterruptedError("cut off")
 
-        return super().start(stream, store_and_stop, mode)
+        return super().start(stream, table, store_and_stop)
 
 
 class Feed:
@@ -73,6 +74,29 @@ def test_each_file_is_ingested_once_however_old_it_looks(spark, tmp_path):
     assert [row[0] for row in rows_of(table.read())] == [f"{MONDAY}/a [1].csv", f"{TUESDAY}_resent"]
 
 
+def test_a_filled_table_is_not_continued_from_another_checkpoint(spark, tmp_path):
+    feed = Feed(spark, tmp_path, intake.route_tables, intake.start_routing)
+    tables = feed.deliver(bar("A", MONDAY, "09:00", 1.0))
+    bars = bar_stream(spark, str(tmp_path / "landing"))
+    with pytest.raises(SettingsError, match="holds batches"):
+        intake.start_routing(bars, tables, Schedule(str(tmp_path / "other progress")))
+
+
+def test_a_job_with_an_interval_keeps_taking_files(spark, tmp_path):
+    landing = write_files(tmp_path / "landing", {})
+    table = live_prices.board_table(spark, str(tmp_path / "table"))
+    schedule = Schedule(str(tmp_path / "progress"), interval="200 milliseconds")
+    running = live_prices.start_price_board(bar_stream(spark, landing), table, schedule)
+    try:
+        for time, price in (("09:00", 1.0), ("09:01", 2.0)):
+            bars = bars_frame(spark, [bar("A", MONDAY, time, price)])
+            bars.write.parquet(landing, mode="append")
+            running.processAllAvailable()
+            assert live_prices.read_board(table).first().last_price == price
+    finally:
+        running.stop()
+
+
 def test_copies_are_dropped_and_corrections_kept(spark, tmp_path):
     feed = Feed(spark, tmp_path, intake.unique_bar_table, intake.start_deduplication)
     first = bar("A", MONDAY, "09:00", 1.0)
