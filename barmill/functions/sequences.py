@@ -5,6 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_STRETCH = 64
+
 
 def in_date_order(*values: str) -> Column:
     """Aggregate daily rows into an array of ``trade_date`` and some values, oldest first."""
@@ -14,9 +16,18 @@ def in_date_order(*values: str) -> Column:
 def running_states(
     first: Column, items: Column, step: Callable[[Column, Column], Column]
 ) -> Column:
-    """An array of ``first`` and of the state that ``step(state, item)`` leaves after each item."""
-    return F.aggregate(
-        items,
-        F.array(first),
-        lambda states, item: F.concat(states, F.array(step(F.element_at(states, -1), item))),
-    )
+    """An array of ``first`` and of the state that ``step(state, item)`` leaves after each item.
+
+    Spark copies an array to extend it. So the items are taken in short stretches, and the whole
+    array is extended only once per stretch.
+    """
+
+    def add_item(states: Column, item: Column) -> Column:
+        return F.concat(states, F.array(step(F.element_at(states, -1), item)))
+
+    def add_stretch(states: Column, start: Column) -> Column:
+        stretch = F.aggregate(F.slice(items, start + 1, _STRETCH), F.slice(states, -1, 1), add_item)
+        return F.concat(states, F.slice(stretch, 2, _STRETCH))
+
+    starts = F.sequence(F.lit(0), F.size(items), F.lit(_STRETCH))
+    return F.aggregate(starts, F.array(first), add_stretch)

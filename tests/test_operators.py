@@ -3,6 +3,7 @@
 import random
 import statistics
 from collections import defaultdict
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -53,6 +54,14 @@ def test_copies_made_in_portions_add_up_to_their_count(spark):
     assert rows_of(repeated) == [(1,)] + [(2,)] * 95
 
 
+def test_running_states_cover_histories_of_any_length(spark):
+    histories = spark.range(200).selectExpr("id", "slice(sequence(1L, 200L), 1, int(id)) AS items")
+    sums = running_states(F.lit(0).cast("bigint"), F.col("items"), lambda a, b: a + b)
+    assert rows_of(histories.select("id", sums)) == [
+        (length, list(accumulate(range(length + 1)))) for length in range(200)
+    ]
+
+
 def test_medians_are_exact(spark):
     rng = random.Random(4)
     values = [0.0, -2.5, 1e-9, 100.0, 100.0001, 100.0002, 100.2, 1e12]
