@@ -8,6 +8,9 @@ from datetime import date, datetime
 from pathlib import Path
 from typing import Any
 
+from pyspark.errors import AnalysisException
+from pyspark.sql import SparkSession
+
 from barmill.errors import SettingsError
 from barmill.functions.dates import as_day
 from barmill.schema import FILE_ROLES, REPORT_NAMES, BarRoles, ReportNames
@@ -76,16 +79,21 @@ class JobSettings:
         return storage.join(self.target, f"{self.key_prefix}{stamp}.{self.file_format}")
 
 
-def load_settings(path: str | Path) -> JobSettings:
-    """Read a local settings file. Its extension tells the syntax."""
-    path = Path(path)
+def load_settings(location: str | Path, spark: SparkSession | None = None) -> JobSettings:
+    """Read a settings file, whose extension tells its syntax.
+
+    With a session, the file may lie on any Hadoop file system. Without one, it must be local.
+    """
     parsers = {".toml": tomllib.loads, ".json": json.loads, ".yaml": _yaml, ".yml": _yaml}
-    if path.suffix not in parsers:
-        raise SettingsError(f"{path} does not end in one of {', '.join(parsers)}")
+    parse = parsers.get(Path(location).suffix)
+    if parse is None:
+        raise SettingsError(f"{location} does not end in one of {', '.join(parsers)}")
     try:
-        document = parsers[path.suffix](path.read_text(encoding="utf-8"))
-    except (OSError, ValueError) as error:
-        raise SettingsError(f"Cannot read the settings in {path}: {error}") from error
+        document = parse(_read_text(str(location), spark))
+    except (OSError, ValueError, AnalysisException) as error:
+        raise SettingsError(f"Cannot read the settings in {location}: {error}") from error
+    if not isinstance(document, Mapping):
+        raise SettingsError(f"{location} holds no named settings")
     return parse_settings(document)
 
 
@@ -116,13 +124,20 @@ def parse_settings(document: Mapping[str, Any]) -> JobSettings:
     )
 
 
-def _yaml(text: str) -> Mapping[str, Any]:
+def _read_text(location: str, spark: SparkSession | None) -> str:
+    if spark is None:
+        return Path(location).read_text(encoding="utf-8")
+    file = spark.read.text(storage.literal(location), wholetext=True).first()
+    return file.value if file else ""
+
+
+def _yaml(text: str) -> Any:
     try:
         import yaml
     except ImportError as error:
         raise ValueError("PyYAML is not installed") from error
     try:
-        return yaml.safe_load(text) or {}
+        return yaml.safe_load(text)
     except yaml.YAMLError as error:
         raise ValueError(error) from error
 

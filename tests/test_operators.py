@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from barmill.analytics import peers
 from barmill.functions.matrices import array_column
+from barmill.functions.sequences import running_states
 from barmill.operators.components import connected_components
 from barmill.operators.copies import repeat_rows
 from barmill.operators.joins import attach, fits_broadcast
