@@ -22,6 +22,7 @@ from barmill.operators.copies import repeat_rows
 from barmill.operators.joins import attach
 from barmill.sources.listing import FileSet
 from barmill.sources.records import locate_fields, split_header
+from barmill.workspace import materialize
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
 
@@ -92,8 +93,13 @@ def read_lines(
     if split is None:
         return lines
     layouts = locate_fields(_find_headers(files, split, options), schema, separator)
-    split_lines = _lines_of_split_files(split, layouts, recurring_headers)
-    return lines.union(split_lines if blank_files else _without_blank_files(split_lines, separator))
+    if recurring_headers or not blank_files:
+        layouts = _inspect_split_files(split, layouts, separator, blank_files)
+        recurring = layouts.where("recurrences > 0").withColumnRenamed("header_line", "line")
+        lines = lines.union(repeat_rows(recurring, "recurrences").select(*_LINE_COLUMNS))
+    # Headers are told by their text, since a line's position may change from scan to scan.
+    records = _beside_layouts(split, layouts).where("line != header_line")
+    return lines.union(records.select(*_LINE_COLUMNS))
 
 
 def _open(files: FileSet, options: CsvOptions) -> tuple[DataFrame, DataFrame | None]:
@@ -184,30 +190,25 @@ def _find_headers(files: FileSet, split: DataFrame, options: CsvOptions) -> Data
     )
 
 
-def _lines_of_split_files(
-    split: DataFrame, layouts: DataFrame, recurring_headers: bool
-) -> DataFrame:
-    """Headers are told by their text, since a line's position may change from scan to scan.
-
-    A header that recurs further down is a record, and one more pass brings those lines back.
-    """
-    paired = attach(split.select("uri", "line"), layouts, ["uri"], "line_count")
-    lines = paired.where("line != header_line").select(*_LINE_COLUMNS)
-    if not recurring_headers:
-        return lines
-    recurring = (
-        paired.where("line = header_line")
-        .groupBy(*_LINE_COLUMNS)
-        .agg(F.expr("count(*) - 1 AS copies"))
-        .where("copies > 0")
-    )
-    return lines.union(repeat_rows(recurring, "copies"))
+def _beside_layouts(split: DataFrame, layouts: DataFrame) -> DataFrame:
+    return attach(split.select("uri", "line"), layouts, ["uri"], "line_count")
 
 
-def _without_blank_files(lines: DataFrame, separator: str) -> DataFrame:
-    per_file = lines.groupBy("object_key").agg(
-        F.bool_and(_is_blank("line", separator)).alias("is_blank"),
-        F.expr("count(*) AS line_count"),
+def _inspect_split_files(
+    split: DataFrame, layouts: DataFrame, separator: str, blank_files: bool
+) -> DataFrame:
+    """Count the ``recurrences`` of each header as a record, and drop blank files if asked to."""
+    layouts = materialize(layouts)
+    counts = (
+        _beside_layouts(split, layouts)
+        .groupBy("uri")
+        .agg(
+            F.expr("count_if(line = header_line) - 1 AS recurrences"),
+            F.count_if(~_is_blank("line", separator)).alias("filled_lines"),
+        )
     )
-    kept = attach(lines, per_file.where("NOT is_blank"), ["object_key"], "line_count")
-    return kept.select(*_LINE_COLUMNS)
+    inspected = layouts.join(counts, "uri")
+    if not blank_files:
+        filled_headers = F.when(_is_blank("header_line", separator), 0).otherwise(1)
+        inspected = inspected.where(F.col("filled_lines") > filled_headers)
+    return materialize(inspected.drop("filled_lines"))
