@@ -51,23 +51,23 @@ def read_alerts(table: PartitionedTable) -> DataFrame:
 
 def _mark_records(prices: DataFrame, move: float) -> DataFrame:
     """Keep the record prices. Within a minute, prices count in rising order."""
-    minutes = prices.groupBy(*_MINUTE_KEY).agg(F.collect_set("price").alias("levels"))
-    first_far = f"array_min(filter(levels, level -> {_is_far('level', move)}))"
+    ticks = prices.distinct().repartition(*_MINUTE_KEY)
+    first_far = F.expr(f"min(IF(holds_alert AND {_is_far('price', move)}, price, NULL))")
     return (
-        minutes.join(_record_minutes(minutes, move), list(_MINUTE_KEY))
-        .withColumn("alert_price", F.expr(f"IF(holds_alert, {first_far}, NULL)"))
-        .withColumn("price", F.explode("levels"))
+        ticks.join(_record_minutes(ticks, move), list(_MINUTE_KEY))
         .where("price = low OR price > high_before")
+        .withColumn("alert_price", first_far.over(Window.partitionBy(*_MINUTE_KEY)))
         .withColumn("is_alert", F.expr("price <=> alert_price"))
     )
 
 
-def _record_minutes(minutes: DataFrame, move: float) -> DataFrame:
+def _record_minutes(ticks: DataFrame, move: float) -> DataFrame:
     """The minutes that set a record. The window sees two prices of each, however busy it was."""
     day = Window.partitionBy(*DAY_KEY).orderBy("trade_time")
     before = day.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        minutes.selectExpr(*_MINUTE_KEY, "array_min(levels) AS low", "array_max(levels) AS high")
+        ticks.groupBy(*_MINUTE_KEY)
+        .agg(F.min("price").alias("low"), F.max("price").alias("high"))
         .withColumns(
             {
                 "opening_price": F.first("low").over(day),
