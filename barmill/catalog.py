@@ -19,5 +19,5 @@ def ready_made_queries() -> dict[str, Query]:
         name.removesuffix("_query"): function
         for module in (importlib.import_module(found.name) for found in modules)
         for name, function in inspect.getmembers(module, inspect.isfunction)
-        if name.endswith("_query")
+        if name.endswith("_query") and not name.startswith("_")
     }

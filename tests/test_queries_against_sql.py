@@ -17,3 +17,9 @@ CASES = [
 @pytest.mark.parametrize(("query", "sql"), CASES)
 def test_query_matches_its_sql(spark, data_dir, query, sql):
     assert_matches_sql(query(spark, data_dir), data_dir, sql)
+
+
+def test_only_estimates_and_models_go_without_sql():
+    with_sql = {case.id for case in CASES}
+    for name, query in ready_made_queries().items():
+        assert name in with_sql or query.__module__.startswith("barmill.models.")
