@@ -26,9 +26,12 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
-def slices(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
-    """Cut a batch between rows, so that each slice has about ``SLICE_BYTES`` in one column."""
-    sizes = np.asarray(pc.binary_length(batch[column]).fill_null(0)) + _ROW_BYTES
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch between rows, so that each slice has about ``SLICE_BYTES`` of text and bytes."""
+    sizes = np.full(len(batch), _ROW_BYTES)
+    for column in batch.columns:
+        if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
+            sizes += np.asarray(pc.binary_length(column).fill_null(0))
     for start, end in pairwise(run_bounds(bounds_of(sizes)[:-1] // SLICE_BYTES)):
         yield batch.slice(start, end - start)
 
@@ -47,8 +50,26 @@ def map_texts(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "whole_text"):
+            for rows in slices(batch):
                 kept = {name: rows[name] for name in keep}
                 yield pa.RecordBatch.from_pydict(kept | measure(rows["whole_text"]), arrow_schema)
 
     return docs.select(*keep, text_or_empty().alias("whole_text")).mapInArrow(run, schema)
+
+
+def map_rows(
+    rows: DataFrame, convert: Callable[..., tuple], columns: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Like ``map_texts``, for parsers: ``convert`` gets one row's values and gives a tuple."""
+    keep = list(keep)
+    schema = StructType([*rows.select(keep).schema, *StructType.fromDDL(columns)])
+    arrow_schema = to_arrow_schema(schema)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                results = map(convert, *(column.to_pylist() for column in part.columns))
+                values = [*part.select(keep).columns, *zip(*results)]
+                yield pa.RecordBatch.from_pydict(dict(zip(schema.names, values)), arrow_schema)
+
+    return rows.mapInArrow(run, schema)
