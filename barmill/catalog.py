@@ -7,14 +7,19 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-import barmill
-
 Query = Callable[[SparkSession, str], DataFrame]
 
+MARKET_PACKAGES = ("analytics", "audits", "models", "operators", "plans", "sources")
+
 
 def ready_made_queries() -> dict[str, Query]:
-    """All of the package's ready-made queries, by name."""
-    modules = pkgutil.walk_packages(barmill.__path__, f"{barmill.__name__}.")
+    """All ready-made queries on market data, by name."""
+    packages = [importlib.import_module(f"barmill.{name}") for name in MARKET_PACKAGES]
+    modules = [
+        found
+        for package in packages
+        for found in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
+    ]
     return {
         name.removesuffix("_query"): function
         for module in (importlib.import_module(found.name) for found in modules)
