@@ -1,23 +1,34 @@
 """Token ids of texts, by a vocabulary file of the ``tokenizers`` library."""
 
 import os
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from tokenizers import AddedToken, Tokenizer
+from tokenizers import Tokenizer
 
 from barmill.errors import SettingsError
-from barmill.llm.arrays import bounds_of, from_lists, to_lists
+from barmill.llm.arrays import from_lists, to_lists
 
 TOKENIZER_SETTING = "TOKENIZER_DIR"
 
-_WORDS_PER_CALL = 2000
+_WORDS_AT_ONCE = 10_000
+_ID_LISTS = pa.list_(pa.uint32())
 
-# A text whose ids change when it is encoded word by word, if white space matters to a tokenizer.
-_PROBE = " It's  two\tWords,\r\n\n'll 12 3 . . e ́ ΟΔΟΣ σ\x0b\x0cend "
+# A word that starts with Latin-1 letters, up to its end or its first ASCII punctuation mark.
+_STEM_AND_TAIL = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<tail>[[:punct:]].*|)$"
+
+# Byte-level vocabularies write the bytes that are not printable as U+0100 onward.
+_UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or byte == 0x20]
+_BYTE_LETTERS = {byte: 256 + number for number, byte in enumerate(_UNPRINTABLE)}
+
+# A text whose ids change when it is encoded word by word, unless a tokenizer allows that.
+_PROBE = " It's  two\tWords,\r\n\n'll 12 3 . . e ́ ΟΔΟΣ\x0b\x0c" + " ".join(
+    f"a{sign}b {sign}" for sign in (*string.punctuation, *map(chr, range(0xC0, 0x100)))
+)
 
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
@@ -34,42 +45,58 @@ def read_vocabulary(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes whole texts, without special tokens, truncation or padding.
 
-    Where a tokenizer drops white space and never merges across it, each distinct word of a batch
-    is encoded only once. That gives the same ids several times faster.
+    Where a byte-level tokenizer lowers case, drops white space and cuts before punctuation, each
+    distinct word of a batch is encoded only once. That gives the same ids several times faster.
     """
 
     def __init__(self, vocabulary: str):
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        apart = np.concatenate([self._ids(word) for word in _PROBE.split()])
-        self._by_word = np.array_equal(self._ids(_PROBE), apart)
-        if self._by_word:
-            self._tokenizer.add_tokens([AddedToken("\n", normalized=False)])
+        ((by_word, _),) = self._encode_by_word([pa.array([_PROBE])])
+        self._allows_words = by_word.tolist() == self._ids(_PROBE)
 
     def encode(self, slices: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each slice of texts without nulls, all its ids and the bounds of each text's."""
-        if not self._by_word:
-            for texts in slices:
-                ids = [self._ids(text) for text in texts.to_pylist()]
-                yield np.concatenate(ids), bounds_of([len(one) for one in ids])
-            return
+        if self._allows_words:
+            return self._encode_by_word(slices)
+        return (from_lists(_spelled(texts, self._ids)) for texts in slices)
 
+    def _encode_by_word(self, slices: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         split = [pc.ascii_split_whitespace(texts) for texts in slices]
+        first_words = [np.asarray(lists.offsets) for lists in split]
         words = pa.chunked_array([lists.flatten() for lists in split]).dictionary_encode()
+        del split
         spellings = self._spell(words.chunk(0).dictionary)
-        for lists, coded in zip(split, words.chunks, strict=True):
+        for firsts, coded in zip(first_words, words.chunks, strict=True):
             ids, word_bounds = from_lists(spellings.take(coded.indices))
-            yield ids, word_bounds[np.asarray(lists.offsets)]
+            yield ids, word_bounds[firsts]
 
     def _spell(self, words: pa.Array) -> pa.ListArray:
-        """The ids of each word. Many go into one call, with a line feed as the token between."""
-        calls = range(0, len(words), _WORDS_PER_CALL)
-        lines = ("\n".join(words.slice(at, _WORDS_PER_CALL).to_pylist()) + "\n" for at in calls)
-        ids = np.concatenate([self._ids(text) for text in lines])
-        is_end = ids == self._tokenizer.token_to_id("\n")
-        return to_lists(ids[~is_end], bounds_of(np.diff(np.flatnonzero(is_end), prepend=-1) - 1))
-
-    def _ids(self, text: str) -> np.ndarray:
-        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
-        return np.array(encoding.ids, np.uint32)
+        """The ids of each word: those of its plain stem, if it has one, then those of the rest."""
+        stems, tails = pc.extract_regex(words, _STEM_AND_TAIL).flatten()
+        halves = [
+            _spelled(pc.utf8_lower(stems.fill_null("")), self._stem_ids),
+            _spelled(pc.coalesce(tails, words), self._ids),
+        ]
+        in_turn = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
+        ids, bounds = from_lists(pa.concat_arrays(halves).take(in_turn))
+        return to_lists(ids, bounds[::2])
+
+    def _stem_ids(self, stem: str) -> list[int]:
+        """Small letters need no normalising or cutting, so they go straight to the merges."""
+        if not stem.isascii():
+            stem = stem.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return [token.id for token in self._tokenizer.model.tokenize(stem)]
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _spelled(texts: pa.Array, ids_of: Callable[[str], list[int]]) -> pa.ListArray:
+    """The ids of each of some texts, worked out once for each distinct one."""
+    coded = texts.dictionary_encode()
+    distinct = coded.dictionary
+    parts = (distinct.slice(at, _WORDS_AT_ONCE) for at in range(0, len(distinct), _WORDS_AT_ONCE))
+    lists = [pa.array(list(map(ids_of, part.to_numpy(False))), _ID_LISTS) for part in parts]
+    return pa.concat_arrays(lists).take(coded.indices)
