@@ -89,10 +89,10 @@ def is_missing(text: str) -> Column:
     return F.expr(f"{text} IS NULL OR {text} IN ({MISSING_LIST})")
 
 
-def all_missing(cells: Column | str, width: str) -> Column:
+def all_missing(cells: Column | str, width: Column | str) -> Column:
     """Whether none of the first ``width`` cells, which still have their quotes, holds a value."""
     forms = F.expr(f"array({_MISSING_FORMS})")
-    return F.forall(F.slice(cells, 1, F.col(width)), lambda cell: F.array_contains(forms, cell))
+    return F.forall(F.slice(cells, 1, width), lambda cell: F.array_contains(forms, cell))
 
 
 def is_numeral(text: str) -> Column:

@@ -12,29 +12,27 @@ from barmill.functions.columns import empty_frame, quoted
 from barmill.operators.bars import complete_bars
 from barmill.schema import BAR_FIELDS, DELIVERY_FIELDS, IMPORT_FIELDS
 from barmill.sources.file_lines import STANDARD_CSV, CsvOptions, read_headers, read_lines
-from barmill.sources.listing import FileSet
+from barmill.sources.listing import Files, FileSet
 from barmill.sources.records import parse_records
 
 
 def read_bars(
-    files: FileSet, schema: StructType = BAR_FIELDS, options: CsvOptions = STANDARD_CSV
+    files: Files, schema: StructType = BAR_FIELDS, options: CsvOptions = STANDARD_CSV
 ) -> DataFrame:
     """Read the records in which no declared field is missing or malformed, with their keys."""
-    # A header that recurs inside a file can only be complete if all fields are text.
-    all_text = all(field.dataType == StringType() for field in schema)
-    lines = read_lines(files, schema, options, recurring_headers=all_text)
+    lines = read_lines(files, schema, options)
     return complete_bars(parse_records(lines, schema, options.separator), schema.names)
 
 
 def read_records(
-    files: FileSet, schema: StructType, options: CsvOptions, *extras: Column | str
+    files: Files, schema: StructType, options: CsvOptions, *extras: Column | str
 ) -> DataFrame:
     """Read every record, however bad. See ``parse_records`` for the columns."""
     return parse_records(read_lines(files, schema, options), schema, options.separator, *extras)
 
 
 def scan_deliveries(
-    files: FileSet, schema: StructType = DELIVERY_FIELDS, options: CsvOptions = STANDARD_CSV
+    files: Files, schema: StructType = DELIVERY_FIELDS, options: CsvOptions = STANDARD_CSV
 ) -> DataFrame:
     """Read all files into one typed table, with null for missing and malformed cells.
 
@@ -56,7 +54,7 @@ def scan_imports(
     return reduce(DataFrame.union, scans, no_rows)
 
 
-def infer_schema(files: FileSet, options: CsvOptions = STANDARD_CSV) -> StructType:
+def infer_schema(files: Files, options: CsvOptions = STANDARD_CSV) -> StructType:
     """A schema for scanning files of unknown layout: every header name, typed by all its values.
 
     This reads the files twice, so declare the schema of a feed that is read regularly.

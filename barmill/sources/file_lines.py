@@ -3,11 +3,14 @@
 A file's first non-empty line is its header, and each later non-empty line is one record. A byte
 order mark and carriage returns at line ends are not content.
 
-Files of ordinary size are read whole, so one pass without a shuffle has each header at hand. Larger
-UTF-8 files are split over many tasks, and a first pass that parses nothing finds their headers.
+Every file is read the same way: in blocks of bounded size, each of which also fetches the header.
+Only the blocks' names are shuffled. Tasks fetch and decode a block as a whole, and all work on lines
+and cells is done by Spark's own expressions.
 """
 
 import codecs
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -17,17 +20,30 @@ from pyspark.sql.types import StructType
 
 from barmill.errors import SettingsError
 from barmill.functions import cells
-from barmill.functions.columns import computed_once, empty_frame
-from barmill.operators.copies import repeat_rows
-from barmill.operators.joins import attach
-from barmill.sources.listing import FileSet
+from barmill.functions.columns import computed_once
+from barmill.sources import storage
+from barmill.sources.listing import Files
 from barmill.sources.records import locate_fields, split_header
+from barmill.sources.text_blocks import TextFile
 from barmill.workspace import materialize
 
 WHOLE_FILE_BYTES = 32 * 1024 * 1024
+TASK_BYTES = 128 * 1024 * 1024
 
-_LINE_COLUMNS = ("object_key", "positions", "width", "line")
-_LINE_SCHEMA = "object_key string, positions array<int>, width int, line string"
+# Opening a file costs a task about as much as reading this many bytes.
+_OPEN_BYTES = 256 * 1024
+_BATCH_CHARACTERS = 1024 * 1024
+_LEAST_BLOCK_BYTES = 100
+
+_TEXT_COLUMNS = pa.schema(
+    {
+        "object_key": pa.string(),
+        "block_no": pa.int64(),
+        "header_line": pa.string(),
+        "text": pa.string(),
+        "is_whole": pa.bool_(),
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -35,14 +51,14 @@ class CsvOptions:
     """How to read a set of files.
 
     ``encoding`` is any text codec that Python knows. A file that is not valid in it fails the
-    job, unless ``skip_undecodable`` is set. ``whole_file_bytes`` is the size above which a UTF-8
-    file is split over several tasks; None is for files that are known to be small.
+    job, unless ``skip_undecodable`` is set. A file above ``whole_file_bytes`` is spread over tasks
+    in blocks of that size, which does not change what it gives.
     """
 
     separator: str = ","
     encoding: str = "UTF-8"
     skip_undecodable: bool = False
-    whole_file_bytes: int | None = WHOLE_FILE_BYTES
+    whole_file_bytes: int = WHOLE_FILE_BYTES
 
     def __post_init__(self) -> None:
         if len(self.separator) != 1:
@@ -57,158 +73,104 @@ class CsvOptions:
         """Python's standard name for the encoding."""
         return codecs.lookup(self.encoding).name
 
+    @property
+    def block_bytes(self) -> int:
+        """The length of the byte range that one block covers."""
+        return max(self.whole_file_bytes, _LEAST_BLOCK_BYTES)
+
 
 STANDARD_CSV = CsvOptions()
 
 
-def read_headers(files: FileSet, options: CsvOptions = STANDARD_CSV) -> DataFrame:
+def read_headers(files: Files, options: CsvOptions = STANDARD_CSV) -> DataFrame:
     """The ``object_key`` and the ``header`` names of each file that has a header."""
-    if not files:
-        return empty_frame(files.spark, "object_key string, header array<string>")
-    whole, split = _open(files, options)
-    headers = whole.where("header_line IS NOT NULL").select("object_key", "header_line")
-    if split is not None:
-        headers = headers.union(_find_headers(files, split, options).select(*headers.columns))
-    return split_header(headers, options.separator).drop("header_line")
+    first_blocks = read_blocks(files, options).where("block_no = 0 AND header_line IS NOT NULL")
+    return split_header(first_blocks, options.separator).select("object_key", "header")
 
 
 def read_lines(
-    files: FileSet,
-    schema: StructType,
-    options: CsvOptions,
-    *,
-    blank_files: bool = True,
-    recurring_headers: bool = True,
+    files: Files, schema: StructType, options: CsvOptions, *, blank_files: bool = True
 ) -> DataFrame:
-    """The record lines of all files, ready for ``parse_records``.
+    """The record lines of all files, ready for ``parse_records``."""
+    blocks = locate_fields(read_blocks(files, options, blank_files), schema, options.separator)
+    return blocks.select("object_key", "positions", "width", F.explode("records").alias("line"))
+
 
-    Without ``blank_files``, a file in which no cell holds a value gives no lines. A caller that
-    has no use for ``recurring_headers`` saves a pass over the split files.
+def read_blocks(files: Files, options: CsvOptions, blank_files: bool = True) -> DataFrame:
+    """One row per ``object_key`` and ``block_no``, with the ``header_line`` and the ``records``.
+
+    Without ``blank_files``, a file in which no cell holds a value gives no rows. To drop such
+    files, or undecodable ones, those of several blocks are read twice.
     """
-    if not files:
-        return empty_frame(files.spark, _LINE_SCHEMA)
-    separator = options.separator
-    whole, split = _open(files, options)
-    lines = _lines_of_whole_files(locate_fields(whole, schema, separator), separator, blank_files)
-    if split is None:
-        return lines
-    layouts = locate_fields(_find_headers(files, split, options), schema, separator)
-    if recurring_headers or not blank_files:
-        layouts = _inspect_split_files(split, layouts, separator, blank_files)
-        recurring = layouts.where("recurrences > 0").withColumnRenamed("header_line", "line")
-        lines = lines.union(repeat_rows(recurring, "recurrences").select(*_LINE_COLUMNS))
-    # Headers are told by their text, since a line's position may change from scan to scan.
-    records = _beside_layouts(split, layouts).where("line != header_line")
-    return lines.union(records.select(*_LINE_COLUMNS))
-
-
-def _open(files: FileSet, options: CsvOptions) -> tuple[DataFrame, DataFrame | None]:
-    """The files that are read whole, and the lines of the others if there are any."""
-    scan = files.load("binaryFile")
-    # Spark answers a test on the size from its listing, and opens no file that fails it.
-    is_large = f"_metadata.file_size > {options.whole_file_bytes}"
-    can_split = options.codec == "utf-8" and options.whole_file_bytes is not None
-    if not can_split or scan.where(is_large).isEmpty():
-        return _whole_files(files, scan, options), None
-    whole = _whole_files(files, scan.where(f"NOT ({is_large})"), options)
-    return whole, _split_files(files.load("text", lineSep="\n").where(is_large))
-
-
-def _whole_files(files: FileSet, scan: DataFrame, options: CsvOptions) -> DataFrame:
-    """One row per file with its non-empty ``lines``, of which the first is the ``header_line``."""
+    listing, is_split = files.listing, F.col("size_bytes") > options.block_bytes
+    cost, n_split = listing.agg(F.sum(F.col("size_bytes") + _OPEN_BYTES), F.count_if(is_split)).first()
+    cores = listing.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil((cost or 1) / TASK_BYTES), min(cores, (cost or 0) // _OPEN_BYTES))
+    has_value = F.lit(True) if blank_files else _has_value(options.separator)
+
+    if n_split and (options.skip_undecodable or not blank_files):
+        rejected = (
+            _fetch(files.root, listing.where(is_split), options, tasks)
+            .groupBy("object_key")
+            .agg((F.bool_and(F.col("records").isNotNull()) & F.bool_or(has_value)).alias("usable"))
+            .where("NOT usable")
+        )
+        listing = materialize(listing.join(rejected, "object_key", "left_anti"))
+    blocks = _fetch(files.root, listing, options, tasks)
+    return blocks.where(~F.col("is_whole") | has_value).drop("is_whole")
+
+
+def _fetch(root: str, listing: DataFrame, options: CsvOptions, tasks: int) -> DataFrame:
+    """The blocks of the listed files. ``records`` is null for one that cannot be decoded."""
+    file_system, base = storage.for_tasks(listing.sparkSession, root)
+    codec, block_bytes = options.codec, options.block_bytes
+
+    def read(key: str, size: int, block_no: int) -> tuple:
+        with file_system.open_input_file(f"{base}/{key}") as file:
+            is_whole = size <= block_bytes
+            # A small file takes one request, however often its start is looked at.
+            source = TextFile(pa.BufferReader(file.read(size)) if is_whole else file, size, codec)
+            try:
+                header, text = source.block(block_no * block_bytes, (block_no + 1) * block_bytes)
+            except UnicodeError:
+                header, text = None, None
+        return key, block_no, header, text, is_whole
+
+    def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, characters = [], 0
+            for number, block in enumerate(zip(*batch.to_pydict().values()), start=1):
+                rows.append(read(*block))
+                characters += len(rows[-1][3] or "")
+                if characters >= _BATCH_CHARACTERS or number == len(batch):
+                    yield pa.record_batch(list(zip(*rows)), schema=_TEXT_COLUMNS)
+                    rows, characters = [], 0
+
+    text_schema = "object_key string, block_no long, header_line string, text string, is_whole boolean"
     return computed_once(
-        scan.select(files.object_key(), _decode("content", options.codec).alias("text"))
+        listing.where("size_bytes > 0")
+        .selectExpr("object_key", "size_bytes")
+        .withColumn("block_no", F.expr(f"explode(sequence(0, (size_bytes - 1) DIV {block_bytes}))"))
+        .repartition(tasks)
+        .mapInArrow(fetch, text_schema)
         .withColumn("text", F.coalesce("text", _undecodable(options)))
-        .withColumn("text", cells.without_byte_order_mark("text"))
-        .selectExpr(
-            "object_key",
-            r"array_remove(split(replace(text || '\n', '\r\n', '\n'), '\n'), '') AS lines",
+        .withColumn(
+            "records", F.expr(r"array_remove(split(replace(text || '\n', '\r\n', '\n'), '\n'), '')")
         )
-        .selectExpr("object_key", "get(lines, 0) AS header_line", "lines")
-    )
-
-
-def _split_files(scan: DataFrame) -> DataFrame:
-    """One row per non-empty line. Spark's text reader has already dropped any byte order mark."""
-    return scan.where(r"value NOT IN ('', '\r')").select(
-        F.expr("_metadata.file_path AS uri"),
-        F.expr("_metadata.file_block_start AS split_start"),
-        cells.without_carriage_return("value").alias("line"),
+        .drop("text")
     )
 
 
-def _decode(content: str, codec: str) -> Column:
-    """The text of some bytes, or null if they are not valid in the codec."""
-    if codec == "utf-8":
-        return F.expr(f"try_validate_utf8(CAST({content} AS string))")
-    if codec == "iso8859-1":
-        return F.decode(content, "ISO-8859-1")
-
-    def text_of(data: bytes) -> str | None:
-        try:
-            return data.decode(codec)
-        except UnicodeError:
-            return None
-
-    @F.arrow_udf("string")
-    def decode(contents: pa.Array) -> pa.Array:
-        return pa.array(map(text_of, contents.to_pylist()), pa.string())
-
-    return decode(content)
-
-
 def _undecodable(options: CsvOptions) -> Column:
-    """What stands in for the text of a file that cannot be decoded: null, or an error."""
+    """What stands in for a text that cannot be decoded: null, or an error."""
     if options.skip_undecodable:
         return F.lit(None)
     return F.raise_error(F.concat("object_key", F.lit(f" is not valid {options.encoding}")))
 
 
-def _is_blank(line: Column | str, separator: str) -> Column:
-    return cells.all_missing(cells.split_cells(line, separator), "width")
-
-
-def _lines_of_whole_files(whole: DataFrame, separator: str, blank_files: bool) -> DataFrame:
-    records = F.expr("slice(lines, 2, size(lines))")
-    if not blank_files:
-        records = F.when(F.exists(records, lambda line: ~_is_blank(line, separator)), records)
-    return whole.withColumn("line", F.explode(records)).select(*_LINE_COLUMNS)
-
-
-def _find_headers(files: FileSet, split: DataFrame, options: CsvOptions) -> DataFrame:
-    return (
-        split.withColumn("position", F.expr("struct(split_start, monotonically_increasing_id())"))
-        .groupBy("uri")
-        .agg(
-            F.expr("IF(bool_and(is_valid_utf8(line)), min_by(line, position), NULL) AS first_line"),
-            F.expr("count(*) AS line_count"),
-        )
-        .withColumn("object_key", files.object_key("uri"))
-        .withColumn("header_line", F.coalesce("first_line", _undecodable(options)))
-        .where("header_line IS NOT NULL")
-        .drop("first_line")
-    )
-
-
-def _beside_layouts(split: DataFrame, layouts: DataFrame) -> DataFrame:
-    return attach(split.select("uri", "line"), layouts, ["uri"], "line_count")
-
-
-def _inspect_split_files(
-    split: DataFrame, layouts: DataFrame, separator: str, blank_files: bool
-) -> DataFrame:
-    """Count the ``recurrences`` of each header as a record, and drop blank files if asked to."""
-    layouts = materialize(layouts)
-    counts = (
-        _beside_layouts(split, layouts)
-        .groupBy("uri")
-        .agg(
-            F.expr("count_if(line = header_line) - 1 AS recurrences"),
-            F.count_if(~_is_blank("line", separator)).alias("filled_lines"),
-        )
+def _has_value(separator: str) -> Column:
+    """Whether some cell of a block, within the width of its header, holds a value."""
+    width = F.size(cells.split_cells("header_line", separator))
+    return F.exists(
+        "records", lambda line: ~cells.all_missing(cells.split_cells(line, separator), width)
     )
-    inspected = layouts.join(counts, "uri")
-    if not blank_files:
-        filled_headers = F.when(_is_blank("header_line", separator), 0).otherwise(1)
-        inspected = inspected.where(F.col("filled_lines") > filled_headers)
-    return materialize(inspected.drop("filled_lines"))

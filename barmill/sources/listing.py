@@ -1,42 +1,60 @@
 """Choosing source files by key, and listing them as a table.
 
-A file's *object key* is its path below the source location. Like all of Spark's readers, these
-functions pass over names that start with ``_`` or ``.``, which mark unfinished or helper files.
+A file's *object key* is its path below the source location. Spark's own file index hides names
+that start with ``_`` or ``.``, refuses some others, and keeps every path in one process. Any file
+may be a delivery, so the listing is made by tasks instead, and stays a distributed table.
 """
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import cached_property
+from itertools import batched
 from typing import Self
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyarrow.fs import FileInfo, FileSelector
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.errors import SettingsError
 from barmill.functions.columns import empty_frame
+from barmill.functions.dates import DAY_PATTERN
 from barmill.sources import storage
+from barmill.workspace import materialize
 
-DAY_GLOB = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]*"
 LISTING_SCHEMA = "object_key string, size_bytes bigint, last_modified timestamp_ntz"
 
+_ENTRY_SCHEMA = "object_key string, size_bytes bigint, modified_ns bigint"
+_ENTRIES_PER_BATCH = 10_000
+
 
 @dataclass(frozen=True)
 class FileSet:
-    """Some of the files below a source location. No other file is ever opened."""
+    """The files below a location whose key starts with a match of ``key_pattern``.
+
+    Only entries of the top folder that match ``top_pattern`` are looked into, and no other file is
+    ever opened. A set without patterns is empty.
+    """
 
     spark: SparkSession
     root: str
-    paths: tuple[str, ...]
+    top_pattern: str | None
+    key_pattern: str | None
+
+    def __post_init__(self) -> None:
+        # A mistyped source must not pass for a stretch of days without deliveries.
+        if self.key_pattern is not None and not storage.exists(self.spark, self.root):
+            raise SettingsError(f"The source location {self.root} does not exist")
 
     @classmethod
     def with_prefixes(cls, spark: SparkSession, source: str, prefixes: Sequence[str]) -> Self:
         """The files whose key starts with one of some texts, at any depth."""
-        # Prefixes within the top folder share one listing of it.
-        shallow = [prefix for prefix in prefixes if "/" not in prefix]
-        starts = [storage.any_of(shallow)] if shallow else []
-        starts += [storage.literal(prefix) for prefix in prefixes if "/" in prefix]
-        return cls._matching(spark, source, [f"{start}*" for start in starts])
+        if not prefixes:
+            return cls(spark, source, None, None)
+        tops = ["".join(prefix.partition("/")[:2]) for prefix in prefixes]
+        return cls(spark, source, *("|".join(map(re.escape, texts)) for texts in (tops, prefixes)))
 
     @classmethod
     def of_days(cls, spark: SparkSession, source: str, days: Iterable[date]) -> Self:
@@ -46,60 +64,71 @@ class FileSet:
     @classmethod
     def of_all_days(cls, spark: SparkSession, source: str) -> Self:
         """The files whose key starts with digits in the shape of a day."""
-        return cls._matching(spark, source, [DAY_GLOB])
-
-    @classmethod
-    def of_paths(cls, spark: SparkSession, source: str, paths: Iterable[str]) -> Self:
-        """The files or folders at some full paths below the source."""
-        return cls(spark, storage.qualified(spark, source), tuple(paths))
+        return cls(spark, source, DAY_PATTERN, DAY_PATTERN)
 
     @classmethod
     def of_folder(cls, spark: SparkSession, source: str) -> Self:
         """All files below a location."""
-        return cls.of_paths(spark, source, [source])
+        return cls.with_prefixes(spark, source, [""])
+
+    @cached_property
+    def listing(self) -> DataFrame:
+        """The files as they were when first asked for, so that every pass reads the same ones."""
+        return materialize(list_files(self))
 
-    @classmethod
-    def _matching(cls, spark: SparkSession, source: str, globs: Sequence[str]) -> Self:
-        # A mistyped source must not pass for a stretch of days without deliveries.
-        if globs and not storage.exists(spark, source):
-            raise SettingsError(f"The source location {source} does not exist")
-        paths = {path for glob in globs for path in storage.matching(spark, source, glob)}
-        return cls.of_paths(spark, source, sorted(paths))
 
-    def __bool__(self) -> bool:
-        return bool(self.paths)
+@dataclass(frozen=True)
+class ListedFiles:
+    """Just the files below a location that a stored listing names."""
+
+    root: str
+    listing: DataFrame
 
-    def load(self, file_format: str, **options: str) -> DataFrame:
-        """Open the files with one of Spark's readers. The set must not be empty."""
-        reader = self.spark.read.format(file_format).options(recursiveFileLookup=True, **options)
-        return reader.load([storage.literal(path) for path in self.paths])
 
-    def object_key(self, uri: str = "_metadata.file_path") -> Column:
-        """The key of the file at a percent-encoded URI."""
-        scheme_and_host = "^[^:/]+:(//[^/]*)?"
-        decoded = F.expr(f"url_decode(replace({uri}, '+', '%2B'))")
-        root_length = F.length(F.regexp_replace(F.lit(self.root), scheme_and_host, ""))
-        path = F.regexp_replace(decoded, scheme_and_host, "")
-        return F.substr(path, root_length + 2).alias("object_key")
+Files = FileSet | ListedFiles
 
 
 def list_files(files: FileSet) -> DataFrame:
     """One row per file with its key, size and local landing time. No content is read.
 
-    Spark's scans leave zero-byte files out, so the keys come from its file index. Such files have
-    no landing time.
+    One task lists the top folder, and the folders that it picks are listed by many.
     """
-    if not files:
-        return empty_frame(files.spark, LISTING_SCHEMA)
-    scan = files.load("binaryFile")
-    uris = pa.table({"uri": pa.array(scan.inputFiles(), pa.string())})
-    details = scan.select(
-        files.object_key(),
-        F.expr("length AS size_bytes"),
-        F.expr("CAST(modificationTime AS timestamp_ntz) AS last_modified"),
+    spark, top_pattern, key_pattern = files.spark, files.top_pattern, files.key_pattern
+    if key_pattern is None:
+        return empty_frame(spark, LISTING_SCHEMA)
+    file_system, base = storage.for_tasks(spark, files.root)
+
+    def matches(found: Iterable[FileInfo], pattern: str) -> Iterator[pa.RecordBatch]:
+        entries = (
+            (info.path[len(base) + 1 :] + ("" if info.is_file else "/"), info.size, info.mtime_ns)
+            for info in found
+        )
+        for rows in batched((e for e in entries if re.match(pattern, e[0])), _ENTRIES_PER_BATCH):
+            columns = map(pa.array, zip(*rows), (pa.string(), pa.int64(), pa.int64()))
+            yield pa.record_batch(list(columns), ["object_key", "size_bytes", "modified_ns"])
+
+    def list_top(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return matches(file_system.get_file_info(FileSelector(base)), top_pattern)
+
+    def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entries in batches:
+            is_folder = entries["size_bytes"].is_null().to_numpy(False)
+            yield entries.filter(~is_folder)
+            for key in entries["object_key"].filter(is_folder).to_pylist():
+                found = file_system.get_file_info(FileSelector(f"{base}/{key[:-1]}", recursive=True))
+                yield from matches((info for info in found if info.is_file), key_pattern)
+
+    return (
+        spark.range(1, numPartitions=1)
+        .mapInArrow(list_top, _ENTRY_SCHEMA)
+        .repartition(spark.sparkContext.defaultParallelism, "object_key")
+        .mapInArrow(list_folders, _ENTRY_SCHEMA)
+        .selectExpr(
+            "object_key",
+            "size_bytes",
+            "CAST(timestamp_micros(modified_ns DIV 1000) AS timestamp_ntz) AS last_modified",
+        )
     )
-    keys = files.spark.createDataFrame(uris).select(files.object_key("uri"))
-    return keys.join(details, "object_key", "left").fillna({"size_bytes": 0})
 
 
 def source_manifest(spark: SparkSession, source: str, prefixes: Sequence[str]) -> DataFrame:

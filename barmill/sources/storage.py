@@ -1,11 +1,22 @@
-"""Read-only questions about locations on any Hadoop file system, and glob building."""
+"""Questions about locations on any Hadoop file system, handles on them, and glob building."""
 
 import re
 from collections.abc import Iterable
+from urllib.parse import quote
 
 from py4j.java_gateway import JavaObject
+from pyarrow.fs import FileSystem, LocalFileSystem, S3FileSystem
 from pyspark.sql import SparkSession
 
+# Hadoop's settings for a bucket, below fs.s3a, and the arguments that mean the same to Arrow.
+_BUCKET_SETTINGS = {
+    "endpoint": "endpoint_override",
+    "endpoint.region": "region",
+    "access.key": "access_key",
+    "secret.key": "secret_key",
+    "session.token": "session_token",
+}
+
 
 def join(folder: str, name: str) -> str:
     """Append a relative name to a location."""
@@ -28,10 +39,36 @@ def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
-def qualified(spark: SparkSession, location: str) -> str:
-    """Spell a location out with scheme and absolute path, as Spark reports the files in it."""
-    file_system, path = _resolve(spark, location)
-    return file_system.makeQualified(path).toString().rstrip("/")
+def for_tasks(spark: SparkSession, location: str) -> tuple[FileSystem, str]:
+    """A location as an Arrow file system and a path in it, which Python tasks can use.
+
+    A bucket is reached with the endpoint and keys that the session has for it.
+    """
+    hadoop, path = _resolve(spark, location)
+    uri = hadoop.makeQualified(path).toUri()
+    scheme, host, folder = uri.getScheme(), uri.getAuthority() or "", uri.getPath().rstrip("/")
+    if scheme == "file":
+        return LocalFileSystem(), folder
+    if scheme in ("s3", "s3a"):
+        return S3FileSystem(**bucket_arguments(spark, host)), host + folder
+    return FileSystem.from_uri(f"{scheme}://{host}{quote(folder)}")
+
+
+def bucket_arguments(spark: SparkSession, bucket: str) -> dict[str, str]:
+    """The session's settings for a bucket, its own before the general ones, as Arrow names them."""
+    settings = spark._jsparkSession.sessionState().newHadoopConf()
+    values = {
+        argument: settings.get(f"fs.s3a.bucket.{bucket}.{name}") or settings.get(f"fs.s3a.{name}")
+        for name, argument in _BUCKET_SETTINGS.items()
+    }
+    return {argument: value for argument, value in values.items() if value}
+
+
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of one small file, whatever its name."""
+    file_system, path = for_tasks(spark, location)
+    with file_system.open_input_file(path) as file:
+        return file.read()
 
 
 def exists(spark: SparkSession, location: str) -> bool:

@@ -14,11 +14,9 @@ from barmill.schema import BAR_COLUMNS, BAR_FIELDS, BAR_SCHEMA, FEED_SCHEMA
 from barmill.sources import storage
 from barmill.sources.deliveries import read_bars
 from barmill.sources.file_lines import STANDARD_CSV, CsvOptions
-from barmill.sources.listing import FileSet
+from barmill.sources.listing import LISTING_SCHEMA, FileSet, ListedFiles, list_files
 from barmill.sources.partitioned_table import PartitionedTable
-from barmill.streaming.runner import Schedule, landing_options
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+from barmill.streaming.runner import Schedule
 
 
 def ingested_table(spark: SparkSession, location: str) -> PartitionedTable:
@@ -28,30 +26,30 @@ def ingested_table(spark: SparkSession, location: str) -> PartitionedTable:
 
 
 def start_file_ingest(
-    source: str,
-    table: PartitionedTable,
-    schedule: Schedule,
-    options: CsvOptions = STANDARD_CSV,
-    files_per_batch: int = 10_000,
+    source: str, table: PartitionedTable, schedule: Schedule, options: CsvOptions = STANDARD_CSV
 ) -> StreamingQuery:
     """Watch a source folder, and append the complete bars of each new file that has a day's key.
 
-    The stream carries only file names. The batch reader opens them, so that large files are split.
+    Spark's file stream hides some names and holds all that it has seen in memory. So the stream
+    only counts batches. In each, tasks list the days' folders, and the files that no earlier batch
+    took are noted in a table beside the checkpoint before they are read.
     """
-    spark = table.spark
-    new_files = (
-        spark.readStream.format("binaryFile")
-        .options(recursiveFileLookup=True, **landing_options(files_per_batch))
-        .load(storage.literal(source), schema=_FILE_SCHEMA)
-        .select("path", FileSet.of_folder(spark, source).object_key())
-        .where(leading_day("object_key").isNotNull())
-    )
-
-    def store(batch: DataFrame, batch_id: int) -> None:
-        files = FileSet.of_paths(spark, source, [row.path for row in batch.collect()])
-        table.replace(read_bars(files, BAR_FIELDS, options).withColumn("batch_id", F.lit(batch_id)))
-
-    return schedule.start(new_files, table, store)
+    spark, deliveries = table.spark, FileSet.of_all_days(table.spark, source)
+    location = storage.join(schedule.checkpoint, "taken_files")
+    taken = PartitionedTable(spark, location, f"{LISTING_SCHEMA}, batch_id bigint", ("batch_id",))
+
+    def store(_: DataFrame, batch_id: int) -> None:
+        number = F.lit(batch_id)
+        if taken.read([batch_id]).isEmpty():
+            landed = list_files(deliveries).where(leading_day("object_key").isNotNull())
+            new = landed.join(taken.read(), "object_key", "left_anti")
+            taken.replace(new.withColumn("batch_id", number))
+        files = ListedFiles(source, taken.read([batch_id]))
+        if not files.listing.isEmpty():
+            table.replace(read_bars(files, BAR_FIELDS, options).withColumn("batch_id", number))
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return schedule.start(ticks, table, store)
 
 
 def unique_bar_table(spark: SparkSession, location: str) -> PartitionedTable:

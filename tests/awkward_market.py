@@ -81,6 +81,7 @@ def write_market(folder: Path, empty: bool = False) -> str:
                sector string, peer_group_id bigint""",
             _instruments,
         ),
+        "wide_peer_groups": ("isin string, wide_group_id bigint", _wide_groups),
         "corporate_actions": (
             """action_id bigint, isin string, ex_date date, action_type string,
                split_ratio double, cash_amount double""",
@@ -116,6 +117,8 @@ def awkward_files(rng: random.Random) -> dict[str, str]:
         "2022-07-05/other_column.csv": f"{HEADER},Remark\n,,,,,,,,,only this",
         "2022-07-05/deep/a+b %41 [x]{y},ü.txt": f"{HEADER}\nlone\rreturn{good}",
         "2022-07-05/long_cell.csv": f'{HEADER}\n"' + 'a"",' * 20_000 + f'"{good[12:]}',
+        "2022-07-05/_late/.hidden 10:00.csv._COPYING_": f"{HEADER}\r\n{good}\r\n",
+        "2022-07-05/plain.gz": f"{MARK}{HEADER}\n\n{good}",
         "2022-07-05_flat": f'"ISIN"{HEADER[4:]}\n{good}',
         "2022-06-31/no_such_day.csv": f"{HEADER}\n{good}",
         "staging/2022-07-05/parked.csv": f"{HEADER}\n{good}",
@@ -255,6 +258,11 @@ def _instruments(rng: random.Random) -> Iterator[tuple]:
         yield isin, rng.choice(["MAIN", "OLD", None]), rng.choice(TEXTS), kind, sector, group
 
 
+def _wide_groups(rng: random.Random) -> Iterator[tuple]:
+    for isin in [*ISINS[1:], "STILL", "DOUBLING", "UNTRADED"]:
+        yield isin, rng.choice([7] * 12 + [8, None])
+
+
 def _actions(rng: random.Random) -> Iterator[tuple]:
     values = [2.0, 2.0, 0.1, 3.0, 0.0, -2.0, math.nan, None]
     dates = [*DAYS[::6], None, date(2022, 1, 3), date(2022, 7, 31), date(2022, 8, 1)]

@@ -11,6 +11,9 @@ from barmill.schema import BAR_FIELDS, FEED_SCHEMA
 
 HEADER = ",".join(BAR_FIELDS.names)
 
+# Names that Spark's own readers would hide, refuse or take for compressed files.
+ODD_NAMES = ["a.csv", "_b.csv", ".c.csv", "_late/d.csv", "e._COPYING_", "09:00.csv", "plain.gz"]
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "binary": pa.binary(),

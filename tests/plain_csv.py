@@ -12,10 +12,7 @@ from barmill.functions.cells import MISSING_TEXTS
 
 def scan(key: str, text: str, schema: StructType, separator: str = ",") -> list[tuple]:
     """The typed records of one file, or none if no cell holds a value."""
-    lines = [line.removesuffix("\r") for line in text.removeprefix("\N{BOM}").split("\n")]
-    header, *rows = [_cells(line, separator) for line in lines if line] or [[]]
-    if all(cell in MISSING_TEXTS for row in rows for cell in row[: len(header)]):
-        return []
+    header, rows = _table(text, separator)
     by_name = [dict(reversed(list(zip(header, row + [""] * len(header))))) for row in rows]
     return [
         (key, *(_value(cells.get(field.name, ""), field.dataType.typeName()) for field in schema))
@@ -23,6 +20,29 @@ def scan(key: str, text: str, schema: StructType, separator: str = ",") -> list[
     ]
 
 
+def typed_cells(key: str, text: str, separator: str) -> list[tuple]:
+    """Each cell of one file under the narrowest type that its whole column has."""
+    header, rows = _table(text, separator)
+    found = []
+    for position, name in enumerate(header):
+        texts = [(row + [""] * len(header))[position] for row in rows]
+        whole = [_value(text, "long") if re.fullmatch("[+-]?[0-9]+", text) else None for text in texts]
+        numbers, strings = ([_value(text, kind) for text in texts] for kind in ("double", "string"))
+        is_numeric = numbers.count(None) == strings.count(None)
+        kind = "bigint" if None not in whole else "double" if is_numeric else "string"
+        for number, values in enumerate(zip(whole, numbers, strings), start=1):
+            typed = [v if kind == k else None for k, v in zip(("bigint", "double", "string"), values)]
+            found.append((key, number, position + 1, name, kind, *typed))
+    return found
+
+
+def _table(text: str, separator: str) -> tuple[list[str], list[list[str]]]:
+    lines = [line.removesuffix("\r") for line in text.removeprefix("\N{BOM}").split("\n")]
+    header, *rows = [_cells(line, separator) for line in lines if line] or [[]]
+    is_blank = all(cell in MISSING_TEXTS for row in rows for cell in row[: len(header)])
+    return header, [] if is_blank else rows
+
+
 def _cells(line: str, separator: str) -> list[str]:
     # The csv module would end a record at a lone carriage return.
     (cells,) = csv.reader([line.replace("\r", "\x01")], delimiter=separator)

@@ -1,5 +1,6 @@
 """Reading CSV files. All file contents are made up, and some are corrupted on purpose."""
 
+import gzip
 import random
 from dataclasses import replace
 
@@ -9,26 +10,23 @@ from pyspark.sql.types import StructType
 
 from barmill.errors import SettingsError
 from barmill.schema import BAR_FIELDS, DELIVERY_FIELDS, IMPORT_FIELDS
+from barmill.sources import storage
 from barmill.sources.deliveries import infer_schema, read_bars, scan_deliveries, scan_imports
 from barmill.sources.file_lines import CsvOptions, read_headers
 from barmill.sources.listing import FileSet, source_manifest
+from barmill.sources.unknown_layouts import scan_unknown_layouts
 from tests import plain_csv
 from tests.awkward_market import awkward_files
-from tests.builders import day, delivery, record, write_files
+from tests.builders import ODD_NAMES, day, delivery, record, write_files
 from tests.comparison import assert_same_rows, rows_of
 
 GOOD = delivery(record("A", "2022-05-02", "09:00", 1.5))
 
 
 @pytest.fixture(params=[CsvOptions(), CsvOptions(whole_file_bytes=0)], ids=["whole", "split"])
-def options(request, spark):
-    """Both ways of reading a file. Splits are so small that most files have several."""
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "1500")
-    spark.conf.set("spark.sql.files.openCostInBytes", "0")
-    spark.conf.set("spark.sql.files.maxPartitionNum", "8")
-    yield request.param
-    for name in ("maxPartitionBytes", "openCostInBytes", "maxPartitionNum"):
-        spark.conf.unset(f"spark.sql.files.{name}")
+def options(request):
+    """Files in one block each, and in blocks so small that most files have several."""
+    return request.param
 
 
 def plain_rows(files, schema):
@@ -138,3 +136,58 @@ def test_manifest_lists_a_file_under_every_prefix_it_matches(spark, tmp_path):
     ]
     assert source_manifest(spark, str(tmp_path), [""]).count() == 4
     assert source_manifest(spark, str(tmp_path), []).isEmpty()
+
+
+def test_a_file_is_listed_and_read_whatever_its_name(spark, tmp_path, options):
+    keys = sorted(f"2022-05-02/{name}" for name in ODD_NAMES)
+    source = write_files(tmp_path, dict.fromkeys(keys, GOOD))
+    assert [row[1] for row in rows_of(source_manifest(spark, source, ["2022-"]))] == keys
+    found = scan_deliveries(FileSet.of_days(spark, source, [day("2022-05-02")]), options=options)
+    assert [row[0] for row in rows_of(found)] == keys
+
+
+def test_a_compressed_file_is_refused_at_every_size(spark, tmp_path, options):
+    packed = gzip.compress("\n".join([GOOD, *map(str, range(999))]).encode())
+    found = FileSet.of_folder(spark, write_files(tmp_path, {"a.csv.gz": packed}))
+    with pytest.raises(PySparkException, match="a.csv.gz is not valid UTF-8"):
+        read_bars(found, options=options).collect()
+
+
+@pytest.mark.parametrize(
+    ("written", "declared"),
+    [("latin-1", "latin-1"), ("utf-16-le", "utf-16"), ("utf-16-be", "utf-16"), ("utf-32-be", "utf-32")],
+)
+def test_files_in_other_encodings_are_split_between_lines(spark, tmp_path, written, declared):
+    # In UTF-16, the bytes of a line feed also appear across the last three of these characters.
+    name = "Söhne" if written == "latin-1" else "😀\u0100\u0a0a\u0100"
+    text = "\r\n".join(["ISIN,SecurityDesc", *(f"{n},{name * (n % 9)}" for n in range(200))])
+    content = f"\N{BOM}{text}".encode(written, "ignore")
+    files = FileSet.of_folder(spark, write_files(tmp_path, {"a.csv": content}))
+    found = scan_deliveries(files, IMPORT_FIELDS, CsvOptions(",", declared, whole_file_bytes=101))
+    assert_same_rows(rows_of(found), plain_csv.scan("a.csv", text, IMPORT_FIELDS))
+
+
+def test_each_cell_of_an_unknown_layout_is_typed_by_its_own_file(spark, tmp_path, options):
+    padding = "\n" * 300
+    files = {"a": f'n;n;at\n1;+2;"12;00"{padding}-3;NA{padding}4;5;x;beyond', "b": "n\n1e3", "c": "n\nNA"}
+    folders = {write_files(tmp_path, files): replace(options, separator=";")}
+    assert rows_of(scan_unknown_layouts(spark, folders)) == [
+        ("a", 1, 1, "n", "bigint", 1, None, None),
+        ("a", 1, 2, "n", "double", None, 2.0, None),
+        ("a", 1, 3, "at", "string", None, None, "12;00"),
+        ("a", 2, 1, "n", "bigint", -3, None, None),
+        ("a", 2, 2, "n", "double", None, None, None),
+        ("a", 2, 3, "at", "string", None, None, None),
+        ("a", 3, 1, "n", "bigint", 4, None, None),
+        ("a", 3, 2, "n", "double", None, 5.0, None),
+        ("a", 3, 3, "at", "string", None, None, "x"),
+        ("b", 1, 1, "n", "double", None, 1000.0, None),
+    ]
+
+
+def test_a_bucket_is_reached_with_its_own_settings_before_the_general_ones(spark):
+    session = spark.newSession()
+    session.conf.set("fs.s3a.endpoint", "https://any.example")
+    session.conf.set("fs.s3a.bucket.feed.endpoint", "https://feed.example")
+    endpoints = [storage.bucket_arguments(session, name) for name in ("feed", "other")]
+    assert endpoints == [{"endpoint_override": f"https://{host}.example"} for host in ("feed", "any")]

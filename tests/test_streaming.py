@@ -14,7 +14,17 @@ from barmill.plans.report_revision import read_current_report, revisable_table
 from barmill.schema import FEED_SCHEMA
 from barmill.streaming import activity, alerts, intake, live_prices
 from barmill.streaming.runner import Schedule, bar_stream
-from tests.builders import arrow_table, bar, bars_frame, day, delivery, frame, record, write_files
+from tests.builders import (
+    ODD_NAMES,
+    arrow_table,
+    bar,
+    bars_frame,
+    day,
+    delivery,
+    frame,
+    record,
+    write_files,
+)
 from tests.comparison import rows_of
 
 MONDAY, TUESDAY, WEDNESDAY = "2022-05-02", "2022-05-03", "2022-05-04"
@@ -74,6 +84,19 @@ def test_each_file_is_ingested_once_however_old_it_looks(spark, tmp_path):
     assert [row[0] for row in rows_of(table.read())] == [f"{MONDAY}/a [1].csv", f"{TUESDAY}_resent"]
 
 
+def test_files_are_ingested_whatever_their_names_even_if_they_land_during_a_stop(spark, tmp_path):
+    keys = sorted(f"{MONDAY}/{name}" for name in ODD_NAMES)
+    one = delivery(record("A", MONDAY, "09:00", 1.0))
+    source = write_files(tmp_path / "source", dict.fromkeys(keys[:3], one))
+    table, progress = intake.ingested_table(spark, str(tmp_path / "table")), str(tmp_path / "progress")
+    with pytest.raises(StreamingQueryException, match="cut off"):
+        intake.start_file_ingest(source, table, CutOffSchedule(progress)).awaitTermination()
+    write_files(tmp_path / "source", dict.fromkeys(keys[3:], one))
+    for _ in range(2):
+        intake.start_file_ingest(source, table, Schedule(progress)).awaitTermination()
+        assert [row[0] for row in rows_of(table.read())] == keys
+
+
 def test_a_filled_table_is_not_continued_from_another_checkpoint(spark, tmp_path):
     feed = Feed(spark, tmp_path, intake.route_tables, intake.start_routing)
     tables = feed.deliver(bar("A", MONDAY, "09:00", 1.0))
