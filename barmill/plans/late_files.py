@@ -43,24 +43,31 @@ def without_days(entries: DataFrame, days: DataFrame) -> DataFrame:
     return named.join(days.selectExpr("source_date AS day"), "day", "left_anti").drop("day")
 
 
-def reopened_entries(entries: DataFrame, source: str) -> DataFrame:
-    """A ledger's entries without the days that have late files in a source folder.
+def stale_days(entries: DataFrame, source: str) -> DataFrame:
+    """The recorded days that have late files in a source folder.
 
     Landing times are read in the session's time zone, which must be that of the run times.
     """
     files = list_files(FileSet.of_all_days(entries.sparkSession, source))
-    return without_days(entries, days_with_late_files(entries, files))
+    return days_with_late_files(entries, files)
 
 
-def late_file_reopen_query(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days to reopen by a data folder's line archive; a ledger without them is stored too."""
-    entries = read_table(spark, data_dir, "run_ledger")
-    files = landed_files(read_table(spark, data_dir, "source_lines"))
+def reopen_late_days(entries: DataFrame, files: DataFrame, location: str) -> DataFrame:
+    """Store a new ledger without the days that have late files, and return those days."""
     late_days = materialize(days_with_late_files(entries, files))
-    write_ledger(without_days(entries, late_days), new_folder(spark, "reopened-ledger"))
+    write_ledger(without_days(entries, late_days), location)
     return late_days
 
 
+def late_file_reopen_query(
+    spark: SparkSession, data_dir: str, ledger: str | None = None
+) -> DataFrame:
+    """The days to reopen by a data folder's line archive; a ledger without them is stored too."""
+    files = landed_files(read_table(spark, data_dir, "source_lines"))
+    location = ledger or new_folder(spark, "reopened-ledger")
+    return reopen_late_days(read_table(spark, data_dir, "run_ledger"), files, location)
+
+
 # The same results in DuckDB's SQL, which the tests compare the queries with.
 
 LATE_FILE_REOPEN_SQL = f"""

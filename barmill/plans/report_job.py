@@ -16,11 +16,11 @@ from barmill.functions.columns import quoted
 from barmill.functions.dates import as_day, day_range
 from barmill.operators.ledger_days import cutoffs, periods
 from barmill.operators.report import daily_report
-from barmill.plans.late_files import reopened_entries
+from barmill.plans.late_files import stale_days
 from barmill.plans.settings import JobSettings
 from barmill.sources import storage
 from barmill.sources.deliveries import read_bars
-from barmill.sources.ledger import check_extendable, read_ledger, record_days
+from barmill.sources.ledger import read_ledger, record_days
 from barmill.sources.listing import FileSet
 from barmill.sources.sinks import read_written, write_in_format
 from barmill.workspace import materialize
@@ -33,11 +33,15 @@ NO_CUTOFF = date(9999, 12, 1)
 
 @dataclass(frozen=True)
 class RunPlan:
-    """The days of one run. It reports from ``cutoff``, the earliest day that the ledger lacks."""
+    """The days of one run. It reports from ``cutoff``, the earliest day that the ledger lacks.
+
+    ``stale_days`` are recorded days that count as lacking, because files landed after their run.
+    """
 
     cutoff: date
     as_of: date
     lookback_days: int
+    stale_days: tuple[date, ...] = ()
 
     @property
     def days_to_record(self) -> list[date]:
@@ -95,11 +99,13 @@ def run_backfill(
 def plan_run(spark: SparkSession, settings: JobSettings, as_of: date | str) -> RunPlan:
     """Find where to resume. An unusable ledger fails here, before anything is written."""
     entries = read_ledger(spark, settings.ledger)
-    check_extendable(spark, settings.ledger)
-    if settings.reopen_late_days:
-        entries = reopened_entries(entries, settings.source)
-    found = cutoffs(entries, periods(spark, [(settings.first_date, as_of)])).first()
-    return RunPlan(found.cutoff if found else NO_CUTOFF, as_day(as_of), settings.lookback_days)
+    first_date, as_of = as_day(settings.first_date), as_day(as_of)
+    found = cutoffs(entries, periods(spark, [(first_date, as_of)])).first()
+    late = stale_days(entries, settings.source).collect() if settings.reopen_late_days else []
+    stale = tuple(sorted(row.source_date for row in late))
+    reopened = [day for day in stale if first_date <= day <= as_of]
+    cutoff = min([found.cutoff if found else NO_CUTOFF, *reopened])
+    return RunPlan(cutoff, as_of, settings.lookback_days, stale)
 
 
 def publish_report(
@@ -117,7 +123,7 @@ def publish_report(
     bars = read_bars(files, settings.roles.file_schema(), settings.csv)
     report = materialize(daily_report(bars, plan.cutoff, settings.roles, settings.names))
     if report.isEmpty():
-        if files and bars.isEmpty():
+        if bars.isEmpty() and not files.listing.isEmpty():
             log.warning("No delivered record has all of the columns %s", settings.roles.columns)
         return None
     keys = map(quoted, settings.names.keys(settings.roles))

@@ -1,9 +1,12 @@
 """The stored ledger: a CSV log of the days that runs have processed.
 
-A ledger is a folder, and each run adds one small file to it. Old entries are never rewritten, so
-a run that stops while recording cannot damage them.
+A ledger is a folder, to which each run adds one small file, or one CSV file that is continued in
+place. Either way, a run that stops while recording leaves the old entries whole.
 """
 
+import csv
+import io
+import uuid
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -11,10 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.errors import LedgerSchemaError, SettingsError
+from barmill.errors import LedgerSchemaError
 from barmill.sources import storage
-from barmill.sources.file_lines import CsvOptions, read_headers
-from barmill.sources.listing import FileSet
+from barmill.sources.records import split_header
 from barmill.sources.sinks import read_written, write_csv
 
 # The header that every ledger file must have, and the form of its stamps.
@@ -23,32 +25,27 @@ LEDGER_SCHEMA = "source_date string, datetime_of_processing string"
 STAMP_FORMAT = "%Y-%m-%d %H:%M:%S"
 
 
-def check_header(spark: SparkSession, location: str) -> None:
-    """Raise ``LedgerSchemaError`` if a stored file's columns differ in name, case or order."""
-    if not storage.exists(spark, location):
-        return
-    headers = read_headers(FileSet.of_folder(spark, location), CsvOptions(whole_file_bytes=None))
-    wrong = headers.where(F.col("header") != F.lit(LEDGER_COLUMNS)).first()
-    if wrong:
-        raise LedgerSchemaError(
-            f"The ledger at {location} has the columns {wrong.header}, not {LEDGER_COLUMNS}"
-        )
-
+def read_ledger(spark: SparkSession, location: str) -> DataFrame:
+    """Read all entries as text. An absent ledger has none.
 
-def check_extendable(spark: SparkSession, location: str) -> None:
-    """Raise ``SettingsError`` for a ledger that is a single file, which Spark cannot add to."""
+    Raises ``LedgerSchemaError`` if a stored file's columns differ in name, case or order.
+    """
     if storage.is_file(spark, location):
-        raise SettingsError(f"Put the ledger file {location} into a folder, and name that folder")
+        return read_ledger_file(spark, location).drop("entry_no")
+    _check_folder(spark, location)
+    return read_written(spark, location, "csv", LEDGER_SCHEMA)
 
 
-def read_ledger(spark: SparkSession, location: str) -> DataFrame:
-    """Read all entries as text, after checking the header. An absent ledger has none."""
-    check_header(spark, location)
-    return read_written(spark, location, "csv", LEDGER_SCHEMA)
+def read_ledger_file(spark: SparkSession, location: str) -> DataFrame:
+    """The entries of a ledger that is one file, each with its place ``entry_no`` from 1."""
+    rows = _file_entries(location, storage.read_bytes(spark, location))
+    columns = [pa.array([row[at] or None for row in rows], pa.string()) for at in range(2)]
+    numbers = pa.array(range(1, len(rows) + 1), pa.int64())
+    return spark.createDataFrame(pa.table([numbers, *columns], ["entry_no", *LEDGER_COLUMNS]))
 
 
 def write_ledger(entries: DataFrame, location: str) -> None:
-    """Store some entries as a new ledger."""
+    """Store some entries as a new ledger folder."""
     write_csv(entries.select(*LEDGER_COLUMNS), location)
 
 
@@ -61,10 +58,53 @@ def record_days(
     """
     if not days:
         return False
-    check_header(spark, location)
-    check_extendable(spark, location)
-    stamps = [run_time.strftime(STAMP_FORMAT)] * len(days)
-    entries = pa.table([[day.isoformat() for day in days], stamps], names=LEDGER_COLUMNS)
-    # One file per run makes its days appear all at once.
-    write_csv(spark.createDataFrame(entries).coalesce(1), location, mode="append")
+    entries = [(day.isoformat(), run_time.strftime(STAMP_FORMAT)) for day in days]
+    if storage.is_file(spark, location):
+        _extend_file(spark, location, entries)
+    else:
+        _check_folder(spark, location)
+        table = spark.createDataFrame(pa.table(list(map(list, zip(*entries))), LEDGER_COLUMNS))
+        # One file per run makes its days appear all at once.
+        write_csv(table.coalesce(1), location, mode="append")
     return True
+
+
+def _extend_file(spark: SparkSession, location: str, entries: list[tuple[str, str]]) -> None:
+    """Write the old bytes and the new lines beside the file, and then give them its name."""
+    old = storage.read_bytes(spark, location)
+    _file_entries(location, old)
+    line_end = "\r\n" if old.endswith(b"\r\n") else "\n"
+    header = [] if old.decode("utf-8-sig", "replace").strip("\r\n") else [LEDGER_COLUMNS]
+    lines = "".join(",".join(cells) + line_end for cells in (*header, *entries))
+    opening = "" if old.endswith(b"\n") or header else line_end
+
+    file_system, path = storage.for_tasks(spark, location)
+    unfinished = f"{path}.{uuid.uuid4().hex}.part"
+    with file_system.open_output_stream(unfinished) as stream:
+        stream.write(old + (opening + lines).encode())
+    file_system.move(unfinished, path)
+
+
+def _file_entries(location: str, content: bytes) -> list[list[str]]:
+    text = io.StringIO(content.decode("utf-8-sig", "replace"), newline="")
+    header, *rows = [row for row in csv.reader(text) if row] or [LEDGER_COLUMNS]
+    _require_header(location, header)
+    return [[*row, ""] for row in rows]
+
+
+def _check_folder(spark: SparkSession, location: str) -> None:
+    """Check each file that Spark's readers see, which leaves out their own marker files."""
+    if not storage.exists(spark, location):
+        return
+    files = spark.read.text(storage.literal(location), wholetext=True)
+    first_line = F.regexp_extract("value", r"\A﻿?[\r\n]*([^\r\n]*)", 1)
+    headers = split_header(files.select(first_line.alias("header_line")).where("header_line != ''"))
+    if wrong := headers.where(F.col("header") != F.lit(LEDGER_COLUMNS)).first():
+        _require_header(location, wrong.header)
+
+
+def _require_header(location: str, header: list[str]) -> None:
+    if header != LEDGER_COLUMNS:
+        raise LedgerSchemaError(
+            f"The ledger at {location} has the columns {header}, not {LEDGER_COLUMNS}"
+        )

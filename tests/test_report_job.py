@@ -6,19 +6,25 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyarrow.fs import LocalFileSystem
 
 from barmill.errors import LedgerSchemaError, SettingsError
 from barmill.plans import report_job
-from barmill.plans.report_job import NO_CUTOFF, read_report, run_backfill, run_report_job
+from barmill.plans.late_files import reopen_late_days
+from barmill.plans.report_job import NO_CUTOFF, plan_run, read_report, run_backfill, run_report_job
 from barmill.plans.settings import JobSettings
 from barmill.schema import ReportNames
+from barmill.sources import storage
 from barmill.sources.ledger import read_ledger, record_days
-from tests.builders import day, delivery, record, snapshot, write_files
+from barmill.sources.listing import FileSet
+from tests.builders import ODD_NAMES, day, delivery, record, snapshot, write_files
 from tests.comparison import rows_of
 
 EVENING, LATER = datetime(2022, 5, 9, 22), datetime(2022, 5, 9, 22, 30)
 NEXT_WEEK = datetime(2022, 5, 16, 22)
 
+OLD_LEDGER = "source_date,datetime_of_processing\n2022-05-05,2022-05-06\n,\n\"not, a day\",x"
+
 # The worked example: nine bars on five days, as the day's number and the cells from Time on.
 WORKED_BARS = [
     (0, "12:00,20.19,18.45,18.20,20.33,877"),
@@ -186,3 +192,56 @@ def test_a_late_file_counts_only_after_its_day_is_reopened(spark, tmp_path):
     run_report_job(spark, reopening, "2022-05-06", NEXT_WEEK)
     assert changes(spark, settings, NEXT_WEEK) == {6: 50.0}
     assert run_report_job(spark, reopening, "2022-05-06").plan.cutoff == NO_CUTOFF
+
+
+def test_the_next_run_redoes_the_days_of_a_reopened_ledger(spark, tmp_path):
+    settings = job(tmp_path, WEEK, "2022-05-05")
+    record_days(spark, settings.ledger, [day("2022-05-05"), day("2022-05-06")], EVENING)
+    os.utime(Path(settings.source, "2022-05-05/bars.csv"), (0, datetime(2022, 5, 5).timestamp()))
+
+    reopened = replace(settings, ledger=str(tmp_path / "reopened"))
+    files = FileSet.of_all_days(spark, settings.source).listing
+    reopen_late_days(read_ledger(spark, settings.ledger), files, reopened.ledger)
+    run_report_job(spark, reopened, "2022-05-06", LATER)
+    assert changes(spark, reopened, LATER) == {6: 25.0}
+    assert recorded(spark, reopened) == [(5, "22:00"), (6, "22:30")]
+
+
+def test_the_volume_of_every_file_counts_whatever_its_name(spark, tmp_path):
+    files = {f"2022-05-05/{name}": WEEK["2022-05-05/bars.csv"] for name in ODD_NAMES}
+    settings = job(tmp_path, files, "2022-05-05")
+    run_report_job(spark, settings, "2022-05-05", EVENING)
+    assert read_report(spark, settings, EVENING).first().daily_traded_volume == 10 * len(files)
+
+
+@pytest.mark.parametrize("name", ["meta.csv", "_meta.csv"])
+def test_a_ledger_of_one_file_is_continued_in_place(spark, tmp_path, name):
+    ledger = Path(write_files(tmp_path / "kept", {name: OLD_LEDGER}), name)
+    settings = replace(job(tmp_path, WEEK, "2022-05-05"), ledger=str(ledger))
+    before = snapshot(tmp_path)
+    assert plan_run(spark, settings, "2022-05-07").cutoff == day("2022-05-06")
+    assert snapshot(tmp_path) == before
+
+    run_report_job(spark, settings, "2022-05-07", EVENING)
+    continued = f"{OLD_LEDGER}\n2022-05-06,{EVENING}\n2022-05-07,{EVENING}\n"
+    assert snapshot(ledger.parent) == {str(ledger): continued.encode()}
+    before = snapshot(tmp_path)
+    assert run_report_job(spark, settings, "2022-05-07", LATER).plan.cutoff == NO_CUTOFF
+    assert snapshot(tmp_path) == before
+
+
+def test_a_ledger_file_stays_whole_if_its_header_is_wrong_or_a_write_fails(
+    spark, tmp_path, monkeypatch
+):
+    class FailingDisk(LocalFileSystem):
+        def move(self, *_):
+            raise OSError("made to fail")
+
+    write_files(tmp_path, {"good.csv": OLD_LEDGER, "wrong.csv": OLD_LEDGER.upper()})
+    before = snapshot(tmp_path)
+    with pytest.raises(LedgerSchemaError):
+        record_days(spark, str(tmp_path / "wrong.csv"), [day("2022-05-06")], EVENING)
+    monkeypatch.setattr(storage, "for_tasks", lambda _, location: (FailingDisk(), location))
+    with pytest.raises(OSError, match="made to fail"):
+        record_days(spark, str(tmp_path / "good.csv"), [day("2022-05-06")], EVENING)
+    assert before.items() <= snapshot(tmp_path).items()
