@@ -27,7 +27,7 @@ def merge_bars(table: PartitionedTable, bars: DataFrame, batch_id: int) -> None:
     versions = complete_bars(bars).selectExpr(
         *SLOT_KEY, *_PRECEDENCE.split(", "), "1L AS version_count"
     )
-    table.fold(versions, batch_id, _latest_version)
+    table.fold(versions, batch_id, _latest_version, SLOT_KEY)
 
 
 def _latest_version(versions: DataFrame) -> DataFrame:

@@ -42,8 +42,11 @@ def ingest_deliveries(
 ) -> None:
     """Put each record of some days' files into one of the two tables.
 
-    ``files`` must hold whole days. Files whose key starts with no valid day are passed over.
+    ``files`` must hold whole days. Files whose key starts with no valid day are passed over, and a
+    day without any file keeps what it has.
     """
+    keyed_days = files.listing.select(leading_day("object_key").alias("file_day")).dropna()
+    file_days = quarantine.partitions_of(keyed_days)
     records = read_records(files, BAR_FIELDS, options, malformed_fields(BAR_FIELDS), "cells")
     reason = F.when(F.expr("malformed_fields != ''"), "malformed").when(
         ~is_complete(records, BAR_FIELDS.names), "incomplete"
@@ -55,9 +58,13 @@ def ingest_deliveries(
         .persist()
     )
     try:
-        loaded.replace(checked.where("reason IS NULL"))
         failed = checked.where("reason IS NOT NULL")
-        quarantine.replace(failed.withColumn("raw_cells", cells.unquote_all("cells")))
+        for table, rows in (
+            (loaded, checked.where("reason IS NULL")),
+            (quarantine, failed.withColumn("raw_cells", cells.unquote_all("cells"))),
+        ):
+            table.replace(rows)
+            table.empty_others(rows, "file_day", file_days)
     finally:
         checked.unpersist()
 

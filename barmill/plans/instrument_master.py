@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barmill.operators.bars import COMPLETE_BARS_SQL, complete_bars
-from barmill.sources.partitioned_table import PartitionedTable, bucket_of
+from barmill.sources.partitioned_table import PartitionedTable
 from barmill.sources.tables import read_table
 from barmill.workspace import new_folder
 
@@ -15,15 +15,17 @@ MASTER_SCHEMA = """
 """
 
 
-def master_table(spark: SparkSession, location: str) -> PartitionedTable:
+def master_table(
+    spark: SparkSession, location: str, buckets: int = MASTER_BUCKETS
+) -> PartitionedTable:
     """One row per instrument. ``merge_action`` says what the last merge did to it."""
-    return PartitionedTable(spark, location, MASTER_SCHEMA, ("bucket",), ("isin",))
+    return PartitionedTable(spark, location, MASTER_SCHEMA, ("bucket",), ("isin",), buckets)
 
 
 def store_master(table: PartitionedTable, instruments: DataFrame) -> None:
     """Fill a new master table from a list of instruments."""
     rows = instruments.selectExpr("*", "date(NULL) AS last_traded", "'kept' AS merge_action")
-    table.replace(rows.withColumn("bucket", bucket_of("isin", MASTER_BUCKETS)))
+    table.replace(rows.withColumn("bucket", table.bucket_of("isin")))
 
 
 def merge_master(table: PartitionedTable, bars: DataFrame) -> None:
@@ -50,7 +52,7 @@ def merge_master(table: PartitionedTable, bars: DataFrame) -> None:
                 "merge_action": F.expr(action),
                 "mnemonic": F.coalesce("seen.mnemonic", "mnemonic"),
                 "last_traded": F.coalesce("seen.trade_date", "last_traded"),
-                "bucket": bucket_of("isin", MASTER_BUCKETS),
+                "bucket": table.bucket_of("isin"),
             }
         )
     )

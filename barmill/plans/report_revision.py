@@ -2,9 +2,10 @@
 
 Such bars alter their own day and the percent change of the instrument's next day. The table keeps
 each day's unrounded candle beside the published values, so a revision reads only the new bars.
-"""
 
-from datetime import date
+A small table of each instrument's latest closes lies beside the report. It tells which stored days
+a batch can affect, so older ones are read only for instruments with bars that are older still.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,19 +20,26 @@ from barmill.operators.candles import (
     with_open_close,
     with_previous_close,
 )
+from barmill.operators.joins import fits_broadcast
 from barmill.operators.report import FULL_REPORT_SQL, report_measures, report_sql, with_change
 from barmill.schema import DAY_KEY, REPORT_NAMES, REPORT_SCHEMA
+from barmill.sources import storage
 from barmill.sources.partitioned_table import PartitionedTable
 from barmill.sources.tables import read_table
 from barmill.workspace import materialize, new_folder
 
+RECENT_CLOSES = 10
+
 _MEASURES = f"struct({', '.join(REPORT_NAMES.measures)})"
 
 
-def revisable_table(spark: SparkSession, location: str) -> PartitionedTable:
-    """The report's rows with their candles, and the last batch that each candle took in."""
+def revisable_table(spark: SparkSession, location: str, buckets: int = 8) -> PartitionedTable:
+    """The report's rows with their candles, and the last batch that each candle took in.
+
+    ``buckets`` is the number of parts in which the latest closes are kept.
+    """
     schema = f"{REPORT_SCHEMA}, {CANDLE_SCHEMA}, batch_id bigint"
-    return PartitionedTable(spark, location, schema, ("trade_date",), ("isin",))
+    return PartitionedTable(spark, location, schema, ("trade_date",), ("isin",), buckets)
 
 
 def read_current_report(table: PartitionedTable) -> DataFrame:
@@ -42,6 +50,7 @@ def read_current_report(table: PartitionedTable) -> DataFrame:
 def store_report(table: PartitionedTable, bars: DataFrame) -> None:
     """Fill a new table with the report on some bars. They count as coming before any batch."""
     table.replace(_with_measures(daily_prices(bars)).selectExpr("*", "-1L AS batch_id"))
+    _recent_closes(table)
 
 
 def revise_report(table: PartitionedTable, bars: DataFrame, batch_id: int) -> DataFrame:
@@ -50,50 +59,100 @@ def revise_report(table: PartitionedTable, bars: DataFrame, batch_id: int) -> Da
     Returns the rows whose published values are new, with ``repair_action`` inserted or updated.
     """
     fresh = materialize(daily_prices(bars).select(*DAY_KEY, F.struct(*CANDLE_COLUMNS).alias("new")))
-    first_day = fresh.agg(F.min("trade_date")).first()[0]
-    if first_day is None:
+    closes = _recent_closes(table)
+    instruments = materialize(_instruments(fresh, closes))
+    days = [day for (day,) in instruments.select(F.explode("days")).distinct().collect()]
+    if not days:
         return empty_frame(table.spark, f"{REPORT_SCHEMA}, repair_action string")
 
     action = f"""
         CASE WHEN published IS NULL THEN 'inserted'
             WHEN NOT published <=> {_MEASURES} THEN 'updated' END
     """
-    revised = materialize(
-        _with_measures(_candles_from(table.read(), fresh, first_day, batch_id))
-        .where(F.col("trade_date") >= first_day)
+    candles = materialize(_with_measures(affected_candles(table, fresh, instruments, days, batch_id)))
+    revised = (
+        candles.where("bar_count IS NOT NULL")
         .withColumn("repair_action", F.expr(action))
         .where("new IS NOT NULL OR repair_action IS NOT NULL")
-        .select(*table.columns, "repair_action")
     )
+    # The closes come last: until they are stored, the old ones lead a redo to the same days.
     table.upsert(revised, DAY_KEY)
+    _update_closes(closes, candles, batch_id)
     changed = revised.where("repair_action IS NOT NULL")
     return changed.select(*DAY_KEY, *REPORT_NAMES.measures, "repair_action")
 
 
-def _with_measures(daily: DataFrame) -> DataFrame:
-    return with_change(with_previous_close(daily)).select("*", *report_measures())
-
+def affected_candles(
+    table: PartitionedTable, fresh: DataFrame, instruments: DataFrame, days: list, batch_id: int
+) -> DataFrame:
+    """The up-to-date candles of a batch's instruments from their first day in it, and before those
+    some bare closes.
 
-def _candles_from(stored: DataFrame, fresh: DataFrame, first_day: date, batch_id: int) -> DataFrame:
-    """The up-to-date candles from ``first_day`` on, and each instrument's last close before it."""
-    is_recent = F.col("trade_date") >= first_day
-    recent = (
-        stored.where(is_recent)
-        .selectExpr(*DAY_KEY, *CANDLE_COLUMNS, "batch_id", f"{_MEASURES} AS published")
+    Only the stored ``days`` are read, unless None is among them, which stands for all.
+    """
+    reach = instruments.select("isin", "first_day")
+    stored = (
+        table.read(None if None in days else days)
+        .join(F.broadcast(reach) if fits_broadcast(reach) else reach, "isin")
+        .where("first_day IS NULL OR trade_date >= first_day")
+    )
+    current = (
+        stored.selectExpr(*DAY_KEY, *CANDLE_COLUMNS, "batch_id", f"{_MEASURES} AS published")
         .join(fresh, list(DAY_KEY), "full")
         .withColumn("new", F.expr(f"IF(batch_id >= {batch_id}, NULL, new)"))
         .withColumn("batch_id", F.expr(f"IF(new IS NULL, batch_id, {batch_id})"))
     )
-    last_closes = (
-        stored.where(~is_recent)
-        .groupBy("isin")
-        .agg(
-            F.expr("max(trade_date) AS trade_date"),
-            F.expr("max_by(last_bar.start_price, trade_date) AS close"),
+    earlier = instruments.select("isin", F.inline("earlier"))
+    return with_open_close(add_candle(current, "new")).unionByName(earlier, allowMissingColumns=True)
+
+
+def _with_measures(daily: DataFrame) -> DataFrame:
+    return with_change(with_previous_close(daily)).select("*", *report_measures())
+
+
+def _instruments(fresh: DataFrame, closes: PartitionedTable) -> DataFrame:
+    """Per instrument of a batch: its ``first_day``, the ``earlier`` closes and the affected ``days``.
+
+    If the close before its first day may be older than those kept, that day is null instead.
+    """
+    is_too_old = f"size(closes) = {RECENT_CLOSES} AND array_min(closes.trade_date) >= first_day"
+    return (
+        fresh.groupBy("isin")
+        .agg(F.min("trade_date").alias("first_day"), F.collect_list("trade_date").alias("days"))
+        .join(closes.read(), "isin", "left")
+        .withColumn("closes", F.coalesce("closes", F.array()))
+        .withColumn("first_day", F.expr(f"IF({is_too_old}, NULL, first_day)"))
+        .selectExpr(
+            "isin",
+            "first_day",
+            "filter(closes, one -> one.trade_date < first_day) AS earlier",
+            "array(first_day) || days || filter(closes.trade_date, day -> day > first_day) AS days",
         )
     )
-    current = with_open_close(add_candle(recent, "new"))
-    return current.unionByName(last_closes, allowMissingColumns=True)
+
+
+def _recent_closes(table: PartitionedTable) -> PartitionedTable:
+    """The table of a report's latest closes. If the report has none yet, it is filled from it."""
+    schema = """
+        isin string, closes array<struct<trade_date date, close double>>, bucket int, batch_id bigint
+    """
+    location = storage.join(table.location, "_recent_closes")
+    closes = PartitionedTable(table.spark, location, schema, ("bucket",), ("isin",), table.buckets)
+    if not closes.partitions() and table.partitions():
+        _update_closes(closes, with_open_close(table.read()), batch_id=-1)
+    return closes
+
+
+def _update_closes(closes: PartitionedTable, daily: DataFrame, batch_id: int) -> None:
+    """Store the latest of some instruments' daily rows, unless this batch has already done so."""
+    newest_first = "sort_array(collect_list(struct(trade_date, close)), false)"
+    latest = (
+        daily.groupBy("isin")
+        .agg(F.expr(f"slice({newest_first}, 1, {RECENT_CLOSES}) AS closes"))
+        .join(closes.read().where(f"batch_id >= {batch_id}"), "isin", "left_anti")
+        .withColumns({"bucket": closes.bucket_of("isin"), "batch_id": F.expr(f"{batch_id}L")})
+    )
+    closes.upsert(materialize(latest), ["isin"])
 
 
 def late_bar_repair_query(spark: SparkSession, data_dir: str) -> DataFrame:

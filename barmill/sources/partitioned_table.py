@@ -5,8 +5,7 @@ so a merge may read the partitions it replaces and survives the loss of executor
 only one writer at a time, and it must not be killed while it swaps the folders at the job's end.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -15,24 +14,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from barmill.functions.columns import empty_frame
+from barmill.operators.joins import broadcast_if_small
 from barmill.sources import storage
+from barmill.workspace import materialize
 
 Partition = date | int | str
 Combine = Callable[[DataFrame], DataFrame]
 
-_LEAST_TASK_SIZE = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
-
-
-def bucket_of(key: str, buckets: int) -> Column:
-    """A stable partition number, for tables that have no day to be partitioned by."""
-    return F.expr(f"pmod(hash({key}), {buckets})")
-
 
 @dataclass(frozen=True)
 class PartitionedTable:
     """A stored table. Its first partition column holds days, bucket numbers or a few fixed words.
 
-    ``sort_by`` orders the rows within each file, so that lookups can skip most of it.
+    ``sort_by`` orders the rows within each file, so that lookups can skip most of it. A table
+    without a day has a number of ``buckets``, which must stay the same for as long as it exists.
     """
 
     spark: SparkSession
@@ -40,12 +35,17 @@ class PartitionedTable:
     schema: str
     partition_by: tuple[str, ...]
     sort_by: tuple[str, ...] = ()
+    buckets: int = 1
 
     @property
     def columns(self) -> list[str]:
         """The column names in their declared order."""
         return StructType.fromDDL(self.schema).names
 
+    def bucket_of(self, key: str) -> Column:
+        """The number of the bucket that holds a key."""
+        return F.expr(f"pmod(hash({key}), {self.buckets})")
+
     def partitions(self) -> list[str]:
         """The stored values of the first partition column, as sorted text."""
         return sorted(folder.rpartition("=")[2] for folder in self._folders("*"))
@@ -68,14 +68,23 @@ class PartitionedTable:
         ``gather`` shuffles the rows so that a small partition gets one file, while a large one is
         still split over several tasks. It does not pay when there are only a few partitions.
         """
-        rows = rows.select(*self.columns)
-        if gather:
-            rows = rows.hint("rebalance", *self.partition_by)
-        writer = rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write
-        with _small_tasks_allowed(rows.sparkSession):
-            writer.option("partitionOverwriteMode", "dynamic").parquet(
-                self.location, mode="overwrite", partitionBy=list(self.partition_by)
-            )
+        self._write(self._gathered(rows) if gather else rows.select(*self.columns))
+
+    def empty_others(self, rows: DataFrame, column: str, values: Sequence[Partition]) -> None:
+        """Among the partitions with some values in one column, empty those that ``rows`` lack.
+
+        After ``replace(rows)``, this makes the rows all that is stored for those values.
+        """
+        filled = {
+            "/".join(f"{name}={value}" for name, value in row.asDict().items())
+            for row in rows.select(*self.partition_by).distinct().collect()
+        }
+        globs = {name: "*" for name in self.partition_by} | {column: storage.any_of(map(str, values))}
+        glob = "/".join(f"{name}={value}" for name, value in globs.items())
+        no_rows = empty_frame(self.spark, self.schema).drop(*self.partition_by)
+        for folder in storage.matching(self.spark, self.location, glob):
+            if "/".join(folder.split("/")[-len(globs) :]) not in filled:
+                no_rows.write.parquet(folder, mode="overwrite")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows, each in place of the stored row with its key. Doing so twice is harmless."""
@@ -84,37 +93,47 @@ class PartitionedTable:
             kept = self.read(touched).join(rows, list(keys), "left_anti")
             self.replace(kept.unionByName(rows.select(*self.columns)))
 
-    def fold(self, rows: DataFrame, batch_id: int, combine: Combine) -> None:
-        """Combine a numbered batch of rows with the stored rows of their partitions, once.
+    def fold(
+        self, rows: DataFrame, batch_id: int, combine: Combine, keys: Sequence[str] | None = None
+    ) -> None:
+        """Combine a numbered batch of rows with the stored rows that share their ``keys``, once.
+
+        ``combine`` must treat each key, by default each partition, on its own. It first reduces
+        the batch. Stored rows of other keys are copied without passing through it, and without a
+        shuffle as long as the batch's keys are few enough to be broadcast.
 
         Each rewritten partition carries the batch's number in the column ``batch_id``. A batch
         that is redone after a stop skips the partitions that already have it, so ``combine`` may
         add up counts. Numbers must rise from batch to batch.
         """
-        touched = self.partitions_of(rows)
+        keys, number = list(keys or self.partition_by), F.lit(batch_id).cast("bigint")
+        fresh = materialize(combine(rows).withColumn("batch_id", number).select(*self.columns))
+        touched = self.partitions_of(fresh)
+        if not self._folders(storage.any_of(map(str, touched))):
+            self.replace(fresh)
+            return
         stored = self.read(touched)
         done = self.partitions_of(stored.where(f"batch_id >= {batch_id}"))
         if len(done) == len(touched):
             return
-        both = stored.select(*rows.columns).union(rows)
-        pending = both.where(~F.col(self.partition_by[0]).isin(done)) if done else both
-        self.replace(combine(pending).withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        if done:
+            is_pending = ~F.col(self.partition_by[0]).isin(done)
+            stored, fresh = stored.where(is_pending), fresh.where(is_pending)
 
-    def _folders(self, value_glob: str) -> list[str]:
-        return storage.matching(self.spark, self.location, f"{self.partition_by[0]}={value_glob}")
+        changed = broadcast_if_small(fresh.select(*keys).distinct())
+        met = stored.join(changed, keys, "left_semi").unionByName(fresh).select(*rows.columns)
+        merged = self._gathered(combine(met).withColumn("batch_id", number))
+        untouched = stored.join(changed, keys, "left_anti").withColumn("batch_id", number)
+        self._write(merged.unionByName(untouched))
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        return rows.select(*self.columns).hint("rebalance", *self.partition_by)
 
-@contextmanager
-def _small_tasks_allowed(spark: SparkSession) -> Iterator[None]:
-    """Keep Spark from leaving a small write to one task, which would create its files one by one.
+    def _write(self, rows: DataFrame) -> None:
+        writer = rows.sortWithinPartitions(*self.partition_by, *self.sort_by).write
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            self.location, mode="overwrite", partitionBy=list(self.partition_by)
+        )
 
-    A value that the user has set is respected.
-    """
-    if spark.conf.get(_LEAST_TASK_SIZE, None) is not None:
-        yield
-        return
-    spark.conf.set(_LEAST_TASK_SIZE, "1k")
-    try:
-        yield
-    finally:
-        spark.conf.unset(_LEAST_TASK_SIZE)
+    def _folders(self, value_glob: str) -> list[str]:
+        return storage.matching(self.spark, self.location, f"{self.partition_by[0]}={value_glob}")

@@ -9,7 +9,6 @@ from barmill.operators.bars import timed_bars
 from barmill.schema import DAY_KEY
 from barmill.sources.partitioned_table import PartitionedTable
 from barmill.streaming.runner import Schedule
-from barmill.workspace import materialize
 
 MAX_PAUSE_MINUTES = 30
 
@@ -53,7 +52,7 @@ def start_sector_activity(
             .drop("step_start")
         )
         keys = ("sector", "window_start", "month_start")
-        table.fold(materialize(windows), batch_id, lambda rows: _totals(rows, *keys))
+        table.fold(windows, batch_id, lambda rows: _totals(rows, *keys), keys)
 
     return schedule.start(counted, table, store)
 
@@ -93,7 +92,7 @@ def start_trading_spells(
         by_start = spells.groupBy(*DAY_KEY, "first_bar_ts").agg(*_spell_measures())
         return _join_spells(by_start, *DAY_KEY)
 
-    return schedule.fold(moments, table, combine)
+    return schedule.fold(moments, table, combine, DAY_KEY)
 
 
 def read_spells(table: PartitionedTable) -> DataFrame:

@@ -31,7 +31,8 @@ def start_price_alerts(
 ) -> StreamingQuery:
     """Add, move and withdraw alerts for positive prices at least ``move`` from the opening."""
     prices = timed_bars(bars).selectExpr(*DAY_KEY, "trade_time", "start_price AS price")
-    return schedule.fold(prices.where("price > 0"), table, lambda rows: _mark_records(rows, move))
+    positive = prices.where("price > 0")
+    return schedule.fold(positive, table, lambda rows: _mark_records(rows, move), DAY_KEY)
 
 
 def read_alerts(table: PartitionedTable) -> DataFrame:

@@ -11,10 +11,10 @@ from barmill.operators.bars import timed_bars
 from barmill.operators.candles import CANDLE_SCHEMA, as_candles, combine_candles, with_open_close
 from barmill.plans.report_revision import revise_report
 from barmill.schema import BAR_COLUMNS, DAY_KEY
-from barmill.sources.partitioned_table import PartitionedTable, bucket_of
+from barmill.sources.partitioned_table import PartitionedTable
 from barmill.streaming.runner import Schedule
 
-BOARD_BUCKETS = 8
+BOARD_BUCKETS = 128
 
 _CANDLE_KEY = (*DAY_KEY, "candle_start")
 
@@ -40,7 +40,9 @@ def start_candles(
     """Combine arriving bars into the stored candles of their days."""
     start = at_minute("trade_date", f"minute - minute % {minutes}")
     candles = as_candles(timed_bars(bars).withColumn("candle_start", start), *_CANDLE_KEY)
-    return schedule.fold(candles, table, lambda rows: combine_candles(rows, *_CANDLE_KEY))
+    return schedule.fold(
+        candles, table, lambda rows: combine_candles(rows, *_CANDLE_KEY), _CANDLE_KEY
+    )
 
 
 def read_candles(table: PartitionedTable) -> DataFrame:
@@ -57,13 +59,18 @@ def read_candles(table: PartitionedTable) -> DataFrame:
     )
 
 
-def board_table(spark: SparkSession, location: str) -> PartitionedTable:
-    """One row per instrument: its latest bar's date, time and price, and that day's volume."""
+def board_table(
+    spark: SparkSession, location: str, buckets: int = BOARD_BUCKETS
+) -> PartitionedTable:
+    """One row per instrument: its latest bar's date, time and price, and that day's volume.
+
+    A batch rewrites only the buckets of its instruments, so more buckets make small batches cheaper.
+    """
     schema = """
         isin string, trade_date date, trade_time string, last_price double, day_volume bigint,
         bucket int, batch_id bigint
     """
-    return PartitionedTable(spark, location, schema, ("bucket",), ("isin",))
+    return PartitionedTable(spark, location, schema, ("bucket",), ("isin",), buckets)
 
 
 def start_price_board(
@@ -74,9 +81,9 @@ def start_price_board(
         timed_bars(bars)
         .withColumnsRenamed({"start_price": "last_price", "traded_volume": "day_volume"})
         .select(*DAY_KEY, "trade_time", "last_price", "day_volume")
-        .withColumn("bucket", bucket_of("isin", BOARD_BUCKETS))
+        .withColumn("bucket", table.bucket_of("isin"))
     )
-    return schedule.fold(quotes, table, _latest_quotes)
+    return schedule.fold(quotes, table, _latest_quotes, ["isin"])
 
 
 def read_board(table: PartitionedTable) -> DataFrame:

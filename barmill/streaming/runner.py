@@ -1,6 +1,6 @@
 """Reading bars as a stream, and running a function on each of a stream's batches."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -16,18 +16,13 @@ Store = Callable[[DataFrame, int], object]
 
 
 def bar_stream(spark: SparkSession, landing: str, files_per_batch: int = 10_000) -> DataFrame:
-    """The bars in the Parquet files that land in a folder."""
-    reader = spark.readStream.schema(FEED_SCHEMA).options(**landing_options(files_per_batch))
-    return reader.parquet(landing)
-
-
-def landing_options(files_per_batch: int) -> dict[str, str]:
-    """Options of a file stream that takes every file once.
+    """The bars in the Parquet files that land in a folder.
 
     By default Spark ignores a file whose time stamp is a week older than the newest one's, as that
-    of a restored copy may be.
+    of a restored copy may be. Here every file is taken once.
     """
-    return {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
+    options = {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "36500d"}
+    return spark.readStream.schema(FEED_SCHEMA).options(**options).parquet(landing)
 
 
 @dataclass(frozen=True)
@@ -50,6 +45,8 @@ class Schedule:
         writer = stream.writeStream.option("checkpointLocation", self.checkpoint)
         return writer.trigger(**trigger).foreachBatch(store).start()
 
-    def fold(self, stream: DataFrame, table: PartitionedTable, combine: Combine) -> StreamingQuery:
-        """Combine each batch exactly once with the stored rows of the partitions it touches."""
-        return self.start(stream, table, partial(table.fold, combine=combine))
+    def fold(
+        self, stream: DataFrame, table: PartitionedTable, combine: Combine, keys: Sequence[str]
+    ) -> StreamingQuery:
+        """Combine each batch exactly once with the stored rows that share its keys."""
+        return self.start(stream, table, partial(table.fold, combine=combine, keys=keys))

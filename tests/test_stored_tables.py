@@ -1,6 +1,6 @@
 """Jobs that keep a stored table current: what they store, and what happens when they are redone."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from barmill.plans.report_table import merge_report, report_table
 from barmill.sources.listing import FileSet
 from barmill.sources.partitioned_table import PartitionedTable
 from barmill.sources.tables import read_table
+from barmill.streaming.live_prices import board_table
 from barmill.workspace import materialize
 from tests.builders import bar, bars_frame, day, delivery, frame, record, snapshot, write_files
 from tests.comparison import assert_matches_sql, rows_of
@@ -162,3 +163,81 @@ def test_the_master_keeps_its_other_columns_and_ignores_older_bars(spark, tmp_pa
     assert rows_of(table.read().drop("bucket")) == [
         ("A", "NEW", "Alpha", "share", "mining", 4, day(TUESDAY), "kept")
     ]
+
+
+def test_stored_rows_of_other_keys_skip_the_combination(spark, tmp_path):
+    combined = []
+
+    def totals(rows):
+        combined.extend(row.isin for row in rows.collect())
+        return rows.groupBy("isin", "bucket").agg(F.sum("units").alias("units"))
+
+    columns = "isin string, bucket int, units bigint"
+    table = PartitionedTable(spark, str(tmp_path), f"{columns}, batch_id bigint", ("bucket",))
+    table.fold(frame(spark, columns, [("A", 1, 1), ("B", 1, 2)]), 0, totals, ["isin"])
+    combined.clear()
+    table.fold(frame(spark, columns, [("A", 1, 10)]), 1, totals, ["isin"])
+    assert set(combined) == {"A"}
+    assert rows_of(table.read()) == [("A", 1, 11, 1), ("B", 1, 2, 1)]
+
+
+@pytest.mark.parametrize("table_at", [board_table, master_table])
+def test_the_number_of_buckets_belongs_to_the_table(spark, tmp_path, table_at):
+    table = table_at(spark, str(tmp_path), buckets=3)
+    assert rows_of(spark.range(99).select(table.bucket_of("id")).distinct()) == [(0,), (1,), (2,)]
+
+
+def test_a_corrected_reload_leaves_what_a_fresh_load_would(spark, tmp_path):
+    def load(name, *records):
+        other = {f"{TUESDAY}/b.csv": delivery(record("B", "2022-05-20", "09:00", 1.0), "bad")}
+        source = write_files(tmp_path / "source", {f"{MONDAY}/a.csv": delivery(*records), **other})
+        tables = [at(spark, f"{tmp_path}/{name}-{at.__name__}") for at in (loaded_table, quarantine_table)]
+        days = [day(MONDAY)] if tables[0].partitions() else [day(MONDAY), day(TUESDAY)]
+        ingest_deliveries(FileSet.of_days(spark, source, days), *tables)
+        return [rows_of(table.read()) for table in tables]
+
+    corrected = [record("A", MONDAY, "09:00", 1.0, 5), record("A", MONDAY, "09:01", 1.0, 7)]
+    load("reloaded", corrected[0].replace(MONDAY, "2022-05-20"), corrected[1] + "x")
+    loaded, quarantined = load("reloaded", *corrected)
+    assert [loaded, quarantined] == load("fresh", *corrected)
+    assert (len(loaded), len(quarantined)) == (3, 1)
+
+
+@pytest.fixture
+def long_report(spark, tmp_path):
+    """Thirty days of A and B at a price of 10, and one early day of C."""
+    days = [day(MONDAY) + timedelta(number) for number in range(30)]
+    bars = [bar(isin, on, "09:00", 10.0) for isin in "AB" for on in days]
+    table = report_revision.revisable_table(spark, str(tmp_path))
+    report_revision.store_report(table, bars_frame(spark, [*bars, bar("C", MONDAY, "09:00", 8.0)]))
+    return table
+
+
+def test_a_punctual_or_slightly_late_batch_reads_no_old_day(spark, tmp_path, long_report):
+    # The files of all old days are corrupted on purpose, so that reading one would fail.
+    for file in tmp_path.glob("trade_date=2022-05-[012]*/*.parquet"):
+        file.write_bytes(b"unreadable")
+    bars = [bar(isin, "2022-06-01", "09:00", 12.0) for isin in "ACD"]
+    bars.append(bar("B", "2022-05-30", "17:00", 20.0))
+    changed = report_revision.revise_report(long_report, bars_frame(spark, bars), 0)
+    assert [(row[0], row[1].day, *row[-2:]) for row in rows_of(changed)] == [
+        ("A", 1, 20.0, "inserted"),
+        ("B", 30, 100.0, "updated"),
+        ("B", 31, -50.0, "updated"),
+        ("C", 1, 50.0, "inserted"),
+        ("D", 1, None, "inserted"),
+    ]
+
+
+def test_a_very_late_bar_brings_only_its_instrument_into_the_window(spark, long_report, monkeypatch):
+    windowed, lagged = set(), report_revision.with_previous_close
+
+    def watched(daily):
+        windowed.update(row.isin for row in daily.collect())
+        return lagged(daily)
+
+    monkeypatch.setattr(report_revision, "with_previous_close", watched)
+    late = bars_frame(spark, [bar("A", TUESDAY, "17:00", 20.0)])
+    changed = report_revision.revise_report(long_report, late, 0)
+    assert [(row[1].day, row[-2]) for row in rows_of(changed)] == [(3, 100.0), (4, -50.0)]
+    assert windowed == {"A"}
