@@ -1,9 +1,12 @@
 """Next-day forecasts, each from one model that all instruments share.
 
 Features come from windows that end on the day before, and models learn only from days before
-``first_day``. So no forecast depends on a bar of its own day or later.
+``first_day``. So no forecast depends on a bar of its own day or later. Only where those
+days allow no fit, because there are none or all had the same outcome, is the forecast a plain
+average of the instrument's own past; a warning says so.
 """
 
+import logging
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -21,15 +24,16 @@ from barmill.schema import DAY_KEY
 from barmill.sources.tables import read_table
 from barmill.workspace import materialize
 
-# With fewer examples, a plain average of the instrument's own past is safer than a fitted model.
-MIN_EXAMPLES = 100
-
-_PENALTY = 1e-3
+# The weights are drawn toward zero as if by this many examples, which steadies a fit on few.
+_PRIOR_EXAMPLES = 2
+_LEAST_PENALTY = 1e-3
 
 # An instrument's history is blended with this many days of a typical daily move.
 _PRIOR_DAYS = 2
 _TYPICAL_MOVE = 0.015
 
+log = logging.getLogger(__name__)
+
 
 def volume_forecast(bars: DataFrame, first_day: date | str) -> DataFrame:
     """Forecast each instrument's log volume on its days from ``first_day`` on.
@@ -61,8 +65,8 @@ def volume_forecast(bars: DataFrame, first_day: date | str) -> DataFrame:
         "after_weekend_bars": "double(weekday(previous_date) >= 5)",
     }
     training, wanted = _split(days, f"{actual} - level", features, first_day)
-    if _can_learn(training):
-        model = LinearRegression(regParam=_PENALTY, solver="normal").fit(training)
+    if penalty := _penalty(training):
+        model = LinearRegression(regParam=penalty, solver="normal").fit(training)
         wanted = model.transform(wanted)
     else:
         wanted = wanted.withColumn("prediction", F.lit(0.0))
@@ -104,8 +108,8 @@ def large_move_forecast(bars: DataFrame, first_day: date | str, move: float = 0.
         "over_weekend": "double(weekday(trade_date) < weekday(previous_date))",
     }
     training, wanted = _split(days, "double(large_move)", features, first_day)
-    if _can_learn(training):
-        model = LogisticRegression(regParam=_PENALTY, maxIter=25, tol=1e-4).fit(training)
+    if penalty := _penalty(training):
+        model = LogisticRegression(regParam=penalty, maxIter=25, tol=1e-4).fit(training)
         wanted, chance = model.transform(wanted), vector_to_array("probability")[1]
     else:
         chance = F.expr("1 / (1 + exp(-past_odds))")
@@ -123,9 +127,13 @@ def _split(
     return examples.where(is_past), examples.where(~is_past)
 
 
-def _can_learn(training: DataFrame) -> bool:
-    enough = f"count(*) >= {MIN_EXAMPLES} AND min(label) < max(label)"
-    return training.selectExpr(enough).first()[0]
+def _penalty(training: DataFrame) -> float | None:
+    """The strength of regularisation for some examples, or None if they allow no fit."""
+    count, outcomes_differ = training.selectExpr("count(*)", "min(label) < max(label)").first()
+    if not outcomes_differ:
+        log.warning("No model can be fitted; forecasting from each instrument's own past")
+        return None
+    return max(_PRIOR_EXAMPLES / count, _LEAST_PENALTY)
 
 
 def next_day_volume_forecast_query(spark: SparkSession, data_dir: str) -> DataFrame:

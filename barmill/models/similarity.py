@@ -17,7 +17,7 @@ def similar_instruments(bars: DataFrame, count: int = 5, block_rows: int = BLOCK
     """Each instrument's closest others by the cosine of their limited returns, 0 on absent days.
 
     Instruments take part if they have enough returns and these are not all zero. The search is
-    approximate: about nine in ten of the true neighbours are found.
+    approximate: most of the true neighbours are found, and the more so the more peers move alike.
     """
     moving = return_series(limited_returns(bars)).where("exists(returns, value -> value != 0)")
     series = materialize(moving)

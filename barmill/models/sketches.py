@@ -14,6 +14,9 @@ from barmill.workspace import new_folder
 # HyperLogLog with 2 ** 15 registers has a standard error of about 0.6%.
 REGISTER_BITS = 15
 
+# The tasks' frequent-items sketches are first merged in this many groups, and then into one.
+MERGE_GROUPS = 256
+
 
 def daily_activity_sketches(bars: DataFrame) -> DataFrame:
     """Per day, the number of complete bars and sketches of its instruments and their minutes."""
@@ -69,10 +72,17 @@ def busiest_instruments(bars: DataFrame, share: float = 0.002) -> DataFrame:
     The frequent-items sketch is sized so that a count is off by less than a quarter of ``share``.
     """
     threshold = 0.75 * share
-    frequent = f"approx_top_k(isin, {math.ceil(2 / share)}, {math.ceil(20 / share)})"
+    tracked = math.ceil(20 / share)
+    merged = f"approx_top_k_combine(sketch, {tracked})"
     return (
         complete_bars(bars)
-        .selectExpr(f"{frequent} AS frequent", "count(*) AS total_bars")
+        .select("isin", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
+        .groupBy("merge_group")
+        .agg(F.expr(f"approx_top_k_accumulate(isin, {tracked}) AS sketch"), F.count("*").alias("n"))
+        # Without a key, a task that got no sketch would still have to combine one, and fail.
+        .groupBy(F.lit("market").alias("whole"))
+        .agg(F.expr(f"{merged} AS sketch"), F.expr("sum(n) AS total_bars"))
+        .withColumn("frequent", F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})"))
         .selectExpr("inline(frequent) AS (isin, bars_estimate)", "total_bars")
         .where(f"bars_estimate >= {threshold} * total_bars")
     )

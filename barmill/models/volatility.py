@@ -1,11 +1,15 @@
-"""Forecasts of risk from a GARCH(1, 1) model per instrument (Bollerslev, 1986).
+"""Forecasts of risk from a heavy-tailed GARCH(1, 1) model per instrument.
 
-Tomorrow's variance is ``omega + alpha * return ** 2 + beta * variance``. ``omega`` is set so that
-the long-run variance is the instrument's own. The other two maximise the Gaussian likelihood under
-a prior of values typical for shares. Without it, a few months of returns give a model that
-forecasts worse than a constant variance; with years of them, the prior matters little.
+Log returns follow Student's t distribution, whose squared scale moves as in the Beta-t-GARCH model
+of Harvey and Chakravarty (2008): ``omega + alpha * shock + beta * scale``. The shock is the squared
+return, damped by how unlikely the tails make it, so one bad price neither sets the forecast nor
+has to be cut off. With normal tails this is the model of Bollerslev (1986).
+
+All parameters maximise the likelihood under a prior of values typical for shares. The prior
+carries an instrument with a few returns, and matters little for one with years of them.
 """
 
+import math
 from collections.abc import Iterator
 from statistics import NormalDist
 
@@ -14,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barmill.analytics.returns import limited_returns, return_series
+from barmill.analytics.returns import daily_returns, return_series
 from barmill.functions.matrices import flat_values, return_matrix
 from barmill.sources.tables import read_table
 
@@ -22,21 +26,29 @@ MAX_PERSISTENCE = 0.995
 ALPHA_PRIOR = NormalDist(0.08, 0.05)
 PERSISTENCE_PRIOR = NormalDist(0.95, 0.1)
 
+# The long-run scale is estimated as if the instrument also had so many days of a typical move.
+PRIOR_DAYS = 5
+TYPICAL_MOVE = 0.015
+
+# The degrees of freedom that are tried, from very heavy tails to practically normal ones.
+TAIL_DEGREES = (3, 5, 10, 1000)
+
 # The search tries a grid over persistence and alpha's share of it, then finer ones around the best.
 _PERSISTENCE_STEPS = np.repeat(np.linspace(-1, 1, 7), 7)
 _SHARE_STEPS = np.tile(np.linspace(-1, 1, 7), 7)
 _GRID_WIDTHS = (0.5, 0.15, 0.05, 0.015)
+_SCALE_PASSES = 40
 _FIT_ROWS = 500
 
 _MODEL_SCHEMA = """
-    isin string, last_date date, return_count int, long_run_variance double, alpha double,
-    beta double, next_variance double
+    isin string, last_date date, return_count int, tail_degrees bigint, long_run_variance double,
+    alpha double, beta double, next_variance double
 """
 
 
 def fit_volatility_models(bars: DataFrame) -> DataFrame:
-    """One fitted model per instrument with enough limited returns, and its next day's variance."""
-    series = return_series(limited_returns(bars)).selectExpr(
+    """One fitted model per instrument that has a return, and its next day's variance."""
+    series = return_series(daily_returns(bars), min_returns=1).selectExpr(
         "*", "date_from_unix_date(array_max(days)) AS last_date", "size(days) AS return_count"
     )
     return series.mapInArrow(_fit_batches, _MODEL_SCHEMA)
@@ -45,14 +57,16 @@ def fit_volatility_models(bars: DataFrame) -> DataFrame:
 def volatility_forecast(bars: DataFrame, horizon: int = 5, confidence: float = 0.99) -> DataFrame:
     """Each instrument's risk over the 1 to ``horizon`` trading days after its last one.
 
-    ``daily_volatility`` is that of the day itself, and ``period_volatility`` that of all days up
-    to it. ``value_at_risk`` is the share of value whose loss over that period is not exceeded with
-    the given ``confidence``, if returns are normal.
+    ``daily_volatility`` is that of the day's log return, and ``period_volatility`` that of all days
+    up to it. ``value_at_risk`` is the share of value whose loss over that period is not exceeded
+    with the given ``confidence``, taking the period's tails to be as heavy as a day's.
+    ``tail_weight`` is one over the degrees of freedom.
     """
     excess = "(next_variance - long_run_variance)"
     day = f"long_run_variance + {excess} * pow(persistence, days_ahead - 1)"
     fading = "(1 - pow(persistence, days_ahead)) / (1 - persistence)"
     period = f"days_ahead * long_run_variance + {excess} * {fading}"
+    quantiles = ", ".join(f"{n}, {_standard_quantile(n, confidence)}D" for n in TAIL_DEGREES)
     return (
         fit_volatility_models(bars)
         .withColumn("persistence", F.expr("alpha + beta"))
@@ -67,52 +81,91 @@ def volatility_forecast(bars: DataFrame, horizon: int = 5, confidence: float = 0
             "beta",
             f"sqrt({day}) AS daily_volatility",
             f"sqrt({period}) AS period_volatility",
+            f"-expm1(-sqrt({period}) * map({quantiles})[tail_degrees]) AS value_at_risk",
+            "1 / tail_degrees AS tail_weight",
         )
-        .withColumn("value_at_risk", F.col("period_volatility") * NormalDist().inv_cdf(confidence))
     )
 
 
+def _standard_quantile(degrees: int, share: float) -> float:
+    """A quantile of Student's t distribution at variance one.
+
+    In terms of the angle ``atan(t / sqrt(degrees))``, the density is a power of the cosine.
+    """
+    angles = np.linspace(-math.pi / 2, math.pi / 2, 200_001)
+    density = np.cos(angles) ** (degrees - 1)
+    below = (np.cumsum(density) - density / 2) / density.sum()
+    return math.tan(np.interp(share, below, angles)) * math.sqrt(degrees - 2)
+
+
 def _fit_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, batch.num_rows, _FIT_ROWS):
             series = batch.slice(start, _FIT_ROWS)
             returns = return_matrix(series, np.unique(flat_values(series, "days")), absent=np.nan)
+            # Only a ratio of prices beyond the range of doubles has no finite logarithm.
+            squares = np.log(np.clip(1 + returns, 1e-300, 1e300)) ** 2
+            losses, fits = zip(*(_fit(squares, degrees) for degrees in TAIL_DEGREES))
+            best = np.argmin(losses, axis=0)
             kept = {name: series[name] for name in ("isin", "last_date", "return_count")}
-            yield pa.record_batch(kept | _fit(returns))
+            chosen = {name: np.choose(best, [fit[name] for fit in fits]) for name in fits[0]}
+            yield pa.record_batch(kept | chosen)
 
 
-def _fit(returns: np.ndarray) -> dict[str, np.ndarray]:
-    """Fit all rows of a matrix of returns at once. NaN marks a day without a return."""
-    long_run = np.nanmean(returns**2, axis=1, keepdims=True)
-    shocks = returns**2 / np.where(long_run > 0, long_run, 1)
+def _fit(squares: np.ndarray, degrees: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """The loss and parameters for all rows of squared returns at once. NaN marks an absent day."""
+    long_run = _long_run_scale(squares, degrees)
     persistence = share = np.full_like(long_run, 0.5)
     for width in _GRID_WIDTHS:
         persistence = np.clip(persistence + width * _PERSISTENCE_STEPS, 0, MAX_PERSISTENCE)
         share = np.clip(share + width * _SHARE_STEPS, 0, 1)
         # Squaring the share makes the grid dense where alpha is small, as it usually is.
         alpha = persistence * share**2
-        loss, variance = _filter(shocks, alpha, persistence - alpha)
+        loss, scale = _filter(squares, long_run, alpha, persistence - alpha, degrees)
         loss += ALPHA_PRIOR.zscore(alpha) ** 2 + PERSISTENCE_PRIOR.zscore(persistence) ** 2
         best = loss.argmin(axis=1, keepdims=True)
-        persistence, share, alpha, variance = (
-            np.take_along_axis(values, best, 1) for values in (persistence, share, alpha, variance)
+        persistence, share, alpha, scale, loss = (
+            np.take_along_axis(grid, best, 1) for grid in (persistence, share, alpha, scale, loss)
         )
-    return {
-        "long_run_variance": long_run.ravel(),
+    loss += PRIOR_DAYS * (np.log(long_run) + TYPICAL_MOVE**2 / long_run)
+    to_variance = degrees / (degrees - 2)
+    return loss.ravel(), {
+        "tail_degrees": np.full(len(squares), degrees),
+        "long_run_variance": (long_run * to_variance).ravel(),
         "alpha": alpha.ravel(),
         "beta": (persistence - alpha).ravel(),
-        "next_variance": (variance * long_run).ravel(),
+        "next_variance": (scale * to_variance).ravel(),
     }
 
 
-def _filter(shocks: np.ndarray, alpha: np.ndarray, beta: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each candidate's doubled negative log-likelihood and final variance, in long-run units."""
-    omega, variance, loss = 1 - alpha - beta, np.ones_like(alpha), np.zeros_like(alpha)
-    for shock in shocks.T[:, :, None]:
-        is_absent = np.isnan(shock)
-        loss += np.where(is_absent, 0, np.log(variance) + shock / variance)
-        variance = np.where(is_absent, variance, omega + alpha * shock + beta * variance)
-    return loss, variance
+def _shocks(squares: np.ndarray, scale: np.ndarray, degrees: int) -> np.ndarray:
+    return (degrees + 1) * squares / (degrees + squares / scale)
+
+
+def _long_run_scale(squares: np.ndarray, degrees: int) -> np.ndarray:
+    """The constant squared scale that fits each row best, which equals its mean shock."""
+    days = PRIOR_DAYS + np.sum(~np.isnan(squares), axis=1, keepdims=True)
+    scale = np.full(days.shape, TYPICAL_MOVE**2)
+    for _ in range(_SCALE_PASSES):
+        shocks = np.nansum(_shocks(squares, scale, degrees), axis=1, keepdims=True)
+        scale = (shocks + PRIOR_DAYS * TYPICAL_MOVE**2) / days
+    return scale
+
+
+def _filter(
+    squares: np.ndarray, long_run: np.ndarray, alpha: np.ndarray, beta: np.ndarray, degrees: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each candidate's doubled negative log-likelihood and its final squared scale."""
+    constant = math.log(degrees) + 2 * (math.lgamma(degrees / 2) - math.lgamma((degrees + 1) / 2))
+    omega, loss = (1 - alpha - beta) * long_run, np.zeros_like(alpha)
+    scale = np.broadcast_to(long_run, alpha.shape)
+    for square in squares.T[:, :, None]:
+        is_absent = np.isnan(square)
+        surprise = (degrees + 1) * np.log1p(square / (degrees * scale))
+        loss += np.where(is_absent, 0, constant + np.log(scale) + surprise)
+        moved = omega + alpha * _shocks(square, scale, degrees) + beta * scale
+        scale = np.where(is_absent, scale, moved)
+    return loss, scale
 
 
 def volatility_model_forecast_query(spark: SparkSession, data_dir: str) -> DataFrame:

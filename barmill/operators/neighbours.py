@@ -1,169 +1,112 @@
 """Approximate nearest neighbours of unit vectors by cosine similarity.
 
-K-means cuts the space into cells, and each vector searches only the cells nearest to it. How many
-that takes depends on the data, so it is measured: a few trial vectors are searched exactly, and
-enough cells are probed to find the wanted share of their true neighbours. Crowded cells are split
-into tiles of bounded size. Similarities are always exact.
+Vectors first meet in small random groups. From then on, the neighbours of each vector meet each
+other, round after round, until the best neighbours hardly change. Every meeting has a bounded size,
+so a round costs each vector the same however many there are. Similarities are always exact.
 """
 
+import logging
 import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmill.functions.matrices import array_column, stacked
+from barmill.functions.columns import empty_frame
+from barmill.functions.matrices import stacked
 from barmill.workspace import materialize
 
-BLOCK_ROWS = 2000
-TRIAL_ROWS = 300
+BLOCK_ROWS = 48
+DEGREE = 20
+SETTLED_SHARE = 0.02
 
-# Bounds the cell centres, which every task receives, to 32 MB.
-_CENTRE_VALUES = 4_000_000
-_TRAINING_ROWS_PER_CELL = 100
-_SEED = 7
+_FIRST_GROUPINGS = 3
+_PAIRS = "id string, neighbour string, similarity double"
+
+log = logging.getLogger(__name__)
 
 
 def nearest_neighbours(
-    vectors: DataFrame, count: int, recall: float = 0.92, block_rows: int = BLOCK_ROWS
+    vectors: DataFrame,
+    count: int,
+    degree: int = DEGREE,
+    block_rows: int = BLOCK_ROWS,
+    settled_share: float = SETTLED_SHARE,
 ) -> DataFrame:
     """For each ``id`` with a unit ``vector``, the ``count`` most similar others that were found.
 
-    Returns ``id``, ``place``, ``neighbour`` and ``similarity``. Input that fits one block is
-    searched exactly. The input is read several times, so it should be materialized.
+    Returns ``id``, ``place``, ``neighbour`` and ``similarity``. The first groups have about
+    ``block_rows`` members, and each vector remembers its ``degree`` best neighbours. The search
+    ends with the round that changes at most ``settled_share`` of the result. The input is read
+    several times, so it should be materialized.
     """
-    total = vectors.count()
-    if total <= block_rows:
-        members = seekers = vectors.withColumn("cell", F.lit(0))
-    else:
-        members, seekers = _place_in_cells(vectors, total, count, recall, block_rows)
-    found = _search_tiles(members, seekers, count, block_rows)
-    return _best(found, count).select("id", "place", "neighbour", "similarity")
-
-
-def _place_in_cells(
-    vectors: DataFrame, total: int, count: int, recall: float, block_rows: int
-) -> tuple[DataFrame, DataFrame]:
-    """Each vector as a member of its nearest cell, and as a seeker in every cell it probes."""
-    centres = _cell_centres(vectors, total, cell_rows=block_rows // 4)
-    # Exact copies are interchangeable, so nobody needs more of them than it has places to fill.
-    copy_no = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
-    members = materialize(
-        vectors.withColumn("copy_no", copy_no)
-        .where(f"copy_no <= {count + 1}")
-        .select("id", "vector", _nearest_cells(centres, np.arange(len(centres)), 1).alias("cell"))
-    )
-    occupied = np.array(sorted(cell for (cell,) in members.select("cell").distinct().collect()))
-    needed = _probes_needed(vectors, members, centres[occupied], occupied, count, recall)
-    # An occupied cell has at least one member, so this many always fill all places.
-    probes = max(needed, count + 1)
-    return members, vectors.withColumn("cell", _nearest_cells(centres[occupied], occupied, probes))
-
-
-def _cell_centres(vectors: DataFrame, total: int, cell_rows: int) -> np.ndarray:
-    dimensions = len(vectors.first().vector)
-    cells = max(2, min(math.ceil(total / max(cell_rows, 1)), _CENTRE_VALUES // dimensions))
-    sample = vectors.sample(min(1.0, _TRAINING_ROWS_PER_CELL * cells / total), _SEED)
-    training = sample.select(array_to_vector("vector").alias("features"))
-    model = KMeans(k=cells, initMode="random", maxIter=8, seed=_SEED).fit(training)
-    centres = np.array(model.clusterCenters())
-    return centres / np.maximum(np.linalg.norm(centres, axis=1, keepdims=True), 1e-12)
-
-
-def _nearest_cells(centres: np.ndarray, cell_numbers: np.ndarray, probes: int) -> Column:
-    """One row for each of the ``probes`` cells whose centres are most similar to ``vector``."""
-
-    @F.arrow_udf("array<int>")
-    def nearest(vectors: pa.Array) -> pa.Array:
-        chunks = np.array_split(stacked(vectors), math.ceil(len(vectors) / 256))
-        best = np.vstack([_top_columns(chunk @ centres.T, probes) for chunk in chunks])
-        return array_column(cell_numbers[best].astype(np.int32))
-
-    return F.explode(nearest("vector"))
-
-
-def _probes_needed(
-    vectors: DataFrame,
-    members: DataFrame,
-    centres: np.ndarray,
-    cell_numbers: np.ndarray,
-    count: int,
-    recall: float,
-) -> int:
-    """How many cells a vector must probe to meet a share ``recall`` of its true neighbours."""
-    trials = vectors.orderBy(F.xxhash64("id")).limit(TRIAL_ROWS).toArrow()
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    degree = max(degree, 2 * count)
+    groups = max(1, math.ceil(vectors.count() / block_rows))
+    hosts = [f"'{n}-' || pmod(xxhash64(id, {n}), {groups})" for n in range(_FIRST_GROUPINGS)]
+    meetings = vectors.selectExpr(f"explode(array({', '.join(hosts)})) AS host", "id")
+    known = empty_frame(vectors.sparkSession, f"{_PAIRS}, place int")
+    while True:
+        to_beat = known.where(f"place = {degree}").selectExpr("id", "similarity AS to_beat")
+        guests = vectors.join(to_beat, "id", "left").fillna({"to_beat": -2.0})
+        known = materialize(_merged(known, _proposals(meetings, guests, count), degree))
+        found = known.where(f"place <= {count}")
+        changed, total = found.agg(F.count_if("is_new"), F.count("*")).first()
+        log.debug("A round changed %d of %d neighbours", changed, total)
+        if changed <= settled_share * total:
+            return found.select("id", "place", "neighbour", "similarity")
+        admirers = _ranked(known.selectExpr("neighbour AS id", "id AS neighbour", "similarity"), degree)
+        around = [side.selectExpr("id AS host", "neighbour AS id") for side in (known, admirers)]
+        meetings = around[0].union(around[1])
+
+
+def _proposals(meetings: DataFrame, guests: DataFrame, count: int) -> DataFrame:
+    """Each guest's ``count`` best partners at each meeting, if they beat its worst neighbour."""
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield from _closest(trials, pa.table(batch), count, report="cell").to_batches()
-
-    found = members.mapInArrow(search, "id string, neighbour int, similarity double")
-    cell_ranks = np.argsort(np.argsort(-stacked(trials["vector"]) @ centres.T))
-    ranks_of = dict(zip(trials["id"].to_pylist(), cell_ranks))
-    ranks = [
-        ranks_of[row.id][np.searchsorted(cell_numbers, row.neighbour)]
-        for row in _best(found, count).collect()
-    ]
-    return int(np.quantile(ranks, recall, method="higher")) + 1
-
-
-def _search_tiles(members: DataFrame, seekers: DataFrame, count: int, block_rows: int) -> DataFrame:
-    """Let each block of a cell's seekers meet each block of its members."""
-    rows = members.withColumn("is_member", F.lit(True)).unionByName(
-        seekers.withColumn("is_member", F.lit(False))
-    )
-    blocks = rows.groupBy("cell").agg(
-        F.expr(f"greatest(1, ceil(count_if(is_member) / {block_rows})) AS member_blocks"),
-        F.expr(f"greatest(1, ceil(count_if(NOT is_member) / {block_rows})) AS seeker_blocks"),
-    )
-
-    def block_of(is_own_side: str, side_blocks: str) -> Column:
-        own, every = f"array(pmod(xxhash64(id), {side_blocks}))", f"sequence(0, {side_blocks} - 1)"
-        return F.expr(f"explode(IF({is_own_side}, {own}, {every}))")
-
-    def search(tile: pa.Table) -> pa.Table:
-        is_member = np.asarray(tile["is_member"])
-        return _closest(tile.filter(~is_member), tile.filter(is_member), count, report="id")
-
+            ids, to_beat, vectors = batch["guests"].flatten().flatten()
+            bounds = np.asarray(batch["guests"].offsets)
+            units, bars, found = stacked(vectors), np.asarray(to_beat), []
+            codes = np.asarray(ids.dictionary_encode().indices)
+            for start, end in zip(bounds, bounds[1:]):
+                present = start + np.unique(codes[start:end], return_index=True)[1]
+                found.append(_best_partners(present, units[present], bars[present], count))
+            one, other, similarity = map(np.concatenate, zip(*found))
+            yield pa.record_batch(
+                {"id": ids.take(one), "neighbour": ids.take(other), "similarity": similarity}
+            )
+
+    # The meetings compress so well that Spark must not be left to merge their tasks.
+    tasks = int(meetings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (
-        # One row per cell, and the number of cells is capped.
-        rows.join(F.broadcast(blocks), "cell")
-        .withColumn("member_block", block_of("is_member", "member_blocks"))
-        .withColumn("seeker_block", block_of("NOT is_member", "seeker_blocks"))
-        .drop("member_blocks", "seeker_blocks")
-        .groupBy("cell", "member_block", "seeker_block")
-        .applyInArrow(search, "id string, neighbour string, similarity double")
+        meetings.join(guests, "id")
+        .repartition(tasks, "host")
+        .groupBy("host")
+        .agg(F.expr("collect_list(struct(id, to_beat, vector)) AS guests"))
+        .mapInArrow(meet, _PAIRS)
     )
 
 
-def _closest(seekers: pa.Table, members: pa.Table, count: int, report: str) -> pa.Table:
-    """Each seeker's most similar members, other than itself, named by their column ``report``."""
-    if seekers.num_rows and members.num_rows:
-        similarity = stacked(seekers["vector"]) @ stacked(members["vector"]).T
-    else:
-        similarity = np.empty((0, 1))
-    best = _top_columns(similarity, count + 1)
-    i, j = np.repeat(np.arange(len(best)), best.shape[1]), best.ravel()
-    pairs = pa.table(
-        {
-            "id": seekers["id"].take(i),
-            "neighbour": members[report].take(j),
-            "similarity": similarity[i, j],
-        }
-    )
-    return pairs.filter(np.asarray(pairs["id"]) != np.asarray(members["id"].take(j)))
+def _best_partners(
+    rows: np.ndarray, units: np.ndarray, to_beat: np.ndarray, count: int
+) -> tuple[np.ndarray, ...]:
+    # Rounded, so that a pair scores the same at every meeting and ties stay ties.
+    similarity = np.round(units @ units.T, 12)
+    np.fill_diagonal(similarity, -np.inf)
+    best = np.argsort(-similarity, kind="stable")[:, :count]
+    one, place = np.nonzero(np.take_along_axis(similarity, best, axis=1) > to_beat[:, None])
+    other = best[one, place]
+    return rows[one], rows[other], similarity[one, other]
 
 
-def _top_columns(scores: np.ndarray, count: int) -> np.ndarray:
-    """The columns of each row's ``count`` highest scores, in no particular order."""
-    count = min(count, scores.shape[1])
-    return np.argpartition(scores, -count, axis=1)[:, -count:]
+def _merged(known: DataFrame, proposals: DataFrame, degree: int) -> DataFrame:
+    pairs = known.unionByName(proposals, allowMissingColumns=True).groupBy("id", "neighbour")
+    distinct = pairs.agg(F.max("similarity").alias("similarity"), F.expr("count(place) = 0 AS is_new"))
+    return _ranked(distinct, degree, "is_new")
 
 
-def _best(found: DataFrame, count: int) -> DataFrame:
-    ranking = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour")
-    return found.withColumn("place", F.row_number().over(ranking)).where(f"place <= {count}")
+def _ranked(pairs: DataFrame, degree: int, *ties: str) -> DataFrame:
+    ranking = Window.partitionBy("id").orderBy(F.desc("similarity"), *ties, "neighbour")
+    return pairs.withColumn("place", F.row_number().over(ranking)).where(f"place <= {degree}")

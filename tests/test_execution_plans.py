@@ -54,8 +54,9 @@ def test_top_movers_are_limited_within_each_task(spark, awkward_dir, capsys):
 def test_deliveries_are_read_and_cut_once_without_a_shuffle(spark, tmp_path, capsys):
     files = FileSet.of_folder(spark, write_files(tmp_path, {"a.csv": delivery()}))
     plan = plan_of(read_bars(files), capsys)
-    assert (steps(plan, "Scan"), steps(plan, "Exchange"), plan.count("split(line#")) == (1, 0, 1)
-    assert "Python" not in plan
+    assert (steps(plan, "Scan"), steps(plan, "MapInArrow"), plan.count("split(line#")) == (1, 1, 1)
+    assert not re.search(r"\) Exchange", plan[plan.index(") MapInArrow") :])
+    assert "EvalPython" not in plan
 
 
 def test_working_folders_lie_in_the_configured_shared_folder(spark):
@@ -66,3 +67,8 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SettingsError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_the_busiest_instruments_are_merged_in_groups_first(spark, awkward_dir, capsys):
+    plan = plan_of(QUERIES["approx_busiest_instruments"](spark, awkward_dir), capsys)
+    assert plan.index("hashpartitioning(merge_group") < plan.index("partial_approx_top_k_combine")

@@ -21,6 +21,7 @@ from barmill.models.volatility import (
 )
 from barmill.operators.bars import COMPLETE_BARS_SQL, TIMED_BARS_SQL
 from barmill.operators.candles import DAILY_PRICES_SQL
+from barmill.operators.neighbours import nearest_neighbours
 from barmill.sources.tables import read_table
 from tests.builders import bar, bars_frame
 from tests.comparison import assert_same_rows, rows_of, sql_rows
@@ -99,7 +100,7 @@ def true_similarities(data_dir):
     return pd.DataFrame(np.inner(units, units), returns.index, returns.index)
 
 
-def test_a_search_by_cells_finds_most_of_the_truly_similar_instruments(spark, sample_dir):
+def test_a_search_from_small_groups_finds_most_of_the_truly_similar_instruments(spark, sample_dir):
     truth = true_similarities(sample_dir)
     found = rows_of(similar_instruments(read_table(spark, sample_dir, "bars"), block_rows=12))
     hits = [row[3] >= truth[row[0]].drop(row[0]).nlargest(5).iloc[-1] - 1e-6 for row in found]
@@ -223,10 +224,52 @@ def test_short_histories_of_steady_risk_give_steady_forecasts(spark):
     assert all(0.5 < row.next_variance / row.long_run_variance < 2 for row in models.collect())
 
 
-def test_every_instrument_with_enough_returns_gets_finite_risk_figures(spark, data_dir):
-    found = rows_of(volatility_model_forecast_query(spark, data_dir))
-    assert [row[0] for row in found] == sorted(list(return_table(data_dir).index) * 5)
-    assert all(0 <= value < 1 for row in found for value in row[4:])
+def test_every_instrument_with_a_return_gets_finite_risk_figures(spark, data_dir):
+    found = volatility_model_forecast_query(spark, data_dir)
+    with_returns = sql_rows(data_dir, f"SELECT DISTINCT isin FROM ({DAILY_RETURNS_SQL})")
+    assert rows_of(found.select("isin")) == sorted(with_returns * 5)
+    assert all(0 <= value < math.inf for row in rows_of(found) for value in row[4:])
+    shares = found.select("alpha", "beta", "value_at_risk", "tail_weight")
+    assert all(0 <= value < 1 for row in rows_of(shares) for value in row)
+
+
+def test_one_bad_price_makes_the_tails_heavy_while_real_swings_are_not_cut_off(spark):
+    rng = np.random.default_rng(10)
+    moves = {"calm": 0.01, "wild": 0.25}
+    prices = {isin: 50 * np.exp(rng.normal(0, move, 200).cumsum()) for isin, move in moves.items()}
+    prices["spiked"] = prices["calm"] * np.where(np.arange(200) == 100, 10, 1)
+    bars = [
+        bar(isin, START + timedelta(offset), "09:00", price)
+        for isin in prices
+        for offset, price in enumerate(prices[isin])
+    ]
+    found = {row.isin: row for row in volatility_forecast(bars_frame(spark, bars), 1).collect()}
+    assert found["wild"].daily_volatility == pytest.approx(0.25, rel=0.2)
+    assert found["calm"].value_at_risk == pytest.approx(0.0233, rel=0.2)
+    assert found["calm"].value_at_risk < found["spiked"].value_at_risk < 0.06
+    assert found["calm"].tail_weight < found["spiked"].tail_weight
+
+
+def test_a_model_is_fitted_from_a_few_examples_and_only_no_example_is_warned_of(spark, caplog):
+    volumes = [100 if offset % 2 else 10_000 for offset in range(16)]
+    days = [bar("A", START + timedelta(n), "09:00", 1.0, units) for n, units in enumerate(volumes)]
+    found = rows_of(forecasts.volume_forecast(bars_frame(spark, days), START + timedelta(14)))
+    # The plain average of the past would miss both days by more than 2.
+    assert [row[-1] for row in found] == pytest.approx(list(np.log(volumes[14:])), abs=1)
+    assert "No model" not in caplog.text
+    assert forecasts.volume_forecast(bars_frame(spark, days), START).count() == 15
+    assert "No model can be fitted" in caplog.text
+
+
+def test_neighbours_are_found_among_noise_and_a_third_of_copies(spark):
+    units = np.random.default_rng(11).normal(size=(1500, 40))
+    units[::3] = units[0]
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    rows = [(str(n), vector) for n, vector in enumerate(units.tolist())]
+    found = rows_of(nearest_neighbours(spark.createDataFrame(rows, ["id", "vector"]), count=5))
+    fifth = np.sort(units @ units.T)[:, -6]
+    assert len(found) == 5 * len(units)
+    assert np.mean([row[3] >= fifth[int(row[0])] - 1e-9 for row in found if int(row[0]) % 3]) >= 0.8
 
 
 def test_planted_days_score_highest_for_the_right_trait(spark):

@@ -100,7 +100,7 @@ def test_a_peer_group_cut_into_blocks_gives_the_same_result(spark, awkward_dir,
     assert_matches_sql(operator(bars, instruments, block_rows=3), awkward_dir, sql)
 
 
-def test_neighbours_are_found_across_cells_when_a_third_are_copies(spark):
+def test_neighbours_are_found_when_a_third_are_copies(spark):
     matrix = np.random.default_rng(6).normal(size=(1500, 12))
     matrix[:500] = matrix[0]
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
