@@ -21,6 +21,9 @@ from barmill.operators.candles import (
 )
 from barmill.schema import DAY_KEY
 from barmill.sources.tables import read_table
+from barmill.workspace import materialize
+
+_GROWTH = "(close * ratio + dividend) / previous_close AS growth"
 
 
 def action_days(actions: DataFrame) -> DataFrame:
@@ -72,11 +75,10 @@ def split_adjusted_report(bars: DataFrame, actions: DataFrame, as_of: date | str
     )
 
 
-def closes_with_actions(bars: DataFrame, actions: DataFrame) -> DataFrame:
+def closes_with_actions(daily: DataFrame, actions: DataFrame) -> DataFrame:
     """Each positive close, the one before it, and the ``ratio`` and ``dividend`` in between."""
     return (
-        daily_prices(bars)
-        .where("close > 0")
+        daily.where("close > 0")
         .join(action_days(actions), list(DAY_KEY), "full")
         # Actions on days without a close fall in the same step as the next close.
         .withColumn("step", F.count("close").over(days_before()))
@@ -96,8 +98,8 @@ def closes_with_actions(bars: DataFrame, actions: DataFrame) -> DataFrame:
 def total_return_series(bars: DataFrame, actions: DataFrame) -> DataFrame:
     """What a holding grew by from close to close, and the index of that, starting at 100."""
     return (
-        closes_with_actions(bars, actions)
-        .selectExpr(*DAY_KEY, "(close * ratio + dividend) / previous_close AS growth")
+        closes_with_actions(daily_prices(bars), actions)
+        .selectExpr(*DAY_KEY, _GROWTH)
         .withColumn("return_index", F.product(F.expr("coalesce(growth, 100)")).over(so_far()))
     )
 
@@ -106,25 +108,34 @@ def unexplained_price_jumps(bars: DataFrame, actions: DataFrame, factor: float =
     """Closes that move by ``factor`` or more, either way, once notified actions are allowed for.
 
     A jump that the next close takes back is a ``spike``, usually a bad price, and that next close
-    is its ``rebound``. Any other is a ``level_shift``, which hints at a missing or wrong notice.
+    is its ``rebound``. One that the next close leaves standing is a ``level_shift``, which hints at
+    a missing or wrong notice, and one with no next close is ``unconfirmed``. A close of zero or less
+    is listed as ``not_positive``, without a growth, and is otherwise passed over.
     """
 
     def is_jump(growth: str) -> str:
         return f"({growth} >= {factor} OR {growth} * {factor} <= 1)"
 
-    return (
-        total_return_series(bars, actions)
+    daily = materialize(daily_prices(bars).select(*DAY_KEY, "close"))
+    undoes = f"{is_jump('growth')} AND {is_jump('before')} AND NOT {is_jump('growth * before')}"
+    # In a run of closes that each undo the one before, every other one is a new spike.
+    run_start = F.max(F.expr("IF(undoes, NULL, close_no)")).over(so_far())
+    jumps = (
+        closes_with_actions(daily, actions)
+        .selectExpr(*DAY_KEY, _GROWTH)
         .withColumn("before", F.lag("growth").over(history()))
-        .withColumn("after", F.lead("growth").over(history()))
+        .withColumns({"undoes": F.expr(undoes), "close_no": F.row_number().over(history())})
+        .withColumn("is_rebound", (F.col("close_no") - run_start) % 2 == 1)
+        .withColumn("is_spike", F.lead("is_rebound").over(history()))
         .where(is_jump("growth"))
         .selectExpr(
             *DAY_KEY,
             "growth",
-            f"""CASE WHEN {is_jump("before")} AND NOT {is_jump("growth * before")} THEN 'rebound'
-                WHEN {is_jump("after")} AND NOT {is_jump("growth * after")} THEN 'spike'
-                ELSE 'level_shift' END AS jump_kind""",
+            """CASE WHEN is_rebound THEN 'rebound' WHEN is_spike THEN 'spike'
+                WHEN NOT is_spike THEN 'level_shift' ELSE 'unconfirmed' END AS jump_kind""",
         )
     )
+    return jumps.union(daily.where("close <= 0").selectExpr(*DAY_KEY, "NULL", "'not_positive'"))
 
 
 def split_adjusted_report_query(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -200,17 +211,24 @@ TOTAL_RETURN_SERIES_SQL = f"""
 """
 
 UNEXPLAINED_PRICE_JUMPS_SQL = f"""
+    WITH RECURSIVE closes AS MATERIALIZED (
+        SELECT *, coalesce(growth >= 1.4 OR growth * 1.4 <= 1, false) AS is_jump,
+            row_number() OVER (PARTITION BY isin ORDER BY trade_date) AS close_no
+        FROM ({TOTAL_RETURN_SERIES_SQL})
+    ), walk AS (
+        SELECT *, false AS is_rebound FROM closes WHERE close_no = 1
+        UNION ALL
+        SELECT later.*, later.is_jump AND walk.is_jump AND NOT walk.is_rebound
+            AND abs(ln(later.growth * walk.growth)) < ln(1.4)
+        FROM walk JOIN closes later ON later.isin = walk.isin AND later.close_no = walk.close_no + 1
+    )
     SELECT isin, trade_date, growth,
-        CASE WHEN takes_back THEN 'rebound' WHEN lead(takes_back) OVER history THEN 'spike'
+        CASE WHEN is_rebound THEN 'rebound' WHEN lead(is_rebound) OVER history THEN 'spike'
+            WHEN lead(isin) OVER history IS NULL THEN 'unconfirmed'
             ELSE 'level_shift' END AS jump_kind
-    FROM (
-        SELECT *, is_jump AND lag(is_jump) OVER history
-            AND abs(ln(growth * lag(growth) OVER history)) < ln(1.4) AS takes_back
-        FROM (
-            SELECT *, growth >= 1.4 OR growth * 1.4 <= 1 AS is_jump FROM ({TOTAL_RETURN_SERIES_SQL})
-        )
-        WINDOW history AS (PARTITION BY isin ORDER BY trade_date)
-    )
+    FROM walk
     WINDOW history AS (PARTITION BY isin ORDER BY trade_date)
     QUALIFY is_jump
+    UNION ALL
+    SELECT isin, trade_date, NULL, 'not_positive' FROM ({DAILY_PRICES_SQL}) WHERE close <= 0
 """

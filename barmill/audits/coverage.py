@@ -16,6 +16,9 @@ from barmill.schema import DAY_KEY
 from barmill.sources.tables import read_table
 from barmill.workspace import materialize
 
+# A clock time that is readable though loosely written, such as 9:05, 10.15 or 10:15:00.
+_LOOSE_TIME = "^ *([01]?[0-9]|2[0-3])[:.]([0-5][0-9])"
+
 
 def hourly_delivery_coverage(bars: DataFrame, calendar: DataFrame) -> DataFrame:
     """One row per session hour, empty or not, from the first through the last day with bars."""
@@ -68,16 +71,23 @@ def instrument_trading_gaps(bars: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def off_session_bars(bars: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Count, per day and reason, the timed bars outside any session. The report does count them."""
+    """Count, per day and reason, the complete bars outside any session, which the report includes.
+
+    A bar whose time cannot be read at all is listed only if its whole day is closed or unknown.
+    """
+    hour, minute = (
+        f"try_cast(regexp_extract(trade_time, '{_LOOSE_TIME}', {part}) AS int)" for part in (1, 2)
+    )
     reason = """
         CASE WHEN is_trading_day IS NULL THEN 'unknown_day'
             WHEN NOT is_trading_day THEN 'closed_day'
             WHEN minute < opens THEN 'before_open' WHEN minute > closes THEN 'after_close' END
     """
     return (
-        timed_bars(bars)
-        .groupBy("trade_date", "minute")
+        complete_bars(bars)
+        .groupBy("trade_date", "trade_time")
         .agg(F.expr("count(*) AS bars"), F.expr("sum(traded_volume) AS volume"))
+        .withColumn("minute", F.expr(f"{hour} * 60 + {minute}"))
         .join(_sessions(calendar), "trade_date", "left")
         .groupBy("trade_date", F.expr(f"{reason} AS reason"))
         .agg(F.expr("sum(bars) AS bar_count"), F.expr("sum(volume) AS volume"))
@@ -86,15 +96,16 @@ def off_session_bars(bars: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def delivery_delay_profile(bars: DataFrame) -> DataFrame:
-    """Per day, how many whole minutes after their own time half, 99% and all of its bars were in.
+    """Per day, how many whole minutes after it began half, 99% and all of its complete bars were in.
 
     It shows how long a run must wait before it takes a day as complete. The percentiles are exact:
     they are read from a histogram with one row per day and minute of delay.
     """
     day = Window.partitionBy("trade_date")
+    since_midnight = "(arrived_at - CAST(trade_date AS timestamp_ntz)) DIV INTERVAL 1 MINUTE"
     return (
-        timed_bars(bars)
-        .groupBy("trade_date", F.expr("(arrived_at - bar_ts) DIV INTERVAL 1 MINUTE AS delay"))
+        complete_bars(bars)
+        .groupBy("trade_date", F.expr(f"{since_midnight} AS delay"))
         .agg(F.count("*").alias("bars"), F.count_if(is_late()).alias("late_bars"))
         .withColumn("arrived", F.sum("bars").over(day.orderBy("delay")))
         .withColumn("total", F.sum("bars").over(day))
@@ -178,13 +189,18 @@ INSTRUMENT_TRADING_GAPS_SQL = f"""
 OFF_SESSION_BARS_SQL = f"""
     SELECT trade_date,
         CASE WHEN calendar_date IS NULL THEN 'unknown_day' WHEN NOT is_trading_day THEN 'closed_day'
-            WHEN regexp_full_match(open_time, '{MINUTE_PATTERN}') AND trade_time < open_time
+            WHEN regexp_full_match(open_time, '{MINUTE_PATTERN}') AND clock < open_time
                 THEN 'before_open'
-            WHEN regexp_full_match(close_time, '{MINUTE_PATTERN}') AND trade_time > close_time
+            WHEN regexp_full_match(close_time, '{MINUTE_PATTERN}') AND clock > close_time
                 THEN 'after_close'
         END AS reason,
         count(*) AS bar_count, sum(traded_volume)::BIGINT AS volume
-    FROM ({TIMED_BARS_SQL}) LEFT JOIN trading_calendar ON calendar_date = trade_date
+    FROM (
+        SELECT *, lpad(nullif(regexp_extract(trade_time, '{_LOOSE_TIME}', 1), ''), 2, '0')
+            || ':' || regexp_extract(trade_time, '{_LOOSE_TIME}', 2) AS clock
+        FROM ({COMPLETE_BARS_SQL})
+    )
+    LEFT JOIN trading_calendar ON calendar_date = trade_date
     WHERE reason IS NOT NULL
     GROUP BY trade_date, reason
 """
@@ -195,8 +211,8 @@ DELIVERY_DELAY_PROFILE_SQL = f"""
         delays[(99 * len(delays) + 99) // 100] AS p99_minutes, delays[-1] AS max_minutes
     FROM (
         SELECT trade_date, count(*) FILTER (arrived_at::DATE > trade_date) AS late_bars,
-            list_sort(list(date_sub('minute', bar_ts, arrived_at))) AS delays
-        FROM ({TIMED_BARS_SQL})
+            list_sort(list(date_sub('minute', trade_date::TIMESTAMP, arrived_at))) AS delays
+        FROM ({COMPLETE_BARS_SQL})
         GROUP BY trade_date
     )
 """

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from barmill.functions.dates import STAMP_PATTERN, leading_day, parse_day_sql, parse_stamp
 from barmill.functions.prices import to_cents, to_cents_sql
 from barmill.operators.candles import (
     DAILY_PRICES_SQL,
@@ -70,6 +71,46 @@ def feed_reconciliation(
     )
 
 
+def ledger_output_reconciliation(
+    archive: DataFrame, entries: DataFrame, calendar: DataFrame
+) -> DataFrame:
+    """Match the ledger's entries with the stored reports, by day and the second of their run.
+
+    A report without an entry is ``unrecorded``, or ``unverifiable`` if an entry without a full
+    stamp names its day. An entry without a report is ``no_output``, unless it is a ``closed_day``.
+    """
+    run_key = ["source_date", "run_ts"]
+    is_timed = F.length("datetime_of_processing") == len("yyyy-MM-dd HH:mm:ss")
+    recorded = (
+        entries.groupBy(
+            leading_day("source_date").alias("source_date"),
+            F.when(is_timed, parse_stamp("datetime_of_processing")).alias("run_ts"),
+        )
+        .agg(F.count("*").alias("entry_count"))
+        .where("source_date IS NOT NULL")
+    )
+    whole_second = "run_ts - make_dt_interval(0, 0, 0, extract(SECOND FROM run_ts) % 1) AS run_ts"
+    published = archive.groupBy(F.expr("trade_date AS source_date"), F.expr(whole_second)).agg(
+        F.count("*").alias("report_rows")
+    )
+    untimed = recorded.where("run_ts IS NULL").selectExpr("source_date", "true AS has_untimed")
+    days = calendar.selectExpr("calendar_date AS source_date", "is_trading_day")
+    return (
+        recorded.where("run_ts IS NOT NULL")
+        .join(published, run_key, "full")
+        .join(untimed, "source_date", "left")
+        .join(days, "source_date", "left")
+        .selectExpr(
+            *run_key,
+            "coalesce(entry_count, 0) AS entry_count",
+            "coalesce(report_rows, 0) AS report_rows",
+            """CASE WHEN entry_count > 0 AND report_rows > 0 THEN 'matched'
+                WHEN report_rows > 0 THEN IF(has_untimed, 'unverifiable', 'unrecorded')
+                ELSE IF(NOT is_trading_day, 'closed_day', 'no_output') END AS match_status""",
+        )
+    )
+
+
 def lookback_loss_audit_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The changes in a data folder that a look-back of one calendar day loses."""
     return lookback_loss_audit(read_table(spark, data_dir, "bars"))
@@ -86,6 +127,12 @@ def feed_reconciliation_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_reconciliation(read_table(spark, data_dir, "bars"), file_bars)
 
 
+def ledger_output_reconciliation_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A data folder's report archive against its ledger."""
+    tables = ("report_archive", "run_ledger", "trading_calendar")
+    return ledger_output_reconciliation(*(read_table(spark, data_dir, name) for name in tables))
+
+
 # The same results in DuckDB's SQL, which the tests compare the queries with.
 
 LOOKBACK_LOSS_AUDIT_SQL = f"""
@@ -125,3 +172,30 @@ FEED_RECONCILIATION_SQL = f"""
     FROM ({DAILY_PRICES_SQL}) feed
     FULL JOIN ({daily_prices_sql(_FILE_BARS_SQL)}) files USING (isin, trade_date)
 """
+
+LEDGER_OUTPUT_RECONCILIATION_SQL = f"""
+    WITH entries AS (
+        SELECT {parse_day_sql("left(source_date, 10)")} AS day,
+            CASE WHEN regexp_full_match(datetime_of_processing, '{STAMP_PATTERN.removesuffix("?")}')
+                THEN TRY_CAST(datetime_of_processing AS TIMESTAMP) END AS stamp
+        FROM run_ledger
+    ), events AS (
+        SELECT day, stamp, true AS is_entry FROM entries WHERE day IS NOT NULL AND stamp IS NOT NULL
+        UNION ALL
+        SELECT trade_date, date_trunc('second', run_ts), false FROM report_archive
+    )
+    SELECT day AS source_date, stamp AS run_ts, entry_count, report_rows,
+        CASE WHEN entry_count > 0 AND report_rows > 0 THEN 'matched'
+            WHEN report_rows > 0 AND day IN (SELECT day FROM entries WHERE stamp IS NULL)
+                THEN 'unverifiable'
+            WHEN report_rows > 0 THEN 'unrecorded'
+            WHEN day IN (SELECT calendar_date FROM trading_calendar WHERE NOT is_trading_day)
+                THEN 'closed_day'
+            ELSE 'no_output' END AS match_status
+    FROM (
+        SELECT day, stamp, count(*) FILTER (is_entry) AS entry_count,
+            count(*) FILTER (NOT is_entry) AS report_rows
+        FROM events
+        GROUP BY day, stamp
+    )
+"""

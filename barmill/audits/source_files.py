@@ -13,6 +13,7 @@ from barmill.sources.line_archive import (
     ARCHIVED_RECORDS_SQL,
     archived_bars,
     archived_files,
+    content_lines,
     record_lines,
 )
 from barmill.sources.records import is_blank, split_header
@@ -93,16 +94,23 @@ def misfiled_bar_audit(file_bars: DataFrame) -> DataFrame:
 def resent_file_audit(archive: DataFrame) -> DataFrame:
     """Files with records that repeat an earlier file under a new key, and so double its volume.
 
-    Files are compared by a fingerprint of their numbered lines, which tasks add up independently.
-    The original is the first to have landed.
+    Only files whose key starts with a day count, since no run reads the others. They are compared
+    by a fingerprint of their lines, which tasks add up independently. Line ends, empty lines, a
+    byte order mark and the order of the lines do not matter. The original is the first to land.
     """
-    hashes = [f"bit_xor(xxhash64({seed}, line_no, line_text))" for seed in (1, 2)]
+    lines = content_lines(archive.where(leading_day("object_key").isNotNull()), "last_modified")
+    line = F.when(F.expr("line_no = 1"), cells.without_byte_order_mark("line")).otherwise(lines.line)
+    hashes = [
+        f"sum(CAST(xxhash64({seed}, line) AS decimal(20))) FILTER (WHERE line IS NOT NULL)"
+        for seed in (1, 2)
+    ]
     files = materialize(
-        archive.groupBy("object_key")
+        lines.withColumn("line", line)
+        .groupBy("object_key")
         .agg(
             F.expr(f"struct({', '.join(hashes)}) AS fingerprint"),
             F.expr("max(last_modified) AS landed"),
-            F.expr(r"count_if(line_text NOT IN ('', '\r')) - 1 AS record_count"),
+            F.expr("count(line) - 1 AS record_count"),
         )
         .where("record_count > 0")
     )
@@ -214,18 +222,19 @@ MISFILED_BAR_AUDIT_SQL = f"""
     GROUP BY file_day, "Date"
 """
 
-RESENT_FILE_AUDIT_SQL = """
+RESENT_FILE_AUDIT_SQL = f"""
     SELECT object_key,
         first(object_key) OVER (PARTITION BY text ORDER BY landed, object_key) AS original_key,
         landed, record_count
     FROM (
-        SELECT object_key, string_agg(line_text, chr(10) ORDER BY line_no) AS text,
-            max(last_modified) AS landed,
-            count(*) FILTER (line_text NOT IN ('', chr(13))) - 1 AS record_count
-        FROM source_lines
+        SELECT object_key, string_agg(line, chr(10) ORDER BY line) AS text,
+            count(*) - 1 AS record_count
+        FROM ({ARCHIVED_CELLS_SQL})
         GROUP BY object_key
     )
-    WHERE record_count > 0
+    JOIN (SELECT object_key, max(last_modified) AS landed FROM source_lines GROUP BY object_key)
+        USING (object_key)
+    WHERE record_count > 0 AND {parse_day_sql("left(object_key, 10)")} IS NOT NULL
     QUALIFY object_key <> original_key
 """
 

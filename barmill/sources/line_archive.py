@@ -16,11 +16,11 @@ from barmill.schema import BAR_FIELDS, DELIVERY_FIELDS
 from barmill.sources.records import locate_fields, parse_records
 
 
-def content_lines(archive: DataFrame) -> DataFrame:
-    """Each ``line`` without its carriage return, or null if it is empty."""
+def content_lines(archive: DataFrame, *others: str) -> DataFrame:
+    """Each ``line`` without its carriage return, or null if it is empty, and ``others``."""
     is_empty = f"line = '' OR (line_no <= 1 AND line = '{cells.BYTE_ORDER_MARK}')"
     return archive.select(
-        "object_key", "line_no", cells.without_carriage_return("line_text").alias("line")
+        "object_key", "line_no", *others, cells.without_carriage_return("line_text").alias("line")
     ).withColumn("line", F.expr(f"IF({is_empty}, NULL, line)"))
 
 
