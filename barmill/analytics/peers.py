@@ -7,7 +7,7 @@ same whether the largest group has a dozen members or a third of the market.
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barmill.analytics.returns import DAILY_RETURNS_SQL, MIN_RETURNS, daily_returns, return_series
@@ -50,6 +50,47 @@ def peer_correlations(
     )
 
 
+def closest_peers(
+    bars: DataFrame, instruments: DataFrame, count: int = 5, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Each instrument's ``count`` most correlated peers, of all those in ``peer_correlations``.
+
+    Correlations are ranked at nine decimals, and ties go to the lesser isin. A task passes on only
+    its best ``count`` for each instrument, so the pairs of a large group are never listed.
+    """
+
+    def best_in_tile(tile: pa.Table) -> pa.Table:
+        tile = tile.sort_by("isin")
+        a, b, *measures = _tile_correlations(tile)
+        own, peer = np.append(a, b), np.append(b, a)
+        shared_days, correlation = (np.tile(values, 2) for values in measures)
+        rounded = np.round(correlation, 9)
+        order = np.lexsort((peer, -rounded, own))
+        best = order[np.arange(len(order)) - np.searchsorted(own[order], own[order]) < count]
+        return pa.table(
+            {
+                "isin": tile["isin"].take(own[best]),
+                "peer_isin": tile["isin"].take(peer[best]),
+                "peer_group_id": tile["peer_group_id"].take(own[best]),
+                "shared_days": shared_days[best],
+                "correlation": correlation[best],
+                "rounded": rounded[best],
+            }
+        )
+
+    candidates = _tiles(bars, instruments, block_rows).applyInArrow(
+        best_in_tile,
+        """isin string, peer_isin string, peer_group_id bigint, shared_days int,
+           correlation double, rounded double""",
+    )
+    ranking = Window.partitionBy("isin").orderBy(F.desc("rounded"), "peer_isin")
+    return (
+        candidates.withColumn("place", F.row_number().over(ranking))
+        .where(f"place <= {count}")
+        .select("isin", "place", "peer_isin", "peer_group_id", "shared_days", "correlation")
+    )
+
+
 def comovement_clusters(
     bars: DataFrame,
     instruments: DataFrame,
@@ -155,6 +196,14 @@ def peer_return_correlation_query(spark: SparkSession, data_dir: str) -> DataFra
     return peer_correlations(read_table(spark, data_dir, "bars"), instruments)
 
 
+def closest_peers_query(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five most correlated peers of each instrument, within a data folder's wide groups."""
+    groups = read_table(spark, data_dir, "wide_peer_groups")
+    peers = groups.withColumnRenamed("wide_group_id", "peer_group_id")
+    found = closest_peers(read_table(spark, data_dir, "bars"), peers)
+    return found.withColumnRenamed("peer_group_id", "wide_group_id")
+
+
 def comovement_clusters_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clusters of highly correlated peers in a data folder."""
     instruments = read_table(spark, data_dir, "instruments")
@@ -163,18 +212,35 @@ def comovement_clusters_query(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # The same results in DuckDB's SQL, which the tests compare the queries with.
 
-PEER_RETURN_CORRELATION_SQL = f"""
-    WITH peers AS (
-        SELECT isin, peer_group_id, trade_date, daily_return
-        FROM ({DAILY_RETURNS_SQL}) JOIN instruments USING (isin)
+
+def _correlations_sql(groups: str, group_id: str) -> str:
+    return f"""
+        WITH peers AS (
+            SELECT isin, {group_id}, trade_date, daily_return
+            FROM ({DAILY_RETURNS_SQL}) JOIN {groups} USING (isin)
+        )
+        SELECT a.isin AS isin_a, b.isin AS isin_b, {group_id}, count(*)::INT AS shared_days,
+            corr(a.daily_return, b.daily_return) AS correlation
+        FROM peers a JOIN peers b USING ({group_id}, trade_date)
+        WHERE a.isin < b.isin
+        GROUP BY a.isin, b.isin, {group_id}
+        HAVING count(*) >= 20 AND min(a.daily_return) < max(a.daily_return)
+            AND min(b.daily_return) < max(b.daily_return)
+    """
+
+
+PEER_RETURN_CORRELATION_SQL = _correlations_sql("instruments", "peer_group_id")
+
+CLOSEST_PEERS_SQL = f"""
+    SELECT isin,
+        (row_number() OVER (PARTITION BY isin ORDER BY -round(correlation, 9), peer_isin))::INT
+            AS place,
+        peer_isin, wide_group_id, shared_days, correlation
+    FROM (
+        SELECT *, unnest([isin_a, isin_b]) AS isin, unnest([isin_b, isin_a]) AS peer_isin
+        FROM ({_correlations_sql("wide_peer_groups", "wide_group_id")})
     )
-    SELECT a.isin AS isin_a, b.isin AS isin_b, peer_group_id, count(*)::INT AS shared_days,
-        corr(a.daily_return, b.daily_return) AS correlation
-    FROM peers a JOIN peers b USING (peer_group_id, trade_date)
-    WHERE a.isin < b.isin
-    GROUP BY a.isin, b.isin, peer_group_id
-    HAVING count(*) >= 20 AND min(a.daily_return) < max(a.daily_return)
-        AND min(b.daily_return) < max(b.daily_return)
+    QUALIFY place <= 5
 """
 
 COMOVEMENT_CLUSTERS_SQL = f"""

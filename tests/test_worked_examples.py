@@ -3,11 +3,17 @@
 import math
 from datetime import date, datetime, timedelta
 
-from barmill.analytics import corporate_actions, market, periods, risk, trend
+from barmill.analytics import corporate_actions, intraday, market, periods, risk, sectors, trend
 from barmill.analytics.currencies import euro_converted_report
-from barmill.analytics.valuation import hourly_price_snapshots
-from barmill.audits.bar_quality import price_outlier_bars
-from barmill.audits.reports import lookback_loss_audit
+from barmill.analytics.momentum import momentum_backtest
+from barmill.analytics.peers import closest_peers, comovement_clusters, peer_correlations
+from barmill.analytics.valuation import calendar_filled_closes, hourly_price_snapshots
+from barmill.audits.bar_quality import bar_quality_profile, price_outlier_bars, repeated_bar_audit
+from barmill.audits.reports import feed_reconciliation, lookback_loss_audit, report_restatements
+from barmill.operators.report import bars_with_open_close
+from barmill.plans.instrument_master import mnemonic_history
+from barmill.plans.report_table import compact_archive
+from barmill.schema import BAR_COLUMNS, BAR_FIELDS, REPORT_SCHEMA
 from tests.builders import bar, bars_frame, frame
 from tests.comparison import assert_same_rows, rows_of
 
@@ -139,3 +145,145 @@ def test_each_copy_of_an_outlier_is_listed_but_not_a_price_on_the_limit(spark):
 def test_a_longer_look_back_loses_fewer_changes(spark):
     found = lookback_loss_audit(closes(spark, 1.0, None, 2.0, None, None, 3.0), lookback_days=2)
     assert rows_of(found) == [("A", on(5), on(2), 3, 50)]
+
+
+def test_every_bar_carries_the_open_and_close_of_its_day(spark):
+    prices = [(0, "10:00", 3.0), (0, "09:00", 2.0), (0, "09:00", 1.0), (0, "10:00", 2.5), (3, "09:00", 7.0)]
+    bars = [bar("A", on(number), at, price, end_price=99.0) for number, at, price in prices]
+    bars.append(bar("A", on(0), "17:00", 50.0, mnemonic=None))
+    assert [row[1:] for row in rows_of(bars_with_open_close(bars_frame(spark, bars)))] == [
+        (on(0), "09:00", 1, 1, 3, None),
+        (on(0), "09:00", 2, 1, 3, None),
+        (on(0), "10:00", 2.5, 1, 3, None),
+        (on(0), "10:00", 3, 1, 3, None),
+        (on(3), "09:00", 7, 7, 7, 3),
+    ]
+
+
+def test_a_return_to_an_old_mnemonic_is_a_new_version(spark):
+    names = [(0, "09:00", "X"), (1, "09:00", "X"), (2, "09:00", "X"), (2, "17:00", "Y"), (5, "09:00", "X")]
+    bars = [bar("A", on(number), at, 1.0, mnemonic=name, security_id=4) for number, at, name in names]
+    assert rows_of(mnemonic_history(bars_frame(spark, bars))) == [
+        (4, 1, "X", on(0), on(2)),
+        (4, 2, "Y", on(2), on(5)),
+        (4, 3, "X", on(5), None),
+    ]
+
+
+def test_the_latest_run_replaces_a_row_whole_and_its_changes_are_listed(spark, tmp_path):
+    runs = [datetime(2022, 5, number, 22) for number in (2, 3, 4)]
+    measures = [(1.0, 2.0, 1.0, 2.0, 10, 5.0)] * 2 + [(1.0, 1.5, 1.0, 2.0, 10, None)]
+    rows = [(run, "A", on(0), *values) for run, values in zip(runs, measures)]
+    archive = frame(spark, f"run_ts timestamp_ntz, {REPORT_SCHEMA}", rows)
+    compacted = compact_archive(archive, str(tmp_path)).read()
+    assert rows_of(compacted) == [("A", on(0), *measures[2], runs[2], runs[0], 3)]
+    assert rows_of(report_restatements(archive)) == [("A", on(0), runs[2], runs[1], 2, 2, 1.5, 10, 10)]
+
+
+def test_the_true_range_reaches_back_to_the_previous_close(spark):
+    found = trend.average_true_range(closes(spark, 10.0, 14.0, 12.0, 12.0), span=2)
+    assert rows_of(found) == [("A", on(2), (4 + 2) / 2), ("A", on(3), (3 + 0) / 2)]
+
+
+def test_the_figures_within_a_day(spark):
+    ticks = [("09:00", 2.0, 10), ("09:00", 4.0, 30), ("09:29", 8.0, 0), ("09:30", 2.0, 40)]
+    bars = bars_frame(spark, [bar("A", on(0), *tick, number_of_trades=2) for tick in ticks])
+    assert rows_of(intraday.daily_vwap_turnover(bars)) == [("A", on(0), "EUR", 80, 220, 2.75, 6)]
+    assert [row[2:] for row in rows_of(intraday.running_intraday_totals(bars))] == [
+        ("09:00", 4, 2, 4, 40),
+        ("09:29", 8, 2, 8, 40),
+        ("09:30", 2, 2, 8, 80),
+    ]
+    assert rows_of(intraday.intraday_volume_profile(bars)) == [
+        ("A", "09:00", 40, 1, 0.5),
+        ("A", "09:30", 40, 1, 0.5),
+    ]
+    steps = math.hypot(math.log(2), math.log(4))
+    assert_same_rows(rows_of(intraday.realized_volatility(bars)), [("A", on(0), 2, steps)])
+
+
+def test_sectors_are_totalled_and_chained_with_unknown_instruments_apart(spark):
+    classes = [("A", "mining", "share"), ("B", "mining", "bond")]
+    master = frame(spark, "isin string, sector string, security_type string", classes)
+    prices = {"A": (100.0, 104.0, 208.0), "B": (50.0, 50.0), "C": (7.0,)}
+    days = [bar(isin, on(n), "12:00", p, 1) for isin in prices for n, p in enumerate(prices[isin])]
+    bars = bars_frame(spark, days)
+    assert [row[2:] for row in rows_of(sectors.sector_turnover_rollup(bars, master))] == [
+        (0, "all", "all", 3, 6, 519),
+        (1, "mining", "all", 2, 5, 512),
+        (1, "unknown", "all", 1, 1, 7),
+        (2, "mining", "bond", 1, 2, 100),
+        (2, "mining", "share", 1, 3, 412),
+        (2, "unknown", "unknown", 1, 1, 7),
+    ]
+    assert_same_rows(
+        rows_of(sectors.sector_index_levels(bars, master)),
+        [("mining", on(1), 2, 0.02, 102.0), ("mining", on(2), 1, 0.1, 112.2)],
+    )
+
+
+def test_a_close_is_carried_over_trading_days_only(spark):
+    days = [(on(number), number != 2) for number in range(6)]
+    calendar = frame(spark, "calendar_date date, is_trading_day boolean", days)
+    found = calendar_filled_closes(closes(spark, 5.0, None, None, 6.0), calendar)
+    assert [row[1:] for row in rows_of(found)] == [
+        (on(0), 5, on(0), 10, False),
+        (on(1), 5, on(0), 0, True),
+        (on(3), 6, on(3), 10, False),
+    ]
+
+
+def test_a_rise_is_a_new_high_only_above_all_earlier_closes(spark):
+    assert [row[1:] for row in rows_of(market.market_breadth(closes(spark, 5.0, 3.0, 4.0, 6.0)))] == [
+        (0, 0, 0, 1, 0, 0, 0),
+        (0, 1, 0, 0, 0, 1, -1),
+        (1, 0, 0, 0, 0, 0, 0),
+        (1, 0, 0, 0, 1, 0, 1),
+    ]
+
+
+def test_dropped_implausible_and_repeated_bars_are_counted(spark):
+    good = bar("XX0000000001", on(0), "09:00", 1.0)
+    corrected = good | {"traded_volume": 4, "arrived_at": datetime(2022, 5, 9)}
+    odd = bar("x", on(0), "9:05", 0.0, -1, min_price=0.5)
+    bars = bars_frame(spark, [good, good, corrected, odd, good | {"end_price": math.nan}])
+    assert rows_of(bar_quality_profile(bars)) == [(on(0), 5, 1, 10, 1, 1, 1, 1, 1)]
+    assert rows_of(repeated_bar_audit(bars)) == [("XX0000000001", on(0), 2, 1, 24, 4)]
+
+
+def test_two_feeds_agree_within_one_percent(spark):
+    files = closes(spark, 101.0, 101.5, None, 3.0).select(*BAR_COLUMNS).toDF(*BAR_FIELDS.names)
+    found = feed_reconciliation(closes(spark, 100.0, 100.0, 100.0), files)
+    assert [row[-1] for row in rows_of(found)] == ["agree", "differ", "main_only", "files_only"]
+
+
+def test_peers_that_move_alike_against_each_other_or_not_at_all(spark):
+    swings = {"A": (16.0, 17.0), "B": (32.0, 34.0), "C": (17.0, 16.0), "D": (5.0, 5.0)}
+    days = [bar(isin, on(n), "12:00", swings[isin][n % 2]) for isin in swings for n in range(21)]
+    bars = bars_frame(spark, days)
+    group = frame(spark, "isin string, peer_group_id bigint", [(isin, 9) for isin in swings])
+    assert_same_rows(
+        rows_of(peer_correlations(bars, group)),
+        [("A", "B", 9, 20, 1.0), ("A", "C", 9, 20, -1.0), ("B", "C", 9, 20, -1.0)],
+    )
+    assert_same_rows(
+        rows_of(closest_peers(bars, group, count=1, block_rows=1)),
+        [("A", 1, "B", 9, 20, 1.0), ("B", 1, "A", 9, 20, 1.0), ("C", 1, "A", 9, 20, -1.0)],
+    )
+    clusters = [("A", "A", 2), ("B", "A", 2), ("C", "C", 1), ("D", "D", 1)]
+    assert rows_of(comovement_clusters(bars, group)) == clusters
+    betas = [("A", 4.0), ("B", 4.0), ("C", -4.0), ("D", 0.0)]
+    assert_same_rows(rows_of(market.market_beta(bars).select("isin", "beta")), betas)
+
+
+def test_portfolios_are_formed_on_growth_after_splits_and_earn_the_next_week(spark):
+    weekly = {"A": (10.0, 6.0, 9.0, 4.5), "B": (10.0, 11.0, None, 20.0), "C": (10.0, 9.0, 4.5, 9.0)}
+    bars = [bar(i, on(7 * n), "12:00", p) for i in weekly for n, p in enumerate(weekly[i]) if p]
+    split = frame(spark, ACTIONS, [(1, "A", on(7), "split", 2.0, None)] * 2)
+    found = momentum_backtest(bars_frame(spark, bars), split, portfolios=2, formation_weeks=1)
+    assert rows_of(found) == [
+        (on(14), 1, 1, -0.5, 50),
+        (on(14), 2, 2, 0.25, 125),
+        (on(21), 1, 1, 1, 100),
+        (on(21), 2, 1, -0.5, 62.5),
+    ]
