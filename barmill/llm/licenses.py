@@ -35,7 +35,7 @@ _FILTER_BITS = 22
 
 _COLUMNS = """
     licenses array<string>,
-    notices array<struct<license: string, terms: string, containment: double, start: long, end: long>>
+    notices array<struct<license string, terms string, containment double, start long, end long>>
 """
 
 
@@ -71,7 +71,7 @@ class TemplateIndex:
         weakest = min(assured_similarity(size, min_containment) for size in sizes)
         self.bands = bands_needed(weakest, miss_rate)
         if self.bands * sizes.sum() > MAX_INDEX_KEYS:
-            raise SettingsError("These templates are too many for one index; scan for them in parts")
+            raise SettingsError("Too many templates for one index; scan for them in parts")
 
         self._sets = [np.unique(one) for one in np.split(shingles.hashes, shingles.bounds[1:-1])]
         self._known = np.zeros(1 << _FILTER_BITS, bool)
@@ -165,7 +165,7 @@ def scan_licenses(
     min_containment: float = MIN_CONTAINMENT,
     miss_rate: float = MISS_RATE,
 ) -> DataFrame:
-    """Per row of ``docs``: its ``doc_id``, the sorted ``licenses`` it declares, and their ``notices``.
+    """Per row of ``docs``: ``doc_id``, the sorted ``licenses`` declared, and their ``notices``.
 
     A notice is a passage that holds at least ``min_containment`` of a template's three-word
     shingles, whatever its case and punctuation. One is overlooked with a chance of at most
@@ -211,11 +211,12 @@ def _best_of_overlapping(passages: list[tuple]) -> list[tuple]:
 
 def license_scan_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for every document the common licenses that it declares, and where."""
+    spans = "transform(notices, one -> concat_ws(':', one.license, one.start, one.end))"
     return scan_licenses(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "array_join(licenses, ',') AS licenses",
         "array_join(sort_array(array_distinct(notices.terms)), ',') AS terms",
         "CAST(size(notices) AS long) AS n_notices",
         "array_max(notices.containment) AS containment",
-        "array_join(transform(notices, n -> concat_ws(':', n.license, n.start, n.end)), ',') AS spans",
+        f"array_join({spans}, ',') AS spans",
     )

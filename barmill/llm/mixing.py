@@ -16,6 +16,7 @@ from barmill.errors import SettingsError
 from barmill.llm.batches import map_texts
 from barmill.llm.words import words_of
 from barmill.operators.joins import attach, broadcast_if_small
+from barmill.operators.ranks import with_ranks
 from barmill.sources.tables import read_table
 from barmill.workspace import materialize
 
@@ -37,21 +38,10 @@ def document_sizes(docs: DataFrame) -> DataFrame:
 
 
 def cyclic_weights(sizes: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> DataFrame:
-    """Deal the weights of a cycle to the sources in order of code point, with null last.
-
-    Sources are numbered within sorted ranges, so that no task has to hold them all.
-    """
-    order = F.asc_nulls_last("source")
-    ranged = materialize(sizes.select("source").distinct().repartitionByRange(order))
-    ranged = ranged.withColumn("part", F.spark_partition_id())
-    offsets = (
-        ranged.groupBy("part")
-        .count()
-        .selectExpr("part", "sum(count) OVER (ORDER BY part) - count AS before")
-    )
-    place = F.col("before") + F.row_number().over(Window.partitionBy("part").orderBy(order)) - 1
-    weight = F.lit([float(weight) for weight in cycle])[place % len(cycle)]
-    return ranged.join(offsets, "part").select("source", weight.alias("weight"))
+    """Deal the weights of a cycle to the sources in order of code point, with null last."""
+    sources = with_ranks(sizes.select("source").distinct(), [], [F.asc_nulls_last("source")])
+    weight = F.lit([float(weight) for weight in cycle])[(F.col("rank") - 1) % len(cycle)]
+    return sources.select("source", weight.alias("weight"))
 
 
 def plan_mixture(
@@ -100,7 +90,7 @@ def plan_mixture(
 
 
 def count_copies(sizes: DataFrame, plan: DataFrame) -> DataFrame:
-    """Per row of ``sizes``: its source's size and target, the words ``taken`` and its ``copies``."""
+    """Per row of ``sizes``: its source's size and target, the words ``taken``, its ``copies``."""
     return _with_copies(sizes.select("doc_id", "source", "size"), plan).selectExpr(
         "doc_id", "size", "source_size", "target", "copies * size AS taken", "copies", "source"
     )

@@ -3,8 +3,8 @@
 The method is that of Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for
 Generic Similarity Measures" (2011): a neighbour of a neighbour is likely to be a neighbour. Each
 round joins every node's neighbours with their vectors, compares them with each other, and merges
-the better pairs into the graph. Nodes are worked in hash blocks of bounded size, so a vector goes to
-a block once however many of its nodes need it, and it travels as one byte per component.
+the better pairs into the graph. Nodes are worked in hash blocks of bounded size, so a vector goes
+to a block once however many of its nodes need it, and it travels as one byte per component.
 """
 
 import math
@@ -93,7 +93,8 @@ def neighbour_links(
     Rounds go on until one replaces at most ``settled_share`` of the edges.
     """
     graph = materialize(_unconnected(nodes, blocks.dimensions))
-    groups = max(math.ceil(n_nodes / FIRST_GROUP_NODES), min(n_nodes // (2 * degree), MIN_BLOCKS), 1)
+    group_nodes = min(FIRST_GROUP_NODES, max(n_nodes / MIN_BLOCKS, 2 * degree))
+    groups = max(1, math.ceil(n_nodes / group_nodes))
     hubs = [F.pmod(F.xxhash64("node", F.lit(n)), F.lit(groups)) + n * groups for n in range(2)]
     meetings = graph.select(F.explode(F.array(hubs)).alias("hub"), "node")
     while True:
@@ -130,7 +131,8 @@ def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
     edges = graph.select("node", F.inline(F.arrays_zip("neighbours", "scores")))
     nearest = Window.partitionBy("neighbours").orderBy(F.desc("scores"), "node")
     backward = edges.withColumn("place", F.row_number().over(nearest)).where(f"place <= {degree}")
-    return backward.selectExpr("neighbours AS hub", "node").union(edges.select("node", "neighbours"))
+    both_ways = backward.select("neighbours", "node").union(edges.select("node", "neighbours"))
+    return both_ways.toDF("hub", "node")
 
 
 def _improved(graph: DataFrame, meetings: DataFrame, blocks: Blocks, degree: int) -> DataFrame:
@@ -156,12 +158,14 @@ def _improved(graph: DataFrame, meetings: DataFrame, blocks: Blocks, degree: int
         .groupBy("block")
         .applyInArrow(propose, _LISTS)
     )
-    by_block = [frame.select("*", blocks.of_column("node")).groupBy("block") for frame in (graph, proposals)]
-    return by_block[0].cogroup(by_block[1]).applyInArrow(merge, f"{_LISTS}, code binary, changed long")
+    own, proposed = (
+        rows.select("*", blocks.of_column("node")).groupBy("block") for rows in (graph, proposals)
+    )
+    return own.cogroup(proposed).applyInArrow(merge, f"{_LISTS}, code binary, changed long")
 
 
 def _local_joins(guests: pa.Table, degree: int) -> Pairs:
-    """Compare the nodes at each hub of a block, and keep the pairs that improve on a node's list."""
+    """Compare the nodes at each hub of a block, and keep the pairs that improve a node's list."""
     nodes, to_beat = np.asarray(guests["node"]), np.asarray(guests["to_beat"])
     codes = np.frombuffer(b"".join(guests["code"].to_pylist()), np.int8).reshape(len(nodes), -1)
     hubs, bounds = from_lists(guests["hubs"])

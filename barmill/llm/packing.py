@@ -119,7 +119,8 @@ def pack_documents(
     shard = F.pmod(F.xxhash64("doc_id", "start", "salt"), F.lit(shards))
     placed = StructType.fromDDL("sequence_id long, offset long, padded_length long")
     schema = StructType([*pieces.drop("salt").schema, *placed])
-    return pieces.withColumn("shard", shard).drop("salt").groupBy("shard").applyInArrow(pack, schema)
+    by_shard = pieces.withColumn("shard", shard).drop("salt").groupBy("shard")
+    return by_shard.applyInArrow(pack, schema)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
@@ -174,7 +175,8 @@ def _cut(docs: DataFrame, vocabulary: str, window: int, end_id: int) -> DataFram
                 for doc_id in rows["doc_id"].to_pylist():
                     salts.append(seen[doc_id])
                     seen[doc_id] += 1
-                doc, columns = _windows(np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, window)
+                closed = np.insert(ids, bounds[1:], end_id)
+                doc, columns = _windows(closed, np.diff(bounds) + 1, window)
                 own = {"doc_id": rows["doc_id"].take(doc), "salt": np.array(salts)[doc]}
                 yield pa.RecordBatch.from_pydict(own | columns, schema)
 

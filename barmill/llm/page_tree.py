@@ -122,7 +122,8 @@ class PageTree:
             is_menu = node.links > 2 and 3 * node.link_chars > 2 * node.chars
             is_body = best > UNMARKED and node.chars == longest
             is_title = node.has_headline and (standings[number] > UNMARKED or best == NAMED)
-            if node.chars and (standings[number] < best and not is_title or is_menu and not is_body):
+            is_outside = standings[number] < best and not is_title
+            if node.chars and (is_outside or is_menu and not is_body):
                 standings[number] = FURNITURE
         return standings
 
@@ -134,8 +135,8 @@ class PageTree:
         label, words = tag, ()
         if "class" in attributes or "id" in attributes:
             label = " ".join([tag, *_NAME_WORD.findall(attributes.get("class", ""))])
-            names = _DESCRIPTION.sub("", f"{attributes.get('class', '')} {attributes.get('id', '')}")
-            words = [word.lower() for word in _NAME_WORD.findall(names)]
+            names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
+            words = [word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", names))]
         in_article = self.nodes[self._open[-1][1]].in_article
         if tag in _FURNITURE_TAGS or (tag == "header" or "header" in words) and not in_article:
             return label, FURNITURE
@@ -150,7 +151,7 @@ class PageTree:
             return label, ARTICLE
         if tag == "main" or attributes.get("role") == "main":
             return label, MAIN
-        is_named = words and tag in ("div", "section", "td") and not _ARTICLE_WORDS.isdisjoint(words)
+        is_named = tag in ("div", "section", "td") and not _ARTICLE_WORDS.isdisjoint(words)
         return label, NAMED if is_named else UNMARKED
 
     def _start(self, tag: str, label: str, cue: int) -> None:

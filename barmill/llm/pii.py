@@ -83,7 +83,8 @@ def mask_personal_data(docs: DataFrame, model: SegmentModel) -> DataFrame:
     def measure(texts: pa.Array) -> dict:
         return {"masked": [text and _masked(text, model) for text in _suspects(texts)]}
 
-    rows = map_texts(docs.select(F.struct("*").alias("row"), "text"), measure, "masked string", ["row"])
+    whole_rows = docs.select(F.struct("*").alias("row"), "text")
+    rows = map_texts(whole_rows, measure, "masked string", ["row"])
     text = F.coalesce("masked", "row.text")
     return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
@@ -112,7 +113,10 @@ def personal_data_query(spark: SparkSession, data_dir: str) -> DataFrame:
     found = find_personal_data(read_table(spark, data_dir, "documents"), default_span_model())
     return found.selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}" for kind in PATTERN_KINDS),
+        *(
+            f"bigint(size(filter(spans, s -> s.kind = '{kind}'))) AS n_{kind}"
+            for kind in PATTERN_KINDS
+        ),
         f"sha2({listed(f'filter(spans, s -> s.kind IN {PATTERN_KINDS})')}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )

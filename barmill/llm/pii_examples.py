@@ -99,8 +99,8 @@ def _filler(chance: random.Random) -> str:
 
 
 def _word(chance: random.Random) -> str:
-    syllables = range(chance.randint(2, 4))
-    return "".join(chance.choice("bcdfghklmnprstvñ") + chance.choice("aaeeiioué") for _ in syllables)
+    letters = ("bcdfghklmnprstvñ", "aaeeiioué") * chance.randint(2, 4)
+    return "".join(map(chance.choice, letters))
 
 
 def _filled(pattern: str, chance: random.Random) -> str:

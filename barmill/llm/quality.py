@@ -124,8 +124,8 @@ def _judge(spark: SparkSession, model: QualityModel, keep_from: float) -> Measur
 
     def measure(texts: pa.Array) -> dict:
         counts = _rule_counts(texts)
-        too_short = counts["n_words"] < MIN_WORDS
-        failed = too_short | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"])
+        n_words, repeated = counts["n_words"], counts["n_repeat_words"]
+        failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEAT_PERCENT * n_words)
         chance = QualityModel(*shared.value).probabilities(texts)
         return counts | {
             "base_failed": failed,
@@ -162,7 +162,7 @@ def _rule_counts(texts: pa.Array) -> dict[str, np.ndarray]:
 
 
 def _repeats(hashes: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Chain the places of equal hashes in a row: all but the last of each, and all but the first."""
+    """Chain the places of a row's equal hashes: all but the last of each, and all but the first."""
     keys = hashes + np.repeat(scrambled(np.arange(len(bounds) - 1)), np.diff(bounds))
     order = np.argsort(keys)
     equal = np.flatnonzero(np.diff(keys[order]) == 0)

@@ -1,4 +1,4 @@
-"""Documents as sets of hashed word shingles, and an exact screen for those that resemble nothing."""
+"""Documents as sets of hashed word shingles, and an exact screen for those like no other."""
 
 from fractions import Fraction
 from itertools import pairwise
@@ -47,7 +47,7 @@ def with_tokens(docs: DataFrame, shingle_words: int, keep: list[str]) -> DataFra
 
 
 def set_profiles(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """Each document's set by its ``size``, a ``fingerprint``, and its least hashes as ``sketch``."""
+    """Each document's set by ``size``, ``fingerprint``, and its least hashes as ``sketch``."""
 
     def measure(texts: pa.Array) -> dict:
         tokens, bounds = shingle_sets(texts, shingle_words)

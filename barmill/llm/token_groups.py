@@ -26,7 +26,7 @@ _PRODUCT_COLUMNS = 4096
 
 
 class Members(NamedTuple):
-    """The sets of one group. Each stands for ``copies`` documents, of which ``ids`` is the least."""
+    """A group's sets. Each stands for ``copies`` documents, and has the least of their ``ids``."""
 
     ids: np.ndarray
     copies: np.ndarray

@@ -26,7 +26,7 @@ _UNPRINTABLE = [byte for byte in range(256) if not chr(byte).isprintable() or by
 _BYTE_LETTERS = {byte: 256 + number for number, byte in enumerate(_UNPRINTABLE)}
 
 # A text whose ids change when it is encoded word by word, unless a tokenizer allows that.
-_PROBE = " It's  two\tWords,\r\n\n'll 12 3 . . e ́ ΟΔΟΣ\x0b\x0c" + " ".join(
+_PROBE = " It's  two\tWords,\r\n\n'll 12 3 . . e \u0301 ΟΔΟΣ\x0b\x0c" + " ".join(
     f"a{sign}b {sign}" for sign in (*string.punctuation, *map(chr, range(0xC0, 0x100)))
 )
 

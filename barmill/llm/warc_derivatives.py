@@ -1,7 +1,7 @@
 """Metadata and plain-text conversion records, derived from the responses of a web archive.
 
 Each derivative names its response in ``WARC-Refers-To`` and repeats its address and date. Its own
-id follows from that response, so a task that is run again gives the same bytes. Nothing is shuffled.
+id follows from that response, so a task that is redone gives the same bytes. Nothing is shuffled.
 """
 
 import base64

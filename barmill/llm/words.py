@@ -1,4 +1,4 @@
-"""Words, lines and n-grams of a slice of texts as 64-bit hashes, without a Python object for each."""
+"""Words, lines and n-grams of some texts as 64-bit hashes, without a Python object for each."""
 
 from typing import NamedTuple
 
@@ -8,9 +8,6 @@ import pyarrow.compute as pc
 
 from barmill.llm.arrays import bounds_of, places_in_row, row_numbers, row_sums, scrambled
 
-# A word is a run of anything but space, tab, line feed, vertical tab, form feed and return.
-WORD_PATTERN = r"[^\x20\x09-\x0D]+"
-
 # 2**64 divided by the golden ratio: an odd factor that spreads small numbers over all bits.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
@@ -50,7 +47,7 @@ def runs(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> Spans:
 
 
 def in_word(data: np.ndarray) -> np.ndarray:
-    """Which bytes belong to words."""
+    """Which bytes belong to words: all but space, and the controls from tab to carriage return."""
     return (data != 0x20) & ((data < 0x09) | (data > 0x0D))
 
 

@@ -20,7 +20,8 @@ CLEAN, JUNK = range(60), range(60, 84)
 
 
 def write_corpus(folder, texts, labels):
-    rows = [(n, text, "aa", ["a", "b", None][n % 3], len(text or "")) for n, text in enumerate(texts)]
+    sources = ["a", "b", None]
+    rows = [(n, text, "aa", sources[n % 3], len(text or "")) for n, text in enumerate(texts)]
     pq.write_table(arrow_table(DOCUMENTS, rows), folder / "documents.parquet")
     pq.write_table(arrow_table("doc_id bigint, quality int", labels), folder / "labels.parquet")
     return str(folder)

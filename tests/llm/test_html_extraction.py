@@ -17,6 +17,9 @@ from tests.llm.corpora import prose, with_clashing_columns
 
 PAGES = "page_id bigint, url string, html string"
 
+SOUP = """<p>,</p>,<div>,</div>,<li>,<nav>,</nav>,<span>,</span>,<span class=ad>,<h1>,<svg/>,
+    <script>,<!--,-->,<article>,</,<!,<,>,',=,&,x, """.split(",")
+
 LONE_PAGES = {
     None: "",
     "": "",
@@ -88,14 +91,7 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 @settings(max_examples=500, deadline=None)
-@given(
-    st.lists(
-        st.sampled_from(
-            "<p> </p> <div> </div> <li> <nav> </nav> <span> </span> <h1> <svg/> </ <! < > ' = & x".split()
-            + ["<span class=ad>", "<script>", "<!--", "-->", "<article>", " "]
-        )
-    )
-)
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_tag_soup_gives_a_tree(pieces):
     tree = PageTree("".join(pieces))
     assert len(tree.standings()) == len(tree.nodes)

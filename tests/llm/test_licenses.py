@@ -71,7 +71,8 @@ def test_odd_texts_and_scattered_phrases_declare_nothing(spark):
     filler = prose(random.Random(3), 30)
     texts = [*ODD_TEXTS, f"released under the {filler} under the MIT {filler} the MIT license"]
     docs = with_clashing_columns(documents(spark, texts))
-    assert [row[1:] for row in rows_of(scan_licenses(docs.union(docs)))] == [([], [])] * 2 * len(texts)
+    found = rows_of(scan_licenses(docs.union(docs)))
+    assert [row[1:] for row in found] == [([], [])] * 2 * len(texts)
     assert scan_licenses(docs.limit(0)).isEmpty()
 
 

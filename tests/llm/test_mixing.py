@@ -24,7 +24,7 @@ def plain_targets(sizes):
     ordered = sorted(sizes, key=lambda source: (source is None, source))
     weights, targets, left = dict(zip(ordered, cycle((5, 2, 1)))), {}, 1.5 * sum(sizes.values())
     while True:
-        shares = {source: left * weight / sum(weights.values()) for source, weight in weights.items()}
+        shares = {source: left * weights[source] / sum(weights.values()) for source in weights}
         full = [source for source in shares if shares[source] > 2 * sizes[source]]
         if not full:
             return targets | shares
@@ -50,7 +50,7 @@ def assert_is_the_standard_mix(rows):
 @pytest.fixture(scope="module")
 def docs(spark):
     rng = random.Random(1)
-    sources = ["hot"] * 6 + ["a", "B", "", "é", "\U0001f600", "￮", None]
+    sources = ["hot"] * 6 + ["a", "B", "", "é", "\U0001f600", "\uffee", None]
     texts = ODD_TEXTS + ["word " * rng.randrange(60) for _ in range(3000)]
     rows = [(n, text, rng.choice(sources)) for n, text in enumerate(texts)]
     return with_clashing_columns(frame(spark, SOURCED, [*rows, (-1, None, "wordless")]))

@@ -22,7 +22,7 @@ from barmill.workspace import materialize
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
 
-TRICKY = [*"aBéÉßÿµ×İΣ1 \n\t.,!'=< \x1ć̸", "'s", "'LL", "<|endoftext|>"]
+TRICKY = [*"aBéÉßÿµ×İΣ1 \n\t.,!'=< \x1c\u0338\u0301", "'s", "'LL", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

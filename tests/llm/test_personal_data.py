@@ -61,8 +61,8 @@ def test_the_patterns_find_what_their_plain_forms_find(text):
 
 
 def test_long_runs_take_linear_time(model):
-    started = time.process_time()
-    for text in ("a" * 300_000 + "@", "7" * 300_000, "0" * 300_000 + ".1.2.3", "+1" + " " * 300_000):
+    started, n = time.process_time(), 300_000
+    for text in ("a" * n + "@", "7" * n, "0" * n + ".1.2.3", "+1" + " " * n):
         text_spans(text, model)
     assert time.process_time() - started < 20
 
@@ -72,7 +72,8 @@ def test_decoding_finds_the_best_of_all_segmentations(seed):
     rng = np.random.default_rng(seed)
     spans = [(a, b) for b in range(1, 7) for a in range(max(b - 3, 0), b) if rng.random() < 0.7]
     features = {str(span): row for row, span in enumerate(spans)}
-    model = SegmentModel(("x", "y"), features, rng.normal(size=(len(spans), 3)), rng.normal(size=(3, 3)))
+    weights = rng.normal(size=(len(spans), 3))
+    model = SegmentModel(("x", "y"), features, weights, rng.normal(size=(3, 3)))
 
     def segmentations(start, before):
         if start == 6:
@@ -81,7 +82,7 @@ def test_decoding_finds_the_best_of_all_segmentations(seed):
         for score, rest in segmentations(start + 1, 0):
             yield model.transitions[before, 0] + score, rest
         for end, label in ((b, label) for a, b in spans if a == start for label in (1, 2)):
-            own = model.transitions[before, label] + model.weights[features[str((start, end))], label]
+            own = model.transitions[before, label] + weights[features[str((start, end))], label]
             for score, rest in segmentations(end, label):
                 yield own + score, [(start, end, model.kinds[label - 1]), *rest]
 

@@ -89,7 +89,8 @@ def test_calibration_recovers_the_true_odds():
 def test_without_both_labels_only_the_rules_decide(spark, labels):
     docs = documents(spark, [prose(random.Random(5), 50), "short"])
     undecided = fit_quality_model(docs, frame(spark, LABELS, labels))
-    assert rows_of(score_quality(docs, undecided).select("doc_id", "kept")) == [(0, True), (1, False)]
+    verdicts = score_quality(docs, undecided).select("doc_id", "kept")
+    assert rows_of(verdicts) == [(0, True), (1, False)]
     assert score_quality(docs.limit(0), undecided).isEmpty()
 
 

@@ -41,7 +41,8 @@ def opened(content):
     """A record's fields and block, read by Python's own header parser and checked."""
     head, _, block = bytes(content).partition(b"\r\n\r\n")
     fields = BytesHeaderParser().parsebytes(head.partition(b"\r\n")[2])
-    assert (int(fields["Content-Length"]), fields["WARC-Block-Digest"]) == (len(block), digest(block))
+    assert fields["Content-Length"] == str(len(block))
+    assert fields["WARC-Block-Digest"] == digest(block)
     return fields, block.decode()
 
 
