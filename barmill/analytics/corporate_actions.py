@@ -109,8 +109,8 @@ def unexplained_price_jumps(bars: DataFrame, actions: DataFrame, factor: float =
 
     A jump that the next close takes back is a ``spike``, usually a bad price, and that next close
     is its ``rebound``. One that the next close leaves standing is a ``level_shift``, which hints at
-    a missing or wrong notice, and one with no next close is ``unconfirmed``. A close of zero or less
-    is listed as ``not_positive``, without a growth, and is otherwise passed over.
+    a missing or wrong notice, and one with no next close is ``unconfirmed``. A close of zero or
+    less is listed as ``not_positive``, without a growth, and is otherwise passed over.
     """
 
     def is_jump(growth: str) -> str:

@@ -96,7 +96,7 @@ def off_session_bars(bars: DataFrame, calendar: DataFrame) -> DataFrame:
 
 
 def delivery_delay_profile(bars: DataFrame) -> DataFrame:
-    """Per day, how many whole minutes after it began half, 99% and all of its complete bars were in.
+    """Per day, the whole minutes from its start until half, 99% and all complete bars were in.
 
     It shows how long a run must wait before it takes a day as complete. The percentiles are exact:
     they are read from a histogram with one row per day and minute of delay.

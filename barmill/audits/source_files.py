@@ -99,13 +99,13 @@ def resent_file_audit(archive: DataFrame) -> DataFrame:
     byte order mark and the order of the lines do not matter. The original is the first to land.
     """
     lines = content_lines(archive.where(leading_day("object_key").isNotNull()), "last_modified")
-    line = F.when(F.expr("line_no = 1"), cells.without_byte_order_mark("line")).otherwise(lines.line)
+    first_line = F.when(F.expr("line_no = 1"), cells.without_byte_order_mark("line"))
     hashes = [
         f"sum(CAST(xxhash64({seed}, line) AS decimal(20))) FILTER (WHERE line IS NOT NULL)"
         for seed in (1, 2)
     ]
     files = materialize(
-        lines.withColumn("line", line)
+        lines.withColumn("line", F.coalesce(first_line, "line"))
         .groupBy("object_key")
         .agg(
             F.expr(f"struct({', '.join(hashes)}) AS fingerprint"),

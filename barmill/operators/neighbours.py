@@ -56,9 +56,9 @@ def nearest_neighbours(
         log.debug("A round changed %d of %d neighbours", changed, total)
         if changed <= settled_share * total:
             return found.select("id", "place", "neighbour", "similarity")
-        admirers = _ranked(known.selectExpr("neighbour AS id", "id AS neighbour", "similarity"), degree)
-        around = [side.selectExpr("id AS host", "neighbour AS id") for side in (known, admirers)]
-        meetings = around[0].union(around[1])
+        reverse = known.selectExpr("neighbour AS id", "id AS neighbour", "similarity")
+        around = known.unionByName(_ranked(reverse, degree), allowMissingColumns=True)
+        meetings = around.selectExpr("id AS host", "neighbour AS id")
 
 
 def _proposals(meetings: DataFrame, guests: DataFrame, count: int) -> DataFrame:
@@ -103,8 +103,8 @@ def _best_partners(
 
 def _merged(known: DataFrame, proposals: DataFrame, degree: int) -> DataFrame:
     pairs = known.unionByName(proposals, allowMissingColumns=True).groupBy("id", "neighbour")
-    distinct = pairs.agg(F.max("similarity").alias("similarity"), F.expr("count(place) = 0 AS is_new"))
-    return _ranked(distinct, degree, "is_new")
+    is_new = F.expr("count(place) = 0 AS is_new")
+    return _ranked(pairs.agg(F.max("similarity").alias("similarity"), is_new), degree, "is_new")
 
 
 def _ranked(pairs: DataFrame, degree: int, *ties: str) -> DataFrame:

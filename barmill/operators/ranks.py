@@ -26,7 +26,8 @@ def with_ranks(rows: DataFrame, groups: Sequence[str], order: Sequence[Column |
         .withColumn("ranked_before", F.sum("range_size").over(ranges) - F.col("range_size"))
         .withColumn("group_size", F.sum("range_size").over(whole))
     )
-    numbered = ranged.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    in_range = Window.partitionBy(*keys).orderBy(*order)
+    numbered = ranged.withColumn("rank", F.row_number().over(in_range))
     return (
         attach(numbered, counts, keys, "range_size")
         .withColumn("rank", F.col("ranked_before") + F.col("rank"))

@@ -69,7 +69,8 @@ def revise_report(table: PartitionedTable, bars: DataFrame, batch_id: int) -> Da
         CASE WHEN published IS NULL THEN 'inserted'
             WHEN NOT published <=> {_MEASURES} THEN 'updated' END
     """
-    candles = materialize(_with_measures(affected_candles(table, fresh, instruments, days, batch_id)))
+    affected = _affected_candles(table, fresh, instruments, days, batch_id)
+    candles = materialize(_with_measures(affected))
     revised = (
         candles.where("bar_count IS NOT NULL")
         .withColumn("repair_action", F.expr(action))
@@ -82,7 +83,7 @@ def revise_report(table: PartitionedTable, bars: DataFrame, batch_id: int) -> Da
     return changed.select(*DAY_KEY, *REPORT_NAMES.measures, "repair_action")
 
 
-def affected_candles(
+def _affected_candles(
     table: PartitionedTable, fresh: DataFrame, instruments: DataFrame, days: list, batch_id: int
 ) -> DataFrame:
     """The up-to-date candles of a batch's instruments from their first day in it, and before those
@@ -102,8 +103,9 @@ def affected_candles(
         .withColumn("new", F.expr(f"IF(batch_id >= {batch_id}, NULL, new)"))
         .withColumn("batch_id", F.expr(f"IF(new IS NULL, batch_id, {batch_id})"))
     )
-    earlier = instruments.select("isin", F.inline("earlier"))
-    return with_open_close(add_candle(current, "new")).unionByName(earlier, allowMissingColumns=True)
+    return with_open_close(add_candle(current, "new")).unionByName(
+        instruments.select("isin", F.inline("earlier")), allowMissingColumns=True
+    )
 
 
 def _with_measures(daily: DataFrame) -> DataFrame:
@@ -111,7 +113,7 @@ def _with_measures(daily: DataFrame) -> DataFrame:
 
 
 def _instruments(fresh: DataFrame, closes: PartitionedTable) -> DataFrame:
-    """Per instrument of a batch: its ``first_day``, the ``earlier`` closes and the affected ``days``.
+    """Per instrument of a batch: its ``first_day``, ``earlier`` closes and affected ``days``.
 
     If the close before its first day may be older than those kept, that day is null instead.
     """
@@ -134,7 +136,8 @@ def _instruments(fresh: DataFrame, closes: PartitionedTable) -> DataFrame:
 def _recent_closes(table: PartitionedTable) -> PartitionedTable:
     """The table of a report's latest closes. If the report has none yet, it is filled from it."""
     schema = """
-        isin string, closes array<struct<trade_date date, close double>>, bucket int, batch_id bigint
+        isin string, closes array<struct<trade_date date, close double>>, bucket int,
+        batch_id bigint
     """
     location = storage.join(table.location, "_recent_closes")
     closes = PartitionedTable(table.spark, location, schema, ("bucket",), ("isin",), table.buckets)

@@ -4,8 +4,8 @@ A file's first non-empty line is its header, and each later non-empty line is on
 order mark and carriage returns at line ends are not content.
 
 Every file is read the same way: in blocks of bounded size, each of which also fetches the header.
-Only the blocks' names are shuffled. Tasks fetch and decode a block as a whole, and all work on lines
-and cells is done by Spark's own expressions.
+Only the blocks' names are shuffled. Tasks fetch and decode a block as a whole, and all work on
+lines and cells is done by Spark's own expressions.
 """
 
 import codecs
@@ -16,6 +16,7 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from barmill.errors import SettingsError
@@ -103,7 +104,8 @@ def read_blocks(files: Files, options: CsvOptions, blank_files: bool = True) ->
     files, or undecodable ones, those of several blocks are read twice.
     """
     listing, is_split = files.listing, F.col("size_bytes") > options.block_bytes
-    cost, n_split = listing.agg(F.sum(F.col("size_bytes") + _OPEN_BYTES), F.count_if(is_split)).first()
+    all_bytes = F.sum(F.col("size_bytes") + _OPEN_BYTES)
+    cost, n_split = listing.agg(all_bytes, F.count_if(is_split)).first()
     cores = listing.sparkSession.sparkContext.defaultParallelism
     tasks = max(math.ceil((cost or 1) / TASK_BYTES), min(cores, (cost or 0) // _OPEN_BYTES))
     has_value = F.lit(True) if blank_files else _has_value(options.separator)
@@ -146,13 +148,12 @@ def _fetch(root: str, listing: DataFrame, options: CsvOptions, tasks: int) -> Da
                     yield pa.record_batch(list(zip(*rows)), schema=_TEXT_COLUMNS)
                     rows, characters = [], 0
 
-    text_schema = "object_key string, block_no long, header_line string, text string, is_whole boolean"
     return computed_once(
         listing.where("size_bytes > 0")
         .selectExpr("object_key", "size_bytes")
         .withColumn("block_no", F.expr(f"explode(sequence(0, (size_bytes - 1) DIV {block_bytes}))"))
         .repartition(tasks)
-        .mapInArrow(fetch, text_schema)
+        .mapInArrow(fetch, from_arrow_schema(_TEXT_COLUMNS))
         .withColumn("text", F.coalesce("text", _undecodable(options)))
         .withColumn(
             "records", F.expr(r"array_remove(split(replace(text || '\n', '\r\n', '\n'), '\n'), '')")

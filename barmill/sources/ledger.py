@@ -97,7 +97,7 @@ def _check_folder(spark: SparkSession, location: str) -> None:
     if not storage.exists(spark, location):
         return
     files = spark.read.text(storage.literal(location), wholetext=True)
-    first_line = F.regexp_extract("value", r"\A﻿?[\r\n]*([^\r\n]*)", 1)
+    first_line = F.regexp_extract("value", r"\A\ufeff?[\r\n]*([^\r\n]*)", 1)
     headers = split_header(files.select(first_line.alias("header_line")).where("header_line != ''"))
     if wrong := headers.where(F.col("header") != F.lit(LEDGER_COLUMNS)).first():
         _require_header(location, wrong.header)

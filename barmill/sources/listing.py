@@ -115,7 +115,8 @@ def list_files(files: FileSet) -> DataFrame:
             is_folder = entries["size_bytes"].is_null().to_numpy(False)
             yield entries.filter(~is_folder)
             for key in entries["object_key"].filter(is_folder).to_pylist():
-                found = file_system.get_file_info(FileSelector(f"{base}/{key[:-1]}", recursive=True))
+                folder = FileSelector(f"{base}/{key[:-1]}", recursive=True)
+                found = file_system.get_file_info(folder)
                 yield from matches((info for info in found if info.is_file), key_pattern)
 
     return (

@@ -79,7 +79,7 @@ class PartitionedTable:
             "/".join(f"{name}={value}" for name, value in row.asDict().items())
             for row in rows.select(*self.partition_by).distinct().collect()
         }
-        globs = {name: "*" for name in self.partition_by} | {column: storage.any_of(map(str, values))}
+        globs = dict.fromkeys(self.partition_by, "*") | {column: storage.any_of(map(str, values))}
         glob = "/".join(f"{name}={value}" for name, value in globs.items())
         no_rows = empty_frame(self.spark, self.schema).drop(*self.partition_by)
         for folder in storage.matching(self.spark, self.location, glob):

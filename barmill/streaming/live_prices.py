@@ -64,7 +64,7 @@ def board_table(
 ) -> PartitionedTable:
     """One row per instrument: its latest bar's date, time and price, and that day's volume.
 
-    A batch rewrites only the buckets of its instruments, so more buckets make small batches cheaper.
+    A batch rewrites only the buckets of its instruments, so more of them make small batches cheap.
     """
     schema = """
         isin string, trade_date date, trade_time string, last_price double, day_volume bigint,

@@ -9,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from barmill.functions.cells import MISSING_TEXTS
 
+KINDS = ("bigint", "double", "string")
+
 
 def scan(key: str, text: str, schema: StructType, separator: str = ",") -> list[tuple]:
     """The typed records of one file, or none if no cell holds a value."""
@@ -26,12 +28,12 @@ def typed_cells(key: str, text: str, separator: str) -> list[tuple]:
     found = []
     for position, name in enumerate(header):
         texts = [(row + [""] * len(header))[position] for row in rows]
-        whole = [_value(text, "long") if re.fullmatch("[+-]?[0-9]+", text) else None for text in texts]
+        whole = [_value(t, "long") if re.fullmatch("[+-]?[0-9]+", t) else None for t in texts]
         numbers, strings = ([_value(text, kind) for text in texts] for kind in ("double", "string"))
         is_numeric = numbers.count(None) == strings.count(None)
         kind = "bigint" if None not in whole else "double" if is_numeric else "string"
         for number, values in enumerate(zip(whole, numbers, strings), start=1):
-            typed = [v if kind == k else None for k, v in zip(("bigint", "double", "string"), values)]
+            typed = [v if kind == k else None for k, v in zip(KINDS, values)]
             found.append((key, number, position + 1, name, kind, *typed))
     return found
 

@@ -153,11 +153,9 @@ def test_a_compressed_file_is_refused_at_every_size(spark, tmp_path, options):
         read_bars(found, options=options).collect()
 
 
-@pytest.mark.parametrize(
-    ("written", "declared"),
-    [("latin-1", "latin-1"), ("utf-16-le", "utf-16"), ("utf-16-be", "utf-16"), ("utf-32-be", "utf-32")],
-)
-def test_files_in_other_encodings_are_split_between_lines(spark, tmp_path, written, declared):
+@pytest.mark.parametrize("written", ["latin-1", "utf-16-le", "utf-16-be", "utf-32-be"])
+def test_files_in_other_encodings_are_split_between_lines(spark, tmp_path, written):
+    declared = written.removesuffix("-le").removesuffix("-be")
     # In UTF-16, the bytes of a line feed also appear across the last three of these characters.
     name = "Söhne" if written == "latin-1" else "😀\u0100\u0a0a\u0100"
     text = "\r\n".join(["ISIN,SecurityDesc", *(f"{n},{name * (n % 9)}" for n in range(200))])
@@ -169,7 +167,8 @@ def test_files_in_other_encodings_are_split_between_lines(spark, tmp_path, writt
 
 def test_each_cell_of_an_unknown_layout_is_typed_by_its_own_file(spark, tmp_path, options):
     padding = "\n" * 300
-    files = {"a": f'n;n;at\n1;+2;"12;00"{padding}-3;NA{padding}4;5;x;beyond', "b": "n\n1e3", "c": "n\nNA"}
+    spread = f'n;n;at\n1;+2;"12;00"{padding}-3;NA{padding}4;5;x;beyond'
+    files = {"a": spread, "b": "n\n1e3", "c": "n\nNA"}
     folders = {write_files(tmp_path, files): replace(options, separator=";")}
     assert rows_of(scan_unknown_layouts(spark, folders)) == [
         ("a", 1, 1, "n", "bigint", 1, None, None),
@@ -189,5 +188,6 @@ def test_a_bucket_is_reached_with_its_own_settings_before_the_general_ones(spark
     session = spark.newSession()
     session.conf.set("fs.s3a.endpoint", "https://any.example")
     session.conf.set("fs.s3a.bucket.feed.endpoint", "https://feed.example")
-    endpoints = [storage.bucket_arguments(session, name) for name in ("feed", "other")]
-    assert endpoints == [{"endpoint_override": f"https://{host}.example"} for host in ("feed", "any")]
+    for bucket, host in {"feed": "feed", "other": "any"}.items():
+        expected = {"endpoint_override": f"https://{host}.example"}
+        assert storage.bucket_arguments(session, bucket) == expected

@@ -191,7 +191,10 @@ def test_a_corrected_reload_leaves_what_a_fresh_load_would(spark, tmp_path):
     def load(name, *records):
         other = {f"{TUESDAY}/b.csv": delivery(record("B", "2022-05-20", "09:00", 1.0), "bad")}
         source = write_files(tmp_path / "source", {f"{MONDAY}/a.csv": delivery(*records), **other})
-        tables = [at(spark, f"{tmp_path}/{name}-{at.__name__}") for at in (loaded_table, quarantine_table)]
+        tables = [
+            loaded_table(spark, f"{tmp_path}/{name}/bars"),
+            quarantine_table(spark, f"{tmp_path}/{name}/quarantine"),
+        ]
         days = [day(MONDAY)] if tables[0].partitions() else [day(MONDAY), day(TUESDAY)]
         ingest_deliveries(FileSet.of_days(spark, source, days), *tables)
         return [rows_of(table.read()) for table in tables]
@@ -229,7 +232,7 @@ def test_a_punctual_or_slightly_late_batch_reads_no_old_day(spark, tmp_path, lon
     ]
 
 
-def test_a_very_late_bar_brings_only_its_instrument_into_the_window(spark, long_report, monkeypatch):
+def test_an_old_bar_brings_only_its_instrument_into_the_window(spark, long_report, monkeypatch):
     windowed, lagged = set(), report_revision.with_previous_close
 
     def watched(daily):

@@ -148,7 +148,8 @@ def test_a_longer_look_back_loses_fewer_changes(spark):
 
 
 def test_every_bar_carries_the_open_and_close_of_its_day(spark):
-    prices = [(0, "10:00", 3.0), (0, "09:00", 2.0), (0, "09:00", 1.0), (0, "10:00", 2.5), (3, "09:00", 7.0)]
+    prices = [(0, "10:00", 3.0), (0, "09:00", 2.0), (0, "09:00", 1.0), (0, "10:00", 2.5)]
+    prices.append((3, "09:00", 7.0))
     bars = [bar("A", on(number), at, price, end_price=99.0) for number, at, price in prices]
     bars.append(bar("A", on(0), "17:00", 50.0, mnemonic=None))
     assert [row[1:] for row in rows_of(bars_with_open_close(bars_frame(spark, bars)))] == [
@@ -161,8 +162,8 @@ def test_every_bar_carries_the_open_and_close_of_its_day(spark):
 
 
 def test_a_return_to_an_old_mnemonic_is_a_new_version(spark):
-    names = [(0, "09:00", "X"), (1, "09:00", "X"), (2, "09:00", "X"), (2, "17:00", "Y"), (5, "09:00", "X")]
-    bars = [bar("A", on(number), at, 1.0, mnemonic=name, security_id=4) for number, at, name in names]
+    bars = [bar("A", on(n), "09:00", 1.0, mnemonic="X", security_id=4) for n in (0, 1, 2, 5)]
+    bars.append(bar("A", on(2), "17:00", 1.0, mnemonic="Y", security_id=4))
     assert rows_of(mnemonic_history(bars_frame(spark, bars))) == [
         (4, 1, "X", on(0), on(2)),
         (4, 2, "Y", on(2), on(5)),
@@ -177,7 +178,9 @@ def test_the_latest_run_replaces_a_row_whole_and_its_changes_are_listed(spark, t
     archive = frame(spark, f"run_ts timestamp_ntz, {REPORT_SCHEMA}", rows)
     compacted = compact_archive(archive, str(tmp_path)).read()
     assert rows_of(compacted) == [("A", on(0), *measures[2], runs[2], runs[0], 3)]
-    assert rows_of(report_restatements(archive)) == [("A", on(0), runs[2], runs[1], 2, 2, 1.5, 10, 10)]
+    assert rows_of(report_restatements(archive)) == [
+        ("A", on(0), runs[2], runs[1], 2, 2, 1.5, 10, 10)
+    ]
 
 
 def test_the_true_range_reaches_back_to_the_previous_close(spark):
@@ -234,7 +237,8 @@ def test_a_close_is_carried_over_trading_days_only(spark):
 
 
 def test_a_rise_is_a_new_high_only_above_all_earlier_closes(spark):
-    assert [row[1:] for row in rows_of(market.market_breadth(closes(spark, 5.0, 3.0, 4.0, 6.0)))] == [
+    found = market.market_breadth(closes(spark, 5.0, 3.0, 4.0, 6.0))
+    assert [row[1:] for row in rows_of(found)] == [
         (0, 0, 0, 1, 0, 0, 0),
         (0, 1, 0, 0, 0, 1, -1),
         (1, 0, 0, 0, 0, 0, 0),
