@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from barmill.analytics.returns import DAILY_RETURNS_SQL, MIN_RETURNS, daily_returns, return_series
 from barmill.functions.matrices import flat_values, return_matrix
-from barmill.operators.components import connected_components
+from barmill.operators.components import connected_components, least_reachable
 from barmill.operators.joins import attach
 from barmill.sources.tables import read_table
 
@@ -107,7 +107,7 @@ def comovement_clusters(
         tile = tile.sort_by("isin")
         a, b, _, correlation = _tile_correlations(tile)
         linked = correlation >= threshold
-        roots = _least_reachable(tile.num_rows, a[linked], b[linked])
+        roots = least_reachable(tile.num_rows, a[linked], b[linked])
         return pa.table({"isin": tile["isin"], "linked": tile["isin"].take(roots)})
 
     tiles = _tiles(bars, instruments, block_rows)
@@ -180,16 +180,6 @@ def _centred_correlation(first: np.ndarray, second: np.ndarray) -> float:
     return np.corrcoef(first, second)[0, 1] if np.ptp(first) and np.ptp(second) else np.nan
 
 
-def _least_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``count`` nodes, the least node that links from ``a`` to ``b`` join it to."""
-    roots = np.arange(count)
-    while not np.array_equal(roots[a], roots[b]):
-        np.minimum.at(roots, a, roots[b])
-        np.minimum.at(roots, b, roots[a])
-        roots = roots[roots]
-    return roots
-
-
 def peer_return_correlation_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """The return correlations within each peer group of a data folder."""
     instruments = read_table(spark, data_dir, "instruments")

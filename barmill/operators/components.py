@@ -4,6 +4,7 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 number of steps grows with the logarithm of a component's size, even for a long chain.
 """
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +23,16 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.toDF("node", "root")
 
 
+def least_reachable(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``count`` nodes in one task, the least that links from ``a`` to ``b`` reach."""
+    roots = np.arange(count)
+    while not np.array_equal(roots[a], roots[b]):
+        np.minimum.at(roots, a, roots[b])
+        np.minimum.at(roots, b, roots[a])
+        roots = roots[roots]
+    return roots
+
+
 def _downward(links: DataFrame) -> DataFrame:
     """Each link once, from its greater ``node`` to its lesser ``neighbour``."""
     ends = links.toDF("a", "b").where("a != b")
