@@ -131,8 +131,13 @@ def exact_search(index: GraphIndex, queries: DataFrame, max_queries: int) -> Dat
                 }
             )
 
-    nodes = index.nodes.select("node", "vector")
-    return _ranked(index, nodes.mapInArrow(scan, "query_id long, distance double, node long"))
+    nearest = Window.partitionBy("query_id").orderBy("distance", "node")
+    found = (
+        index.nodes.select("node", "vector")
+        .mapInArrow(scan, "query_id long, distance double, node long")
+        .withColumn("place", F.row_number().over(nearest))
+    )
+    return _ranked(index, found.where(f"place <= {keep}"))
 
 
 def recall(found: DataFrame, exact: DataFrame) -> float:
