@@ -54,10 +54,16 @@ def character_cells(texts: pa.Array, sizes: range) -> Iterator[np.ndarray]:
 
 
 def word_cells(words: np.ndarray, bounds: np.ndarray, sizes: range) -> Iterator[np.ndarray]:
-    """For each size, the matrix cell of every run of that many word hashes."""
+    """For each size, the matrix cell of every run of that many word hashes.
+
+    Longer runs that end with their first word all share one bucket. A stutter can thus be learned
+    as such, whichever word it repeats.
+    """
     for size in sizes:
         grams = ngrams(words, bounds, size)
         buckets = (grams.hashes >> (64 - BUCKET_BITS)).astype(np.uint32)
+        if size > 1:
+            buckets[words[grams.first_words] == words[grams.first_words + size - 1]] = 0
         yield row_numbers(grams.bounds).view(np.uint32) << BUCKET_BITS | buckets
 
 

@@ -78,6 +78,19 @@ def test_verdicts_on_unseen_labels_are_accurate_and_calibrated(spark, sample_dir
     assert np.mean((chance - truth) ** 2) <= 0.02
 
 
+def test_a_stutter_of_unseen_words_is_told_from_a_short_clean_text(spark):
+    def texts():
+        for number in range(120):
+            clean = prose(rng, rng.choice([11, 15, 100]))
+            yield clean if number % 3 else "".join(f"{word} " * 4 for word in words(clean))
+
+    rng = random.Random(6)
+    labels = [(number, int(number % 3 > 0)) for number in range(120)]
+    learned = fit_quality_model(documents(spark, texts()), frame(spark, LABELS, labels))
+    found = score_quality(documents(spark, texts()), learned)
+    assert rows_of(found.select("doc_id", "kept")) == labels
+
+
 def test_calibration_recovers_the_true_odds():
     rng = np.random.default_rng(4)
     margins = rng.normal(0, 4, 20_000)
