@@ -8,7 +8,7 @@ import re
 import string
 
 from barmill.llm.pii_patterns import Span
-from barmill.llm.pii_segments import NAME_CUES
+from barmill.llm.pii_segments import KEY_PREFIXES, NAME_CUES
 
 # In a format, # is a digit, {x40} forty hex digits, {b20} twenty letters or digits, {U4} four
 # capitals or digits, {w} a word, {W} a capitalised word, {d} a day, {m} a month, {M} its name,
@@ -32,7 +32,7 @@ _ENTITIES = {
     ),
     "national_id": ("###-##-####", "||SSN |social security number "),
     "secret": (
-        "{x32}|{x40}|{x64}|{b24}|{b40}|{U20}|{U40}|{w}_{b32}",
+        "{x18}|{x32}|{x40}|{x64}|{b24}|{b40}|{U20}|{U40}|{w}_{b32}",
         'token = "|TOKEN = "|api_key = "|secret: |password=|Bearer |key |access token ',
     ),
     "person": ("{W} {W}|{W} {W}|{W}|{W}-{W} {W}", "|".join(f"{cue} " for cue in NAME_CUES)),
@@ -46,6 +46,9 @@ _ENTITIES = {
     ),
 }
 
+# Secrets that show what they are, and so need no words before them.
+_KEYS = "|".join(prefix + ("{U16}" if prefix.isupper() else "{b32}") for prefix in KEY_PREFIXES)
+
 # Look-alikes that are not personal, or that the fixed patterns cover, in the same notation.
 _DECOYS = (
     ("#|##|###|####|#####|#.#|#.#.#|#.##|##%|$###.##|#,###,###|##:##|#-#|{y}|{y}-{y}", ""),
@@ -56,6 +59,7 @@ _DECOYS = (
     ("######|########|##########|978-#-###-#####-#|{U4}-######", "|order |ISBN |invoice |No. "),
     ("{x40}|{x32}|{x8}", "commit |sha1 |checksum |md5: |revision "),
     ("Sir|Madam|Customer|Reader|Colleagues|Team", "Dear "),
+    ("{w}/{w}#.#/{w}.txt|{w}_##k.json|www.{w}.org/{w}-#.#|{w}_{w}_v#|{w}-{w}-####", ""),
     ("@{w}|{w}@{w}|@", ""),
 )
 
@@ -73,7 +77,7 @@ _SEPARATORS = (*" " * 12, ", ", ", ", ". ", ". ", ".\n", "!! ", " | ", "*** ", "
 def made_up_examples(count: int, seed: int) -> list[tuple[str, list[Span]]]:
     """Sentences that each hold an entity or a look-alike, and sometimes two."""
     chance = random.Random(seed)
-    choices = [*_ENTITIES.items(), *((None, decoy) for decoy in _DECOYS)]
+    choices = [*_ENTITIES.items(), ("secret", (_KEYS, "")), *((None, decoy) for decoy in _DECOYS)]
     examples = []
     for _ in range(count):
         text, spans = "", []

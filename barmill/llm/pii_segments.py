@@ -1,8 +1,8 @@
 """The segments of a text that may be personal data, and the whole-span features that describe them.
 
 A candidate has at most ``MAX_TOKENS`` tokens on one line, and holds an anchor: a digit, an at sign,
-or the capital letter after a title or greeting. Text away from any anchor has no candidate, so
-only the passages around anchors are tokenized.
+the start of an access key, or the capital letter after a title or greeting. Text away from any
+anchor has no candidate, so only the passages around anchors are tokenized.
 """
 
 import re
@@ -22,9 +22,12 @@ NAME_CUES = (
     *("Dear", "Name:", "name is", "Signed by", "Regards,"),
 )
 
+# How the access keys of some widely used services begin.
+KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "sk_live_", "xoxb-")
+
 # The last character of a match is the anchor. Python and Arrow both read this pattern.
 ANCHOR = (
-    r"[0-9@]|[\[(]at|\b(?:"
+    rf"[0-9@]|[\[(]at|\b(?:{'|'.join(KEY_PREFIXES)})\w{{16}}|\b(?:"
     + "|".join(cue.replace(".", r"\.?") for cue in NAME_CUES)
     + r") [A-ZÀ-Þ]"
 )
@@ -107,8 +110,12 @@ def _outline(word: str) -> str:
     shape = _RUN.sub(r"\1", "".join(map(_class_of, word)))
     if "@" in shape:
         return "a@a.a" if "." in shape.rpartition("@")[2] else "a@a"
+    if len(word) >= 20 and word.startswith(KEY_PREFIXES):
+        return "key"
     if "9" not in shape:
         return shape[:2] if word[0].isalpha() else shape if shape in "()[].,:-+=\"" else "*"
     if "a" not in shape.lower():
         return re.sub(r"\d+", lambda run: f"<{min(len(run[0]), 24)}>", word)
+    if "." in shape or "/" in shape:
+        return "path"
     return f"{shape if len(shape) <= 2 else 'mixed'}<{min(len(word) // 8, 2)}>"

@@ -120,10 +120,14 @@ def test_masking_replaces_personal_data_and_nothing_else(spark, model):
             "Dr. [PERSON] lives at [ADDRESS], born [BIRTH_DATE]."
         ),
         f'token = "{"0a1b2c3d" * 5}" here': 'token = "[SECRET]" here',
+        f"use {'AKIA' + 'MADEUP' * 2 + 'KEYS'} and password={'9f' * 9} then": (
+            "use [SECRET] and password=[SECRET] then"
+        ),
     }
     rng = random.Random(1)
     clean = ODD_TEXTS + [prose(rng, 3000, lang) for lang in SYLLABLES]
     clean += ["Version 2.0 of 2019 had 1,250,000 users, up 12% since 2018-01-05 (see page 14)."]
+    clean += ["Open data/exports/v2.1/table_0042.parquet or www.example.org/terms/edition-3.0 now."]
     docs = with_clashing_columns(documents(spark, [*masked, *clean]))
     result = mask_personal_data(docs.union(docs), model)
     assert [row[1] for row in rows_of(result)[::2]] == [*masked.values(), *clean]
