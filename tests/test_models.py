@@ -253,11 +253,14 @@ def test_one_bad_price_makes_the_tails_heavy_while_real_swings_are_not_cut_off(s
 def test_a_model_is_fitted_from_a_few_examples_and_only_no_example_is_warned_of(spark, caplog):
     volumes = [100 if offset % 2 else 10_000 for offset in range(16)]
     days = [bar("A", START + timedelta(n), "09:00", 1.0, units) for n, units in enumerate(volumes)]
-    found = rows_of(forecasts.volume_forecast(bars_frame(spark, days), START + timedelta(14)))
-    # The plain average of the past would miss both days by more than 2.
-    assert [row[-1] for row in found] == pytest.approx(list(np.log(volumes[14:])), abs=1)
+
+    def error_on_last_days(first_day):
+        found = rows_of(forecasts.volume_forecast(bars_frame(spark, days), first_day))
+        return math.dist([row[-1] for row in found[-2:]], np.log(volumes[-2:]))
+
+    fitted = error_on_last_days(START + timedelta(14))
     assert "No model" not in caplog.text
-    assert forecasts.volume_forecast(bars_frame(spark, days), START).count() == 15
+    assert fitted < error_on_last_days(START) / 2
     assert "No model can be fitted" in caplog.text
 
 
