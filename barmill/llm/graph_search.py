@@ -8,6 +8,7 @@ to them, so neither the graph nor the queries are ever gathered or broadcast.
 import logging
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -106,11 +107,8 @@ def search(index: GraphIndex, queries: DataFrame, beam: int = BEAM) -> DataFrame
         )
         walks = going.drop("frontier").join(reached, "query_id", "left")
 
-    best = F.inline(F.expr(f"filter(beam, one -> one.distance <= coalesce(get(beam, {index.k}).distance, 2))"))
-    found = ended[0]
-    for part in ended[1:]:
-        found = found.union(part)
-    return _ranked(index, found.select("query_id", best))
+    best = f"filter(beam, one -> one.distance <= coalesce(get(beam, {index.k}).distance, 2))"
+    return _ranked(index, reduce(DataFrame.union, ended).selectExpr("query_id", f"inline({best})"))
 
 
 def exact_search(index: GraphIndex, queries: DataFrame, max_queries: int) -> DataFrame:
@@ -186,7 +184,7 @@ def _one_per_id(queries: DataFrame) -> DataFrame:
 
 
 def _hop(index: GraphIndex, walks: DataFrame, beam: int) -> DataFrame:
-    """Score each walk's ``candidates`` in their blocks, and update its ``beam`` and ``frontier``."""
+    """Score each walk's ``candidates`` in their blocks; update its ``beam`` and ``frontier``."""
     blocks = index.blocks
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -253,7 +251,8 @@ def _scored(requests: pa.Table, nodes: pa.Table, dimensions: int, beam: int) ->
         better = np.flatnonzero(distances <= to_beat)
         better = better[np.argsort(distances[better], kind="stable")[:beam]]
         found.append((distances[better], wanted[better]))
-    entries = pa.StructArray.from_arrays(list(map(np.concatenate, zip(*found))), ["distance", "node"])
+    fields = [np.concatenate(field) for field in zip(*found)]
+    entries = pa.StructArray.from_arrays(fields, ["distance", "node"])
     bounds = bounds_of([len(distances) for distances, _ in found[1:]])
     return pa.table({"query_id": requests["query_id"], "found": to_lists(entries, bounds)})
 
