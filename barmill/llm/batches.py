@@ -8,8 +8,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
+from pyspark.sql.types import DataType, StructType
 
 from barmill.llm.arrays import bounds_of, run_bounds
 
@@ -57,6 +57,17 @@ def map_texts(
     return docs.select(*keep, text_or_empty().alias("whole_text")).mapInArrow(run, schema)
 
 
+def text_column(compute: Callable[[pa.Array], Sequence], data_type: DataType) -> Column:
+    """Like ``map_texts``, for one value that a caller uses beside all columns of its rows."""
+
+    @F.arrow_udf(data_type)
+    def run(texts: pa.Array) -> pa.Array:
+        parts = [compute(rows["text"]) for rows in slices(pa.record_batch({"text": texts}))]
+        return pa.concat_arrays([pa.array(part, to_arrow_type(data_type)) for part in parts])
+
+    return run(text_or_empty())
+
+
 def map_rows(
     rows: DataFrame, convert: Callable[..., tuple], columns: str, keep: Sequence[str] = ()
 ) -> DataFrame:

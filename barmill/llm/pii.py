@@ -12,15 +12,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from barmill.llm.batches import map_texts
+from barmill.llm.batches import map_texts, text_column
 from barmill.llm.pii_examples import made_up_examples
 from barmill.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from barmill.llm.pii_segments import ANCHOR, passages
 from barmill.llm.semi_crf import SegmentModel, fit_segment_model
 from barmill.sources.tables import read_table
 
-DEFAULT_EXAMPLES = 2000
+DEFAULT_EXAMPLES = 3000
 
 
 def fit_span_model(
@@ -80,13 +81,10 @@ def mask_personal_data(docs: DataFrame, model: SegmentModel) -> DataFrame:
     Overlapping spans give one mark. A text without any, or a null one, stays as it is.
     """
 
-    def measure(texts: pa.Array) -> dict:
-        return {"masked": [text and _masked(text, model) for text in _suspects(texts)]}
+    def mask(texts: pa.Array) -> list[str | None]:
+        return [text and _masked(text, model) for text in _suspects(texts)]
 
-    whole_rows = docs.select(F.struct("*").alias("row"), "text")
-    rows = map_texts(whole_rows, measure, "masked string", ["row"])
-    text = F.coalesce("masked", "row.text")
-    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+    return docs.withColumn("text", F.coalesce(text_column(mask, StringType()), "text"))
 
 
 def _suspects(texts: pa.Array) -> Iterator[str | None]:

@@ -11,9 +11,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from barmill.llm.arrays import row_sums, scrambled
-from barmill.llm.batches import Measure, map_texts
+from barmill.llm.batches import Measure, map_texts, text_column
 from barmill.llm.features import (
     BUCKETS,
     Example,
@@ -99,9 +100,8 @@ def score_quality(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_
 
 def keep_good(docs: DataFrame, model: QualityModel, keep_from: float = KEEP_FROM) -> DataFrame:
     """The rows that ``score_quality`` keeps, with all their columns unchanged."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    judged = map_texts(rows, _judge(docs.sparkSession, model, keep_from), _COLUMNS, ["row"])
-    return judged.where("kept").select("row.*")
+    judge = _judge(docs.sparkSession, model, keep_from)
+    return docs.where(text_column(lambda texts: judge(texts)["kept"], BooleanType()))
 
 
 def platt_scaling(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:

@@ -2,20 +2,28 @@
 
 import os
 import string
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from itertools import batched, chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import Model
 
 from barmill.errors import SettingsError
 from barmill.llm.arrays import from_lists, to_lists
 
 TOKENIZER_SETTING = "TOKENIZER_DIR"
 
-_WORDS_AT_ONCE = 10_000
+# These bound a task's memory: the slices that are cut into words together, the words that become
+# Python objects together, and the words whose ids are remembered.
+_SLICES_AT_ONCE = 16
+_WORDS_AT_ONCE = 5_000
+_WORDS_REMEMBERED = 500_000
+
 _ID_LISTS = pa.list_(pa.uint32())
 
 # A word that starts with Latin-1 letters, up to its end or its first ASCII punctuation mark.
@@ -30,6 +38,8 @@ _PROBE = " It's  two\tWords,\r\n\n'll 12 3 . . e \u0301 ΟΔΟΣ\x0b\x0c" + " ".
     f"a{sign}b {sign}" for sign in (*string.punctuation, *map(chr, range(0xC0, 0x100)))
 )
 
+Ragged = tuple[np.ndarray, np.ndarray]
+
 
 def read_vocabulary(name: str, folder: str | None = None) -> str:
     """The content of a tokenizer file in ``folder``, by default the one ``TOKENIZER_DIR`` names.
@@ -46,57 +56,71 @@ class Encoder:
     """Encodes whole texts, without special tokens, truncation or padding.
 
     Where a byte-level tokenizer lowers case, drops white space and cuts before punctuation, each
-    distinct word of a batch is encoded only once. That gives the same ids several times faster.
+    distinct word of a task is encoded only once. That gives the same ids several times faster.
     """
 
     def __init__(self, vocabulary: str):
-        self._tokenizer = Tokenizer.from_str(vocabulary)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = Tokenizer.from_str(vocabulary)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._ids = partial(_text_ids, tokenizer)
+        self._stems = _Speller(partial(_stem_ids, tokenizer.model))
+        self._tails = _Speller(self._ids)
         ((by_word, _),) = self._encode_by_word([pa.array([_PROBE])])
         self._allows_words = by_word.tolist() == self._ids(_PROBE)
 
-    def encode(self, slices: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def encode(self, slices: Iterable[pa.Array]) -> Iterator[Ragged]:
         """For each slice of texts without nulls, all its ids and the bounds of each text's."""
         if self._allows_words:
-            return self._encode_by_word(slices)
-        return (from_lists(_spelled(texts, self._ids)) for texts in slices)
+            return chain.from_iterable(map(self._encode_by_word, batched(slices, _SLICES_AT_ONCE)))
+        lists = (pa.array(map(self._ids, texts.to_pylist()), _ID_LISTS) for texts in slices)
+        return map(from_lists, lists)
 
-    def _encode_by_word(self, slices: list[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    def _encode_by_word(self, slices: Iterable[pa.Array]) -> Iterator[Ragged]:
         split = [pc.ascii_split_whitespace(texts) for texts in slices]
-        first_words = [np.asarray(lists.offsets) for lists in split]
         words = pa.chunked_array([lists.flatten() for lists in split]).dictionary_encode()
-        del split
         spellings = self._spell(words.chunk(0).dictionary)
-        for firsts, coded in zip(first_words, words.chunks, strict=True):
+        pa.default_memory_pool().release_unused()
+        for lists, coded in zip(split, words.chunks, strict=True):
             ids, word_bounds = from_lists(spellings.take(coded.indices))
-            yield ids, word_bounds[firsts]
+            yield ids, word_bounds[np.asarray(lists.offsets)]
 
     def _spell(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word: those of its plain stem, if it has one, then those of the rest."""
         stems, tails = pc.extract_regex(words, _STEM_AND_TAIL).flatten()
         halves = [
-            _spelled(pc.utf8_lower(stems.fill_null("")), self._stem_ids),
-            _spelled(pc.coalesce(tails, words), self._ids),
+            self._stems.spell(pc.utf8_lower(stems.fill_null(""))),
+            self._tails.spell(pc.coalesce(tails, words)),
         ]
         in_turn = np.arange(2 * len(words)).reshape(2, -1).T.ravel()
         ids, bounds = from_lists(pa.concat_arrays(halves).take(in_turn))
         return to_lists(ids, bounds[::2])
 
-    def _stem_ids(self, stem: str) -> list[int]:
-        """Small letters need no normalising or cutting, so they go straight to the merges."""
-        if not stem.isascii():
-            stem = stem.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return [token.id for token in self._tokenizer.model.tokenize(stem)]
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+class _Speller:
+    """Gives the ids of words, and works out only those that it does not remember."""
+
+    def __init__(self, ids_of: Callable[[str], list[int]]):
+        self._ids_of = ids_of
+        self._words, self._ids = pa.array([], pa.string()), pa.array([], _ID_LISTS)
+
+    def spell(self, words: pa.Array) -> pa.ListArray:
+        known = min(len(self._words), _WORDS_REMEMBERED)
+        coded = pa.concat_arrays([self._words[:known], words.cast(pa.string())]).dictionary_encode()
+        self._words, lists = coded.dictionary, [self._ids[:known]]
+        for start in range(known, len(self._words), _WORDS_AT_ONCE):
+            new = self._words.slice(start, _WORDS_AT_ONCE).to_numpy(zero_copy_only=False)
+            lists.append(pa.array(list(map(self._ids_of, new)), _ID_LISTS))
+        self._ids = pa.concat_arrays(lists)
+        return self._ids.take(coded.indices[known:])
+
+
+def _text_ids(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
 
 
-def _spelled(texts: pa.Array, ids_of: Callable[[str], list[int]]) -> pa.ListArray:
-    """The ids of each of some texts, worked out once for each distinct one."""
-    coded = texts.dictionary_encode()
-    distinct = coded.dictionary
-    parts = (distinct.slice(at, _WORDS_AT_ONCE) for at in range(0, len(distinct), _WORDS_AT_ONCE))
-    lists = [pa.array(list(map(ids_of, part.to_numpy(False))), _ID_LISTS) for part in parts]
-    return pa.concat_arrays(lists).take(coded.indices)
+def _stem_ids(model: Model, stem: str) -> list[int]:
+    """Small letters need no normalising or cutting, so they go straight to the merges."""
+    if not stem.isascii():
+        stem = stem.encode().decode("latin-1").translate(_BYTE_LETTERS)
+    return [token.id for token in model.tokenize(stem)]
