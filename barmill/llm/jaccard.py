@@ -4,6 +4,9 @@
 2. Sets with too many shingles of their own are ruled out.
 3. The rest are dealt into groups of similar sets, whose token unions bound every overlap.
 4. Only groups that qualify are opened. They report spanning trees and counts, never all pairs.
+
+Frequent shingles and large classes of copies are aggregated before they are shuffled, and are only
+ever joined to one row per key, which adaptive execution splits.
 """
 
 from fractions import Fraction
@@ -12,15 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.errors import SettingsError
+from barmill.llm.group_meetings import components_of, connect_groups, open_groups
 from barmill.llm.shingle_sets import set_profiles, unshared_counts, with_tokens
-from barmill.llm.token_groups import (
-    GROUP_TOKENS,
-    assign_groups,
-    build_groups,
-    open_groups,
-    qualifying_pairs,
-)
-from barmill.operators.components import connected_components
+from barmill.llm.token_groups import GROUP_TOKENS, assign_groups, build_groups, qualifying_pairs
 from barmill.operators.joins import broadcast_if_small
 from barmill.sources.tables import read_table
 from barmill.workspace import materialize
@@ -31,6 +28,7 @@ def jaccard_components(
     shingle_words: int = 5,
     threshold: float = 0.8,
     group_tokens: int = GROUP_TOKENS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose shingle sets have a Jaccard similarity of at least ``threshold``.
 
@@ -38,6 +36,9 @@ def jaccard_components(
     and ``n_links`` (the rows that it is linked with, exact copies included). Shingles are compared
     by 64-bit hashes; nothing else is estimated, and a tie with the threshold is a link.
 
+    Counting compares every two different texts of a family of near copies. Without ``count_links``
+    that column is left out, and the same components come at far less cost for a large family.
+
     A to Z are lowered. A text with fewer than ``shingle_words`` words is one shingle. A null or
     wordless text, or a row without an id, is linked with nothing. Rows with one id must have one
     text, and count as copies. Columns other than ``doc_id`` and ``text`` are ignored.
@@ -58,16 +59,18 @@ def jaccard_components(
         .groupBy(*set_key, "sketch")
         .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
     )
-    meetings = _meetings(docs, sets, shingle_words, ratio, group_tokens)
-    roots = connected_components(meetings.select("set_id", "root")).toDF("set_id", "root")
-    links = meetings.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
-    outcomes = sets.drop("sketch").join(roots, "set_id", "left").join(links, "set_id", "left")
-    return profiles.join(outcomes, set_key, "left").selectExpr(
-        "doc_id",
-        "size AS n_shingles",
-        "coalesce(root, set_id, doc_id) AS component_id",
-        "coalesce(copies - 1, 0) + coalesce(n_links, 0) AS n_links",
-    )
+    groups = _groups(docs, sets, shingle_words, ratio, group_tokens)
+    pairs = qualifying_pairs(groups, ratio)
+    columns = ["doc_id", "size AS n_shingles", "coalesce(root, set_id, doc_id) AS component_id"]
+    if count_links:
+        meetings = open_groups(groups, pairs, ratio)
+        counts = meetings.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
+        linked = counts.join(components_of(meetings), "set_id", "left")
+        columns.append("coalesce(copies - 1, 0) + coalesce(n_links, 0) AS n_links")
+    else:
+        linked = connect_groups(groups, pairs, ratio)
+    outcomes = sets.drop("sketch").join(linked, "set_id", "left")
+    return profiles.join(outcomes, set_key, "left").selectExpr(*columns)
 
 
 def drop_near_duplicates(
@@ -78,8 +81,8 @@ def drop_near_duplicates(
     If that document's row is repeated, one copy stays. Rows that are linked with nothing all stay.
     """
     fates = (
-        jaccard_components(docs, shingle_words, threshold)
-        .where("n_links > 0")
+        jaccard_components(docs, shingle_words, threshold, count_links=False)
+        .where("n_shingles > 0")
         .groupBy("doc_id")
         .agg(F.expr("min(component_id) = doc_id AS leads"), F.count("*").alias("n_rows"))
         .where("NOT leads OR n_rows > 1")
@@ -91,10 +94,10 @@ def drop_near_duplicates(
     return single.union(repeated.dropDuplicates(["doc_id"])).select("row.*")
 
 
-def _meetings(
+def _groups(
     docs: DataFrame, sets: DataFrame, shingle_words: int, threshold: Fraction, group_tokens: int
 ) -> DataFrame:
-    """Screen, group and compare the distinct sets. Only texts that pass the screen are fetched."""
+    """Screen the distinct sets and deal them into groups. Only texts that pass are fetched."""
     part, whole = threshold.as_integer_ratio()
     screened = materialize(
         sets.join(unshared_counts(docs, shingle_words, threshold), "fingerprint", "left")
@@ -103,8 +106,7 @@ def _meetings(
     )
     placed = broadcast_if_small(assign_groups(screened, group_tokens))
     texts = docs.withColumnRenamed("doc_id", "set_id").join(placed, "set_id").distinct()
-    groups = build_groups(with_tokens(texts, shingle_words, placed.columns))
-    return materialize(open_groups(groups, qualifying_pairs(groups, threshold), threshold))
+    return build_groups(with_tokens(texts, shingle_words, placed.columns))
 
 
 def jaccard_join_query(spark: SparkSession, data_dir: str) -> DataFrame:

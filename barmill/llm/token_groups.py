@@ -15,15 +15,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barmill.llm.arrays import find, from_lists, row_numbers, row_sums
+from barmill.llm.arrays import find, from_lists
 from barmill.workspace import materialize
 
 # A group holds about this many tokens. A set counts as at least 1 / GROUP_SETS of that.
 GROUP_TOKENS = 200_000
 GROUP_SETS = 500
 
-_PRODUCT_COLUMNS = 4096
-
 
 class Members(NamedTuple):
     """A group's sets. Each stands for ``copies`` documents, and has the least of their ``ids``."""
@@ -127,30 +125,6 @@ def qualifying_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def open_groups(groups: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """Find the links inside each group and between each pair of groups, without listing them.
-
-    Each such meeting gives one row per linked ``set_id``: the least set that it reaches there, as
-    ``root``, and ``n_links``, the number of documents that it is linked with there.
-    """
-    visitors = groups.selectExpr("group_id AS visitor", "members AS visitors")
-    hosts = groups.selectExpr("group_id AS host", "members", "union")
-    meetings = (
-        pairs.join(visitors, "visitor")
-        .join(hosts, "host")
-        .unionByName(hosts.where("size(members) > 1"), allowMissingColumns=True)
-        .select("visitors", "members", "union")
-    )
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [_meeting(*row, threshold) for row in zip(*batch.columns)]
-            if found:
-                yield pa.record_batch(list(np.hstack(found)), ["set_id", "root", "n_links"])
-
-    return meetings.mapInArrow(meet, "set_id long, root long, n_links long")
-
-
 def _probes(
     members: Members, shared: np.ndarray, n_groups: np.ndarray, threshold: Fraction
 ) -> np.ndarray:
@@ -165,60 +139,3 @@ def _probes(
             rarest_first = own[np.argsort(n_groups[own], kind="stable")]
             probes.append(shared[rarest_first[: len(own) - needed + 1]])
     return np.unique(np.concatenate(probes))
-
-
-def _meeting(
-    visitors: pa.ListScalar, members: pa.ListScalar, union: pa.ListScalar, threshold: Fraction
-) -> np.ndarray:
-    """The rows of ``open_groups`` for one host, as columns. Without visitors it meets itself."""
-    hosts = Members.of(members)
-    guests = Members.of(visitors) if visitors.is_valid else hosts
-    part, whole = threshold.as_integer_ratio()
-    common = _intersections(guests, hosts, np.asarray(union.values), threshold)
-    linked = whole * common >= part * (guests.sizes[:, None] + hosts.sizes - common)
-    guest, host = np.nonzero(np.triu(linked, 1) if guests is hosts else linked)
-
-    ids, numbers = np.unique(np.concatenate((guests.ids, hosts.ids)), return_inverse=True)
-    one, other = numbers[guest], numbers[len(guests.ids) + host]
-    n_links = np.zeros(len(ids), np.int64)
-    np.add.at(n_links, one, hosts.copies[host])
-    np.add.at(n_links, other, guests.copies[guest])
-    return np.stack((ids, ids[_least_reachable(one, other, len(ids))], n_links))[:, n_links > 0]
-
-
-def _intersections(
-    guests: Members, hosts: Members, union: np.ndarray, threshold: Fraction
-) -> np.ndarray:
-    """The tokens that each guest shares with each host; 0 where the union rules a guest out."""
-    guest_rows, host_rows = row_numbers(guests.bounds), row_numbers(hosts.bounds)
-    guest_columns, inside = find(union, guests.tokens)
-    if guests is hosts:
-        inside = np.bincount(guest_columns)[guest_columns] > 1
-    bound = row_sums(inside, guests.bounds)
-    inside &= (threshold.denominator * bound >= threshold.numerator * guests.sizes)[guest_rows]
-
-    common = np.zeros((len(guests.ids), len(hosts.ids)), np.int64)
-    wanted = union[np.flatnonzero(np.bincount(guest_columns[inside]))]
-    for start in range(0, len(wanted), _PRODUCT_COLUMNS):
-        columns = wanted[start : start + _PRODUCT_COLUMNS]
-        left = _incidence(guest_rows[inside], guests.tokens[inside], len(guests.ids), columns)
-        right = _incidence(host_rows, hosts.tokens, len(hosts.ids), columns)
-        common += (left @ right.T).astype(np.int64)
-    return common
-
-
-def _incidence(rows: np.ndarray, tokens: np.ndarray, n: int, columns: np.ndarray) -> np.ndarray:
-    places, present = find(columns, tokens)
-    matrix = np.zeros((n, len(columns)), np.float32)
-    matrix[rows[present], places[present]] = 1
-    return matrix
-
-
-def _least_reachable(one: np.ndarray, other: np.ndarray, n: int) -> np.ndarray:
-    """For each of ``n`` nodes, the least node of its component under the given edges."""
-    roots = np.arange(n)
-    while (roots[one] != roots[other]).any():
-        np.minimum.at(roots, one, roots[other])
-        np.minimum.at(roots, other, roots[one])
-        roots = roots[roots]
-    return roots

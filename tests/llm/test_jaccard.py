@@ -55,6 +55,14 @@ def test_the_join_equals_a_comparison_of_all_pairs(spark, size, percent, group_t
     assert rows_of(found) == all_pairs(texts, size, percent)
 
 
+@pytest.mark.parametrize(("size", "percent", "group_tokens"), [(5, 80, 300), (4, 85, 1)])
+def test_skipping_what_is_already_connected_loses_no_component(spark, size, percent, group_tokens):
+    texts = tangled_texts(seed=percent)
+    docs = documents(spark, texts)
+    found = jaccard_components(docs, size, percent / 100, group_tokens, count_links=False)
+    assert rows_of(found) == [row[:3] for row in all_pairs(texts, size, percent)]
+
+
 def test_a_tie_with_the_threshold_is_a_link(spark):
     texts = [" ".join(map(str, range(n))) for n in (20, 17, 14)]
     found = jaccard_components(documents(spark, texts), 1, 0.85, group_tokens=1)
