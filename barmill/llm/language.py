@@ -10,7 +10,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.llm.batches import map_texts
@@ -23,6 +23,7 @@ from barmill.llm.features import (
     sample_examples,
     split_for_calibration,
 )
+from barmill.operators.joins import attach
 from barmill.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -60,15 +61,15 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang`` of a seeded sample of the rows that have both.
 
-    The sample has at most ``per_language`` documents of a language and ``max_examples`` in all.
+    The sample has about ``per_language`` documents of a language and at most ``max_examples``.
     A quarter of it is set aside to calibrate: among those, answers that are not rejected are right
     at the rate ``precision``. Without any example, the model knows no language.
     """
-    in_turn = Window.partitionBy("label").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
+    labelled = docs.where("lang IS NOT NULL").select("doc_id", F.col("lang").alias("label"))
+    share = F.xxhash64("doc_id", F.lit(seed)) / 2.0**64 + 0.5
     labels = (
-        docs.where("lang IS NOT NULL")
-        .select("doc_id", F.col("lang").alias("label"))
-        .withColumn("turn", F.row_number().over(in_turn))
+        attach(labelled, labelled.groupBy("label").count(), ["label"], "count")
+        .withColumn("turn", share * F.col("count"))
         .where(F.col("turn") <= per_language)
     )
     examples = sample_examples(docs, labels, _featurize, max_examples)
