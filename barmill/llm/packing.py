@@ -25,7 +25,7 @@ from barmill.sources.tables import read_table
 VOCABULARY = "word_bpe_49k.json"
 WINDOW = 2048
 END_ID = 1
-SHARD_PIECES = 8192
+SHARD_PIECES = 2048
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, salt long"
 
@@ -116,11 +116,12 @@ def pack_documents(
             .append_column("padded_length", [padded[numbers]])
         )
 
-    shard = F.pmod(F.xxhash64("doc_id", "start", "salt"), F.lit(shards))
+    shard = F.pmod(F.xxhash64("doc_id", "start", "salt"), F.lit(shards)).cast("int")
+    tasks = min(shards, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     placed = StructType.fromDDL("sequence_id long, offset long, padded_length long")
     schema = StructType([*pieces.drop("salt").schema, *placed])
-    by_shard = pieces.withColumn("shard", shard).drop("salt").groupBy("shard")
-    return by_shard.applyInArrow(pack, schema)
+    dealt = pieces.withColumn("shard", shard).drop("salt").repartitionById(tasks, "shard")
+    return dealt.groupBy("shard").applyInArrow(pack, schema)
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int = 0) -> DataFrame:
