@@ -47,30 +47,30 @@ def extract_main_text(pages: DataFrame, noise_share: float = NOISE_SHARE) -> Dat
     Other columns are ignored. The html is read twice and never shuffled.
     """
     pages = pages.select("page_id", "url", text_or_empty("html").alias("html"))
-    surveyed = map_rows(
+    outlines = map_rows(
         pages.select("url", "html"),
-        _survey,
+        _outline,
         f"{_LAYOUT}, blocks array<struct<node: long, block: long, chars: long>>",
     )
-    verdicts = _verdicts(materialize(surveyed), noise_share)
+    decisions = _decisions(materialize(outlines), noise_share)
     columns = "layout long, runs array<struct<leaf: int, text: string>>"
     parsed = map_rows(pages, lambda _, url, html: _runs(url, html), columns, ["page_id", "url"])
     return (
-        attach(parsed, verdicts, ["layout"], "pages")
+        attach(parsed, decisions, ["layout"], "pages")
         .withColumn("text", F.expr("array_join(filter(runs, run -> kept[run.leaf]).text, ' ')"))
         .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
     )
 
 
-def _verdicts(surveyed: DataFrame, noise_share: float) -> DataFrame:
+def _decisions(outlines: DataFrame, noise_share: float) -> DataFrame:
     """For each layout, which is one path through a site's tree, the nodes that are ``kept``."""
     uses = materialize(
-        surveyed.groupBy("layout")
+        outlines.groupBy("layout")
         .agg(F.count("*").alias("pages"), F.first("nodes").alias("nodes"))
         .select("layout", "pages", F.posexplode("nodes").alias("number", "use"))
         .select("layout", "pages", "number", "use.*")
     )
-    own = _own_importance(uses, surveyed.select(F.inline("blocks")))
+    own = _own_importance(uses, outlines.select(F.inline("blocks")))
 
     def by_layout(rows: DataFrame, fields: str) -> DataFrame:
         nodes = F.expr(f"sort_array(collect_list(struct(number, parent, {fields})))")
@@ -165,7 +165,7 @@ def _prune(nodes: list[dict], noise_share: float) -> list[bool]:
     return kept
 
 
-def _survey(url: str | None, html: str) -> tuple:
+def _outline(url: str | None, html: str) -> tuple:
     """A page's layout, its nodes by their names in the site's tree, and its distinct blocks."""
     tree = PageTree(html)
     standings = tree.standings()
