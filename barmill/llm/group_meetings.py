@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from barmill.llm.arrays import find, row_numbers, row_sums
 from barmill.llm.token_groups import Members
 from barmill.operators.components import connected_components, least_reachable
+from barmill.operators.joins import fits_broadcast
 from barmill.workspace import materialize
 
 # One copy of a group receives at most this many others.
@@ -33,13 +34,15 @@ def open_groups(
     """
     turn = F.row_number().over(Window.partitionBy("host").orderBy("visitor"))
     visits = materialize(visits.withColumn("copy", F.floor(turn / VISITORS_PER_TASK)))
-    guests = visits.join(groups.selectExpr("group_id AS visitor", "members"), "visitor")
+    small = F.broadcast if fits_broadcast(visits) else lambda frame: frame
+    guests = groups.selectExpr("group_id AS visitor", "members").join(small(visits), "visitor")
     if "only" in visits.columns:
         chosen = "filter(members, one -> `only` IS NULL OR array_contains(`only`, one.set_id))"
         guests = guests.withColumn("members", F.expr(chosen))
+    copies = visits.select("host", "copy").distinct()
     hosts = (
         groups.selectExpr("group_id AS host", "members", "union")
-        .join(visits.select("host", "copy").distinct(), "host", "left" if within else "inner")
+        .join(small(copies), "host", "left" if within else "inner")
         .where("copy IS NOT NULL OR size(members) > 1")
         .fillna({"copy": 0})
     )
@@ -129,7 +132,7 @@ class _Host:
         return np.stack((ids, ids[least_reachable(len(ids), one, other)], n_links))[:, n_links > 0]
 
     def _intersections(self, guests: Members) -> np.ndarray:
-        """The tokens that each guest shares with each member; 0 if the union rules the guest out."""
+        """The tokens that each guest shares with each member; 0 if the union rules it out."""
         rows = row_numbers(guests.bounds)
         if guests is self.members:
             places, inside = self._places, np.bincount(self._places)[self._places] > 1

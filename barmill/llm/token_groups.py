@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm.arrays import find, from_lists
+from barmill.operators.joins import broadcast_if_small
 from barmill.workspace import materialize
 
 # A group holds about this many tokens. A set counts as at least 1 / GROUP_SETS of that.
@@ -89,12 +90,19 @@ def qualifying_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
     """Each pair of groups that may hold a link, once, as the lighter ``visitor`` and its ``host``.
 
     Every set asks the matrix for the groups that have one of its rarest tokens. It asks for so
-    many that a group with none of them overlaps it too little, even if it had all the others.
+    many that a group with none of them overlaps it too little, even if it had all the others. A
+    group that shares too few tokens with all others together neither asks nor is found.
     """
     cells = groups.select("group_id", F.explode("union").alias("token"))
     spread = cells.groupBy("token").agg(F.count("*").alias("n_groups")).where("n_groups > 1")
-    ranges = groups.select("group_id", "least", "most", "weight")
-    matrix = materialize(cells.join(spread, "token").join(ranges, "group_id"))
+    matrix = materialize(cells.join(spread, "token"))
+    sociable = broadcast_if_small(
+        groups.select("group_id", "least", "most", "weight")
+        .join(matrix.groupBy("group_id").agg(F.count("*").alias("n_shared")), "group_id")
+        .where(f"n_shared * {threshold.denominator} >= least * {threshold.numerator}")
+        .drop("n_shared")
+    )
+    matrix = matrix.join(sociable, "group_id")
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,8 +117,8 @@ def qualifying_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
     asking = (
         matrix.groupBy("group_id")
         .agg(F.expr("sort_array(collect_list(struct(token, n_groups))) AS shared"))
-        .join(groups, "group_id")
-        .select(F.struct(*ranges.columns).alias("asker"), "members", "shared")
+        .join(groups.join(sociable, "group_id", "left_semi"), "group_id")
+        .select(F.struct(*sociable.columns).alias("asker"), "members", "shared")
     )
     asker_type = asking.schema["asker"].dataType.simpleString()
     probes = asking.mapInArrow(choose, f"asker {asker_type}, probes array<long>")
