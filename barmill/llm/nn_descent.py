@@ -2,7 +2,7 @@
 
 The method is that of Dong, Charikar and Li, "Efficient K-Nearest Neighbor Graph Construction for
 Generic Similarity Measures" (2011): a neighbour of a neighbour is likely to be a neighbour. Each
-round joins every node's neighbours with their vectors, compares them with each other, and merges
+pass joins every node's neighbours with their vectors, compares them with each other, and merges
 the better pairs into the graph. Nodes are worked in hash blocks of bounded size, so a vector goes
 to a block once however many of its nodes need it, and it travels as one byte per component.
 """
@@ -90,7 +90,7 @@ def neighbour_links(
 ) -> DataFrame:
     """Give each ``node`` with a ``vector`` up to ``2 * degree`` ``links``, forward and backward.
 
-    Rounds go on until one replaces at most ``settled_share`` of the edges.
+    Passes go on until one replaces at most ``settled_share`` of the edges.
     """
     graph = materialize(_unconnected(nodes, blocks.dimensions))
     group_nodes = min(FIRST_GROUP_NODES, max(n_nodes / MIN_BLOCKS, 2 * degree))
@@ -136,7 +136,7 @@ def _neighbourhoods(graph: DataFrame, degree: int) -> DataFrame:
 
 
 def _improved(graph: DataFrame, meetings: DataFrame, blocks: Blocks, degree: int) -> DataFrame:
-    """One round: nodes that meet at a hub are proposed to each other, and each keeps its best."""
+    """One pass: nodes that meet at a hub are proposed to each other, and each keeps its best."""
 
     def propose(guests: pa.Table) -> pa.Table:
         pairs = _local_joins(guests.sort_by("node"), degree)
