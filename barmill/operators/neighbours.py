@@ -1,8 +1,9 @@
 """Approximate nearest neighbours of unit vectors by cosine similarity.
 
 Vectors first meet in small random groups. From then on, the neighbours of each vector meet each
-other, round after round, until the best neighbours hardly change. Every meeting has a bounded size,
-so a round costs each vector the same however many there are. Similarities are always exact.
+other, again and again, until the best neighbours hardly change. The size of a meeting, and with it
+the cost of a pass for each vector, grows only with the logarithm of their number. Similarities are
+always exact.
 """
 
 import logging
@@ -19,7 +20,7 @@ from barmill.functions.matrices import stacked
 from barmill.workspace import materialize
 
 BLOCK_ROWS = 48
-DEGREE = 20
+NEIGHBOURS_PER_DOUBLING = 2.2
 SETTLED_SHARE = 0.02
 
 _FIRST_GROUPINGS = 3
@@ -31,19 +32,20 @@ log = logging.getLogger(__name__)
 def nearest_neighbours(
     vectors: DataFrame,
     count: int,
-    degree: int = DEGREE,
+    degree: int | None = None,
     block_rows: int = BLOCK_ROWS,
     settled_share: float = SETTLED_SHARE,
 ) -> DataFrame:
     """For each ``id`` with a unit ``vector``, the ``count`` most similar others that were found.
 
     Returns ``id``, ``place``, ``neighbour`` and ``similarity``. The first groups have about
-    ``block_rows`` members, and each vector remembers its ``degree`` best neighbours. The search
-    ends with the round that changes at most ``settled_share`` of the result. The input is read
-    several times, so it should be materialized.
+    ``block_rows`` members, and each vector remembers its ``degree`` best neighbours: by default 22
+    among a thousand and 44 among a million. The search ends with the pass that changes at most
+    ``settled_share`` of the result. The input is read several times, so it should be materialized.
     """
-    degree = max(degree, 2 * count)
-    groups = max(1, math.ceil(vectors.count() / block_rows))
+    total = max(vectors.count(), 1)
+    degree = max(degree or math.ceil(NEIGHBOURS_PER_DOUBLING * math.log2(total)), 4 * count)
+    groups = math.ceil(total / block_rows)
     hosts = [f"'{n}-' || pmod(xxhash64(id, {n}), {groups})" for n in range(_FIRST_GROUPINGS)]
     meetings = vectors.selectExpr(f"explode(array({', '.join(hosts)})) AS host", "id")
     known = empty_frame(vectors.sparkSession, f"{_PAIRS}, place int")
@@ -53,7 +55,7 @@ def nearest_neighbours(
         known = materialize(_merged(known, _proposals(meetings, guests, count), degree))
         found = known.where(f"place <= {count}")
         changed, total = found.agg(F.count_if("is_new"), F.count("*")).first()
-        log.debug("A round changed %d of %d neighbours", changed, total)
+        log.debug("A pass changed %d of %d neighbours", changed, total)
         if changed <= settled_share * total:
             return found.select("id", "place", "neighbour", "similarity")
         reverse = known.selectExpr("neighbour AS id", "id AS neighbour", "similarity")
