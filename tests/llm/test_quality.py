@@ -81,8 +81,9 @@ def test_verdicts_on_unseen_labels_are_accurate_and_calibrated(spark, sample_dir
 def test_a_stutter_of_unseen_words_is_told_from_a_short_clean_text(spark):
     def texts():
         for number in range(120):
-            clean = prose(rng, rng.choice([11, 15, 100]))
-            yield clean if number % 3 else "".join(f"{word} " * 4 for word in words(clean))
+            distinct = dict.fromkeys(words(prose(rng, 300)))
+            chosen = list(distinct)[: rng.choice([11, 15, 100])]
+            yield "".join(f"{word} " * (1 if number % 3 else 4) for word in chosen)
 
     rng = random.Random(6)
     labels = [(number, int(number % 3 > 0)) for number in range(120)]
