@@ -7,7 +7,7 @@ A small table of each instrument's latest closes lies beside the report. It tell
 a batch can affect, so older ones are read only for instruments with bars that are older still.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from barmill.functions.columns import empty_frame
@@ -20,7 +20,7 @@ from barmill.operators.candles import (
     with_open_close,
     with_previous_close,
 )
-from barmill.operators.joins import fits_broadcast
+from barmill.operators.joins import BROADCAST_BYTES
 from barmill.operators.report import FULL_REPORT_SQL, report_measures, report_sql, with_change
 from barmill.schema import DAY_KEY, REPORT_NAMES, REPORT_SCHEMA
 from barmill.sources import storage
@@ -61,40 +61,38 @@ def revise_report(table: PartitionedTable, bars: DataFrame, batch_id: int) -> Da
     fresh = materialize(daily_prices(bars).select(*DAY_KEY, F.struct(*CANDLE_COLUMNS).alias("new")))
     closes = _recent_closes(table)
     instruments = materialize(_instruments(fresh, closes))
-    days = [day for (day,) in instruments.select(F.explode("days")).distinct().collect()]
-    if not days:
+    scope = _scope(instruments, closes, batch_id)
+    if not scope.days:
         return empty_frame(table.spark, f"{REPORT_SCHEMA}, repair_action string")
 
     action = f"""
         CASE WHEN published IS NULL THEN 'inserted'
             WHEN NOT published <=> {_MEASURES} THEN 'updated' END
     """
-    affected = _affected_candles(table, fresh, instruments, days, batch_id)
+    affected = _affected_candles(table, fresh, instruments, scope, batch_id)
     candles = materialize(_with_measures(affected))
     revised = (
         candles.where("bar_count IS NOT NULL")
         .withColumn("repair_action", F.expr(action))
         .where("new IS NOT NULL OR repair_action IS NOT NULL")
     )
-    # The closes come last: until they are stored, the old ones lead a redo to the same days.
     table.upsert(revised, DAY_KEY)
-    _update_closes(closes, candles, batch_id)
+    if scope.buckets:
+        untouched = closes.read(scope.buckets).join(instruments, "isin", "left_anti")
+        latest = _latest_closes(candles, closes, batch_id)
+        closes.replace(untouched.unionByName(latest.where(latest.bucket.isin(scope.buckets))))
     changed = revised.where("repair_action IS NOT NULL")
     return changed.select(*DAY_KEY, *REPORT_NAMES.measures, "repair_action")
 
 
 def _affected_candles(
-    table: PartitionedTable, fresh: DataFrame, instruments: DataFrame, days: list, batch_id: int
+    table: PartitionedTable, fresh: DataFrame, instruments: DataFrame, scope: Row, batch_id: int
 ) -> DataFrame:
-    """The up-to-date candles of a batch's instruments from their first day in it, and before those
-    some bare closes.
-
-    Only the stored ``days`` are read, unless None is among them, which stands for all.
-    """
+    """The current candles of a batch's instruments from its first day on, after bare closes."""
     reach = instruments.select("isin", "first_day")
     stored = (
-        table.read(None if None in days else days)
-        .join(F.broadcast(reach) if fits_broadcast(reach) else reach, "isin")
+        table.read(None if scope.needs_all_days else scope.days)
+        .join(F.broadcast(reach) if scope.key_bytes <= BROADCAST_BYTES else reach, "isin")
         .where("first_day IS NULL OR trade_date >= first_day")
     )
     current = (
@@ -127,9 +125,25 @@ def _instruments(fresh: DataFrame, closes: PartitionedTable) -> DataFrame:
         .selectExpr(
             "isin",
             "first_day",
+            "batch_id",
             "filter(closes, one -> one.trade_date < first_day) AS earlier",
-            "array(first_day) || days || filter(closes.trade_date, day -> day > first_day) AS days",
+            "array_union(days, filter(closes.trade_date, day -> day > first_day)) AS days",
+        )
+    )
+
+
+def _scope(instruments: DataFrame, closes: PartitionedTable, batch_id: int) -> Row:
+    """The days that a batch affects, the size of its keys, and the buckets that still lack it."""
+    is_pending = F.expr(f"batch_id IS NULL OR batch_id < {batch_id}")
+    return (
+        instruments.select("*", F.posexplode("days").alias("day_no", "day"))
+        .agg(
+            F.expr("collect_set(day) AS days"),
+            F.expr("bool_or(first_day IS NULL) AS needs_all_days"),
+            F.expr("sum(octet_length(isin) + 64) FILTER (WHERE day_no = 0) AS key_bytes"),
+            F.collect_set(F.when(is_pending, closes.bucket_of("isin"))).alias("buckets"),
         )
+        .first()
     )
 
 
@@ -142,20 +156,17 @@ def _recent_closes(table: PartitionedTable) -> PartitionedTable:
     location = storage.join(table.location, "_recent_closes")
     closes = PartitionedTable(table.spark, location, schema, ("bucket",), ("isin",), table.buckets)
     if not closes.partitions() and table.partitions():
-        _update_closes(closes, with_open_close(table.read()), batch_id=-1)
+        closes.replace(_latest_closes(with_open_close(table.read()), closes, batch_id=-1))
     return closes
 
 
-def _update_closes(closes: PartitionedTable, daily: DataFrame, batch_id: int) -> None:
-    """Store the latest of some instruments' daily rows, unless this batch has already done so."""
+def _latest_closes(daily: DataFrame, closes: PartitionedTable, batch_id: int) -> DataFrame:
     newest_first = "sort_array(collect_list(struct(trade_date, close)), false)"
-    latest = (
+    return (
         daily.groupBy("isin")
         .agg(F.expr(f"slice({newest_first}, 1, {RECENT_CLOSES}) AS closes"))
-        .join(closes.read().where(f"batch_id >= {batch_id}"), "isin", "left_anti")
         .withColumns({"bucket": closes.bucket_of("isin"), "batch_id": F.expr(f"{batch_id}L")})
     )
-    closes.upsert(materialize(latest), ["isin"])
 
 
 def late_bar_repair_query(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ SESSION_SETTINGS = {
     # Recording the Python call site of each column costs more than planning a small job.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Otherwise a small write is left to one task, which creates its files one by one.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.ui.enabled": "false",
 }
 
