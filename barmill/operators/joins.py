@@ -39,12 +39,15 @@ def attach(
     """Inner-join many rows to a lookup of one row per key, usually their own aggregate.
 
     The lookup's column ``row_count`` says how many rows have each key. A small lookup is
-    broadcast, and the rows are not shuffled. Otherwise each hot key is joined in several slices.
-    Rows choose their slice by input partition, which also spreads exact copies.
+    broadcast, and the rows are not shuffled. Otherwise each hot key is joined in several slices,
+    which adaptive execution cannot do where a join follows an aggregate on the same key. Rows
+    choose their slice by input partition, which also spreads exact copies.
+
+    With ``broadcast_bytes`` of 0, a lookup that is known to be large is not even measured.
     """
     keys = list(keys)
     lookup = materialize(lookup)
-    if fits_broadcast(lookup, broadcast_bytes):
+    if broadcast_bytes and fits_broadcast(lookup, broadcast_bytes):
         return rows.join(F.broadcast(lookup), keys)
 
     hot = materialize(
