@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barmill.llm.arrays import find, row_numbers, row_sums
-from barmill.llm.token_groups import Members
+from barmill.llm.token_groups import Matrix, Members, likely_pairs, qualifying_pairs
 from barmill.operators.components import connected_components, least_reachable
 from barmill.operators.joins import fits_broadcast
 from barmill.workspace import materialize
@@ -17,9 +17,6 @@ from barmill.workspace import materialize
 # One copy of a group receives at most this many others.
 VISITORS_PER_TASK = 16
 
-# Where links are not counted, each group first visits only this many others.
-FIRST_VISITS = 2
-
 _PRODUCT_COLUMNS = 4096
 
 
@@ -74,19 +71,15 @@ def components_of(links: DataFrame) -> DataFrame:
     return connected_components(links.select("set_id", "root")).toDF("set_id", "root")
 
 
-def connect_groups(groups: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
-    """The same components as opening all ``pairs`` gives, without proving a connection twice.
+def connect_groups(groups: DataFrame, matrix: Matrix, threshold: Fraction) -> DataFrame:
+    """The same components as opening all qualifying pairs gives, at far less cost.
 
-    A few visits per group tie most of a large family together. Between two groups that then belong
-    mostly to one component, only their other members can add anything, so only they make the visit.
+    One visit per group ties most of a large family together. Groups that then lie wholly in one
+    component are not even paired. Between two that lie mostly in one, only their other members can
+    add anything, so only they make the visit.
     """
-    turn = F.row_number().over(Window.partitionBy("visitor").orderBy(F.xxhash64("visitor", "host")))
-    pairs = materialize(pairs.withColumn("is_first", turn <= FIRST_VISITS))
-    roots = components_of(open_groups(groups, pairs.where("is_first"), threshold))
-    rest = pairs.where("NOT is_first")
-    if not rest.count():
-        return roots
-
+    first = materialize(likely_pairs(matrix))
+    roots = components_of(open_groups(groups, first, threshold))
     states = materialize(
         groups.select("group_id", F.explode("members.set_id").alias("set_id"))
         .join(roots, "set_id", "left")
@@ -95,6 +88,12 @@ def connect_groups(groups: DataFrame, pairs: DataFrame, threshold: Fraction) ->
         .agg(F.mode("root", True).alias("main"), F.expr("collect_list(struct(set_id, root)) sets"))
         .selectExpr("group_id", "main", "filter(sets, one -> one.root != main).set_id AS others")
     )
+    circles = states.selectExpr("group_id", "IF(size(others) = 0, xxhash64(main), group_id) circle")
+    pairs = qualifying_pairs(matrix, threshold, circles)
+    rest = materialize(pairs.join(first, ["visitor", "host"], "left_anti"))
+    if not rest.count():
+        return roots
+
     both_ways = """inline(array(
         struct(visitor, host, IF(visitor_main = host_main, visitor_others, NULL) AS `only`),
         struct(host AS visitor, visitor AS host,

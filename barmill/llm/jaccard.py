@@ -5,8 +5,8 @@
 3. The rest are dealt into groups of similar sets, whose token unions bound every overlap.
 4. Only groups that qualify are opened. They report spanning trees and counts, never all pairs.
 
-Frequent shingles and large classes of copies are aggregated before they are shuffled, and are only
-ever joined to one row per key, which adaptive execution splits.
+Frequent shingles and large families are aggregated before they are shuffled, and are joined to
+their counts in slices. A large class of copies meets one row, which adaptive execution splits.
 """
 
 from fractions import Fraction
@@ -17,7 +17,13 @@ from pyspark.sql import functions as F
 from barmill.errors import SettingsError
 from barmill.llm.group_meetings import components_of, connect_groups, open_groups
 from barmill.llm.shingle_sets import set_profiles, unshared_counts, with_tokens
-from barmill.llm.token_groups import GROUP_TOKENS, assign_groups, build_groups, qualifying_pairs
+from barmill.llm.token_groups import (
+    GROUP_TOKENS,
+    assign_groups,
+    build_groups,
+    build_matrix,
+    qualifying_pairs,
+)
 from barmill.operators.joins import broadcast_if_small
 from barmill.sources.tables import read_table
 from barmill.workspace import materialize
@@ -60,15 +66,15 @@ def jaccard_components(
         .agg(F.min("doc_id").alias("set_id"), F.count("*").alias("copies"))
     )
     groups = _groups(docs, sets, shingle_words, ratio, group_tokens)
-    pairs = qualifying_pairs(groups, ratio)
+    matrix = build_matrix(groups, ratio)
     columns = ["doc_id", "size AS n_shingles", "coalesce(root, set_id, doc_id) AS component_id"]
     if count_links:
-        meetings = open_groups(groups, pairs, ratio)
+        meetings = open_groups(groups, qualifying_pairs(matrix, ratio), ratio)
         counts = meetings.groupBy("set_id").agg(F.sum("n_links").alias("n_links"))
         linked = counts.join(components_of(meetings), "set_id", "left")
         columns.append("coalesce(copies - 1, 0) + coalesce(n_links, 0) AS n_links")
     else:
-        linked = connect_groups(groups, pairs, ratio)
+        linked = connect_groups(groups, matrix, ratio)
     outcomes = sets.drop("sketch").join(linked, "set_id", "left")
     return profiles.join(outcomes, set_key, "left").selectExpr(*columns)
 

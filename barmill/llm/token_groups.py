@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barmill.llm.arrays import find, from_lists
-from barmill.operators.joins import broadcast_if_small
+from barmill.operators.joins import attach, broadcast_if_small
 from barmill.workspace import materialize
 
 # A group holds about this many tokens. A set counts as at least 1 / GROUP_SETS of that.
@@ -42,6 +42,13 @@ class Members(NamedTuple):
         return np.diff(self.bounds)
 
 
+class Matrix(NamedTuple):
+    """The ``cells`` that tie a token to a group, and the ``probes``: tokens that groups ask for."""
+
+    cells: DataFrame
+    probes: DataFrame
+
+
 def assign_groups(sets: DataFrame, group_tokens: int) -> DataFrame:
     """Give each ``set_id`` a ``group_id``. The choice decides the cost of a join, not its result.
 
@@ -54,7 +61,7 @@ def assign_groups(sets: DataFrame, group_tokens: int) -> DataFrame:
     usual = "ranked[size(ranked) DIV 2].n"
     typical = f"filter(ranked, one -> one.n * 2 > {usual} AND one.n < {usual} * 2)"
     anchored = materialize(
-        sketched.join(counts, "token")
+        attach(sketched, counts, ["token"], "n", broadcast_bytes=0)
         .groupBy("set_id", "size", "copies")
         .agg(F.expr("sort_array(collect_list(struct(n, token))) AS ranked"))
         .selectExpr(
@@ -64,8 +71,10 @@ def assign_groups(sets: DataFrame, group_tokens: int) -> DataFrame:
             f"xxhash64(array_min({typical}.token), floor(log2(size))) AS family",
         )
     )
-    parts = anchored.groupBy("family").agg(F.ceil(F.sum("load")).alias("parts"))
-    return anchored.join(parts, "family").selectExpr(
+    parts = anchored.groupBy("family").agg(
+        F.ceil(F.sum("load")).alias("parts"), F.count("*").alias("n")
+    )
+    return attach(anchored, parts, ["family"], "n", broadcast_bytes=0).selectExpr(
         "set_id", "copies", "xxhash64(family, pmod(xxhash64(set_id), parts)) AS group_id"
     )
 
@@ -86,8 +95,8 @@ def build_groups(sets: DataFrame) -> DataFrame:
     )
 
 
-def qualifying_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each pair of groups that may hold a link, once, as the lighter ``visitor`` and its ``host``.
+def build_matrix(groups: DataFrame, threshold: Fraction) -> Matrix:
+    """Index the tokens that several groups hold, and choose what each group looks up.
 
     Every set asks the matrix for the groups that have one of its rarest tokens. It asks for so
     many that a group with none of them overlaps it too little, even if it had all the others. A
@@ -95,7 +104,7 @@ def qualifying_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
     """
     cells = groups.select("group_id", F.explode("union").alias("token"))
     spread = cells.groupBy("token").agg(F.count("*").alias("n_groups")).where("n_groups > 1")
-    matrix = materialize(cells.join(spread, "token"))
+    matrix = materialize(attach(cells, spread, ["token"], "n_groups", broadcast_bytes=0))
     sociable = broadcast_if_small(
         groups.select("group_id", "least", "most", "weight")
         .join(matrix.groupBy("group_id").agg(F.count("*").alias("n_shared")), "group_id")
@@ -122,11 +131,44 @@ def qualifying_pairs(groups: DataFrame, threshold: Fraction) -> DataFrame:
     )
     asker_type = asking.schema["asker"].dataType.simpleString()
     probes = asking.mapInArrow(choose, f"asker {asker_type}, probes array<long>")
+    return Matrix(matrix, materialize(probes).select("asker", F.explode("probes").alias("token")))
+
+
+def likely_pairs(matrix: Matrix) -> DataFrame:
+    """At most one ``host`` for each ``visitor``: the heaviest group that asks for a same token."""
+    asks = matrix.probes.selectExpr("token", "struct(asker.weight, asker.group_id) AS own")
+    heaviest = asks.groupBy("token").agg(F.max("own").alias("heaviest"), F.count("*").alias("n"))
+    return (
+        attach(asks, heaviest.where("n > 1"), ["token"], "n", broadcast_bytes=0)
+        .groupBy(F.col("own.group_id").alias("visitor"))
+        .agg(F.expr("max(heaviest).group_id AS host"))
+        .where("visitor != host")
+    )
+
+
+def qualifying_pairs(
+    matrix: Matrix, threshold: Fraction, circles: DataFrame | None = None
+) -> DataFrame:
+    """Each pair of groups that may hold a link, once, as the lighter ``visitor`` and its ``host``.
+
+    ``circles`` may give every ``group_id`` a ``circle``. A probe then finds the other circles that
+    hold its token before it finds their groups, so the pairs within a circle never come about.
+    """
+    if circles is None:
+        hits = matrix.probes.join(matrix.cells, "token")
+    else:
+        asked = matrix.cells.join(matrix.probes, "token", "left_semi")
+        asked = materialize(asked.join(circles, "group_id"))
+        hits = (
+            matrix.probes.withColumn("asker_id", F.col("asker.group_id"))
+            .join(circles.selectExpr("group_id AS asker_id", "circle AS own_circle"), "asker_id")
+            .join(asked.select("token", "circle").distinct(), "token")
+            .where("circle != own_circle")
+            .join(asked, ["token", "circle"])
+        )
     ends = "struct(asker.weight, asker.group_id), struct(weight, group_id)"
     return (
-        probes.select("asker", F.explode("probes").alias("token"))
-        .join(matrix, "token")
-        .where("asker.group_id != group_id AND asker.least <= most")
+        hits.where("asker.group_id != group_id AND asker.least <= most")
         .where(f"least * {threshold.numerator} <= asker.most * {threshold.denominator}")
         .selectExpr(f"least({ends}).group_id AS visitor", f"greatest({ends}).group_id AS host")
         .distinct()

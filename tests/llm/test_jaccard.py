@@ -7,7 +7,7 @@ import pytest
 
 from barmill.errors import SettingsError
 from barmill.llm.jaccard import drop_near_duplicates, jaccard_components, jaccard_join_query
-from barmill.llm.token_groups import build_groups, qualifying_pairs
+from barmill.llm.token_groups import build_groups, build_matrix, likely_pairs, qualifying_pairs
 from barmill.sources.tables import read_table
 from tests.comparison import rows_of
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, with_clashing_columns, words
@@ -69,12 +69,25 @@ def test_a_tie_with_the_threshold_is_a_link(spark):
     assert rows_of(found) == [(0, 20, 0, 1), (1, 17, 0, 1), (2, 14, 2, 0)]
 
 
+def matrix_of(spark, token_sets):
+    """The matrix of some sets that each form a group, for a similarity of four fifths."""
+    rows = [(n, 1, n, tokens) for n, tokens in enumerate(token_sets)]
+    schema = "set_id long, copies long, group_id long, tokens array<long>"
+    return build_matrix(build_groups(spark.createDataFrame(rows, schema)), Fraction(4, 5))
+
+
 def test_groups_that_share_only_boilerplate_are_not_opened(spark):
     boilerplate = list(range(70))
-    sets = [(n, 1, n, boilerplate + [1000 * (n // 2 + 1) + t for t in range(30)]) for n in range(5)]
-    schema = "set_id long, copies long, group_id long, tokens array<long>"
-    groups = build_groups(spark.createDataFrame(sets, schema))
-    assert rows_of(qualifying_pairs(groups, Fraction(4, 5))) == [(0, 1), (2, 3)]
+    sets = [boilerplate + [1000 * (n // 2 + 1) + t for t in range(30)] for n in range(5)]
+    assert rows_of(qualifying_pairs(matrix_of(spark, sets), Fraction(4, 5))) == [(0, 1), (2, 3)]
+
+
+def test_a_family_needs_one_visit_per_group_and_then_only_pairs_that_leave_it(spark):
+    matrix = matrix_of(spark, [[*range(50), 100 + n] for n in range(200)])
+    assert rows_of(likely_pairs(matrix)) == [(n, 199) for n in range(199)]
+    circles = spark.range(200).selectExpr("id AS group_id", "least(id, 1) AS circle")
+    pairs = qualifying_pairs(matrix, Fraction(4, 5), circles)
+    assert rows_of(pairs) == [(0, n) for n in range(1, 200)]
 
 
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
