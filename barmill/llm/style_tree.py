@@ -69,16 +69,18 @@ def _decisions(outlines: DataFrame, noise_share: float) -> DataFrame:
         .select("layout", "pages", F.posexplode("nodes").alias("number", "use"))
         .select("layout", "pages", "number", "use.*")
     )
-    own = _own_importance(uses, outlines.select(F.inline("blocks")))
+    own = materialize(_own_importance(uses, outlines.select(F.inline("blocks"))))
 
-    def by_layout(rows: DataFrame, fields: str) -> DataFrame:
+    def by_layout(per_node: DataFrame, fields: str) -> DataFrame:
+        # Every layout of a host uses the nodes at the top of its tree, which makes them hot keys.
+        rows = attach(uses, per_node, ["node"], "n_layouts", broadcast_bytes=0)
         nodes = F.expr(f"sort_array(collect_list(struct(number, parent, {fields})))")
         return rows.groupBy("layout", "pages").agg(nodes.alias("nodes"))
 
     # A node's composite importance is linear in its descendants', so it is the mean over the pages
     # of what each page's own subtree gives. That spares a pass for each level of the tree.
     shares = map_rows(
-        by_layout(uses.join(own, "node"), "node, variety, n_styles"),
+        by_layout(own, "node, variety, n_styles"),
         lambda layout, pages, nodes: (list(_composites(nodes)),),
         "composites array<struct<node: long, share: double>>",
         keep=["pages"],
@@ -87,10 +89,10 @@ def _decisions(outlines: DataFrame, noise_share: float) -> DataFrame:
         shares.select("pages", F.inline("composites"))
         .groupBy("node")
         .agg(F.expr("round(sum(pages * share) / sum(pages), 9) AS importance"))
-        .join(own.select("node", "chars"), "node")
+        .join(own.select("node", "chars", "n_layouts"), "node")
     )
     return map_rows(
-        by_layout(uses.join(composite, "node"), "standing, has_headline, importance, chars"),
+        by_layout(composite, "standing, has_headline, importance, chars"),
         lambda layout, pages, nodes: (_prune(nodes, noise_share),),
         "kept array<boolean>",
         keep=["layout", "pages"],
@@ -105,10 +107,11 @@ def _own_importance(uses: DataFrame, blocks: DataFrame) -> DataFrame:
     """
     styles = (
         uses.groupBy("node", "style")
-        .agg(F.sum("pages").alias("n"))
+        .agg(F.sum("pages").alias("n"), F.count("*").alias("n_layouts"))
         .groupBy("node")
         .agg(
             F.expr("sum(n) AS pages"),
+            F.expr("sum(n_layouts) AS n_layouts"),
             F.expr("count(*) AS n_styles"),
             F.expr("sum(n * ln(n)) / sum(n) AS style_spread"),
         )
@@ -123,7 +126,9 @@ def _own_importance(uses: DataFrame, blocks: DataFrame) -> DataFrame:
         WHEN spread IS NULL THEN 1 - style_spread / ln(pages)
         ELSE 1 - spread / ln(pages) * (pages - 1) / pages END"""
     return styles.join(contents, "node", "left").selectExpr(
-        "node", "n_styles", f"{variety} AS variety", "coalesce(chars, 0) / pages AS chars"
+        *("node", "n_layouts", "n_styles"),
+        f"{variety} AS variety",
+        "coalesce(chars, 0) / pages AS chars",
     )
 
 
