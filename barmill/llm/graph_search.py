@@ -2,7 +2,8 @@
 
 All queries walk the graph together, one Spark job per hop. Each keeps a beam of the best nodes so
 far and follows the links of those that are new in it. Vectors stay in their blocks and queries go
-to them, so neither the graph nor the queries are ever gathered or broadcast.
+to them, so neither the graph nor the queries are ever gathered or broadcast. A block that too many
+queries visit, as one with an entry node is by all, is copied to several tasks.
 """
 
 import logging
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from barmill.errors import SettingsError
 from barmill.llm.arrays import bounds_of, run_bounds, to_lists
 from barmill.llm.nn_descent import BLOCK_NODES, MIN_BLOCKS, Blocks, neighbour_links, unit_vectors
+from barmill.operators.joins import broadcast_if_small
 from barmill.sources.tables import read_table
 from barmill.workspace import materialize
 
@@ -28,6 +30,9 @@ ENTRY_NODES = 32
 RECALL_QUERIES = 200
 QUERY_STRIDE = 50
 
+# One copy of a block answers about this many queries in a hop.
+BLOCK_REQUESTS = 4096
+
 _FOUND = "array<struct<distance: double, node: long>>"
 
 _log = logging.getLogger(__name__)
@@ -71,13 +76,16 @@ def build_index(
     return GraphIndex(materialize(linked), n_nodes, blocks, [row.node for row in entries], k)
 
 
-def search(index: GraphIndex, queries: DataFrame, beam: int = BEAM) -> DataFrame:
+def search(
+    index: GraphIndex, queries: DataFrame, beam: int = BEAM, block_requests: int = BLOCK_REQUESTS
+) -> DataFrame:
     """The nearest rows found for each usable query: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``queries`` has the columns of the indexed table; a query never finds the row of its own id.
     ``score`` is the cosine of the original vectors in double precision; ties go to the lesser id.
     A walk starts at the entry nodes and, if its vector is indexed, at that node. It ends when a hop
-    leaves the best ``k`` and seven eighths of a full beam unchanged.
+    leaves the best ``k`` and seven eighths of a full beam unchanged. ``block_requests`` bounds the
+    memory of a task, and has no effect on the result.
     """
     beam = max(beam, index.k + 1)
     entries = F.lit(index.entries).cast("array<long>")
@@ -92,12 +100,14 @@ def search(index: GraphIndex, queries: DataFrame, beam: int = BEAM) -> DataFrame
             F.concat(entries, at_home).alias("candidates"),
         )
     )
-    ended = []
+    ended, n_walks = [], walks.count()
     while True:
-        walks = materialize(_hop(index, walks, beam))
+        limit = block_requests if n_walks > block_requests else None
+        walks = materialize(_hop(index, walks, beam, limit))
         ended.append(walks.where("size(frontier) = 0"))
         going = walks.where("size(frontier) > 0")
-        if not going.count():
+        n_walks = going.count()
+        if not n_walks:
             break
         reached = (
             going.select("query_id", F.explode("frontier").alias("node"))
@@ -183,8 +193,11 @@ def _one_per_id(queries: DataFrame) -> DataFrame:
     return _usable(queries).groupBy("id").agg(F.min("vector")).toDF("query_id", "vector")
 
 
-def _hop(index: GraphIndex, walks: DataFrame, beam: int) -> DataFrame:
-    """Score each walk's ``candidates`` in their blocks; update its ``beam`` and ``frontier``."""
+def _hop(index: GraphIndex, walks: DataFrame, beam: int, block_requests: int | None) -> DataFrame:
+    """Score each walk's ``candidates`` in their blocks; update its ``beam`` and ``frontier``.
+
+    ``block_requests`` is None where there are too few walks to crowd any block.
+    """
     blocks = index.blocks
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -205,6 +218,8 @@ def _hop(index: GraphIndex, walks: DataFrame, beam: int) -> DataFrame:
         route, "query_id long, vector array<double>, to_beat double, block long, nodes array<long>"
     )
     vectors = index.nodes.select("node", "vector", blocks.of_column("node"))
+    if block_requests:
+        requests, vectors = _split_blocks(materialize(requests), vectors, blocks, block_requests)
     found = (
         requests.groupBy("block")
         .cogroup(vectors.groupBy("block"))
@@ -224,6 +239,24 @@ def _hop(index: GraphIndex, walks: DataFrame, beam: int) -> DataFrame:
     )
 
 
+def _split_blocks(
+    requests: DataFrame, vectors: DataFrame, blocks: Blocks, block_requests: int
+) -> tuple[DataFrame, DataFrame]:
+    """Deal each block's requests to enough copies of it, which get block numbers of their own."""
+    needed = F.ceil(F.count("*") / block_requests).alias("copies")
+    copies = broadcast_if_small(requests.groupBy("block").agg(needed))
+
+    def renumbered(rows: DataFrame, copy: str) -> DataFrame:
+        dealt = rows.join(copies, "block").withColumn("copy", F.expr(copy))
+        number = F.col("block") + F.col("copy") * blocks.count
+        return dealt.withColumn("block", number).select(rows.columns)
+
+    return (
+        renumbered(requests, "pmod(xxhash64(query_id), copies)"),
+        renumbered(vectors, "explode(sequence(0L, copies - 1))"),
+    )
+
+
 def _requests(walk: pa.RecordBatch, blocks: Blocks) -> pa.RecordBatch:
     """One walk's unknown candidates, in one row for each block that holds some."""
     nodes = np.sort(np.asarray(walk["candidates"].flatten()))

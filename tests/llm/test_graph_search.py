@@ -63,6 +63,12 @@ def test_a_narrow_beam_is_widened_until_the_recall_is_reached(crowded):
     assert [row[2] for row in found if row[0] in (0, 150)] == [3, 6, 9, 12, 15, 0, 3, 6, 9, 12]
 
 
+def test_copying_crowded_blocks_to_several_tasks_changes_no_result(crowded):
+    _, queries, index = crowded
+    whole, split = (search(index, queries, beam=6, block_requests=n) for n in (1000, 8))
+    assert_same_rows(rows_of(split), rows_of(whole))
+
+
 def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (1, [0.0, 1e300]), (2, [3.0]), (3, [0.0, -1e-300]), (2, [3.0])]
