@@ -3,10 +3,17 @@
 import codecs
 import re
 import zlib
+from contextlib import suppress
+
+import pyarrow as pa
 
 # Unpacking stops with an error here, so that a compression bomb cannot take a task's memory.
 MAX_UNPACKED_BYTES = 256 * 1024 * 1024
 
+# The content codings that Arrow unpacks, with its names for them.
+_ARROW_CODECS = {"br": "brotli", "zstd": "zstd"}
+_READ_BYTES = 256 * 1024
+
 _HEADER_END = re.compile(rb"\n\r?\n")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]{1,15})[^\n]*\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE | re.ASCII)
@@ -47,9 +54,9 @@ def decoded_text(response: Message) -> str:
     body = response.body
     if "chunked" in response.get("transfer-encoding").lower():
         body = _joined_chunks(body)
-    coding = response.get("content-encoding").lower()
-    if coding not in ("", "identity"):
-        body = _unpacked(body, coding)
+    for coding in reversed(response.get("content-encoding").lower().replace(",", " ").split()):
+        if body and coding != "identity":
+            body = _unpacked(body, coding)
 
     for mark, charset in _BYTE_ORDER_MARKS.items():
         if body.startswith(mark):
@@ -82,4 +89,11 @@ def _unpacked(body: bytes, coding: str) -> bytes:
                 continue
             if unpacker.eof:
                 return content
+    elif coding in _ARROW_CODECS:
+        content = bytearray()
+        with suppress(OSError), pa.input_stream(memoryview(body), _ARROW_CODECS[coding]) as stream:
+            while len(content) <= MAX_UNPACKED_BYTES:
+                if not (part := stream.read(_READ_BYTES)):
+                    return bytes(content)
+                content += part
     raise ValueError(f"content coding {coding} cannot be undone")

@@ -7,38 +7,45 @@ import gzip
 import io
 import re
 import zlib
-from collections.abc import Iterator
-from itertools import batched
+from collections.abc import Iterable, Iterator
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from barmill.sources import storage
+from barmill.sources.listing import FileSet
+
 _CONTENT_LENGTH = re.compile(rb"^content-length:[ \t]*(\d{1,10})\s*$", re.IGNORECASE | re.MULTILINE)
-_RECORDS_PER_BATCH = 64
+_TASK_BYTES = 128 * 1024 * 1024
+_BATCH_BYTES = 4 * 1024 * 1024
 
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
+def read_warc(spark: SparkSession, folder: str, prefix: str = "") -> DataFrame:
     """The ``record`` rows of plain or gzipped WARC files, with ``filename`` and ``record_no``.
 
-    Files are spread over tasks, and each is unpacked as a stream; as stored, one must be below
-    2 GB. Bytes between records are skipped. Where a file breaks off or cannot be unpacked, its last
-    row holds what could be read of that record, or null.
+    Every file whose path below ``folder`` starts with ``prefix`` is read, whatever its name. Each
+    is streamed by one task, so memory follows the longest record and not the size of the file.
+    Bytes between records are skipped, and a file of another kind gives no rows. Where a file breaks
+    off or cannot be unpacked, its last row holds what could be read of that record, or null.
     """
     schema = pa.schema({"filename": pa.string(), "record_no": pa.int64(), "record": pa.binary()})
+    files = FileSet.with_prefixes(spark, folder, [prefix]).listing
+    file_system, base = storage.for_tasks(spark, folder)
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
-                stream = io.BufferedReader(pa.BufferReader(content.as_buffer()))
+        for name in (name for batch in batches for name in batch["object_key"].to_pylist()):
+            stored = file_system.open_input_stream(f"{base}/{name}", compression=None)
+            with io.BufferedReader(stored, _BATCH_BYTES) as stream:
                 is_packed = stream.peek(2).startswith(b"\x1f\x8b")
-                records = enumerate(_records(gzip.open(stream) if is_packed else stream))
-                for rows in batched(records, _RECORDS_PER_BATCH):
+                for rows in _numbered_batches(_records(gzip.open(stream) if is_packed else stream)):
                     yield pa.record_batch([[name] * len(rows), *zip(*rows)], schema=schema)
 
-    files = spark.read.format("binaryFile").load(path).select("path", "content")
-    return files.mapInArrow(split, "filename string, record_no long, record binary")
+    n_files, size = files.agg(F.count("*"), F.sum("size_bytes")).first()
+    tasks = min(n_files, max(spark.sparkContext.defaultParallelism, (size or 0) // _TASK_BYTES))
+    dealt = files.select("object_key").repartition(max(tasks, 1))
+    return dealt.mapInArrow(split, "filename string, record_no long, record binary")
 
 
 def write_warc(records: DataFrame, path: str, compress: bool = True) -> None:
@@ -50,6 +57,18 @@ def write_warc(records: DataFrame, path: str, compress: bool = True) -> None:
     rows.write.text(path, compression="gzip" if compress else "none", lineSep="\r\n\r\n")
 
 
+def _numbered_batches(records: Iterable[bytes | None]) -> Iterator[list[tuple]]:
+    rows, size = [], 0
+    for number, record in enumerate(records):
+        rows.append((number, record))
+        size += len(record or b"")
+        if size >= _BATCH_BYTES:
+            yield rows
+            rows, size = [], 0
+    if rows:
+        yield rows
+
+
 def _records(stream: BinaryIO) -> Iterator[bytes | None]:
     try:
         for line in stream:

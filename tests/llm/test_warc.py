@@ -7,8 +7,10 @@ import json
 import zlib
 from email.parser import BytesHeaderParser
 
+import pyarrow as pa
 import pytest
 
+from barmill.llm import http_messages
 from barmill.llm.warc_derivatives import derive_records
 from barmill.llm.warc_files import read_warc, write_warc
 from tests.builders import frame, write_files
@@ -85,11 +87,30 @@ def test_every_coding_of_a_page_gives_the_same_text(spark):
         (PAGE.encode(), f"{html}; charset=hex"),
         (zlib.compress(PAGE.encode(), wbits=-15), f"{html}\r\nContent-Encoding: deflate"),
         (chunks, f"{html}\r\nContent-Encoding: gzip\r\nTransfer-Encoding: chunked"),
+        (pa.compress(PAGE.encode(), "brotli", asbytes=True), f"{html}\r\nContent-Encoding: br"),
+        (pa.compress(PAGE.encode(), "zstd", asbytes=True), f"{html}\r\nContent-Encoding: zstd"),
+        (pa.compress(packed, "brotli", asbytes=True), f"{html}\r\nContent-Encoding: gzip, BR"),
     ]
     rows = derived(spark, *(response(n, *coding) for n, coding in enumerate(codings)))
     assert [opened(row.record)[1] for row in rows[::2]] == [TEXT] * len(codings)
 
 
+@pytest.mark.parametrize(
+    ("coding", "codec"), [("gzip", "gzip"), ("br", "brotli"), ("zstd", "zstd")]
+)
+def test_a_body_that_is_cut_off_or_unpacks_too_far_is_refused(monkeypatch, coding, codec):
+    def text_of(body):
+        head = f"HTTP/1.1 200 OK\r\nContent-Encoding: {coding}\r\n\r\n".encode()
+        return http_messages.decoded_text(http_messages.Message(head + body))
+
+    monkeypatch.setattr(http_messages, "MAX_UNPACKED_BYTES", 1_000_000)
+    small, bomb = (pa.compress(b"ab" * n, codec, asbytes=True) for n in (400_000, 4_000_000))
+    assert (text_of(small), text_of(b"")) == ("ab" * 400_000, "")
+    for body in (small[:-4], bomb, b"never packed"):
+        with pytest.raises(ValueError, match="cannot be undone"):
+            text_of(body)
+
+
 def test_each_odd_record_has_its_stated_outcome(spark):
     rows = derived(
         spark,
@@ -131,3 +152,21 @@ def test_a_file_of_gzip_members_is_read_up_to_where_it_breaks_off(spark, tmp_pat
     members = b"".join(gzip.compress(one + b"\r\n\r\n") for one in records)
     found = read_warc(spark, write_files(tmp_path, {"crawl.warc.gz": members[:-60]}))
     assert rows_of(found.drop("filename")) == [(0, records[0]), (1, records[1]), (2, None)]
+
+
+def test_every_archive_is_read_whatever_its_name_or_length(spark, tmp_path):
+    short, long = response(1, b"short"), [response(n, bytes([n]) * 3_000_000) for n in range(3)]
+    files = {
+        "_late/.a.warc": gzip.compress(short),
+        "not packed at 09:00.gz": short,
+        "long.warc": b"\r\n\r\n".join(long),
+        "notes.txt": b"no archive",
+    }
+    folder = write_files(tmp_path, files)
+    assert rows_of(read_warc(spark, folder)) == [
+        ("_late/.a.warc", 0, short),
+        *(("long.warc", n, one) for n, one in enumerate(long)),
+        ("not packed at 09:00.gz", 0, short),
+    ]
+    assert read_warc(spark, folder, prefix="_late/").count() == 1
+    assert read_warc(spark, folder, prefix="absent").isEmpty()
