@@ -5,20 +5,30 @@ semi-Markov conditional random field adds what they miss, under kinds of its own
 telephone and account numbers, national ids, secrets, people, street addresses and birth dates.
 """
 
-from collections.abc import Iterator, Sequence
-from functools import cache
+from bisect import bisect_left, bisect_right
+from collections.abc import Sequence
+from functools import cache, lru_cache
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from barmill.errors import SettingsError
 from barmill.llm.batches import map_texts, text_column
 from barmill.llm.pii_examples import made_up_examples
 from barmill.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
-from barmill.llm.pii_segments import ANCHOR, passages
-from barmill.llm.semi_crf import SegmentModel, fit_segment_model
+from barmill.llm.pii_search import SpanSearch
+from barmill.llm.pii_segments import (
+    CONTEXT,
+    MAX_TOKENS,
+    all_segments,
+    lattice,
+    pieces_of,
+    places_of,
+    vocabulary_of,
+)
+from barmill.llm.semi_crf import Entity, SegmentModel, fit_segment_model
 from barmill.sources.tables import read_table
 
 DEFAULT_EXAMPLES = 3000
@@ -27,21 +37,34 @@ DEFAULT_EXAMPLES = 3000
 def fit_span_model(
     examples: Sequence[tuple[str, Sequence[Span]]], epochs: int = 3, seed: int = 0
 ) -> SegmentModel:
-    """Learn from a bounded list of texts with their annotated spans, which must end with tokens."""
-    sequences = []
-    for text, spans in examples:
-        for passage in passages(text):
-            firsts = {start: number for number, (start, _) in enumerate(passage.tokens)}
-            ends = {end: number for number, (_, end) in enumerate(passage.tokens, 1)}
-            entities = [
-                (firsts[start], ends[end], kind)
-                for kind, start, end in spans
-                if start in firsts and end in ends
-            ]
-            sequences.append((passage.lattice(), entities))
+    """Learn from a bounded list of whole texts and all of their annotated spans.
+
+    A span is widened to whole tokens. One without a token, or that shares one, is refused.
+    """
+    annotated = [_annotated(text, spans) for text, spans in examples]
+    sizes = [end - first for _, entities in annotated for first, end, _ in entities]
+    max_tokens = max([MAX_TOKENS, *sizes])
+    vocabulary = vocabulary_of(pieces for pieces, _ in annotated)
+    sequences = [
+        (lattice(pieces, all_segments(pieces, max_tokens), vocabulary), entities)
+        for pieces, entities in annotated
+        if any(pieces)
+    ]
     return fit_segment_model(sequences, epochs, seed)
 
 
+def _annotated(text: str, spans: Sequence[Span]) -> tuple[list[str], list[Entity]]:
+    pieces, entities, done = pieces_of(text), [], 0
+    starts, ends = places_of(pieces[CONTEXT:-1])
+    for kind, start, end in sorted(spans, key=lambda span: span[1]):
+        first, after_last = bisect_right(ends, start), bisect_left(starts, end)
+        if not done <= first < after_last:
+            raise SettingsError(f"The {kind} span from {start} to {end} has no tokens of its own")
+        entities.append((first, after_last, kind))
+        done = after_last
+    return pieces, entities
+
+
 @cache
 def default_span_model() -> SegmentModel:
     """The model that made-up sentences give. It is the same for every corpus."""
@@ -50,16 +73,24 @@ def default_span_model() -> SegmentModel:
 
 def text_spans(text: str, model: SegmentModel) -> list[Span]:
     """The spans of the patterns, then those of the model that no such span covers."""
-    fixed, added = pattern_spans(text), []
-    covered = bytearray(len(text))
+    return batch_spans([text], model)[0]
+
+
+def batch_spans(texts: Sequence[str], model: SegmentModel) -> list[list[Span]]:
+    """``text_spans`` of several texts, which costs less than taking them one by one."""
+    return list(map(_with_patterns, texts, _search(model).spans(texts)))
+
+
+@lru_cache(maxsize=1)
+def _search(model: SegmentModel) -> SpanSearch:
+    return SpanSearch(model)
+
+
+def _with_patterns(text: str, learned: list[Span]) -> list[Span]:
+    fixed, covered = pattern_spans(text), bytearray(len(text))
     for _, start, end in fixed:
         covered[start:end] = b"\1" * (end - start)
-    for passage in passages(text):
-        for first, after_last, kind in model.best_entities(passage.lattice()):
-            span = Span(kind, passage.tokens[first][0], passage.tokens[after_last - 1][1])
-            if 0 in covered[span.start : span.end]:
-                added.append(span)
-    return fixed + sorted(added)
+    return fixed + sorted(span for span in learned if 0 in covered[span.start : span.end])
 
 
 def find_personal_data(docs: DataFrame, model: SegmentModel) -> DataFrame:
@@ -70,7 +101,7 @@ def find_personal_data(docs: DataFrame, model: SegmentModel) -> DataFrame:
     """
 
     def measure(texts: pa.Array) -> dict:
-        return {"spans": [text_spans(text, model) if text else [] for text in _suspects(texts)]}
+        return {"spans": batch_spans(texts.to_pylist(), model)}
 
     return map_texts(docs, measure, "spans array<struct<kind: string, start: long, end: long>>")
 
@@ -82,20 +113,15 @@ def mask_personal_data(docs: DataFrame, model: SegmentModel) -> DataFrame:
     """
 
     def mask(texts: pa.Array) -> list[str | None]:
-        return [text and _masked(text, model) for text in _suspects(texts)]
+        whole = texts.to_pylist()
+        return list(map(_masked, whole, batch_spans(whole, model)))
 
     return docs.withColumn("text", F.coalesce(text_column(mask, StringType()), "text"))
 
 
-def _suspects(texts: pa.Array) -> Iterator[str | None]:
-    """Each text if it has an anchor, without which it can have no span, and otherwise None."""
-    for text, has_anchor in zip(texts, pc.match_substring_regex(texts, ANCHOR).to_pylist()):
-        yield text.as_py() if has_anchor else None
-
-
-def _masked(text: str, model: SegmentModel) -> str | None:
+def _masked(text: str, spans: list[Span]) -> str | None:
     pieces, done = [], 0
-    for kind, start, end in sorted(text_spans(text, model), key=lambda span: span.start):
+    for kind, start, end in sorted(spans, key=lambda span: span.start):
         if start >= done:
             pieces += [text[done:start], f"[{kind.upper()}]"]
         done = max(done, end)

@@ -8,11 +8,18 @@ import re
 import string
 
 from barmill.llm.pii_patterns import Span
-from barmill.llm.pii_segments import KEY_PREFIXES, NAME_CUES
+from barmill.llm.pii_segments import KEY_PREFIXES
+
+# Words after which a person's name may follow.
+_NAME_CUES = (
+    *("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Herr", "Frau", "Mme", "Sr.", "Sra."),
+    *("Dear", "Name:", "name is", "Signed by", "Regards,"),
+)
 
 # In a format, # is a digit, {x40} forty hex digits, {b20} twenty letters or digits, {U4} four
 # capitals or digits, {w} a word, {W} a capitalised word, {d} a day, {m} a month, {M} its name,
-# {y} a year and {o} a number up to 255.
+# {y} a year, {o} a number up to 255, {I} an initial, {C} a word in capitals and {T} a word that is
+# common in titles.
 # Per kind: the formats, and the words that may lead up to them; an empty one means none.
 _ENTITIES = {
     "mailbox": (
@@ -35,7 +42,10 @@ _ENTITIES = {
         "{x18}|{x32}|{x40}|{x64}|{b24}|{b40}|{U20}|{U40}|{w}_{b32}",
         'token = "|TOKEN = "|api_key = "|secret: |password=|Bearer |key |access token ',
     ),
-    "person": ("{W} {W}|{W} {W}|{W}|{W}-{W} {W}", "|".join(f"{cue} " for cue in NAME_CUES)),
+    "person": (
+        "{W} {W}|{W} {W}|{W}|{W}-{W} {W}|{C} {C}",
+        "|".join(f"{cue} " for cue in _NAME_CUES),
+    ),
     "address": (
         "### {W} Street|## {W} Road|#### {W} Avenue|# {W} {W} Lane|## {W} Drive|## rue {W}",
         "||lives at |Address: ",
@@ -49,6 +59,26 @@ _ENTITIES = {
 # Secrets that show what they are, and so need no words before them.
 _KEYS = "|".join(prefix + ("{U16}" if prefix.isupper() else "{b32}") for prefix in KEY_PREFIXES)
 
+# A full name needs no words before it and a lone surname does. A password may look like any word.
+_PLAIN_ENTITIES = (
+    ("person", ("{W} {W}|{W} {W}|{W} {W}|{W}-{W} {W}|{W} {W} {W}|{W} {I}. {W}", "")),
+    ("person", ("{W}", _ENTITIES["person"][1])),
+    (
+        "secret",
+        (
+            "{w}{w}|{w}{w}|{w}-{w}-{w}|{W}{W}|{C}|{w}##|{W}#!{w}|{w}${W}",
+            'password=|password: |password = "|passwd=|passwd: |pwd=|passphrase: ',
+        ),
+    ),
+    (
+        "secret",
+        (
+            "{w}{w}|{w}{w}|{w}_{w}|{W}{W}|{w}{W}|{C}",
+            'secret=|secret: |api_key=|api_key: |api_key = "|token=|token = "|key=',
+        ),
+    ),
+)
+
 # Look-alikes that are not personal, or that the fixed patterns cover, in the same notation.
 _DECOYS = (
     ("#|##|###|####|#####|#.#|#.#.#|#.##|##%|$###.##|#,###,###|##:##|#-#|{y}|{y}-{y}", ""),
@@ -61,6 +91,11 @@ _DECOYS = (
     ("Sir|Madam|Customer|Reader|Colleagues|Team", "Dear "),
     ("{w}/{w}#.#/{w}.txt|{w}_##k.json|www.{w}.org/{w}-#.#|{w}_{w}_v#|{w}-{w}-####", ""),
     ("@{w}|{w}@{w}|@", ""),
+    ("{T} {T}|{T} {T}|{T} {T} {T}|{T} {T} {T} {T}", "||the |The "),
+    ("{T} {T}|{T} {T}|The {W}|{W} License|{W} University|{W} Foundation|{W} Company", ""),
+    ("{w}", "password |secret |key |token |dear |name |mode=|type: |note: |lang = \"|{w}=|{w}: "),
+    ("{W} {w}|{W}. {W} {w}|{W}, {w}|{W}.\n{W}|{W}\n{W} {w}|{C} {C} {C}", "{w}. |{w}.\n"),
+    ("{W} {w}|{W}", "by. |by.\n|by.\n|is. |is.\n|name. |password. |secret. |key. "),
 )
 
 _ALPHABETS = {
@@ -70,6 +105,9 @@ _ALPHABETS = {
 }
 _NUMBERS = {"d": (1, 28), "m": (1, 12), "y": (1930, 2029), "o": (0, 255)}
 _MONTHS = "January February March April May June July August September October November December"
+_TITLE_WORDS = """All Apache Attribution City Commons Creative Free General International License
+    National New Open Policy Privacy Public Reserved Rights Service Software Source States Terms
+    United Version World"""
 _SMALL_WORDS = "a and at by de der die el en et for in is la le of on que the to und was with"
 _SEPARATORS = (*" " * 12, ", ", ", ", ". ", ". ", ".\n", "!! ", " | ", "*** ", "; ")
 
@@ -77,29 +115,40 @@ _SEPARATORS = (*" " * 12, ", ", ", ", ". ", ". ", ".\n", "!! ", " | ", "*** ", "
 def made_up_examples(count: int, seed: int) -> list[tuple[str, list[Span]]]:
     """Sentences that each hold an entity or a look-alike, and sometimes two."""
     chance = random.Random(seed)
-    choices = [*_ENTITIES.items(), ("secret", (_KEYS, "")), *((None, decoy) for decoy in _DECOYS)]
+    choices = [*_ENTITIES.items(), ("secret", (_KEYS, "")), *_PLAIN_ENTITIES]
+    choices += [(None, decoy) for decoy in _DECOYS]
     examples = []
     for _ in range(count):
         text, spans = "", []
         for _ in range(chance.choice((1, 1, 2))):
             kind, (formats, leads) = chance.choice(choices)
-            lead = chance.choice(leads.split("|"))
-            text += _filler(chance) + lead
+            lead = _varied(_filled(chance.choice(leads.split("|")), chance), chance)
+            text = _continued(text, chance) + lead
             value = _filled(chance.choice(formats.split("|")), chance)
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(value)))
             text += value + '"' * lead.endswith('"') + chance.choice(_SEPARATORS)
-        examples.append((text + _filler(chance), spans))
+        examples.append((_continued(text, chance), spans))
     return examples
 
 
-def _filler(chance: random.Random) -> str:
-    words = (
-        chance.choice((_word(chance), _word(chance), chance.choice(_SMALL_WORDS.split())))
-        for _ in range(chance.randrange(4))
-    )
-    cases = (*[str.lower] * 8, str.capitalize, str.upper)
-    return "".join(chance.choice(cases)(word) + chance.choice(_SEPARATORS) for word in words)
+def _varied(lead: str, chance: random.Random) -> str:
+    """Leading words, now and then in another case or with a line break after them."""
+    lead = chance.choice((str, str, str, str.lower, str.upper, str.capitalize))(lead)
+    return lead[:-1] + chance.choice("    \n") if lead.endswith(" ") else lead
+
+
+def _continued(text: str, chance: random.Random) -> str:
+    """Add a few words that are no entity. Two different capitalised ones in a row would be one."""
+    if chance.random() < 0.02:
+        return text + f"{_word(chance).capitalize()} " * chance.randint(2, 5) + f"{_word(chance)} "
+    for _ in range(chance.randrange(4)):
+        word = chance.choice((_word(chance), _word(chance), chance.choice(_SMALL_WORDS.split())))
+        cased = chance.choice((*[str.lower] * 8, str.capitalize, str.upper))(word)
+        before = re.search(r"\w+ \Z", text)
+        is_name = cased.istitle() and before and before[0].istitle()
+        text += (word if is_name else cased) + chance.choice(_SEPARATORS)
+    return text
 
 
 def _word(chance: random.Random) -> str:
@@ -116,8 +165,10 @@ def _filled(pattern: str, chance: random.Random) -> str:
             return "".join(chance.choices(_ALPHABETS[code], k=int(field[2])))
         if code in _NUMBERS:
             return str(chance.randint(*_NUMBERS[code])).zfill(1 if code == "o" else 2)
-        if code == "M":
-            return chance.choice(_MONTHS.split())
+        if code in "MT":
+            return chance.choice((_MONTHS if code == "M" else _TITLE_WORDS).split())
+        if code in "IC":
+            return _word(chance).upper()[: 1 if code == "I" else None]
         return _word(chance).capitalize() if code == "W" else _word(chance)
 
     return re.sub(r"#|\{(\w)(\d*)\}", draw, pattern)

@@ -46,6 +46,9 @@ PATTERN_KINDS = tuple(_PATTERNS)
 
 def pattern_spans(text: str) -> list[Span]:
     """By kind, the leftmost matches that do not overlap. One that fails its test is not retried."""
+    # Every pattern needs one of these characters.
+    if not any(character in text for character in "@0123456789"):
+        return []
     return [
         Span(kind, *match.span())
         for kind, (pattern, is_valid) in _PATTERNS.items()

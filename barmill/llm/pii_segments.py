@@ -1,102 +1,164 @@
-"""The segments of a text that may be personal data, and the whole-span features that describe them.
+"""The segments of a text, and the features that describe them.
 
-A candidate has at most ``MAX_TOKENS`` tokens on one line, and holds an anchor: a digit, an at sign,
-the start of an access key, or the capital letter after a title or greeting. Text away from any
-anchor has no candidate, so only the passages around anchors are tokenized.
+Every run of tokens is a candidate, wherever it stands and whatever white space it holds, up to
+``MAX_TOKENS`` or the length of the longest annotated span, whichever is more.
 """
 
 import re
-from collections.abc import Iterator
-from itertools import pairwise
+from collections import Counter, defaultdict
+from collections.abc import Container, Iterable, Sequence
+from itertools import accumulate, pairwise
 
 from barmill.llm.pii_patterns import digits_of, passes_luhn
+from barmill.llm.semi_crf import Lattice
 
 MAX_TOKENS = 9
 
-# Characters on either side of an anchor that its entity and their context may take up.
-REACH = 90
+# Tokens before a segment whose words describe it.
+CONTEXT = 4
 
-# Words after which a person's name may follow.
-NAME_CUES = (
-    *("Mr.", "Mrs.", "Ms.", "Dr.", "Prof.", "Herr", "Frau", "Mme", "Sr.", "Sra."),
-    *("Dear", "Name:", "name is", "Signed by", "Regards,"),
-)
+# Features do not tell greater counts of digits apart.
+MAX_DIGITS = 24
+
+# Stands for any word outside a model's vocabulary, as most names are.
+UNKNOWN = "\0"
 
 # How the access keys of some widely used services begin.
 KEY_PREFIXES = ("AKIA", "ASIA", "AIza", "ghp_", "sk_live_", "xoxb-")
 
-# The last character of a match is the anchor. Python and Arrow both read this pattern.
-ANCHOR = (
-    rf"[0-9@]|[\[(]at|\b(?:{'|'.join(KEY_PREFIXES)})\w{{16}}|\b(?:"
-    + "|".join(cue.replace(".", r"\.?") for cue in NAME_CUES)
-    + r") [A-ZÀ-Þ]"
-)
-
-_ANCHOR = re.compile(ANCHOR, re.ASCII)
-_TOKEN = re.compile(r"\+?\w++(?:[-.@+%/']\w++)*+|[^\w\s]")
+_PIECE = re.compile(r"\s*+(?:\+?\w++(?:[-.@+%/']\w++)*+|\S)")
 _RUN = re.compile(r"(.)\1+")
 
 
-class Passage:
-    """The tokens of a stretch of text around some anchors."""
-
-    def __init__(self, text: str, start: int, end: int, anchors: list[int]):
-        self._text = text
-        self.tokens = [match.span() for match in _TOKEN.finditer(text, start, end)]
-        self._words = [text[start:end] for start, end in self.tokens]
-        self._gaps = [" ", *(text[left[1] : right[0]] for left, right in pairwise(self.tokens))]
-        self._outlines = list(map(_outline, self._words))
-        places = set(anchors)
-        self._anchored = [not places.isdisjoint(range(*token)) for token in self.tokens]
-
-    def lattice(self) -> Iterator[list[tuple[int, list[str]]]]:
-        """For each token, the first token and the features of the candidates that end with it."""
-        for last, word in enumerate(self._words):
-            candidates, anchored = [], False
-            for first in range(last, max(last - MAX_TOKENS, -1), -1) if word[-1].isalnum() else ():
-                anchored = anchored or self._anchored[first]
-                if anchored and (self._words[first][-1].isalnum() or self._words[first] == "("):
-                    candidates.append((first, self._features(first, last + 1)))
-                if "\n" in self._gaps[first]:
-                    break
-            yield candidates
-
-    def _features(self, first: int, end: int) -> list[str]:
-        words, outlines = self._words, self._outlines
-        content = self._text[self.tokens[first][0] : self.tokens[end - 1][1]]
-        digits = digits_of(content)
-        outline = "".join([self._gaps[at][:1] + outlines[at] for at in range(first, end)]).strip()
-        before = [word.lower() for word in words[max(first - 4, 0) : first] if word[0].isalpha()]
-        left = outlines[first - 1] + self._gaps[first][:1] if first else ""
-        right = self._gaps[end][:1] + outlines[end] if end < len(words) else ""
+def pieces_of(text: str) -> list[str]:
+    """Each token with the white space before it. Empty pieces pad the context at both ends."""
+    return [*[""] * CONTEXT, *_PIECE.findall(text.rstrip()), ""]
+
+
+def places_of(pieces: list[str]) -> tuple[list[int], list[int]]:
+    """Where the tokens of one text start and end."""
+    ends = list(accumulate(map(len, pieces)))
+    return [end - len(piece.lstrip()) for piece, end in zip(pieces, ends)], ends
+
+
+def token_of(piece: str) -> tuple[str, str, str, str]:
+    """The gap before a token, its outline, its lower case if it is a word, and its digits."""
+    token = piece.lstrip()
+    gap = "\n" if "\n" in piece else " " if len(token) < len(piece) else ""
+    if token.isalpha() and token.islower():
+        return gap, "a", token, ""
+    word = token.lower() if token[:1].isalpha() else ""
+    return gap, token and _outline(token), word, digits_of(token)
+
+
+def all_segments(pieces: list[str], max_tokens: int) -> list[tuple[int, int]]:
+    """In order, the first token and the end of every candidate of one text."""
+    last_end = len(pieces) - 1
+    return [
+        (first, end)
+        for first in range(CONTEXT, last_end)
+        for end in range(first + 1, min(first + max_tokens, last_end) + 1)
+    ]
+
+
+def vocabulary_of(texts: Iterable[list[str]]) -> set[str]:
+    """The words in the pieces of several texts. The others teach what an unknown word means."""
+    counts = Counter(word for pieces in texts for word in {token_of(one)[2] for one in pieces})
+    return {"", *(word for word, count in counts.items() if count > 1)}
+
+
+def lattice(
+    pieces: list[str], candidates: Sequence[tuple[int, int]], vocabulary: Container[str]
+) -> Lattice:
+    """Describe some sorted candidates. Tokens are counted from the start of the first."""
+    base, by_end = candidates[0][0], defaultdict(list)
+    for first, end in candidates:
+        by_end[end - base].append(first - base)
+    tokens = list(map(token_of, pieces[base - CONTEXT : base + max(by_end) + 1]))
+    gaps, outlines, spelt, _ = zip(*tokens)
+    words = [word if word in vocabulary else UNKNOWN for word in spelt]
+    edges = list(zip(("", *outlines), gaps, outlines))
+    own = list(map(own_features, words, outlines))
+    inner = [joint_features(*edge) + names for edge, names in zip(edges, own)]
+
+    def features(first: int, end: int) -> list[str]:
+        *_, earlier, cue = "", "", *filter(None, words[first - CONTEXT : first])
         return [
-            f"outline {outline}",
-            f"size {end - first} {min(len(digits), 24)}",
-            f"digits {min(len(digits), 24)} {12 < len(digits) < 20 and passes_luhn(digits)}",
-            f"tokens {end - first}",
-            f"first {outlines[first]}",
-            f"last {outlines[end - 1]}",
-            f"last word {words[end - 1][-6:].lower()}",
-            f"left {left}",
-            f"right {right}",
-            f"left edge {left}{outlines[first]}",
-            f"right edge {outlines[end - 1]}{right}",
-            f"after {before[-1:]}",
-            *(f"near {word}" for word in before[-2:]),
-            *(f"holds {inner}" for inner in sorted(set(outlines[first:end]))),
+            *whole_features(tokens[first - 1 : end + 1]),
+            *phrase_features(earlier, cue),
+            *cue_features(cue, outlines[first - 1], outlines[first]),
+            *opening_features(*edges[first]),
+            *own[first],
+            *(name for names in inner[first + 1 : end] for name in names),
+            *last_features(words[end - 1], outlines[end - 1]),
+            *closing_features(*edges[end]),
         ]
 
+    for end in range(1, max(by_end) + 1):
+        yield [(first, features(first + CONTEXT, end + CONTEXT)) for first in by_end[end]]
+
+
+def whole_features(tokens: Iterable[tuple[str, str, str, str]]) -> list[str]:
+    """Of a segment as a whole, given its tokens with one more on either side."""
+    gaps, outlines, words, numbers = zip(*tokens)
+    size, digits = len(words) - 2, "".join(numbers[1:-1])
+    checks_out = 12 < len(digits) < 20 and passes_luhn(digits)
+    repeats = any(one and one == other for one, other in pairwise(words))
+    outline = "".join(map(str.__add__, gaps[1:-1], outlines[1:-1])).strip()
+    sizes = size_features(size, min(len(digits), MAX_DIGITS), checks_out, repeats)
+    return [f"outline {size} {outline}", *sizes]
+
+
+def size_features(size: int, digits: int, checks_out: bool, repeats: bool) -> list[str]:
+    """Of a segment's tokens and digits, its check digit, and a word said twice in or beside it."""
+    flags = [f"checked {digits}"] * checks_out + ["repeats"] * repeats
+    return [f"size {size} {digits}", f"digits {digits}", f"tokens {size}", *flags]
+
+
+def phrase_features(earlier: str, cue: str) -> list[str]:
+    """Of the last two words before a segment."""
+    return [f"near {earlier}", f"near {cue}", f"phrase {earlier} {cue}"]
+
+
+def cue_features(cue: str, left: str, outline: str) -> list[str]:
+    """Of the last word before a segment, with the tokens on both sides of its start."""
+    return [f"after {cue}", f"cue {cue} {left}", f"cued {cue} {outline}"]
+
+
+def opening_features(left: str, gap: str, outline: str) -> list[str]:
+    """Of the two tokens between which a segment starts."""
+    return [f"first {outline}", f"left {left}{gap}", f"left edge {left}{gap}{outline}"]
+
+
+def own_features(word: str, outline: str) -> list[str]:
+    """Of each token in a segment."""
+    return [f"word {word}", f"holds {outline}", f"known {word != UNKNOWN} {outline}"]
+
+
+def joint_features(left: str, gap: str, outline: str) -> list[str]:
+    """Of each two neighbouring tokens in a segment."""
+    return [f"joint {left}{gap}{outline}"]
+
+
+def last_features(word: str, outline: str) -> list[str]:
+    """Of a segment's last token."""
+    return [f"last {outline}", f"last word {word}"]
+
+
+def closing_features(outline: str, gap: str, right: str) -> list[str]:
+    """Of the two tokens between which a segment ends."""
+    return [f"right {gap}{right}", f"right edge {outline}{gap}{right}"]
+
+
+def symbols_in(features: Iterable[str]) -> list[str]:
+    """All gaps, outlines and words of which a model's features are made."""
+    own = (name.partition(" ")[2] for name in features if name.startswith(("word ", "holds ")))
+    return sorted({"", " ", "\n", *own})
+
 
-def passages(text: str) -> Iterator[Passage]:
-    """The stretches within reach of anchors, in order and without overlap."""
-    anchors: list[int] = []
-    for match in _ANCHOR.finditer(text):
-        if anchors and match.end() - 1 - anchors[-1] > 2 * REACH:
-            yield Passage(text, max(anchors[0] - REACH, 0), anchors[-1] + REACH, anchors)
-            anchors = []
-        anchors.append(match.end() - 1)
-    if anchors:
-        yield Passage(text, max(anchors[0] - REACH, 0), anchors[-1] + REACH, anchors)
+def outline_size(feature: str) -> int:
+    """The tokens of a whole segment's outline; zero for any other feature."""
+    return int(feature.split(" ")[1]) if feature.startswith("outline ") else 0
 
 
 def _class_of(character: str) -> str:
@@ -107,6 +169,8 @@ def _class_of(character: str) -> str:
 
 def _outline(word: str) -> str:
     """A token's form: a number by the lengths of its digit runs, anything else more coarsely."""
+    if word.isalpha() and word[0].isupper() and word[1:].islower():
+        return "Aa"
     shape = _RUN.sub(r"\1", "".join(map(_class_of, word)))
     if "@" in shape:
         return "a@a.a" if "." in shape.rpartition("@")[2] else "a@a"
@@ -115,7 +179,7 @@ def _outline(word: str) -> str:
     if "9" not in shape:
         return shape[:2] if word[0].isalpha() else shape if shape in "()[].,:-+=\"" else "*"
     if "a" not in shape.lower():
-        return re.sub(r"\d+", lambda run: f"<{min(len(run[0]), 24)}>", word)
+        return re.sub(r"\d+", lambda run: f"<{min(len(run[0]), MAX_DIGITS)}>", word)
     if "." in shape or "/" in shape:
         return "path"
     return f"{shape if len(shape) <= 2 else 'mixed'}<{min(len(word) // 8, 2)}>"

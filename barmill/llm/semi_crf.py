@@ -7,7 +7,7 @@ single tokens outside any entity.
 """
 
 from collections.abc import Iterable, Sequence
-from typing import NamedTuple
+from dataclasses import dataclass
 
 import numpy as np
 
@@ -22,7 +22,8 @@ Lattice = Iterable[list[tuple[int, list[str]]]]
 Entity = tuple[int, int, str]
 
 
-class SegmentModel(NamedTuple):
+@dataclass(frozen=True, eq=False)
+class SegmentModel:
     """``weights`` has one row for each of the ``features``, and a column per label."""
 
     kinds: tuple[str, ...]

@@ -10,15 +10,19 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from barmill.errors import SettingsError
+from barmill.llm import pii_search
+from barmill.llm import pii_segments as segments
 from barmill.llm.pii import (
     default_span_model,
     find_personal_data,
+    fit_span_model,
     mask_personal_data,
     personal_data_query,
     text_spans,
 )
 from barmill.llm.pii_examples import made_up_examples
-from barmill.llm.pii_patterns import pattern_spans
+from barmill.llm.pii_patterns import Span, pattern_spans
 from barmill.llm.semi_crf import SegmentModel, fit_segment_model
 from barmill.sources.tables import read_table
 from tests.comparison import rows_of
@@ -134,6 +138,49 @@ def test_masking_replaces_personal_data_and_nothing_else(spark, model):
     assert rows_of(result.drop("text")) == rows_of(docs.union(docs).drop("text"))
 
 
+def test_names_and_passwords_are_masked_without_a_digit_nearby(spark, model):
+    far = "and so on " * 40
+    masked = {
+        "Regards,\nAlma Quist": "Regards,\n[PERSON]",
+        "dear Alma Quist": "dear [PERSON]",
+        "DR. Alma Quist": "DR. [PERSON]",
+        "name: \t Alma Quist": "name: \t [PERSON]",
+        "Dr. Łukasz Nowak": "Dr. [PERSON]",
+        "Alma Quist": "[PERSON]",
+        f"{far}we met Alma Quist there {far}": f"{far}we met [PERSON] there {far}",
+        "password=correcthorsebattery": "password=[SECRET]",
+        "PASSWORD:\n  correcthorsebattery": "PASSWORD:\n  [SECRET]",
+    }
+    clean = ["Licensed under the Apache License.", "my dear friend forgot the password again"]
+    result = mask_personal_data(documents(spark, [*masked, *clean]), model)
+    assert [row[1] for row in rows_of(result)] == [*masked.values(), *clean]
+
+
+@pytest.mark.parametrize("noise", [0, 0.7])
+def test_the_bounds_leave_what_decoding_every_segment_finds(model, noise, monkeypatch):
+    monkeypatch.setattr(pii_search, "_BLOCK_TOKENS", 50)
+    rng = np.random.default_rng(1)
+    shaken = (rng.normal(values, noise) for values in (model.weights, model.transitions))
+    model = SegmentModel(model.kinds, model.features, *shaken)
+    texts = [text for text, _ in made_up_examples(200, seed=5)]
+    texts += [prose(random.Random(1), 300), *ODD_TEXTS[3:]]
+    vocabulary = set(segments.symbols_in(model.features))
+    for text, found in zip(texts, pii_search.SpanSearch(model).spans(texts), strict=True):
+        pieces = segments.pieces_of(text)
+        starts, ends = segments.places_of(pieces[segments.CONTEXT :])
+        every = segments.all_segments(pieces, segments.MAX_TOKENS)
+        best = model.best_entities(segments.lattice(pieces, every, vocabulary))
+        assert found == [(kind, starts[first], ends[end - 1]) for first, end, kind in best]
+
+
+def test_training_uses_every_annotated_span_or_refuses_it():
+    text = "the phrase is one two three four five six seven eight nine ten eleven twelve, he said"
+    span = Span("recovery", text.index("one"), text.index(","))
+    assert text_spans(text, fit_span_model([(text, [span])] * 20)) == [span]
+    with pytest.raises(SettingsError, match="no tokens of its own"):
+        fit_span_model([(text, [span, span._replace(kind="other")])])
+
+
 def test_odd_texts_and_empty_tables_have_no_spans(spark, model):
     docs = with_clashing_columns(documents(spark, ODD_TEXTS))
     assert rows_of(find_personal_data(docs, model)) == [(n, []) for n in range(len(ODD_TEXTS))]
