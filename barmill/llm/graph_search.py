@@ -33,6 +33,7 @@ QUERY_STRIDE = 50
 # One copy of a block answers about this many queries in a hop.
 BLOCK_REQUESTS = 4096
 
+_SCAN_QUERIES = 256
 _FOUND = "array<struct<distance: double, node: long>>"
 
 _log = logging.getLogger(__name__)
@@ -148,6 +149,38 @@ def exact_search(index: GraphIndex, queries: DataFrame, max_queries: int) -> Dat
     return _ranked(index, found.where(f"place <= {keep}"))
 
 
+def blocked_scan(
+    index: GraphIndex, queries: DataFrame, block_requests: int = BLOCK_REQUESTS
+) -> DataFrame:
+    """The exact answer to every query, in the form of ``search``. Each visits every block."""
+    blocks, keep = index.blocks, index.k + 1
+
+    def scan(requests: pa.Table, nodes: pa.Table) -> pa.Table:
+        nodes = nodes.sort_by("node")
+        ids, units = np.asarray(nodes["node"]), unit_vectors(nodes["vector"], blocks.dimensions)
+        found = [(ids[:0], np.zeros(0), ids[:0])]
+        for batch in requests.to_batches(_SCAN_QUERIES):
+            distances = -unit_vectors(batch["vector"], blocks.dimensions) @ units.T
+            nearest = np.argsort(distances, kind="stable")[:, :keep]
+            query_ids = np.repeat(np.asarray(batch["query_id"]), nearest.shape[1])
+            least = np.take_along_axis(distances, nearest, axis=1)
+            found.append((query_ids, least.ravel(), ids[nearest].ravel()))
+        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "distance", "node"])
+
+    every_block = F.expr(f"explode(sequence(0L, {blocks.count - 1}L))")
+    requests = materialize(_one_per_id(queries)).withColumn("block", every_block)
+    vectors = index.nodes.select("node", "vector", blocks.of_column("node"))
+    requests, vectors = _split_blocks(requests, vectors, blocks, block_requests)
+    nearest = Window.partitionBy("query_id").orderBy("distance", "node")
+    found = (
+        requests.groupBy("block")
+        .cogroup(vectors.groupBy("block"))
+        .applyInArrow(scan, "query_id long, distance double, node long")
+        .withColumn("place", F.row_number().over(nearest))
+    )
+    return _ranked(index, found.where(f"place <= {keep}"))
+
+
 def recall(found: DataFrame, exact: DataFrame) -> float:
     """The share of the exact neighbours that were found, or matched by one that is as near."""
     wanted = exact.groupBy("query_id").agg(F.min("score").alias("least"), F.count("*").alias("n"))
@@ -168,18 +201,22 @@ def search_to_recall(
     beam: int = BEAM,
     recall_queries: int = RECALL_QUERIES,
 ) -> DataFrame:
-    """``search``, with the beam doubled until a sample of the queries reaches ``min_recall``."""
-    exact = materialize(exact_search(index, queries, recall_queries))
+    """``search``, with the beam doubled until a sample of the queries reaches ``min_recall``.
+
+    No beam reaches a node without an incoming link, as many in a large group of near-equal vectors
+    are. Once a wider beam does not raise the recall, ``blocked_scan`` answers all queries.
+    """
+    exact, before = materialize(exact_search(index, queries, recall_queries)), -1.0
     while True:
         found = materialize(search(index, queries, beam))
         reached = recall(found, exact)
         _log.info("A beam of %d gives a recall of %.3f", beam, reached)
         if reached >= min_recall:
             return found
-        if beam >= index.n_nodes:
-            _log.warning("Recall stays at %.3f; the graph needs a higher degree", reached)
-            return found
-        beam *= 2
+        if reached <= before or beam >= index.n_nodes:
+            _log.warning("Recall stays at %.3f; all nodes are scanned instead", reached)
+            return materialize(blocked_scan(index, queries))
+        beam, before = 2 * beam, reached
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from barmill.llm.graph_search import (
+    blocked_scan,
     build_index,
     exact_search,
     nearest_neighbours_query,
@@ -63,6 +64,16 @@ def test_a_narrow_beam_is_widened_until_the_recall_is_reached(crowded):
     assert [row[2] for row in found if row[0] in (0, 150)] == [3, 6, 9, 12, 15, 0, 3, 6, 9, 12]
 
 
+def test_near_equal_vectors_that_no_link_leads_to_are_found(spark):
+    rng = np.random.default_rng(1)
+    vectors = rng.normal(size=24) + rng.normal(0, 1e-4, (400, 24))
+    table = spark.createDataFrame(list(enumerate(vectors.tolist())), VECTORS)
+    index, queries = build_index(table, degree=4), table.where("vec_id % 10 = 0")
+    found = rows_of(search_to_recall(index, queries))
+    assert true_recall(found, vectors, range(0, 400, 10)) == 1
+    assert_same_rows(rows_of(blocked_scan(index, queries, block_requests=2)), found)
+
+
 def test_copying_crowded_blocks_to_several_tasks_changes_no_result(crowded):
     _, queries, index = crowded
     whole, split = (search(index, queries, beam=6, block_requests=n) for n in (1000, 8))
