@@ -15,6 +15,9 @@ CONTENT = "#text"
 # What markup says about an element. Of the positive values, a higher one names the article better.
 FURNITURE, UNMARKED, NAMED, MAIN, ARTICLE = -1, 0, 1, 2, 3
 
+# A form is furniture unless it holds most of the text, as where a site wraps whole pages in one.
+_FORM = -2
+
 # Tags, ARIA roles and words of class names that stand for page furniture, or for the article.
 _FURNITURE_TAGS = frozenset(
     """aside audio button canvas dialog footer form menu nav noscript object search select svg
@@ -99,21 +102,25 @@ class PageTree:
     def standings(self) -> list[int]:
         """For each node: FURNITURE, or how surely markup places it in the article.
 
-        If markup names the article, all else is furniture. So is a leaf that is mostly links,
-        unless it is the article's longest. A wrapper around the main part never is.
+        A leaf that is mostly links is furniture, unless it is the article's longest. A wrapper
+        around the main part never is.
         """
         nodes, wrappers, headed = self.nodes, set(), set()
+        chars = [node.chars for node in nodes]
         for number in range(len(nodes) - 1, 0, -1):
             node = nodes[number]
             if node.has_headline or number in headed:
                 headed.add(node.parent)
             if number in wrappers or node.cue == MAIN or node.cue == ARTICLE and number in headed:
                 wrappers.add(node.parent)
+            if node.cue != FURNITURE or number in wrappers:
+                chars[node.parent] += chars[number]
 
         standings = [UNMARKED]
         for number, node in enumerate(nodes[1:], 1):
             above = standings[node.parent]
-            excluded = above == FURNITURE or node.cue == FURNITURE and number not in wrappers
+            wraps = number in wrappers or node.cue == _FORM and 2 * chars[number] > chars[0]
+            excluded = above == FURNITURE or node.cue < UNMARKED and not wraps
             standings.append(FURNITURE if excluded else max(above, node.cue))
 
         texts = [(standing, node.chars) for standing, node in zip(standings, nodes) if node.chars]
@@ -121,9 +128,7 @@ class PageTree:
         for number, node in enumerate(nodes):
             is_menu = node.links > 2 and 3 * node.link_chars > 2 * node.chars
             is_body = best > UNMARKED and node.chars == longest
-            is_title = node.has_headline and (standings[number] > UNMARKED or best == NAMED)
-            is_outside = standings[number] < best and not is_title
-            if node.chars and (is_outside or is_menu and not is_body):
+            if is_menu and not is_body:
                 standings[number] = FURNITURE
         return standings
 
@@ -138,7 +143,8 @@ class PageTree:
             names = f"{attributes.get('class', '')} {attributes.get('id', '')}"
             words = [word.lower() for word in _NAME_WORD.findall(_DESCRIPTION.sub("", names))]
         in_article = self.nodes[self._open[-1][1]].in_article
-        if tag in _FURNITURE_TAGS or (tag == "header" or "header" in words) and not in_article:
+        is_page_header = (tag == "header" or "header" in words) and not in_article
+        if tag in _FURNITURE_TAGS and tag != "form" or is_page_header:
             return label, FURNITURE
         if attributes and (
             attributes.get("role") in _FURNITURE_ROLES
@@ -147,6 +153,8 @@ class PageTree:
             or _HIDDEN.search(attributes.get("style", ""))
         ):
             return label, FURNITURE
+        if tag == "form":
+            return label, _FORM
         if tag == "article" or attributes.get("itemprop") == "articleBody":
             return label, ARTICLE
         if tag == "main" or attributes.get("role") == "main":

@@ -6,10 +6,12 @@ presentation and content vary. A node is named by a hash of its host and path, s
 ordinary aggregation and no task holds a host's pages or tree.
 
 Entropy cannot expose adverts and reader comments that differ on every page, nor anything on a host
-with one page. Nodes that the markup itself calls furniture therefore get no importance.
+with one page. Nodes that the markup itself calls furniture therefore get no importance. Text that
+merely lies outside the part marked as the article is weighted by how much it has to set against it.
 """
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from itertools import groupby
 from operator import itemgetter
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from barmill.llm.batches import map_rows, text_or_empty
-from barmill.llm.page_tree import FURNITURE, NAMED, PageTree
+from barmill.llm.page_tree import FURNITURE, NAMED, UNMARKED, PageTree
 from barmill.operators.joins import attach
 from barmill.sources.tables import read_table
 from barmill.workspace import materialize
@@ -154,7 +156,11 @@ def _prune(nodes: list[dict], noise_share: float) -> list[bool]:
     def is_declared(node: dict) -> bool:
         return node["standing"] > NAMED
 
-    main = max(leaves, key=lambda leaf: leaf["chars"] * (is_declared(leaf) or leaf["importance"]))
+    def claim(leaf: dict) -> float:
+        return weights[leaf["number"]] * leaf["chars"] * (is_declared(leaf) or leaf["importance"])
+
+    weights, best = _cue_weights(leaves), max(leaf["standing"] for leaf in leaves)
+    main, richest = max(leaves, key=claim), max(leaves, key=_varied_chars)
     trunk = {main["number"], *(leaf["parent"] for leaf in leaves if leaf["has_headline"])}
     for node in reversed(nodes):
         if node["number"] in trunk or is_declared(node):
@@ -164,11 +170,40 @@ def _prune(nodes: list[dict], noise_share: float) -> list[bool]:
     for node in nodes:
         share = noise_share if node["chars"] and not is_declared(node) else noise_share / 2
         importance = 0 if node["standing"] == FURNITURE else node["importance"]
-        matters = node["number"] in trunk or importance > share * main["importance"]
+        importance *= weights.get(node["number"], 1)
+        rival = richest if node["chars"] and node["standing"] < best else main
+        matters = node["number"] in trunk or importance > share * rival["importance"]
         kept.append(matters and (node["parent"] < 0 or kept[node["parent"]]))
     return kept
 
 
+def _varied_chars(leaf: dict) -> float:
+    return leaf["chars"] * leaf["importance"]
+
+
+def _cue_weights(leaves: list[dict]) -> dict[int, float]:
+    """By number, the factor on each leaf's importance.
+
+    The lowest standing with more varied text than all higher ones together leads the page. From it
+    upward leaves count in full, as does the article's headline. Below, they count by their
+    standing's share of the varied text that is marked at least as well.
+    """
+    varied: Counter[int] = Counter()
+    for leaf in leaves:
+        varied[leaf["standing"]] += _varied_chars(leaf)
+    lead, higher, shares = max(varied), 0.0, {}
+    for standing, own in sorted(varied.items(), reverse=True):
+        lead = standing if own > higher else lead
+        higher += own
+        shares[standing] = own and own / higher
+
+    def weight(leaf: dict) -> float:
+        is_title = leaf["has_headline"] and (leaf["standing"] > UNMARKED or lead == NAMED)
+        return 1 if is_title or leaf["standing"] >= lead else shares[leaf["standing"]]
+
+    return {leaf["number"]: weight(leaf) for leaf in leaves}
+
+
 def _outline(url: str | None, html: str) -> tuple:
     """A page's layout, its nodes by their names in the site's tree, and its distinct blocks."""
     tree = PageTree(html)

@@ -80,6 +80,25 @@ def test_a_fixed_box_inside_the_article_is_removed(spark):
     assert found == [f"Story number {n} of many." for n in range(8)]
 
 
+def test_a_story_outside_the_best_cue_or_in_a_page_wide_form_is_kept(spark):
+    rng, teaser = random.Random(1), "<article>Read our other story</article>"
+    templates = [
+        f"<div class='story'>{{}}</div>{teaser}",
+        f"<div>The Daily Example</div><div>{{}}</div>{teaser}",
+        "<form><div class='content'>{}</div></form>",
+        "<form><nav>menu</nav><div>{}</div></form><form>Search</form>",
+    ]
+    stories = [" ".join(prose(rng, 40).split()) for _ in range(8)]
+    pages = [
+        (f"http://host{n}.example/", template.format(story))
+        for n, template in enumerate(templates)
+        for story in stories
+    ]
+    *found, lone = texts(spark, [*pages, ("http://lone.example/", pages[0][1])])
+    assert found == stories * len(templates)
+    assert lone.startswith(stories[0])
+
+
 @pytest.mark.parametrize("url", ["http://mirror.example/a", None])
 def test_copies_of_a_page_keep_their_article(spark, url):
     page = "<nav>menu</nav><article><header><h1>Title</h1></header><div>The story</div></article>"
