@@ -27,6 +27,9 @@ WINDOW = 2048
 END_ID = 1
 SHARD_PIECES = 2048
 
+# In sizing shards, a window's worth of short texts counts as at most this many pieces.
+_WINDOW_PIECES = 4
+
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary, salt long"
 
 
@@ -154,11 +157,13 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 def _shard_count(docs: DataFrame, window: int, shard_pieces: int) -> int:
     """Enough shards to bound each, taking a token for two bytes so that none is encoded twice.
 
-    Each shard may leave a window nearly empty. The square root spreads a small corpus over tasks
-    while keeping that loss a small share.
+    Each shard may leave a window nearly empty, so it takes more short texts than long ones, enough
+    to fill many windows. The square root spreads a small corpus over tasks while keeping that loss
+    a small share.
     """
     rows, size = docs.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
-    pieces = rows + (size or 0) / (2 * window)
+    tokens = (size or 0) / 2
+    pieces = min(rows + tokens / window, _WINDOW_PIECES * (rows + tokens) / window)
     return max(1, math.ceil(pieces / shard_pieces), math.ceil(math.sqrt(pieces) / 16))
 
 

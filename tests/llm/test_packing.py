@@ -92,6 +92,15 @@ def test_ties_are_packed_alike_however_the_rows_are_partitioned(spark, vocabular
     assert pack_documents(docs.limit(0), vocabulary).isEmpty()
 
 
+def test_short_texts_fill_their_windows(spark, vocabulary, ids_of):
+    texts = [" ".join("a" * n) for n in range(5, 14)]
+    docs = documents(spark, texts).crossJoin(spark.range(5000))
+    pieces = pack_documents(docs.selectExpr("9 * id + doc_id AS doc_id", "text"), vocabulary)
+    tokens, windows = pieces.selectExpr("sum(length)", "count(DISTINCT sequence_id)").first()
+    assert tokens == 5000 * sum(len(ids_of(text)) for text in texts)
+    assert tokens / (2048 * windows) >= 0.99
+
+
 def test_the_query_checksums_each_piece_and_wastes_little(spark, sample_dir, ids_of):
     texts = rows_of(read_table(spark, sample_dir, "documents").select("doc_id", "text"))
     ids = {doc_id: np.array(ids_of(text), "<u4") for doc_id, text in texts}
