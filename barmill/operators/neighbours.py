@@ -1,29 +1,39 @@
 """Approximate nearest neighbours of unit vectors by cosine similarity.
 
-Vectors first meet in small random groups. From then on, the neighbours of each vector meet each
-other, again and again, until the best neighbours hardly change. The size of a meeting, and with it
-the cost of a pass for each vector, grows only with the logarithm of their number. Similarities are
-always exact.
+Each vector visits the cells whose centres suit it best, and the visitors of a cell meet each other.
+There is one round of meetings and a fixed number of visits, so the shuffle grows in step with the
+vectors. What adapts is the size of the cells: they are the smallest in which enough of a sample's
+true neighbours meet. Every vector takes part, and similarities are always exact.
 """
 
 import logging
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from barmill.functions.columns import empty_frame
-from barmill.functions.matrices import stacked
-from barmill.workspace import materialize
+from barmill.functions.matrices import array_column, stacked
 
-BLOCK_ROWS = 48
-NEIGHBOURS_PER_DOUBLING = 2.2
-SETTLED_SHARE = 0.02
+BLOCK_ROWS = 256
+VISITS = 32
+RECALL = 0.95
+TILE_BYTES = 16 * 1024 * 1024
 
-_FIRST_GROUPINGS = 3
+# The centres come from a sample of this size. Recall is measured for about so many probes.
+SAMPLE_BYTES = 16 * 1024 * 1024
+PROBES = 512
+
+# A cell is cut into slices if, by so many sampled rows, it has that many times the usual size.
+_CENSUS_ROWS = 2048
+_CROWDED = 4
+
+_LEAST_TASK_ROWS = 1000
+_TASK_BYTES = 128 * 1024 * 1024
+_SCORES_AT_ONCE = 500_000
 _PAIRS = "id string, neighbour string, similarity double"
 
 log = logging.getLogger(__name__)
@@ -32,83 +42,185 @@ log = logging.getLogger(__name__)
 def nearest_neighbours(
     vectors: DataFrame,
     count: int,
-    degree: int | None = None,
+    *,
     block_rows: int = BLOCK_ROWS,
-    settled_share: float = SETTLED_SHARE,
+    recall: float = RECALL,
+    tile_bytes: int = TILE_BYTES,
 ) -> DataFrame:
     """For each ``id`` with a unit ``vector``, the ``count`` most similar others that were found.
 
-    Returns ``id``, ``place``, ``neighbour`` and ``similarity``. The first groups have about
-    ``block_rows`` members, and each vector remembers its ``degree`` best neighbours: by default 22
-    among a thousand and 44 among a million. The search ends with the pass that changes at most
-    ``settled_share`` of the result. The input is read several times, so it should be materialized.
+    Returns ``id``, ``place``, ``neighbour`` and ``similarity``. Cells start at about ``block_rows``
+    visitors, and double until a sample meets the share ``recall`` of its true neighbours. Cells
+    beyond ``tile_bytes`` are cut into blocks, every two of which meet: that takes more copies, but
+    loses no pair. The input is read several times, so it should be materialized.
     """
-    total = max(vectors.count(), 1)
-    degree = max(degree or math.ceil(NEIGHBOURS_PER_DOUBLING * math.log2(total)), 4 * count)
-    groups = math.ceil(total / block_rows)
-    hosts = [f"'{n}-' || pmod(xxhash64(id, {n}), {groups})" for n in range(_FIRST_GROUPINGS)]
-    meetings = vectors.selectExpr(f"explode(array({', '.join(hosts)})) AS host", "id")
-    known = empty_frame(vectors.sparkSession, f"{_PAIRS}, place int")
+    vectors = vectors.where("id IS NOT NULL").selectExpr(
+        "id", "CAST(vector AS array<double>) AS vector", "xxhash64(id) AS key"
+    )
+    total, length = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    row_bytes = 8 * (length or 1)
+    cell_rows = max(block_rows, 4 * count)
+    if total <= cell_rows:
+        members = vectors.withColumn("meeting", F.lit(0))
+    else:
+        sample = _sample(vectors, total, max(PROBES, SAMPLE_BYTES // row_bytes), seed=1)
+        probes = _sample(vectors, total, PROBES, seed=2)
+        truth = _true_neighbours(vectors, probes, count)
+        cells = _smallest_cells(stacked(sample["vector"]), probes, truth, total, cell_rows, recall)
+        members, cell_rows = _members(vectors, cells), cells.rows
+
+    blocks = math.ceil(cell_rows * row_bytes / tile_bytes)
+    # The meetings compress so well that Spark must not be left to merge their tasks.
+    usual = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    copies = total * (VISITS + 1) * blocks
+    tasks = max(min(usual, copies // _LEAST_TASK_ROWS), copies * row_bytes // _TASK_BYTES + 1)
+    pairs = (
+        _proposals(members, count, blocks, tasks)
+        # One shuffle of the proposals serves both the grouping and the ranking.
+        .repartition(tasks, "id")
+        .groupBy("id", "neighbour")
+        .agg(F.max("similarity").alias("similarity"))
+    )
+    return _ranked(pairs, count).select("id", "place", "neighbour", "similarity")
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """Cells of about ``rows`` visitors each, and a last one that all visit, in random slices."""
+
+    rows: int
+    mean: np.ndarray
+    centres: np.ndarray
+    slices: np.ndarray
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, total: int, rows: int) -> "_Cells":
+        mean = sample.mean(axis=0)
+        centres = sample[: math.ceil(total * VISITS / rows)] - mean
+        census = sample[-_CENSUS_ROWS:] - mean
+        # With an equal spread of scores, centres along a common trend draw no more than the rest.
+        spread = np.concatenate([scores.std(axis=1) for _, scores in _scores(centres, census)])
+        centres /= np.maximum(spread, 1e-30)[:, None]
+        visitors = np.bincount(_best_centres(census, centres).ravel(), minlength=len(centres))
+        slices = np.ceil(visitors * total / len(census) / (_CROWDED * rows))
+        return cls(rows, mean, centres, np.append(slices, total // rows).clip(1).astype(np.uint64))
+
+    def meetings(self, vectors: pa.Table | pa.RecordBatch) -> np.ndarray:
+        """A row for each vector, with the numbers of the slices of cells that it visits."""
+        best = _best_centres(stacked(vectors["vector"]) - self.mean, self.centres)
+        cells = np.column_stack([best, np.full(len(best), len(self.centres))]).astype(np.uint64)
+        # Each cell is cut in its own way, so vectors that one cell parts can meet in the next.
+        salts = np.random.default_rng(0).integers(2**64, size=len(self.slices), dtype=np.uint64)
+        draws = np.asarray(vectors["key"]).view(np.uint64)[:, None] * salts[cells] >> 32
+        return ((cells << 32) + draws % self.slices[cells]).astype(np.int64)
+
+
+def _smallest_cells(
+    sample: np.ndarray, probes: pa.Table, truth: pa.Table, total: int, rows: int, recall: float
+) -> _Cells:
+    # Copies visit the same cells, and there any of them is as good a neighbour as another.
+    is_copy = np.asarray(truth["similarity"]) >= 1
     while True:
-        to_beat = known.where(f"place = {degree}").selectExpr("id", "similarity AS to_beat")
-        guests = vectors.join(to_beat, "id", "left").fillna({"to_beat": -2.0})
-        known = materialize(_merged(known, _proposals(meetings, guests, count), degree))
-        found = known.where(f"place <= {count}")
-        changed, total = found.agg(F.count_if("is_new"), F.count("*")).first()
-        log.debug("A pass changed %d of %d neighbours", changed, total)
-        if changed <= settled_share * total:
-            return found.select("id", "place", "neighbour", "similarity")
-        reverse = known.selectExpr("neighbour AS id", "id AS neighbour", "similarity")
-        around = known.unionByName(_ranked(reverse, degree), allowMissingColumns=True)
-        meetings = around.selectExpr("id AS host", "neighbour AS id")
-
-
-def _proposals(meetings: DataFrame, guests: DataFrame, count: int) -> DataFrame:
-    """Each guest's ``count`` best partners at each meeting, if they beat its worst neighbour."""
-
-    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        cells = _Cells.fit(sample, total, rows)
+        own, other = cells.meetings(probes)[np.asarray(truth["id"])], cells.meetings(truth)
+        met = np.mean(is_copy | (own[:, :, None] == other[:, None, :]).any(axis=(1, 2)))
+        log.debug("In cells of %d rows, the probes meet %.3f of their true neighbours", rows, met)
+        if met >= recall or rows >= total:
+            return cells
+        rows *= 2
+
+
+def _sample(vectors: DataFrame, total: int, rows: int, seed: int) -> pa.Table:
+    """About ``rows`` vectors in a random order, the same however the input is partitioned."""
+    return vectors.where(f"pmod(xxhash64(id, {seed}), {total}) < {rows}").toArrow().sort_by("key")
+
+
+def _true_neighbours(vectors: DataFrame, probes: pa.Table, count: int) -> pa.Table:
+    """Each probe's best partners among all vectors, with the probe's row number as ``id``."""
+    units, keys = stacked(probes["vector"]), np.asarray(probes["key"])
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, to_beat, vectors = batch["guests"].flatten().flatten()
-            bounds = np.asarray(batch["guests"].offsets)
-            units, bars, found = stacked(vectors), np.asarray(to_beat), []
-            codes = np.asarray(ids.dictionary_encode().indices)
-            for start, end in zip(bounds, bounds[1:]):
-                present = start + np.unique(codes[start:end], return_index=True)[1]
-                found.append(_best_partners(present, units[present], bars[present], count))
-            one, other, similarity = map(np.concatenate, zip(*found))
-            yield pa.record_batch(
-                {"id": ids.take(one), "neighbour": ids.take(other), "similarity": similarity}
-            )
+            others = stacked(batch["vector"]), np.asarray(batch["key"])
+            one, other, similarity = _best_partners(units, keys, *others, count)
+            found = [pa.array(one), pa.array(similarity), *batch.take(other).columns]
+            yield pa.record_batch(found, ["id", "similarity", "neighbour", "vector", "key"])
 
-    # The meetings compress so well that Spark must not be left to merge their tasks.
-    tasks = int(meetings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    schema = "id bigint, similarity double, neighbour string, vector array<double>, key bigint"
+    return _ranked(vectors.mapInArrow(scan, schema), count).toArrow()
+
+
+def _members(vectors: DataFrame, cells: _Cells) -> DataFrame:
+    """A copy of each vector for each ``meeting`` that it visits."""
+
+    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = [*batch.columns, array_column(cells.meetings(batch))]
+            yield pa.record_batch(columns, [*batch.schema.names, "meetings"])
+
+    schema = "id string, vector array<double>, key bigint, meetings array<bigint>"
+    assigned = vectors.mapInArrow(assign, schema)
+    return assigned.selectExpr("id", "vector", "key", "explode(meetings) AS meeting")
+
+
+def _proposals(members: DataFrame, count: int, blocks: int, tasks: int) -> DataFrame:
+    """Each member's ``count`` best partners at each meeting, in each pair of its blocks."""
+
+    def meet(guests: pa.Table) -> pa.Table:
+        guests = guests.sort_by("id")
+        codes = np.asarray(guests["id"].combine_chunks().dictionary_encode().indices)
+        present = np.unique(codes, return_index=True)[1]
+        ids, units = guests["id"].take(present), stacked(guests["vector"])[present]
+        one, other, similarity = _best_partners(units, present, units, present, count)
+        return pa.table(
+            {"id": ids.take(one), "neighbour": ids.take(other), "similarity": similarity}
+        )
+
+    own = f"pmod(key, {blocks})"
     return (
-        meetings.join(guests, "id")
-        .repartition(tasks, "host")
-        .groupBy("host")
-        .agg(F.expr("collect_list(struct(id, to_beat, vector)) AS guests"))
-        .mapInArrow(meet, _PAIRS)
+        members.withColumn("other", F.expr(f"explode(sequence(0, {blocks - 1}))"))
+        .withColumn("tile", F.expr(f"least({own}, other) * {blocks} + greatest({own}, other)"))
+        .drop("other")
+        .repartition(tasks, "meeting", "tile")
+        .groupBy("meeting", "tile")
+        .applyInArrow(meet, _PAIRS)
     )
 
 
+def _scores(units: np.ndarray, others: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """The products of all units with all others, a few units at a time."""
+    step = max(1, _SCORES_AT_ONCE // len(others))
+    for start in range(0, len(units), step):
+        rows = slice(start, start + step)
+        yield rows, units[rows] @ others.T
+
+
+def _best_centres(units: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    visits = min(VISITS, len(centres))
+    best = np.empty((len(units), visits), dtype=np.int64)
+    for rows, scores in _scores(units, centres):
+        best[rows] = np.argpartition(scores, -visits)[:, -visits:]
+    return best
+
+
 def _best_partners(
-    rows: np.ndarray, units: np.ndarray, to_beat: np.ndarray, count: int
+    units: np.ndarray, keys: np.ndarray, others: np.ndarray, other_keys: np.ndarray, count: int
 ) -> tuple[np.ndarray, ...]:
+    """Row numbers and similarity of each unit's best others, leaving out those of its own key."""
+    best = np.empty((len(units), count), dtype=np.int64)
+    similarity = np.empty(best.shape)
+    for rows, scores in _scores(units, others):
+        scores[keys[rows, None] == other_keys] = -np.inf
+        each = np.arange(len(scores))
+        for place in range(count):
+            top = scores.argmax(axis=1)
+            best[rows, place], similarity[rows, place] = top, scores[each, top]
+            scores[each, top] = -np.inf
+    one, place = np.nonzero(similarity > -np.inf)
     # Rounded, so that a pair scores the same at every meeting and ties stay ties.
-    similarity = np.round(units @ units.T, 12)
-    np.fill_diagonal(similarity, -np.inf)
-    best = np.argsort(-similarity, kind="stable")[:, :count]
-    one, place = np.nonzero(np.take_along_axis(similarity, best, axis=1) > to_beat[:, None])
-    other = best[one, place]
-    return rows[one], rows[other], similarity[one, other]
-
-
-def _merged(known: DataFrame, proposals: DataFrame, degree: int) -> DataFrame:
-    pairs = known.unionByName(proposals, allowMissingColumns=True).groupBy("id", "neighbour")
-    is_new = F.expr("count(place) = 0 AS is_new")
-    return _ranked(pairs.agg(F.max("similarity").alias("similarity"), is_new), degree, "is_new")
+    return one, best[one, place], np.round(similarity[one, place], 12)
 
 
-def _ranked(pairs: DataFrame, degree: int, *ties: str) -> DataFrame:
-    ranking = Window.partitionBy("id").orderBy(F.desc("similarity"), *ties, "neighbour")
-    return pairs.withColumn("place", F.row_number().over(ranking)).where(f"place <= {degree}")
+def _ranked(pairs: DataFrame, count: int) -> DataFrame:
+    ranking = Window.partitionBy("id").orderBy(F.desc("similarity"), "neighbour")
+    return pairs.withColumn("place", F.row_number().over(ranking)).where(f"place <= {count}")

@@ -117,3 +117,48 @@ def test_neighbours_are_found_when_a_third_are_copies(spark):
         hits += similarity >= fifth_best[int(seeker)] - 1e-9
     assert [len(others) for others in neighbours.values()] == [5] * 1500
     assert hits >= 0.88 * 5 * 1500
+
+
+def unit_vectors(spark, matrix):
+    units = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    table = pa.table({"id": list(map(str, range(len(units)))), "vector": array_column(units)})
+    return units, materialize(spark.createDataFrame(table))
+
+
+def share_of_true_neighbours(units, found):
+    assert len({(row[0], row[2]) for row in found if row[0] != row[2]}) == 5 * len(units)
+    fifth_best = np.partition(units @ units.T, -6)[:, -6]
+    return np.mean([row[3] >= fifth_best[int(row[0])] - 1e-11 for row in found])
+
+
+def test_ten_times_the_vectors_take_no_more_rounds_of_shuffling(spark):
+    context = spark.sparkContext
+
+    def jobs_for(total):
+        units, vectors = unit_vectors(spark, np.random.default_rng(3).normal(size=(total, 60)))
+        context.setLocalProperty("spark.jobGroup.id", f"neighbours-{total}")
+        try:
+            found = rows_of(nearest_neighbours(vectors, 5))
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        jobs = context.statusTracker().getJobIdsForGroup(f"neighbours-{total}")
+        return len(jobs), share_of_true_neighbours(units, found)
+
+    (few, _), (many, recall) = jobs_for(400), jobs_for(4000)
+    assert 0 < many <= few
+    assert recall >= 0.93
+
+
+def test_cells_grow_until_near_copies_meet_their_true_neighbours(spark):
+    matrix = np.random.default_rng(4).normal(size=(3000, 30))
+    matrix[:2400] = matrix[0] + 1e-3 * matrix[:2400]
+    units, vectors = unit_vectors(spark, matrix)
+    found = rows_of(nearest_neighbours(vectors, 5, block_rows=20))
+    assert share_of_true_neighbours(units, found) >= 0.93
+
+
+def test_cells_that_meet_in_tiles_lose_no_neighbour(spark):
+    _, vectors = unit_vectors(spark, np.random.default_rng(5).normal(size=(400, 20)))
+    tiled = rows_of(nearest_neighbours(vectors.repartition(3), 5, tile_bytes=15_000))
+    whole = rows_of(nearest_neighbours(vectors, 5))
+    assert [row[:3] for row in tiled] == [row[:3] for row in whole]
