@@ -14,17 +14,28 @@ from barmill.operators.report import CHANGE_SQL, with_change
 from barmill.schema import DAY_KEY
 from barmill.sources.tables import read_table
 
+# The bars of a task's share, each counted once per width.
+TASK_ROWS = 750_000
 
-def intraday_candles(bars: DataFrame, widths: Sequence[int] = (5, 15, 60)) -> DataFrame:
+
+def intraday_candles(
+    bars: DataFrame, widths: Sequence[int] = (5, 15, 60), task_rows: int = TASK_ROWS
+) -> DataFrame:
     """Unrounded candles of several widths in minutes, counted from midnight.
 
     The bars are summarised once, at the greatest width that divides all the others. Those pieces
     are brought together by day before they are copied for each width.
+
+    A task holds all its candles in memory, and Spark would size it by the compressed pieces alone.
+    So the bars are counted first, and there are enough tasks for about ``task_rows`` candles each
+    at most. Bars that are costly to compute should be materialized.
     """
+    needed = math.ceil(bars.count() * len(set(widths)) / task_rows)
+    tasks = max(needed, bars.sparkSession.sparkContext.defaultParallelism)
     finest = timed_bars(bars).withColumn("slot", F.expr(f"minute - minute % {math.gcd(*widths)}"))
     return (
         with_open_close(summarise(finest, *DAY_KEY, "slot"))
-        .repartition(*DAY_KEY)
+        .repartition(tasks, *DAY_KEY)
         .withColumn("width_minutes", F.explode(F.lit(sorted(set(widths)))))
         .withColumn("candle_start", at_minute("trade_date", "slot - slot % width_minutes"))
         .groupBy("width_minutes", *DAY_KEY, "candle_start")

@@ -10,7 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from barmill.analytics import peers
+from barmill.analytics import peers, periods
 from barmill.functions.matrices import array_column
 from barmill.functions.sequences import running_states
 from barmill.operators.components import connected_components
@@ -20,7 +20,7 @@ from barmill.operators.medians import exact_medians
 from barmill.operators.neighbours import nearest_neighbours
 from barmill.sources.tables import read_table
 from barmill.workspace import materialize
-from tests.builders import frame
+from tests.builders import bar, bars_frame, frame
 from tests.comparison import assert_matches_sql, rows_of
 
 
@@ -162,3 +162,15 @@ def test_cells_that_meet_in_tiles_lose_no_neighbour(spark):
     tiled = rows_of(nearest_neighbours(vectors.repartition(3), 5, tile_bytes=15_000))
     whole = rows_of(nearest_neighbours(vectors, 5))
     assert [row[:3] for row in tiled] == [row[:3] for row in whole]
+
+
+@pytest.mark.parametrize("instruments", [300, 3000])
+def test_the_candles_of_one_task_do_not_grow_with_the_market(spark, instruments):
+    one = bars_frame(spark, [bar("A", "2022-05-02", at, 1.0) for at in ("09:00", "09:07", "10:30")])
+    bars = one.withColumn("isin", F.expr(f"explode(sequence(1, {instruments}))"))
+    bars = bars.withColumn("isin", F.col("isin").cast("string"))
+    candles = periods.intraday_candles(bars, task_rows=600)
+    per_task = [rows for _, rows in rows_of(candles.groupBy(F.spark_partition_id()).count())]
+    assert sum(per_task) == (3 + 2 + 2) * instruments
+    assert max(per_task) <= 1.5 * 600
+    assert rows_of(candles) == rows_of(periods.intraday_candles(bars))
