stream_price_alerts: find record prices in one sorted pass

Symptom: stream_price_alerts wrote 502 MB of shuffle and read 576 MB for 0.07 GB of bars.
Evidence: The distinct, the repartition by minute, the day window and the join back each shuffled on their own key: four shuffles per batch, and six more to merge it with the stored rows.
Fix: Thin each batch to the new highs and lows within each input partition, which spreads a busy day over tasks, and mark the alert in one window by day during the merge. The alerts are the same.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1255 -> 712 s, shuffle 5.97 -> 1.44 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.42 GB, longest task 27 -> 25 s, peak JVM execution memory of a task 772 -> 772 MB; at 6 GB of input CPU 5402 -> 2851 s, shuffle 35.79 -> 8.89 GB, spill 0.29 -> 0.29 GB, read 8.59 -> 8.29 GB, longest task 31 -> 29 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1175 -> 756 s, shuffle 5.37 -> 1.35 GB, spill 0.00 -> 0.00 GB, read 1.43 -> 1.39 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 772 -> 772 MB.

@@ -94,7 +94,12 @@ class PartitionedTable:
             self.replace(kept.unionByName(rows.select(*self.columns)))
 
     def fold(
-        self, rows: DataFrame, batch_id: int, combine: Combine, keys: Sequence[str] | None = None
+        self,
+        rows: DataFrame,
+        batch_id: int,
+        combine: Combine,
+        keys: Sequence[str] | None = None,
+        thin: Combine | None = None,
     ) -> None:
         """Combine a numbered batch of rows with the stored rows that share their ``keys``, once.
 
@@ -102,15 +107,22 @@ class PartitionedTable:
         the batch. Stored rows of other keys are copied without passing through it, and without a
         shuffle as long as the batch's keys are few enough to be broadcast.
 
+        With ``thin``, that function reduces the batch instead, and ``combine`` runs only once. It
+        drops rows that cannot matter, and need not bring all rows of a key together to do so.
+
         Each rewritten partition carries the batch's number in the column ``batch_id``. A batch
         that is redone after a stop skips the partitions that already have it, so ``combine`` may
         add up counts. Numbers must rise from batch to batch.
         """
         keys, number = list(keys or self.partition_by), F.lit(batch_id).cast("bigint")
-        fresh = materialize(combine(rows).withColumn("batch_id", number).select(*self.columns))
+
+        def combined(frame: DataFrame) -> DataFrame:
+            return combine(frame).withColumn("batch_id", number).select(*self.columns)
+
+        fresh = materialize(thin(rows) if thin else combined(rows))
         touched = self.partitions_of(fresh)
         if not self._folders(storage.any_of(map(str, touched))):
-            self.replace(fresh)
+            self.replace(combined(fresh) if thin else fresh)
             return
         stored = self.read(touched)
         done = self.partitions_of(stored.where(f"batch_id >= {batch_id}"))
@@ -121,8 +133,8 @@ class PartitionedTable:
             stored, fresh = stored.where(is_pending), fresh.where(is_pending)
 
         changed = broadcast_if_small(fresh.select(*keys).distinct())
-        met = stored.join(changed, keys, "left_semi").unionByName(fresh).select(*rows.columns)
-        merged = self._gathered(combine(met).withColumn("batch_id", number))
+        met = stored.join(changed, keys, "left_semi").select(*fresh.columns).unionByName(fresh)
+        merged = self._gathered(combined(met.select(*rows.columns)))
         untouched = stored.join(changed, keys, "left_anti").withColumn("batch_id", number)
         self._write(merged.unionByName(untouched))
 

@@ -5,7 +5,7 @@ out to be, the first price far from it is a new high or low of the day. So the t
 those record prices, with the alert marked among them, and never needs the other bars again.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,8 +14,6 @@ from barmill.schema import DAY_KEY
 from barmill.sources.partitioned_table import PartitionedTable
 from barmill.streaming.runner import Schedule
 
-_MINUTE_KEY = (*DAY_KEY, "trade_time")
-
 
 def alert_table(spark: SparkSession, location: str) -> PartitionedTable:
     """The record prices of each instrument and day; ``is_alert`` marks the standing alert."""
@@ -32,7 +30,9 @@ def start_price_alerts(
     """Add, move and withdraw alerts for positive prices at least ``move`` from the opening."""
     prices = timed_bars(bars).selectExpr(*DAY_KEY, "trade_time", "start_price AS price")
     positive = prices.where("price > 0")
-    return schedule.fold(positive, table, lambda rows: _mark_records(rows, move), DAY_KEY)
+    return schedule.fold(
+        positive, table, lambda rows: _mark_records(rows, move), DAY_KEY, thin=_possible_records
+    )
 
 
 def read_alerts(table: PartitionedTable) -> DataFrame:
@@ -50,37 +50,42 @@ def read_alerts(table: PartitionedTable) -> DataFrame:
     )
 
 
+def _possible_records(prices: DataFrame) -> DataFrame:
+    """The records within each input partition. A price that is none there is none of its day.
+
+    However busy a day was, a window sees no more of its bars than one input partition holds.
+    """
+    sliced = prices.withColumn("slice_no", F.spark_partition_id())
+    return _record_minutes(sliced, _in_order(*DAY_KEY, "slice_no")).drop("slice_no")
+
+
 def _mark_records(prices: DataFrame, move: float) -> DataFrame:
-    """Keep the record prices. Within a minute, prices count in rising order."""
-    ticks = prices.distinct().repartition(*_MINUTE_KEY)
-    first_far = F.expr(f"min(IF(holds_alert AND {_is_far('price', move)}, price, NULL))")
+    """Keep each day's record prices, and mark the first that is far from the opening."""
+    day = _in_order(*DAY_KEY)
+    so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (
-        ticks.join(_record_minutes(ticks, move), list(_MINUTE_KEY))
-        .where("price = low OR price > high_before")
-        .withColumn("alert_price", first_far.over(Window.partitionBy(*_MINUTE_KEY)))
-        .withColumn("is_alert", F.expr("price <=> alert_price"))
+        _record_minutes(prices, day)
+        .withColumn("opening_price", F.first("price").over(so_far))
+        .withColumn("is_far", F.expr(_is_far("price", move)))
+        .withColumn("is_alert", F.col("is_far") & (F.count_if("is_far").over(so_far) == 1))
     )
 
 
-def _record_minutes(ticks: DataFrame, move: float) -> DataFrame:
-    """The minutes that set a record. The window sees two prices of each, however busy it was."""
-    day = Window.partitionBy(*DAY_KEY).orderBy("trade_time")
-    before = day.rowsBetween(Window.unboundedPreceding, -1)
+def _record_minutes(prices: DataFrame, window: WindowSpec) -> DataFrame:
+    """The minutes that set a record, with a row for the first price and each new high or low."""
+    before = window.rowsBetween(Window.unboundedPreceding, -1)
+    extremes = {"low": F.min("price").over(before), "high": F.max("price").over(before)}
     return (
-        ticks.groupBy(*_MINUTE_KEY)
-        .agg(F.min("price").alias("low"), F.max("price").alias("high"))
-        .withColumns(
-            {
-                "opening_price": F.first("low").over(day),
-                "low_before": F.min("low").over(before),
-                "high_before": F.coalesce(F.max("high").over(before), F.lit(0.0)),
-            }
-        )
-        .where("low < low_before OR high > high_before")
-        .withColumn("has_far", F.expr(f"{_is_far('low', move)} OR {_is_far('high', move)}"))
-        .withColumn("holds_alert", F.col("has_far") & (F.count_if("has_far").over(day) == 1))
+        prices.withColumns(extremes)
+        .where("low IS NULL OR price < low OR price > high")
+        .drop(*extremes)
     )
 
 
+def _in_order(*keys: str) -> WindowSpec:
+    """The prices of each key by time. Within a minute, prices count in rising order."""
+    return Window.partitionBy(*keys).orderBy("trade_time", "price")
+
+
 def _is_far(price: str, move: float) -> str:
     return f"abs({price} - opening_price) >= {move} * opening_price"

@@ -46,7 +46,12 @@ class Schedule:
         return writer.trigger(**trigger).foreachBatch(store).start()
 
     def fold(
-        self, stream: DataFrame, table: PartitionedTable, combine: Combine, keys: Sequence[str]
+        self,
+        stream: DataFrame,
+        table: PartitionedTable,
+        combine: Combine,
+        keys: Sequence[str],
+        thin: Combine | None = None,
     ) -> StreamingQuery:
         """Combine each batch exactly once with the stored rows that share its keys."""
-        return self.start(stream, table, partial(table.fold, combine=combine, keys=keys))
+        return self.start(stream, table, partial(table.fold, combine=combine, keys=keys, thin=thin))

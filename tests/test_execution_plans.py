@@ -9,6 +9,8 @@ from barmill.catalog import ready_made_queries
 from barmill.errors import SettingsError
 from barmill.sources.deliveries import read_bars
 from barmill.sources.listing import FileSet
+from barmill.sources.tables import read_table
+from barmill.streaming.alerts import start_price_alerts
 from barmill.workspace import new_folder, shared_folder
 from tests.builders import delivery, write_files
 
@@ -46,6 +48,17 @@ def test_bars_are_read_once_and_reduced_before_the_first_shuffle(spark, awkward_
     assert not re.search("security_desc|SinglePartition|Python|Cartesian", plan)
 
 
+def test_alerts_shuffle_once_to_thin_a_batch_and_once_to_merge_it(spark, awkward_dir, capsys):
+    def plans(prices, table, combine, keys, thin=None):
+        return [plan_of(step(prices), capsys) for step in (thin or combine, combine)]
+
+    bars = read_table(spark, awkward_dir, "bars")
+    batch_plan, merge_plan = start_price_alerts(bars, None, SimpleNamespace(fold=plans))
+    for plan in (batch_plan, merge_plan):
+        assert [steps(plan, name) for name in ("Scan", "Exchange", "Sort")] == [1, 1, 1]
+    assert re.search(r"hashpartitioning\(isin#\d+, trade_date#\d+, slice_no", batch_plan)
+
+
 def test_top_movers_are_limited_within_each_task(spark, awkward_dir, capsys):
     plan = plan_of(QUERIES["top_movers"](spark, awkward_dir), capsys)
     assert steps(plan, "WindowGroupLimit") == 2

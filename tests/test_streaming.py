@@ -192,6 +192,34 @@ def test_late_bars_withdraw_and_move_an_alert(spark, tmp_path):
     assert standing(feed.deliver(bar("A", MONDAY, "09:00", 98.0))) == [(98.0, "10:30", 101.0, "up")]
 
 
+def test_odd_and_repeated_bars_neither_raise_nor_double_an_alert(spark, tmp_path):
+    feed = Feed(spark, tmp_path, alerts.alert_table, alerts.start_price_alerts)
+    early = bar("A", MONDAY, "08:00", 50.0)
+    odd = [early | {name: None} for name in ("isin", "mnemonic", "trade_date", "trade_time")]
+    odd += [early | {"start_price": price} for price in (None, float("nan"), 0.0, -1.0)]
+    odd += [early | {"trade_time": time} for time in ("", "8:00", "24:00")]
+    assert feed.deliver().read().isEmpty()
+    assert feed.deliver(*odd).read().isEmpty()
+
+    good = [bar("A", MONDAY, "09:00", 100.0), bar("A", MONDAY, "10:00", 96.0)]
+    for _ in range(2):
+        table = feed.deliver(*odd, *good, *good)
+        assert rows_of(alerts.read_alerts(table)) == [("A", day(MONDAY), 100, "10:00", 96, "down")]
+
+
+def test_a_day_in_many_files_has_one_alert_that_can_move_within_a_minute(spark, tmp_path):
+    def standing(table):
+        return [row[2:] for row in rows_of(alerts.read_alerts(table))]
+
+    feed = Feed(spark, tmp_path, alerts.alert_table, alerts.start_price_alerts)
+    for price in (99.0, 102.0, 104.0, 106.0):
+        bars = [bar("A", MONDAY, "10:00", price), bar("A", MONDAY, "11:00", 90.0)]
+        pq.write_table(arrow_table(FEED_SCHEMA, bars), tmp_path / "landing" / f"{price}.parquet")
+    table = feed.deliver(bar("A", MONDAY, "09:30", 100.0), cut_off=True)
+    assert standing(table) == [(100.0, "10:00", 104.0, "up")]
+    assert standing(feed.deliver(bar("A", MONDAY, "09:30", 98.0))) == [(98.0, "10:00", 102.0, "up")]
+
+
 def test_a_late_bar_joins_two_spells_and_leaves_one_row(spark, tmp_path):
     feed = Feed(spark, tmp_path, activity.spell_table, activity.start_trading_spells)
     table = feed.deliver(*(bar("A", MONDAY, time, 1.0) for time in ("09:00", "10:00", "10:31")))
