bar_table_ingest: find stale partitions from the file listing

Symptom: bar_table_ingest scanned all parsed records four times to write two tables.
Evidence: After each write, a distinct over the cached records ran only to learn which partitions had been filled: two more scans of 82 MB each, in four stages.
Fix: List the days' files before and after the write, and empty the partitions that got no new file. A reload still replaces all that its files gave before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 563 -> 606 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.20 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 2105 -> 2202 s, shuffle 8.29 -> 8.29 GB, spill 3.17 -> 3.17 GB, read 24.13 -> 13.31 GB, longest task 29 -> 53 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 502 -> 502 s, shuffle 1.38 -> 1.38 GB, spill 0.00 -> 0.00 GB, read 3.97 -> 2.20 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -63,8 +63,9 @@ def ingest_deliveries(
             (loaded, checked.where("reason IS NULL")),
             (quarantine, failed.withColumn("raw_cells", cells.unquote_all("cells"))),
         ):
+            earlier = table.files_of("file_day", file_days)
             table.replace(rows)
-            table.empty_others(rows, "file_day", file_days)
+            table.empty_others(earlier, "file_day", file_days)
     finally:
         checked.unpersist()
 

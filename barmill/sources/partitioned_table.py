@@ -8,6 +8,7 @@ only one writer at a time, and it must not be killed while it swaps the folders
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date
+from posixpath import dirname
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -70,21 +71,25 @@ class PartitionedTable:
         """
         self._write(self._gathered(rows) if gather else rows.select(*self.columns))
 
-    def empty_others(self, rows: DataFrame, column: str, values: Sequence[Partition]) -> None:
-        """Among the partitions with some values in one column, empty those that ``rows`` lack.
-
-        After ``replace(rows)``, this makes the rows all that is stored for those values.
-        """
-        filled = {
-            "/".join(f"{name}={value}" for name, value in row.asDict().items())
-            for row in rows.select(*self.partition_by).distinct().collect()
-        }
+    def files_of(self, column: str, values: Sequence[Partition]) -> set[str]:
+        """The locations of the files in the partitions with some values in one column."""
         globs = dict.fromkeys(self.partition_by, "*") | {column: storage.any_of(map(str, values))}
         glob = "/".join(f"{name}={value}" for name, value in globs.items())
+        return set(storage.matching(self.spark, self.location, f"{glob}/*"))
+
+    def empty_others(self, earlier: set[str], column: str, values: Sequence[Partition]) -> None:
+        """Among the partitions with some values in one column, empty those that a write left out.
+
+        ``earlier`` is what ``files_of`` gave before ``replace(rows)``. Afterwards, this makes the
+        rows all that is stored for those values. Spark names the files of each write anew, so a
+        listing shows where the rows went, and they need not be read again.
+        """
+        if not earlier:
+            return
+        filled = set(map(dirname, self.files_of(column, values) - earlier))
         no_rows = empty_frame(self.spark, self.schema).drop(*self.partition_by)
-        for folder in storage.matching(self.spark, self.location, glob):
-            if "/".join(folder.split("/")[-len(globs) :]) not in filled:
-                no_rows.write.parquet(folder, mode="overwrite")
+        for folder in sorted(set(map(dirname, earlier)) - filled):
+            no_rows.write.parquet(folder, mode="overwrite")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add rows, each in place of the stored row with its key. Doing so twice is harmless."""

@@ -206,6 +206,45 @@ def test_a_corrected_reload_leaves_what_a_fresh_load_would(spark, tmp_path):
     assert (len(loaded), len(quarantined)) == (3, 1)
 
 
+def test_reloads_keep_odd_records_and_follow_a_day_that_is_emptied_and_refilled(spark, tmp_path):
+    def load(*records):
+        source = write_files(tmp_path / "source", {f"{MONDAY}/a.csv": delivery(*records)})
+        ingest_deliveries(FileSet.of_all_days(spark, source), loaded, quarantine)
+        return [row[1:] for row in rows_of(ingest_counts(loaded, quarantine))]
+
+    loaded = loaded_table(spark, str(tmp_path / "odd [name]"))
+    quarantine = quarantine_table(spark, str(tmp_path / "quarantine"))
+    good = record("A", MONDAY, "09:00", 1.0, 5)
+    # Made up for the test: a copy, records without an isin or a date, and a corrupted volume.
+    odd = [good, good, good.removeprefix("A"), good.replace(MONDAY, ""), good + "x"]
+    for _ in range(2):
+        assert load(*odd) == [(2, 2, 1, 10)]
+    assert load() == []
+    assert load(*odd) == [(2, 2, 1, 10)]
+
+
+def test_records_are_read_only_to_be_written(spark, tmp_path, monkeypatch):
+    def jobs():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return set(context.statusTracker().getJobIdsForGroup())
+
+    def noted_replace(table, rows):
+        before.append(jobs())
+        replace(table, rows)
+        after.append(jobs())
+
+    context, replace = spark.sparkContext, PartitionedTable.replace
+    monkeypatch.setattr(PartitionedTable, "replace", noted_replace)
+    files = {f"{MONDAY}/a.csv": delivery(record("A", MONDAY, "09:00", 1.0), "incomplete")}
+    source = write_files(tmp_path / "source", files)
+    loaded = loaded_table(spark, str(tmp_path / "bars"))
+    quarantine = quarantine_table(spark, str(tmp_path / "quarantine"))
+    for _ in range(2):
+        before, after = [], []
+        ingest_deliveries(FileSet.of_all_days(spark, source), loaded, quarantine)
+        assert before[1] <= after[0] and jobs() <= after[1]
+
+
 @pytest.fixture
 def long_report(spark, tmp_path):
     """Thirty days of A and B at a price of 10, and one early day of C."""
