running_intraday_totals: shuffle ordinary bars only once

Symptom: running_intraday_totals wrote and read 207 MB of shuffle for 0.07 GB of bars.
Evidence: The grouping by minute and the window by day each shuffled 3.1 million rows, since most minutes have one bar and the grouping removes little.
Fix: Sort each day once and keep every minute's last row. A count over the three key columns finds the tasks with crowded minutes, and only their bars are still grouped first, so a busy day never goes whole to one task.
Effect: at 1 GB of input CPU 360 -> 271 s, shuffle 2.26 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 1.09 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 436 -> 302 MB; at 6 GB of input CPU 1359 -> 992 s, shuffle 13.80 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 6.57 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 503 -> 302 MB; with hot keys, at 1 GB of input CPU 316 -> 302 s, shuffle 1.90 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.50 -> 1.08 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 302 MB.

@@ -1,15 +1,21 @@
 """What happens within the trading day: turnover, running totals, volume spread and volatility.
 
 Bars are first reduced to one row per minute or slot, so no window grows with their number.
+The running totals skip that step where minutes have about one bar each anyway.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barmill.operators.bars import COMPLETE_BARS_SQL, TIMED_BARS_SQL, complete_bars, timed_bars
 from barmill.schema import DAY_KEY
 from barmill.sources.tables import read_table
 
+# Above this many bars per minute in a task's share, reducing them first is worth a second shuffle.
+CROWDED_MINUTE_BARS = 1.5
+
+_MINUTE_KEY = (*DAY_KEY, "trade_time")
+
 
 def daily_vwap_turnover(bars: DataFrame) -> DataFrame:
     """Volume, turnover, volume-weighted average price and trades per instrument, day and currency.
@@ -31,18 +37,57 @@ def daily_vwap_turnover(bars: DataFrame) -> DataFrame:
 
 
 def running_intraday_totals(bars: DataFrame) -> DataFrame:
-    """Each instrument's low, high and volume of the day so far, at every time with bars."""
-    until_now = Window.partitionBy(*DAY_KEY).orderBy("trade_time")
-    return (
-        complete_bars(bars)
-        .groupBy(*DAY_KEY, "trade_time")
+    """Each instrument's low, high and volume of the day so far, at every time with bars.
+
+    In order of time and price, a minute's last bar has that minute's totals, so one shuffle by day
+    is enough. Only crowded minutes are reduced first, so that no task gets all bars of a busy day.
+    The bars' keys are read at once to find those. Bars that are costly to compute should be
+    materialized.
+    """
+    rows = complete_bars(bars).select(
+        *_MINUTE_KEY, "start_price", "min_price", "max_price", "traded_volume"
+    )
+    is_crowded = _in_crowded_share(bars)
+    reduced = (
+        rows.where(is_crowded)
+        .groupBy(*_MINUTE_KEY)
         .agg(
-            F.max("start_price").alias("last_price"),
-            F.min(F.min("min_price")).over(until_now).alias("running_low"),
-            F.max(F.max("max_price")).over(until_now).alias("running_high"),
-            F.sum(F.sum("traded_volume")).over(until_now).alias("running_volume"),
+            F.expr("max(start_price) AS start_price"),
+            F.expr("min(min_price) AS min_price"),
+            F.expr("max(max_price) AS max_price"),
+            F.expr("sum(traded_volume) AS traded_volume"),
         )
     )
+    day = Window.partitionBy(*DAY_KEY).orderBy("trade_time", "start_price")
+    until_now = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        rows.where(~is_crowded)
+        .unionByName(reduced)
+        .select(
+            *_MINUTE_KEY,
+            "start_price",
+            F.min("min_price").over(until_now).alias("running_low"),
+            F.max("max_price").over(until_now).alias("running_high"),
+            F.sum("traded_volume").over(until_now).alias("running_volume"),
+            F.lead("trade_time").over(day).alias("next_time"),
+        )
+        .where("next_time IS DISTINCT FROM trade_time")
+        .drop("next_time")
+        .withColumnRenamed("start_price", "last_price")
+    )
+
+
+def _in_crowded_share(bars: DataFrame) -> Column:
+    """Whether a shuffle by day sends a bar to a task that gets far more bars than minutes."""
+    tasks = int(bars.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    share = F.pmod(F.hash(*DAY_KEY), F.lit(tasks))
+    minutes = F.approx_count_distinct(F.xxhash64(*_MINUTE_KEY))
+    shares = (
+        complete_bars(bars, _MINUTE_KEY)
+        .groupBy(share)
+        .agg(F.count("*") > CROWDED_MINUTE_BARS * minutes)
+    )
+    return share.isin([number for number, is_crowded in shares.collect() if is_crowded])
 
 
 def intraday_volume_profile(bars: DataFrame, slot_minutes: int = 30) -> DataFrame:

@@ -5,6 +5,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from barmill.analytics.intraday import running_intraday_totals
 from barmill.catalog import ready_made_queries
 from barmill.errors import SettingsError
 from barmill.sources.deliveries import read_bars
@@ -12,7 +13,8 @@ from barmill.sources.listing import FileSet
 from barmill.sources.tables import read_table
 from barmill.streaming.alerts import start_price_alerts
 from barmill.workspace import new_folder, shared_folder
-from tests.builders import delivery, write_files
+from tests.builders import bar, bars_frame, delivery, write_files
+from tests.comparison import rows_of
 
 QUERIES = ready_made_queries()
 
@@ -59,6 +61,18 @@ def test_alerts_shuffle_once_to_thin_a_batch_and_once_to_merge_it(spark, awkward
     assert re.search(r"hashpartitioning\(isin#\d+, trade_date#\d+, slice_no", batch_plan)
 
 
+def test_running_totals_take_one_shuffle_unless_a_day_is_crowded(spark, capsys):
+    market = [bar(f"A{n}", "2022-05-02", f"09:0{m}", 1.0) for n in range(200) for m in range(4)]
+    plan = plan_of(running_intraday_totals(bars_frame(spark, market)), capsys)
+    assert [steps(plan, name) for name in ("Exchange", "Sort", "HashAggregate")] == [1, 1, 0]
+
+    busy_day = [bar("B", "2022-05-02", f"09:0{n % 4}", float(n)) for n in range(200)]
+    totals = running_intraday_totals(bars_frame(spark, market + busy_day))
+    plan = plan_of(totals, capsys)
+    assert plan.index("partial_") < plan.index(") Exchange") < plan.index(") Union")
+    assert [row[-1] for row in rows_of(totals)] == [10, 20, 30, 40] * 200 + [500, 1000, 1500, 2000]
+
+
 def test_top_movers_are_limited_within_each_task(spark, awkward_dir, capsys):
     plan = plan_of(QUERIES["top_movers"](spark, awkward_dir), capsys)
     assert steps(plan, "WindowGroupLimit") == 2

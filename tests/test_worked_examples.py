@@ -3,6 +3,8 @@
 import math
 from datetime import date, datetime, timedelta
 
+import pytest
+
 from barmill.analytics import corporate_actions, intraday, market, periods, risk, sectors, trend
 from barmill.analytics.currencies import euro_converted_report
 from barmill.analytics.momentum import momentum_backtest
@@ -205,6 +207,23 @@ def test_the_figures_within_a_day(spark):
     assert_same_rows(rows_of(intraday.realized_volatility(bars)), [("A", on(0), 2, steps)])
 
 
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_running_totals_count_copies_and_skip_incomplete_bars(spark, monkeypatch, is_crowded):
+    monkeypatch.setattr(intraday, "CROWDED_MINUTE_BARS", 0 if is_crowded else 1000)
+    first = bar("A", on(0), "10:00", 4.0)
+    bars = [first, first, bar("A", on(0), "10:00", -1.0, -5, max_price=9.0)]
+    bars += [bar("A", on(0), "9:00", 3.0), bar("A", on(0), "", 2.0), bar("A", on(1), "9:00", 7.0)]
+    bars += [first | {name: None} for name in ("isin", "mnemonic", "trade_date", "trade_time")]
+    bars += [first | {"start_price": math.nan}, first | {"traded_volume": None}]
+    assert rows_of(intraday.running_intraday_totals(bars_frame(spark, bars))) == [
+        ("A", on(0), "", 2, 2, 2, 10),
+        ("A", on(0), "10:00", 4, -1, 9, 25),
+        ("A", on(0), "9:00", 3, -1, 9, 35),
+        ("A", on(1), "9:00", 7, 7, 7, 10),
+    ]
+    assert intraday.running_intraday_totals(bars_frame(spark, [])).isEmpty()
+
+
 def test_sectors_are_totalled_and_chained_with_unknown_instruments_apart(spark):
     classes = [("A", "mining", "share"), ("B", "mining", "bond")]
     master = frame(spark, "isin string, sector string, security_type string", classes)
